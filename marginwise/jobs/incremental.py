@@ -20,13 +20,14 @@ from marginwise.schemas import (
     INTEGER,
     MONEY_TOTAL,
     PAIR_KEY,
+    RAW_SCHEMAS,
     SUMMARY_SCHEMA,
     SUMMARY_TABLE,
     TEXT,
     RawTables,
     schema_of,
 )
-from marginwise.session import materialize
+from marginwise.session import materialize, small_frame
 from marginwise.sources.database import Database
 from marginwise.sources.merge_table import MergeTable, shard_by_vendor
 
@@ -99,6 +100,26 @@ class IncrementalSummary:
         return self._summary.read().select(*SUMMARY_SCHEMA.names, action.alias("merge_action"))
 
 
+def merge_delivery(database: Database, folder: str, batch: str) -> DataFrame:
+    """Merge the new rows in ``folder``, which holds any of the raw tables, into the summary.
+
+    The first merge takes the database's raw tables as the base, so they must not yet hold the
+    delivery. The raw tables themselves are not changed.
+    """
+    delivery = Database(database.spark, folder, folder)
+    absent = delivery.missing_raw_tables()
+    if len(absent) == len(RAW_SCHEMAS):
+        raise MissingInputError(f"{folder} holds none of the tables", absent)
+    new_rows = {
+        name: small_frame(database.spark, [], schema) if name in absent else delivery.raw(name)
+        for name, schema in RAW_SCHEMAS.items()
+    }
+    stored = IncrementalSummary(database)
+    if not stored.exists():
+        stored.store_base(database.raw_tables())
+    return stored.merge(batch, RawTables(**new_rows))
+
+
 def split_at(raw: RawTables, cutoff: datetime) -> tuple[RawTables, RawTables]:
     """The rows loaded before ``cutoff``, with the whole price list; and all other rows."""
     loaded_at = F.col("loaded_at")

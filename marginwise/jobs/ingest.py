@@ -65,7 +65,8 @@ def _ingest_table(database: Database, table: str, entries: list[Entry]) -> list[
                 database.replace(table, extract.rows())
                 table_rows = extract.row_count
         except (ExtractError, PySparkException, Py4JJavaError) as error:
-            log.error("%s failed: %s", entry.name, error)
+            unexpected = not isinstance(error, ExtractError)
+            log.error("%s failed: %s", entry.name, error, exc_info=unexpected)
             outcomes.append((entry.name, table, "failed", 0))
         else:
             status = "loaded" if extract.row_count else "empty"

@@ -1,6 +1,8 @@
 """Ready-made queries: each takes a session and a folder of raw Parquet tables.
 
 They wire sources, operators and jobs together with the usual parameters, and return money as
-doubles for charts and spreadsheets. The folder is only read; whatever a query stores goes to a new
-database in the session's shared folder. Equivalent SQL for cross-checking lies in ``sql``.
+doubles for charts and spreadsheets. Analyses of the summary read it from the folder if it has been
+published there, and otherwise build what they need of it. The folder is only read; whatever a query
+stores goes to a new database in the session's shared folder. Equivalent SQL for cross-checking lies
+in ``sql``.
 """

@@ -10,7 +10,7 @@ from pyspark.sql.types import DecimalType
 
 from marginwise.jobs.publish import publish_summary
 from marginwise.operators.summary import build_summary
-from marginwise.schemas import RawTables
+from marginwise.schemas import SUMMARY_SCHEMA, SUMMARY_TABLE, RawTables
 from marginwise.session import concurrently, materialize, scratch_path
 from marginwise.sources.database import Database
 
@@ -40,13 +40,20 @@ def raw_tables(spark: SparkSession, data_dir: str) -> RawTables:
 
 
 def lazy_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The summary as a plan, for reading once. Spark drops the joins whose columns go unused."""
-    return build_summary(raw_tables(spark, data_dir))
+    """The summary published in the folder or, failing that, a plan that builds it.
+
+    Spark drops those of the plan's joins whose columns go unused.
+    """
+    database = Database(spark, data_dir, data_dir)
+    if database.exists(SUMMARY_TABLE):
+        return database.read(SUMMARY_TABLE, SUMMARY_SCHEMA).select(SUMMARY_SCHEMA.names)
+    return build_summary(database.raw_tables())
 
 
 def summary_snapshot(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """Some columns of the summary, computed once, for reading several times."""
-    return materialize(lazy_summary(spark, data_dir).select(*columns))
+    """Some columns of the summary for reading several times, built no more than once."""
+    rows = lazy_summary(spark, data_dir).select(*columns)
+    return rows if Database(spark, data_dir).exists(SUMMARY_TABLE) else materialize(rows)
 
 
 def as_doubles(rows: DataFrame, *exempt: str) -> DataFrame:

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marginwise.jobs.profile import profile_database
 from marginwise.jobs.validate import validate_raw_tables
 from marginwise.operators import explore, quality, reconciliation, summary
 from marginwise.plans.common import (
     as_doubles,
+    lazy_summary,
     raw_table,
     raw_tables,
     scratch_database,
@@ -19,13 +21,8 @@ DEFAULT_VENDOR = 4466
 
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw tables with their row counts and columns; ``table_preview`` shows their rows."""
-    return explore.table_profile(scratch_database(spark, data_dir).read_all())
-
-
-def table_preview(spark: SparkSession, data_dir: str, rows: int = 5) -> DataFrame:
-    """A few rows of each raw table, as JSON."""
-    return explore.table_previews(scratch_database(spark, data_dir).read_all(), rows)
+    """The raw tables with their row counts and columns; a preview of each is stored."""
+    return profile_database(scratch_database(spark, data_dir))
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +89,7 @@ def raw_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def summary_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each vendor's spend and sales in the summary differ from the raw totals."""
     raw = raw_tables(spark, data_dir)
-    return as_doubles(reconciliation.reconcile_summary(raw, summary.build_summary(raw)))
+    return as_doubles(reconciliation.reconcile_summary(raw, lazy_summary(spark, data_dir)))
 
 
 def invoice_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

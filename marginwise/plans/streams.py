@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginwise.plans.common import as_doubles, scratch_database
-from marginwise.schemas import INTEGER, MONEY, RAW_SCHEMAS, TEXT, schema_of
+from marginwise.schemas import INTEGER, MONEY, TEXT, schema_of
 from marginwise.session import small_frame
 from marginwise.sources import files
 from marginwise.sources.database import table_path
 from marginwise.streaming import extracts, invoices, sales
-from marginwise.streaming.runner import stream_table
+from marginwise.streaming.runner import stream_raw_table, stream_table
 
 # A delivery of extracts as two tables: the header of each file, and the text of each record.
 EXTRACT_FILES_SCHEMA = schema_of(file_name=TEXT, header_line=TEXT)
@@ -51,14 +51,15 @@ def stream_extract_ingest(
 def stream_summary_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary after all sales have streamed into it."""
     database = scratch_database(spark, data_dir)
-    sales.keep_summary_current(database, _stream(spark, data_dir, "store_sales")).awaitTermination()
+    arriving = stream_raw_table(spark, data_dir, "store_sales")
+    sales.keep_summary_current(database, arriving).awaitTermination()
     return as_doubles(sales.live_summary(database).read())
 
 
 def stream_daily_vendor_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales per vendor and day, with the part that arrived late."""
     database = scratch_database(spark)
-    arriving = _stream(spark, data_dir, "store_sales")
+    arriving = stream_raw_table(spark, data_dir, "store_sales")
     sales.keep_daily_sales_current(database, arriving).awaitTermination()
     return as_doubles(sales.daily_vendor_sales(database).read())
 
@@ -66,7 +67,7 @@ def stream_daily_vendor_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_invoice_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current invoice of each order after all corrections."""
     database = scratch_database(spark)
-    arriving = _stream(spark, data_dir, "vendor_invoice")
+    arriving = stream_raw_table(spark, data_dir, "vendor_invoice")
     invoices.keep_invoices_current(database, arriving).awaitTermination()
     return as_doubles(invoices.current_invoices(database).read().drop("loaded_at"))
 
@@ -74,11 +75,6 @@ def stream_invoice_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_invoice_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per order, the lines and spend not invoiced within 30 days."""
     database = scratch_database(spark)
-    invoices.keep_matches_current(
-        database, _stream(spark, data_dir, "purchases"), _stream(spark, data_dir, "vendor_invoice")
-    ).awaitTermination()
+    arriving = [stream_raw_table(spark, data_dir, name) for name in ("purchases", "vendor_invoice")]
+    invoices.keep_matches_current(database, *arriving).awaitTermination()
     return as_doubles(invoices.invoice_matches(database).read())
-
-
-def _stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return stream_table(spark, table_path(data_dir, table), RAW_SCHEMAS[table])

@@ -10,7 +10,6 @@ from marginwise.jobs import incremental, publish
 from marginwise.operators import summary
 from marginwise.plans.common import (
     as_doubles,
-    lazy_summary,
     published_database,
     raw_table,
     raw_tables,
@@ -67,7 +66,7 @@ def summary_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def summary_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Step 4 of the summary: profit and ratios added, with nothing stored."""
-    return as_doubles(lazy_summary(spark, data_dir))
+    return as_doubles(summary.build_summary(raw_tables(spark, data_dir)))
 
 
 def vendor_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any, TypeVar
 
@@ -21,16 +21,19 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 8
 
 
-def build_session(master: str | None = None, **settings: str) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Start or join a session; without ``master`` it runs wherever spark-submit sends it."""
-    defaults = {
+    options = {
         "spark.ui.enabled": "false",
         "spark.sql.session.timeZone": "UTC",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         # Recording the Python call site of every expression doubles the time to build a plan.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        **(settings or {}),
     }
-    builder = SparkSession.builder.appName("marginwise").config(map=defaults | settings)
+    builder = SparkSession.builder.appName("marginwise").config(map=options)
     return (builder.master(master) if master else builder).getOrCreate()
 
 
