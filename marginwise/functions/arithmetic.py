@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from marginwise.schemas import MONEY, MONEY_TOTAL
+from marginwise.schemas import MONEY_TOTAL
 
 
 def as_column(value: Column | str) -> Column:
@@ -32,19 +32,22 @@ def sums(*names: str) -> list[Column]:
     return [F.sum(name).alias(name) for name in names]
 
 
-def money_sum(amount: Column | str) -> Column:
-    """The exact sum of raw line amounts; null if all are null.
+def money_sum(name: str) -> Column:
+    """The exact sum of a column of raw line amounts; null if all are null.
 
-    Adding whole cents keeps the running total in 64 bits, which is about twice as fast as a wide
-    decimal and holds 92 quadrillion dollars per group.
+    A plain sum keeps its running total as a big number, which dominates a scan. Here it stays in
+    64 bits, about three times as fast: Spark adds amounts of up to eight digits that way by
+    itself, and the few larger ones are added as whole cents. A group holds 10^16 dollars.
     """
-    cents = (as_column(amount).cast(MONEY) * 100).cast("long")
-    return (F.sum(cents) * Decimal("0.01")).cast(MONEY_TOTAL)
+    narrow = f"try_cast({name} AS decimal(8, 2))"
+    small = f"sum({narrow})"
+    large = f"sum(if({narrow} IS NULL, bigint(round({name} * 100)), NULL)) * 0.01"
+    return F.expr(f"coalesce({small} + {large}, {small}, {large})").cast(MONEY_TOTAL)
 
 
-def money_mean(amount: Column | str) -> Column:
+def money_mean(name: str) -> Column:
     """The unweighted mean of raw line amounts, the same however the rows are partitioned."""
-    return quotient(money_sum(amount), F.count(amount))
+    return quotient(money_sum(name), F.count(name))
 
 
 def quotient(numerator: Column | str, denominator: Column | str) -> Column:

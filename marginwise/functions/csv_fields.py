@@ -71,7 +71,7 @@ class ValueKind(IntFlag):
 
 
 def is_blank(record: Column) -> Column:
-    return record.rlike(rf"\A[{WHITE_SPACE}]*+\z")
+    return ~record.contains(",") & record.rlike(rf"\A[{WHITE_SPACE}]*+\z")
 
 
 def opens_quote(line: Column) -> Column:
@@ -99,16 +99,10 @@ def record_flaw(record: Column, width: int) -> Column:
 
 
 def split_fields(record: Column) -> Column:
-    """The fields of a well-formed record as an array, still in their quotes."""
-    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"))
-    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
-
-
-def unquote(field: Column) -> Column:
-    """A field without its enclosing quotes, with doubled quotes made single."""
-    inside, after = (F.regexp_extract(field, rf'(?s)\A"({_QUOTED_TEXT})"(.*)', n) for n in (1, 2))
-    unescaped = F.replace(inside, F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), F.concat(unescaped, after)).otherwise(field)
+    """The fields of a well-formed record as an array, without their quotes."""
+    written = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"))
+    plain = F.split(record, ",")
+    return F.when(record.contains('"'), F.transform(written, _unquote)).otherwise(plain)
 
 
 def unless_missing(text: Column) -> Column:
@@ -126,11 +120,23 @@ def typed(text: Column, kind: DataType) -> Column:
 
 
 def value_kind(text: Column) -> Column:
-    """The ``ValueKind`` of a field as a number, 0 if the field is missing."""
+    """The ``ValueKind`` of a field as a number, 0 if the field is missing.
+
+    Patterns are the costly part, so most values meet only one.
+    """
+    is_whole = ~(text.contains(".") | text.contains("e") | text.contains("E"))
+    is_integer = is_whole & text.try_cast(INTEGER).isNotNull()
+    number = F.when(is_integer, ValueKind.INTEGER.value).otherwise(ValueKind.NUMBER.value)
+    is_boolean = (F.octet_length(text) <= len("false")) & text.rlike(_BOOLEAN)
     return (
         F.when(text.isNull(), 0)
-        .when(typed(text, INTEGER).isNotNull(), ValueKind.INTEGER.value)
-        .when(text.rlike(_NUMBER), ValueKind.NUMBER.value)
-        .when(text.rlike(_BOOLEAN), ValueKind.BOOLEAN.value)
+        .when(text.rlike(_NUMBER), number)
+        .when(is_boolean, ValueKind.BOOLEAN.value)
         .otherwise(ValueKind.TEXT.value)
     )
+
+
+def _unquote(field: Column) -> Column:
+    inside, after = (F.regexp_extract(field, rf'(?s)\A"({_QUOTED_TEXT})"(.*)', n) for n in (1, 2))
+    unescaped = F.replace(inside, F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), F.concat(unescaped, after)).otherwise(field)

@@ -59,8 +59,8 @@ def _ingest_table(database: Database, table: str, entries: list[Entry]) -> list[
     for entry in reversed(entries):
         try:
             extract = csv_extract.read_extract(database.spark, entry.path, declared)
-            if extract.flawed_count:
-                raise ExtractError(f"{extract.flawed_count} of its records cannot be read")
+            if extract.flaws:
+                raise ExtractError(f"some records cannot be read: {extract.flaws}")
             if extract.row_count and table_rows is None:
                 database.replace(table, extract.rows())
                 table_rows = extract.row_count

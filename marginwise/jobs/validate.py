@@ -29,7 +29,7 @@ def validate_raw_tables(database: Database) -> DataFrame:
     The raw tables stay as they are. Each is scanned once: failures are counted in the quarantine,
     and the table's size comes from its Parquet footers.
     """
-    tables = database.raw_tables().by_name()
+    tables = database.raw_tables(quality.CHECKED_COLUMNS).by_name()
     reports = concurrently(
         database.spark, [partial(_validate, database, *named) for named in tables.items()]
     )

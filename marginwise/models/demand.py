@@ -33,47 +33,45 @@ def forecast_brand_demand(
     """
     if start.day != 1 or months < 1 or not 0 < decay < 1:
         raise ValueError("need the first day of a month, at least one month and 0 < decay < 1")
-    month = F.col("month")
-    months_from_start = (
-        (F.year("sales_date") - start.year) * 12 + F.month("sales_date") - start.month
-    )
-    monthly = materialize(
-        store_sales.where(all_present("brand", "sales_quantity"))
-        .where(F.col("sales_date") < F.add_months(F.lit(start), months))
-        .groupBy("brand", months_from_start.alias("month"))
-        .agg(F.sum("sales_quantity").alias("units"), F.count("*").alias("lines"))
-    )
-    history = monthly.where(month < 0)
-    season = F.get(F.lit(_seasonal_index(history)), F.pmod(month, 12))
+    month, units = F.col("month"), F.col("sales_quantity")
+    since_start = (F.year("sales_date") - start.year) * 12 + F.month("sales_date") - start.month
+    sales = store_sales.where(
+        all_present("brand", "sales_quantity")
+        & (F.col("sales_date") < F.add_months(F.lit(start), months))
+    ).withColumn("month", since_start)
+    index = _seasonal_index(sales.where(F.col("sales_date") < start))
+    season = F.get(F.lit(index), F.pmod(month, 12))
 
-    first, last = F.min(month), F.max(month)
-    weights = (F.pow(decay, -last) - F.pow(decay, 1 - first)) / (1 - decay)
-    rate = F.try_divide(F.sum(F.col("units") / season * F.pow(decay, -month)), weights)
-    brands = history.groupBy("brand").agg(
-        F.greatest(rate, F.lit(0.0)).alias("rate"),
-        F.sum("lines").alias("lines"),
-        (last - first + 1).alias("months_selling"),
-        (-first).alias("months_known"),
+    age = F.when(month < 0, -month)
+    oldest, newest = F.max(age), F.min(age)
+    weights = (F.pow(decay, newest) - F.pow(decay, oldest + 1)) / (1 - decay)
+    rate = F.try_divide(F.sum(units / season * F.pow(decay, age)), weights)
+    brands = materialize(
+        sales.groupBy("brand")
+        .agg(
+            F.greatest(rate, F.lit(0.0)).alias("rate"),
+            F.count(age).alias("lines"),
+            (oldest - newest + 1).alias("months_selling"),
+            oldest.alias("months_known"),
+            F.array([F.sum(F.when(month == n, units)) for n in range(months)]).alias("actuals"),
+        )
+        .where(F.col("lines") > 0)
     )
     dropped = F.sum(1 - _still_on_range(_PRIOR_DROP_RATE)) / F.sum("months_selling")
     (drop_rate,) = brands.agg(or_zero(dropped)).first()
 
     survival = _still_on_range(drop_rate) * F.pow(1 - drop_rate, month + 1)
-    return (
-        brands.withColumn("month", F.explode(F.sequence(F.lit(0), F.lit(months - 1))))
-        .join(monthly.where(month >= 0).drop("lines"), ["brand", "month"], "left")
-        .select(
-            "brand",
-            F.add_months(F.lit(start), month).alias("month_start"),
-            or_zero("units").alias("actual_units"),
-            (F.col("rate") * season * survival).alias("forecast_units"),
-        )
+    return brands.select("*", F.posexplode("actuals").alias("month", "actual")).select(
+        "brand",
+        F.add_months(F.lit(start), month).alias("month_start"),
+        or_zero("actual").alias("actual_units"),
+        (F.col("rate") * season * survival).alias("forecast_units"),
     )
 
 
 def _seasonal_index(history: DataFrame) -> list[float]:
     """How each of the twelve months from the start compares with an average month."""
-    totals = dict(history.groupBy("month").agg(F.sum("units")).collect())
+    totals = dict(history.groupBy("month").agg(F.sum("sales_quantity")).collect())
     floor = _STRAY_MONTH_SHARE * max([0, *totals.values()])
     by_month = defaultdict(list)
     for month, units in totals.items():

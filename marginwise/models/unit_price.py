@@ -12,18 +12,17 @@ import math
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marginwise.functions.arithmetic import all_present, money_mean
+from marginwise.functions.arithmetic import all_present, money_mean, sums
 from marginwise.operators.costs import listed_costs
-from marginwise.operators.joins import look_up, stack
+from marginwise.operators.joins import look_up
+from marginwise.operators.percentiles import percentiles
 from marginwise.operators.pricing import valid_lines
 from marginwise.schemas import PAIR_KEY
 from marginwise.session import materialize
 
-# A price more than this factor from its pair's median is a slip, such as the price of a case.
-_OUTLIER_FACTOR = 2.0
 # How much evidence a vendor needs for its own slope to count as much as the overall one.
 _SLOPE_PRIOR_WEIGHT = 2.0
 
@@ -52,23 +51,18 @@ class UnitPriceModel:
 
 def fit_unit_prices(purchases: DataFrame, purchase_prices: DataFrame) -> UnitPriceModel | None:
     """Learn from valid purchase lines and the price list; None if there are no such lines."""
-    sizes = materialize(
-        _usable(purchases)
-        .groupBy(*PAIR_KEY, "quantity", "purchase_price")
-        .agg(F.count("*").alias("lines"))
-    )
-    (usual_quantity,) = sizes.agg(F.percentile_approx("quantity", 0.5)).first()
+    lines = _usable(purchases)
+    (median,) = percentiles(lines, "quantity", [0.5])
+    usual_quantity = median.below
     if usual_quantity is None:
         return None
 
-    paid = sizes.select(
-        *PAIR_KEY, "lines", _bulk(usual_quantity).alias("x"), F.log("purchase_price").alias("y")
-    )
+    paid = lines.select(*PAIR_KEY, _bulk(usual_quantity), F.log("purchase_price"))
     # The listed cost counts as one more line of ordinary size, which covers pairs not yet bought.
     listed = listed_costs(purchase_prices.where(all_present(*PAIR_KEY))).select(
-        *PAIR_KEY, F.lit(1).alias("lines"), F.lit(0.0).alias("x"), F.log("listed_cost").alias("y")
+        *PAIR_KEY, F.lit(0.0), F.log("listed_cost")
     )
-    pairs = materialize(_pair_moments(_without_slips(stack([paid, listed]))))
+    pairs = materialize(_pair_moments(paid.union(listed).toDF(*PAIR_KEY, "x", "y")))
 
     def shrunk_slope(towards: float) -> Column:
         return (F.sum("xy") + _SLOPE_PRIOR_WEIGHT * towards) / (F.sum("xx") + _SLOPE_PRIOR_WEIGHT)
@@ -107,23 +101,28 @@ def _bulk(usual_quantity: int) -> Column:
     return F.greatest(F.log(F.col("quantity") / usual_quantity), F.lit(0.0))
 
 
-def _without_slips(prices: DataFrame) -> DataFrame:
-    """The median is one of the pair's own prices, so every pair keeps at least one."""
-    medians = prices.groupBy(PAIR_KEY).agg(F.percentile_approx("y", 0.5, 100).alias("median"))
-    near_median = F.abs(F.col("y") - F.col("median")) <= math.log(_OUTLIER_FACTOR)
-    return look_up(prices, medians, PAIR_KEY).where(near_median)
-
-
 def _pair_moments(prices: DataFrame) -> DataFrame:
-    """Per pair, the means of x and y and their summed products about those means."""
-    x, y, lines = F.col("x"), F.col("y"), F.sum("lines")
-
-    def mean(value: Column) -> Column:
-        return F.sum(value * F.col("lines")) / lines
-
-    return prices.groupBy(PAIR_KEY).agg(
-        mean(x).alias("x"),
-        mean(y).alias("y"),
-        (lines * (mean(x * x) - mean(x) * mean(x))).alias("xx"),
-        (lines * (mean(x * y) - mean(x) * mean(y))).alias("xy"),
+    """Per pair, the means of bulk x and log price y, and their summed products about those means.
+
+    Prices are first added up per octave. Those more than one octave from the pair's most common
+    one are slips, such as the price of a whole case, and are not learned from.
+    """
+    x, y, n = F.col("x"), F.col("y"), F.col("n")
+    terms = {"n": F.lit(1), "x": x, "y": y, "xx": x * x, "xy": x * y}
+    octaves = prices.groupBy(*PAIR_KEY, F.floor(y / math.log(2)).alias("octave")).agg(
+        *[F.sum(term).alias(name) for name, term in terms.items()]
+    )
+    by_lines = Window.partitionBy(PAIR_KEY).orderBy(n.desc(), "octave")
+    return (
+        octaves.withColumn("usual", F.first("octave").over(by_lines))
+        .where(F.abs(F.col("octave") - F.col("usual")) <= 1)
+        .groupBy(PAIR_KEY)
+        .agg(*sums(*terms))
+        .select(
+            *PAIR_KEY,
+            (x / n).alias("x"),
+            (y / n).alias("y"),
+            (F.col("xx") - x * x / n).alias("xx"),
+            (F.col("xy") - x * y / n).alias("xy"),
+        )
     )

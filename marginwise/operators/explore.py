@@ -17,6 +17,8 @@ from marginwise.schemas import RAW_KEYS, RAW_MEASURES, RawTables
 # Sketches of 2^14 registers estimate distinct counts with a standard error of 0.8%. They stay
 # sparse, and nearly exact, for small groups.
 _SKETCH_BITS = 14
+# KLL sketches of this size place a quantile within 0.02% in rank, 99 times in 100.
+_QUANTILE_SKETCH_SIZE = 2**14
 _PROFILE_QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 
 # What each raw table calls the columns of a vendor's trail.
@@ -77,16 +79,16 @@ def null_profile(datasets: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def approx_raw_profile(raw: RawTables, accuracy: int = 2000) -> DataFrame:
+def approx_raw_profile(raw: RawTables) -> DataFrame:
     """Range, distinct values and quantiles of every quantity and money column, from sketches.
 
-    Each table is scanned once and no rows are shuffled. Quantiles are off by at most 1/accuracy
-    in rank.
+    Each table is scanned once and no rows are shuffled.
     """
 
     def figures(name: str) -> Column:
         value = F.col(name).cast("double")
-        quantiles = F.percentile_approx(value, list(_PROFILE_QUANTILES.values()), accuracy)
+        sketch = F.when(F.count(value) > 0, F.kll_sketch_agg_double(value, _QUANTILE_SKETCH_SIZE))
+        quantiles = F.kll_sketch_get_quantile_double(sketch, F.lit([*_PROFILE_QUANTILES.values()]))
         return F.struct(
             F.lit(name).alias("column_name"),
             F.count(value).alias("value_count"),

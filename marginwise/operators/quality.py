@@ -11,6 +11,8 @@ from marginwise.schemas import RAW_KEYS, RAW_MEASURES
 
 OK = "ok"
 
+CHECKED_COLUMNS = {name: [*keys, *RAW_MEASURES[name]] for name, keys in RAW_KEYS.items()}
+
 # Per table, each further status and the SQL condition for it, in the order they are tried.
 _VALUE_RULES = {
     "purchases": {

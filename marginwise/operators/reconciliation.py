@@ -21,7 +21,11 @@ def reconcile_summary(raw: RawTables, summary: DataFrame) -> DataFrame:
     pairs = (
         stack(
             [
-                raw.purchases.select(*PAIR_KEY, "purchase_price", "dollars"),
+                raw.purchases.select(
+                    *PAIR_KEY,
+                    F.when(is_priced, F.col("dollars")).alias("priced"),
+                    F.when(~is_priced, F.col("dollars")).alias("unpriced"),
+                ),
                 raw.purchase_prices.select(*PAIR_KEY, all_present(*PAIR_KEY).alias("is_listing")),
                 raw.store_sales.select(
                     F.col("vendor_no").alias("vendor_number"), "brand", "sales_dollars"
@@ -33,8 +37,8 @@ def reconcile_summary(raw: RawTables, summary: DataFrame) -> DataFrame:
         .agg(
             F.bool_or(F.isnull("is_listing")).alias("traded"),
             F.count_if("is_listing").alias("listings"),
-            or_zero(money_sum(F.when(is_priced, F.col("dollars")))).alias("priced"),
-            or_zero(money_sum(F.when(~is_priced, F.col("dollars")))).alias("unpriced"),
+            or_zero(money_sum("priced")).alias("priced"),
+            or_zero(money_sum("unpriced")).alias("unpriced"),
             money_sum("sales_dollars").alias("sales"),
             F.count("total_sales_dollars").alias("summary_rows"),
             F.sum("total_purchase_dollars").alias("summary_spend"),

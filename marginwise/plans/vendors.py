@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marginwise.models import segments
 from marginwise.operators import bootstrap, tiers, vendors
-from marginwise.operators.summary import ROW_KEY
+from marginwise.operators.summary import PURCHASE_TOTALS, ROW_KEY
 from marginwise.plans.common import (
     as_doubles,
     lazy_summary,
@@ -56,7 +56,9 @@ def tier_margin_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vendor_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, profit, spend share, stock risk and tier per vendor."""
-    return as_doubles(vendors.vendor_scorecard(summary_snapshot(spark, data_dir, "*")))
+    measures = [*PURCHASE_TOTALS, "total_sales_quantity", "total_sales_dollars", "gross_profit"]
+    summary = summary_snapshot(spark, data_dir, *ROW_KEY, *measures)
+    return as_doubles(vendors.vendor_scorecard(summary))
 
 
 def monthly_vendor_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -133,6 +133,14 @@ EXTRACT_SCHEMAS = {
 
 SUMMARY_TABLE = "vendor_sales_summary"
 
+# The raw columns that the summary is built from.
+SUMMARY_INPUTS = {
+    "purchases": [*PAIR_KEY, "vendor_name", *RAW_MEASURES["purchases"]],
+    "purchase_prices": [*PAIR_KEY, "price"],
+    "store_sales": [*RAW_KEYS["store_sales"], *RAW_MEASURES["store_sales"]],
+    "vendor_invoice": ["vendor_number", "freight"],
+}
+
 SUMMARY_SCHEMA = schema_of(
     vendor_number=INTEGER,
     vendor_name=TEXT,

@@ -29,6 +29,8 @@ def build_session(
         "spark.ui.enabled": "false",
         "spark.sql.session.timeZone": "UTC",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        # The JVM only interprets longer methods, which parsing a wide extract would generate.
+        "spark.sql.codegen.hugeMethodLimit": "8000",
         # Recording the Python call site of every expression doubles the time to build a plan.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         **(settings or {}),

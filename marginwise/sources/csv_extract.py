@@ -10,12 +10,13 @@ from functools import partial
 from itertools import chain
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from marginwise.errors import ExtractError
 from marginwise.functions import csv_fields
+from marginwise.functions.csv_fields import ValueKind
 from marginwise.schemas import INTEGER, TEXT, schema_of
 from marginwise.session import concurrently, small_frame
 from marginwise.sources import csv_records, files
@@ -61,19 +62,13 @@ class Layout:
         self.undeclared = sorted(set(range(len(header))) - set(self.positions.values()))
 
     def split(self, records: DataFrame) -> DataFrame:
-        """Add to each ``record`` its ``flaw``, if any, and the text of its fields.
-
-        The steps are separate projections so that each is evaluated once per record.
-        """
-        record = F.col("record")
-        slots = [_slot(position) for position in range(len(self.header))]
+        """Add to each ``record`` its ``flaw``, if any, and the text of its fields."""
+        record, width = F.col("record"), len(self.header)
+        texts = {_slot(at): csv_fields.unless_missing(F.get("_fields", at)) for at in range(width)}
         return (
-            records.withColumn("flaw", csv_fields.record_flaw(record, len(slots)))
+            records.withColumn("flaw", csv_fields.record_flaw(record, width))
             .withColumn("_fields", csv_fields.split_fields(record))
-            .withColumns(
-                {slot: csv_fields.unquote(F.get("_fields", n)) for n, slot in enumerate(slots)}
-            )
-            .withColumns({slot: csv_fields.unless_missing(F.col(slot)) for slot in slots})
+            .withColumns(texts)
             .drop("_fields")
         )
 
@@ -90,12 +85,12 @@ class Layout:
 
 @dataclass(frozen=True)
 class Extract:
-    """A CSV file that has been checked from end to end."""
+    """A CSV file that has been checked from end to end; ``flaws`` counts its unreadable records."""
 
     layout: Layout
     records: DataFrame
     row_count: int
-    flawed_count: int
+    flaws: dict[str, int]
     inferred: list[InferredColumn]
 
     def rows(self) -> DataFrame:
@@ -105,7 +100,7 @@ class Extract:
             csv_fields.typed(F.col(_slot(column.position)), column.kind) for column in self.inferred
         ]
         others = [self.layout.header[at] or f"column_{at + 1}" for at in self.layout.undeclared]
-        readable = self.records.where(F.col("flaw").isNull()) if self.flawed_count else self.records
+        readable = self.records.where(F.col("flaw").isNull()) if self.flaws else self.records
         return readable.select(values).toDF(*_made_distinct(declared + others))
 
     def flawed(self) -> DataFrame:
@@ -137,31 +132,15 @@ def read_extract(spark: SparkSession, path: str, declared: StructType | None = N
     layout = Layout(header.fields, declared)
     lines = csv_records.read_lines(spark, path, header)
 
-    records = layout.split(csv_records.single_line_records(lines))
-    counts = _count(records, layout)
-    if counts.unclosed:
-        records = layout.split(csv_records.multi_line_records(lines))
-        counts = _count(records, layout)
+    extract = _check(csv_records.single_line_records(lines), layout)
+    if csv_fields.UNCLOSED_QUOTE in extract.flaws:
+        extract = _check(csv_records.multi_line_records(lines), layout)
 
     if absent := [name for name in layout.declared.names if name not in layout.positions]:
         log.warning("%s lacks the columns %s, which read as null", path, ", ".join(absent))
-    if counts.flawed:
-        log.warning(
-            "%s has %d unreadable records: %d with extra fields, %d with an unclosed quote",
-            path,
-            counts.flawed,
-            counts.flawed - counts.unclosed,
-            counts.unclosed,
-        )
-    inferred = [
-        InferredColumn(
-            at,
-            csv_fields.ValueKind(counts[f"kinds_{at}"] or 0).column_type(),
-            counts[f"values_{at}"],
-        )
-        for at in layout.undeclared
-    ]
-    return Extract(layout, records, counts.records - counts.flawed, counts.flawed, inferred)
+    if extract.flaws:
+        log.warning("Left out unreadable records of %s: %s", path, extract.flaws)
+    return extract
 
 
 def infer_folder_schemas(spark: SparkSession, folder: str) -> DataFrame:
@@ -173,7 +152,7 @@ def infer_folder_schemas(spark: SparkSession, folder: str) -> DataFrame:
         except ExtractError as error:
             log.warning("Passing over %s: %s", entry.name, error)
             return []
-        if extract.flawed_count or not extract.row_count:
+        if extract.flaws or not extract.row_count:
             return []
         names, rows = extract.layout.header, extract.row_count
         return [
@@ -185,18 +164,28 @@ def infer_folder_schemas(spark: SparkSession, folder: str) -> DataFrame:
     return small_frame(spark, chain(*described), INFERRED_COLUMNS_SCHEMA)
 
 
-def _count(records: DataFrame, layout: Layout) -> Row:
-    flaw = F.col("flaw")
-    figures = {
-        "records": F.count("*"),
-        "flawed": F.count(flaw),
-        "unclosed": F.count_if(flaw == csv_fields.UNCLOSED_QUOTE),
-    }
-    for at in layout.undeclared:
-        text = F.when(flaw.isNull(), F.col(_slot(at)))
-        figures[f"kinds_{at}"] = F.bit_or(csv_fields.value_kind(text))
-        figures[f"values_{at}"] = F.count(text)
-    return records.agg(*[figure.alias(name) for name, figure in figures.items()]).first()
+def _check(records: DataFrame, layout: Layout) -> Extract:
+    """Tally the records in one pass; this collects a row per flaw and per undeclared column."""
+    split = layout.split(records)
+    undeclared = F.array([_slot(at) for at in layout.undeclared]).cast("array<string>")
+    fields = F.posexplode_outer(F.when(F.col("flaw").isNull(), undeclared))
+    tallies = (
+        split.select("flaw", fields.alias("number", "text"))
+        .groupBy("flaw", "number")
+        .agg(
+            F.count("*").alias("records"),
+            F.count("text").alias("filled"),
+            F.bit_or(csv_fields.value_kind(F.col("text"))).alias("kinds"),
+        )
+        .collect()
+    )
+    flaws = {row.flaw: row.records for row in tallies if row.flaw}
+    readable = [row for row in tallies if not row.flaw]
+    inferred = [InferredColumn(at, ValueKind(0).column_type(), 0) for at in layout.undeclared]
+    for row in readable if inferred else ():
+        kind = ValueKind(row.kinds).column_type()
+        inferred[row.number] = InferredColumn(layout.undeclared[row.number], kind, row.filled)
+    return Extract(layout, split, readable[0].records if readable else 0, flaws, inferred)
 
 
 def _slot(position: int) -> str:

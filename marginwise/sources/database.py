@@ -13,14 +13,7 @@ from pyspark.sql.types import StructType
 
 from marginwise.errors import InputError, MissingInputError
 from marginwise.functions.text import quoted
-from marginwise.schemas import (
-    RAW_ALIASES,
-    RAW_KEYS,
-    RAW_MEASURES,
-    RAW_SCHEMAS,
-    RawTables,
-    canonical_table,
-)
+from marginwise.schemas import RAW_ALIASES, RAW_SCHEMAS, SUMMARY_INPUTS, RawTables, canonical_table
 from marginwise.session import concurrently, small_frame
 from marginwise.sources import files
 
@@ -95,19 +88,16 @@ class Database:
     def missing_raw_tables(self) -> list[str]:
         return sorted(name for name in RAW_SCHEMAS if not any(map(self.exists, _spellings(name))))
 
-    def raw_tables(self) -> RawTables:
-        """The four raw tables. Fails naming all that are missing, or all missing columns."""
+    def raw_tables(self, required: Mapping[str, Sequence[str]] = SUMMARY_INPUTS) -> RawTables:
+        """The four raw tables. Fails naming all missing tables, or all missing columns."""
         if missing := self.missing_raw_tables():
             raise MissingInputError("Missing raw tables", missing)
         readers = [partial(self.raw, name) for name in RawTables._fields]
         raw = RawTables(*concurrently(self.spark, readers))
-        required = {name: [*RAW_KEYS[name], *RAW_MEASURES[name]] for name in RAW_SCHEMAS}
-        required["purchases"].append("vendor_name")
         if missing := [
             f"{name}.{column}"
             for name, table in raw.by_name().items()
-            for column in required[name]
-            if column not in table.columns
+            for column in set(required[name]) - set(table.columns)
         ]:
             raise MissingInputError("Missing columns", missing)
         return raw

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from functools import partial
+import operator
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -51,7 +52,7 @@ def classify(records: DataFrame, layout: Layout) -> DataFrame:
     status = (
         F.when(is_blank(F.col("record")), "blank")
         .when(F.col("flaw").isNotNull(), "malformed")
-        .when(F.array_contains(F.array(unreadable), True), "bad_number")
+        .when(reduce(operator.or_, unreadable), "bad_number")
         .otherwise("loaded")
     )
     return typed.select(

@@ -76,12 +76,13 @@ def keep_daily_sales_current(
     is_late = F.datediff(F.col("loaded_at").cast("date"), "sales_date") > late_after_days
 
     def per_day(batch: DataFrame) -> DataFrame:
-        return batch.groupBy(_DAILY_KEY).agg(
+        lines = batch.withColumn("late_dollars", F.when(is_late, F.col("sales_dollars")))
+        return lines.groupBy(_DAILY_KEY).agg(
             F.count("*").alias("line_count"),
             or_zero(F.sum("sales_quantity")).alias("sales_quantity"),
             or_zero(money_sum("sales_dollars")).alias("sales_dollars"),
             F.count_if(is_late).alias("late_lines"),
-            or_zero(money_sum(F.when(is_late, F.col("sales_dollars")))).alias("late_dollars"),
+            or_zero(money_sum("late_dollars")).alias("late_dollars"),
         )
 
     return start_merging(

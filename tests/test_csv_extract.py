@@ -51,8 +51,8 @@ def test_blank_short_repeated_and_flawed_records(extract, caplog):
         read.flawed(),
         [("1,2,3,", "extra_fields"), ('"1",2,3,4', "extra_fields"), ('1,"2', "unclosed_quote")],
     )
-    assert (read.row_count, read.flawed_count) == (3, 3)
-    assert "2 with extra fields, 1 with an unclosed quote" in caplog.text
+    assert (read.row_count, read.flaws) == (3, {"extra_fields": 2, "unclosed_quote": 1})
+    assert str(read.flaws) in caplog.text
 
 
 def test_numbers(extract):
