@@ -106,7 +106,7 @@ def merge_delivery(database: Database, folder: str, batch: str) -> DataFrame:
     The first merge takes the database's raw tables as the base, so they must not yet hold the
     delivery. The raw tables themselves are not changed.
     """
-    delivery = Database(database.spark, folder, folder)
+    delivery = Database(database.spark, folder)
     absent = delivery.missing_raw_tables()
     if len(absent) == len(RAW_SCHEMAS):
         raise MissingInputError(f"{folder} holds none of the tables", absent)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from marginwise.errors import MissingInputError
 from marginwise.jobs.ingest import ingest_folder
 from marginwise.operators import summary
-from marginwise.schemas import SUMMARY_SCHEMA, SUMMARY_TABLE, canonical_table
+from marginwise.schemas import SUMMARY_TABLE, canonical_table
 from marginwise.session import concurrently, materialize
 from marginwise.sources import csv_extract, files, summary_store
 from marginwise.sources.database import Database
@@ -42,9 +42,9 @@ def publish_typed_summary(database: Database) -> DataFrame:
     Parquet enforces neither keys nor lengths, so rows are checked first. Those that break a rule
     go unchanged into a table of rejected rows, with the reasons; nothing is cut to fit.
     """
-    rows = summary.build_summary(database.raw_tables())
-    checked = materialize(summary.with_rejection_reason(rows))
-    is_fit = F.col("reason").isNull()
+    rows = materialize(summary.build_summary(database.raw_tables()))
+    checked = summary.with_rejection_reason(rows)
+    is_fit = F.col("reason") == ""
     accepted = summary.with_declared_types(checked.where(is_fit))
     stored, _ = concurrently(
         database.spark,
@@ -58,7 +58,7 @@ def publish_typed_summary(database: Database) -> DataFrame:
 
 def export_summary(database: Database, path: str) -> DataFrame:
     """Replace the CSV export at ``path`` with the stored summary, and return it as read back."""
-    summary_store.write_summary_csv(database.read(SUMMARY_TABLE, SUMMARY_SCHEMA), path)
+    summary_store.write_summary_csv(summary_store.stored_summary(database), path)
     log.info("Exported %s to %s", SUMMARY_TABLE, path)
     return summary_store.read_summary_csv(database.spark, path)
 

@@ -22,13 +22,12 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marginwise.errors import MissingInputError
 from marginwise.functions.arithmetic import or_zero
 from marginwise.operators import concentration, inventory, performance, pricing, tiers
 from marginwise.operators.joins import stack
-from marginwise.schemas import SUMMARY_SCHEMA, SUMMARY_TABLE
 from marginwise.session import concurrently
 from marginwise.sources.database import Database
+from marginwise.sources.summary_store import stored_summary
 
 Store = Callable[[str, DataFrame], DataFrame]
 
@@ -42,9 +41,7 @@ def answer_business_questions(database: Database) -> DataFrame:
 
     The summary's files are listed once, so every answer describes the same snapshot.
     """
-    if not database.exists(SUMMARY_TABLE):
-        raise MissingInputError("Publish the summary first; missing tables", [SUMMARY_TABLE])
-    summary = database.read(SUMMARY_TABLE, SUMMARY_SCHEMA)
+    summary = stored_summary(database)
     purchases = database.raw("purchases")
     answers: dict[str, DataFrame] = {}
 

@@ -21,7 +21,8 @@ def look_up(
     shuffle and whose partitioning no later step relies on. An aggregate on the same key, before
     or after the join, breaks that. Joining on the key's hash as well restores both conditions.
     """
-    left, right = (side.withColumn("_key_hash", F.hash(*keys)) for side in (rows, per_key))
+    key_hash = F.hash(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
+    left, right = (side.withColumn("_key_hash", key_hash) for side in (rows, per_key))
     return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
 
 

@@ -7,7 +7,7 @@ arithmetic instead of by pairing rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField
 
@@ -157,15 +157,16 @@ def build_summary(raw: RawTables, guarded: bool = True) -> DataFrame:
 
 
 def with_rejection_reason(summary: DataFrame) -> DataFrame:
-    """Add ``reason``: what keeps a row out of the typed summary, or null if nothing does."""
-    converted = F.array(*[_as_declared(field).isNull() for field in TYPED_SUMMARY_SCHEMA])
+    """Add ``reason``: what keeps a row out of the typed summary, or '' if nothing does."""
+    repeated = summary.groupBy(PAIR_KEY).count().where(F.col("count") > 1)
+    overflows = F.array(*[_as_declared(field).isNull() for field in TYPED_SUMMARY_SCHEMA])
     reasons = F.concat_ws(
         ",",
-        F.when(F.count("*").over(Window.partitionBy(PAIR_KEY)) > 1, "repeated_key"),
+        F.when(F.col("count").isNotNull(), "repeated_key"),
         F.when(F.length("vendor_name") > MAX_VENDOR_NAME_LENGTH, "name_too_long"),
-        F.when(F.array_contains(converted, True), "out_of_range"),
+        F.when(F.array_contains(overflows, True), "out_of_range"),
     )
-    return summary.withColumn("reason", reasons).replace("", None, "reason")
+    return look_up(summary, repeated, PAIR_KEY).select(*summary.columns, reasons.alias("reason"))
 
 
 def with_declared_types(summary: DataFrame) -> DataFrame:

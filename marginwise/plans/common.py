@@ -10,9 +10,10 @@ from pyspark.sql.types import DecimalType
 
 from marginwise.jobs.publish import publish_summary
 from marginwise.operators.summary import build_summary
-from marginwise.schemas import SUMMARY_SCHEMA, SUMMARY_TABLE, RawTables
+from marginwise.schemas import SUMMARY_TABLE, RawTables
 from marginwise.session import concurrently, materialize, scratch_path
 from marginwise.sources.database import Database
+from marginwise.sources.summary_store import stored_summary
 
 
 def scratch_database(spark: SparkSession, data_dir: str | None = None) -> Database:
@@ -28,7 +29,7 @@ def published_database(spark: SparkSession, data_dir: str) -> Database:
 
 
 def raw_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return Database(spark, data_dir, data_dir).raw(name)
+    return Database(spark, data_dir).raw(name)
 
 
 def some_raw_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -36,7 +37,7 @@ def some_raw_tables(spark: SparkSession, data_dir: str, *names: str) -> list[Dat
 
 
 def raw_tables(spark: SparkSession, data_dir: str) -> RawTables:
-    return Database(spark, data_dir, data_dir).raw_tables()
+    return Database(spark, data_dir).raw_tables()
 
 
 def lazy_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,9 +45,9 @@ def lazy_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Spark drops those of the plan's joins whose columns go unused.
     """
-    database = Database(spark, data_dir, data_dir)
+    database = Database(spark, data_dir)
     if database.exists(SUMMARY_TABLE):
-        return database.read(SUMMARY_TABLE, SUMMARY_SCHEMA).select(SUMMARY_SCHEMA.names)
+        return stored_summary(database)
     return build_summary(database.raw_tables())
 
 

@@ -9,7 +9,7 @@ from marginwise.plans.common import as_doubles, scratch_database
 from marginwise.schemas import INTEGER, MONEY, TEXT, schema_of
 from marginwise.session import small_frame
 from marginwise.sources import files
-from marginwise.sources.database import table_path
+from marginwise.sources.database import delivered_path
 from marginwise.streaming import extracts, invoices, sales
 from marginwise.streaming.runner import stream_raw_table, stream_table
 
@@ -33,14 +33,15 @@ def stream_extract_ingest(
     """What became of each record of a sales extract that arrives record by record."""
     in_file = F.col("file_name") == file_name
     listing = spark.read.schema(EXTRACT_FILES_SCHEMA).parquet(
-        files.literal(table_path(data_dir, "extract_files"))
+        files.literal(delivered_path(data_dir, "extract_files"))
     )
     header = listing.where(in_file & F.col("header_line").isNotNull()).first()
     if header is None:
         return as_doubles(small_frame(spark, [], _SALES_OUTCOME_SCHEMA))
 
     database = scratch_database(spark)
-    records = stream_table(spark, table_path(data_dir, "extract_records"), EXTRACT_RECORDS_SCHEMA)
+    path = delivered_path(data_dir, "extract_records")
+    records = stream_table(spark, path, EXTRACT_RECORDS_SCHEMA)
     extracts.ingest_records(
         database, "store_sales", header.header_line, records.where(in_file)
     ).awaitTermination()

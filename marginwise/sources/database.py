@@ -6,8 +6,9 @@ import logging
 from collections.abc import Mapping, Sequence
 from functools import partial
 from typing import Any, Literal
+from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,43 +20,47 @@ from marginwise.sources import files
 
 log = logging.getLogger(__name__)
 
-_SUFFIX = ".parquet"
+_TABLE = "db_table"
 
 
-def table_path(folder: str, name: str) -> str:
-    return f"{folder.rstrip('/')}/{name}{_SUFFIX}"
+def delivered_path(folder: str, name: str) -> str:
+    """Where a table lies in a folder that another system fills."""
+    return f"{folder.rstrip('/')}/{name}.parquet"
 
 
 class Database:
-    """The tables ``<location>/<name>.parquet``, for one writer at a time.
+    """The tables ``<location>/db_table=<name>``, for one writing job at a time.
 
-    A table exists once its write has finished, so a stopped job never leaves half of one behind.
-    With ``raw_location``, the four raw tables are read from that folder unless the database has
-    its own; nothing is ever written there.
+    Each table is a partition of the folder, so Spark replaces it by writing the new files aside
+    and swapping them in when the job commits. Until then readers see the old table, and a failed
+    job leaves it as it was. No table is ever visible in part.
+
+    Raw tables that the database has not loaded itself are read, and never written, as
+    ``<name>.parquet`` in ``raw_location``, which defaults to the same folder.
     """
 
     def __init__(self, spark: SparkSession, location: str, raw_location: str | None = None) -> None:
         self.spark = spark
-        self.location = location
-        self.raw_location = raw_location
+        self.location = location.rstrip("/")
+        self.raw_location = raw_location or location
 
     def path(self, name: str) -> str:
         """Where this database writes the table."""
-        return table_path(self.location, name)
-
-    def exists(self, name: str) -> bool:
-        return self._find(name) is not None
+        return f"{self.location}/{_TABLE}={_to_folder_name(name)}"
 
     def owns(self, name: str) -> bool:
-        """Whether the table exists in the database's own folder."""
+        """Whether this database has written the table."""
         return files.is_complete(self.spark, self.path(name))
 
+    def exists(self, name: str) -> bool:
+        return self._find(name) is not None
+
     def tables(self) -> list[str]:
         """The names of all tables, in sorted order."""
         names = {
-            entry.name.removesuffix(_SUFFIX)
-            for folder in (self.location, self.raw_location)
-            if folder and files.exists(self.spark, folder)
+            _to_table_name(entry.name)
+            for folder in {self.location, self.raw_location}
+            if files.exists(self.spark, folder)
             for entry in files.list_folder(self.spark, folder)
         }
         return sorted(filter(self.exists, names))
@@ -90,10 +95,11 @@ class Database:
 
     def raw_tables(self, required: Mapping[str, Sequence[str]] = SUMMARY_INPUTS) -> RawTables:
         """The four raw tables. Fails naming all missing tables, or all missing columns."""
-        if missing := self.missing_raw_tables():
-            raise MissingInputError("Missing raw tables", missing)
         readers = [partial(self.raw, name) for name in RawTables._fields]
-        raw = RawTables(*concurrently(self.spark, readers))
+        try:
+            raw = RawTables(*concurrently(self.spark, readers))
+        except MissingInputError:
+            raise MissingInputError("Missing raw tables", self.missing_raw_tables()) from None
         if missing := [
             f"{name}.{column}"
             for name, table in raw.by_name().items()
@@ -102,22 +108,14 @@ class Database:
             raise MissingInputError("Missing columns", missing)
         return raw
 
-    def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, even if there are none, and return it as stored."""
-        writer = _writer(rows, partition_by).option("partitionOverwriteMode", "static")
-        path = self.path(name)
-        writer.parquet(path, mode="overwrite")
-        if partition_by and all(entry.is_file for entry in files.list_folder(self.spark, path)):
-            # No rows make no partitions, which would leave readers without the table's columns.
-            empty = small_frame(self.spark, [], rows.drop(partition_by).schema)
-            empty.write.parquet(f"{path}/{partition_by}=0")
+        if not self.owns(name):
+            _write(rows, self.path(name))
+        elif not self._swap_in(name, rows):
+            _write(small_frame(self.spark, [], rows.schema), self.path(name))
         return self.read(name, rows.schema)
 
-    def replace_partitions(self, name: str, rows: DataFrame, partition_by: str) -> None:
-        """Replace the partitions of a table that ``rows`` fall in, and keep the others."""
-        writer = _writer(rows, partition_by).option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path(name), mode="overwrite")
-
     def load(self, name: str, rows: DataFrame, mode: Literal["replace", "append"]) -> None:
         """Replace a table with a delivery, or append to it. An empty delivery changes nothing."""
         if mode not in ("replace", "append"):
@@ -129,6 +127,19 @@ class Database:
         else:
             self.replace(name, rows)
 
+    def start_partitioned(self, name: str, rows: DataFrame, partition_by: str) -> None:
+        """Start a table afresh from ``rows``, partitioned by an integer column."""
+        path = self.path(name)
+        _write(rows, path, partition_by)
+        if all(entry.is_file for entry in files.list_folder(self.spark, path)):
+            # No rows make no partitions, which would leave readers without the table's columns.
+            empty = small_frame(self.spark, [], rows.drop(partition_by).schema)
+            _write(empty, f"{path}/{partition_by}=0")
+
+    def replace_partitions(self, name: str, rows: DataFrame, partition_by: str) -> None:
+        """Replace the partitions of a table that ``rows`` fall in, and keep the others."""
+        _write(rows, self.path(name), partition_by, keep_other_partitions=True)
+
     def sql(
         self, statement: str, parameters: Mapping[str, Any] | Sequence[Any] | None = None
     ) -> DataFrame:
@@ -145,11 +156,18 @@ class Database:
     def _find(self, name: str) -> str | None:
         if self.owns(name):
             return self.path(name)
-        if self.raw_location and canonical_table(name) in RAW_SCHEMAS:
-            outside = table_path(self.raw_location, name)
-            if files.exists(self.spark, outside):
-                return outside
-        return None
+        delivered = delivered_path(self.raw_location, name)
+        is_raw = canonical_table(name) in RAW_SCHEMAS
+        return delivered if is_raw and files.exists(self.spark, delivered) else None
+
+    def _swap_in(self, name: str, rows: DataFrame) -> bool:
+        """Replace an existing table at commit. Spark swaps nothing if there are no rows."""
+        labelled = rows.select("*", F.lit(_to_folder_name(name)).alias(_TABLE))
+        _write(labelled, self.location, _TABLE, keep_other_partitions=True)
+        # A swap takes the old table's completion marker with it.
+        swapped = not self.owns(name)
+        files.mark_complete(self.spark, self.path(name))
+        return swapped
 
     def _append(self, name: str, rows: DataFrame) -> None:
         if not self.owns(name):
@@ -158,13 +176,30 @@ class Database:
         if sorted(stored.dtypes) != sorted(rows.dtypes):
             raise InputError(f"Cannot append {rows.dtypes} to {name}, which holds {stored.dtypes}")
         ordered = rows.select([quoted(column) for column in stored.columns])
-        _writer(ordered, None).parquet(self.path(name), mode="append")
+        ordered.write.parquet(self.path(name), mode="append")
 
 
 def _spellings(table: str) -> list[str]:
     return [table, *[alias for alias, meant in RAW_ALIASES.items() if meant == table]]
 
 
-def _writer(rows: DataFrame, partition_by: str | None) -> DataFrameWriter:
-    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    return writer.partitionBy(partition_by) if partition_by else writer
+def _to_folder_name(table: str) -> str:
+    """A reversible spelling of any name in characters that Spark puts in a path unchanged."""
+    return quote(table, safe="").replace("%", "@") or "@"
+
+
+def _to_table_name(entry: str) -> str:
+    label, _, spelled = entry.partition("=")
+    if label != _TABLE:
+        return entry.removesuffix(".parquet")
+    return "" if spelled == "@" else unquote(spelled.replace("@", "%"))
+
+
+def _write(
+    rows: DataFrame, path: str, partition_by: str | None = None, keep_other_partitions: bool = False
+) -> None:
+    options = {
+        "partitionOverwriteMode": "dynamic" if keep_other_partitions else "static",
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+    }
+    rows.write.options(**options).parquet(path, mode="overwrite", partitionBy=partition_by)

@@ -7,6 +7,8 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
 
+_COMPLETION_MARKER = "_SUCCESS"
+
 
 class Entry(NamedTuple):
     """A file or folder within a folder."""
@@ -28,7 +30,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
 
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a single file, or a folder whose Spark write ran to its end."""
-    return is_file(spark, path) or exists(spark, f"{path}/_SUCCESS")
+    return is_file(spark, path) or exists(spark, f"{path}/{_COMPLETION_MARKER}")
+
+
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    touch(spark, f"{folder}/{_COMPLETION_MARKER}")
 
 
 def list_folder(spark: SparkSession, folder: str) -> list[Entry]:
@@ -73,5 +79,5 @@ def literal(path: str) -> str:
 
 def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop ``FileSystem`` and ``Path`` for a location."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -72,7 +72,7 @@ class MergeTable:
         """Start the table afresh with ``rows``, or empty, and with no batch merged."""
         if rows is None:
             rows = small_frame(self._spark, [], self.schema)
-        self.database.replace(self.name, self._sharded(rows), SHARD)
+        self.database.start_partitioned(self.name, self._sharded(rows), SHARD)
         files.touch(self._spark, f"{self._books}/created")
 
     def retire(self) -> None:

@@ -2,22 +2,26 @@
 
 from __future__ import annotations
 
+from fnmatch import fnmatch
 from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marginwise.errors import InputError, MissingInputError
 from marginwise.functions.csv_fields import unless_missing
 from marginwise.schemas import SUMMARY_SCHEMA, SUMMARY_TABLE
 from marginwise.session import small_frame
 from marginwise.sources import files
 from marginwise.sources.csv_extract import read_extract
+from marginwise.sources.csv_records import read_header
 from marginwise.sources.database import Database
 
 # Names may hold line breaks, so each part is read back by one task. This bounds its size.
 ROWS_PER_EXPORT_FILE = 1_000_000
 
 _DIALECT = {"header": "true", "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
+_WRITE_MARKERS = ("_SUCCESS", "_temporary")
 
 
 class LoadedSummary(NamedTuple):
@@ -26,7 +30,13 @@ class LoadedSummary(NamedTuple):
 
 
 def write_summary_csv(summary: DataFrame, path: str) -> None:
-    """Replace the export at ``path``, a folder of CSV files that each start with the header."""
+    """Write an export: a folder of CSV files that each start with the header.
+
+    An earlier export at ``path`` is replaced. Anything else there is left alone, with an error.
+    """
+    spark = summary.sparkSession
+    if files.exists(spark, path) and not _is_export(spark, path):
+        raise InputError(f"{path} holds something other than an earlier export")
     summary.select(SUMMARY_SCHEMA.names).write.options(**_DIALECT).options(
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
@@ -47,11 +57,28 @@ def read_summary_csv(spark: SparkSession, path: str) -> DataFrame:
     return parts.withColumn("vendor_name", unless_missing(F.col("vendor_name")))
 
 
+def stored_summary(database: Database) -> DataFrame:
+    """The summary table, without any columns that merges and streams keep beside it."""
+    if not database.exists(SUMMARY_TABLE):
+        raise MissingInputError("Publish the summary first; missing tables", [SUMMARY_TABLE])
+    return database.read(SUMMARY_TABLE, SUMMARY_SCHEMA).select(SUMMARY_SCHEMA.names)
+
+
 def load_summary(database: Database, fallback_csv: str | None = None) -> LoadedSummary:
     """The stored summary, even if it is empty; else the export; else no rows."""
     spark = database.spark
     if database.exists(SUMMARY_TABLE):
-        return LoadedSummary(database.read(SUMMARY_TABLE).select(SUMMARY_SCHEMA.names), "table")
+        return LoadedSummary(stored_summary(database), "table")
     if fallback_csv and files.is_complete(spark, fallback_csv):
         return LoadedSummary(read_summary_csv(spark, fallback_csv), "csv")
     return LoadedSummary(small_frame(spark, [], SUMMARY_SCHEMA), "none")
+
+
+def _is_export(spark: SparkSession, path: str) -> bool:
+    """Whether a path holds nothing but what ``write_summary_csv`` leaves, finished or not."""
+    if files.is_file(spark, path):
+        return False
+    parts = [entry for entry in files.list_folder(spark, path) if entry.name not in _WRITE_MARKERS]
+    if not all(part.is_file and fnmatch(part.name, "part-*.csv") for part in parts):
+        return False
+    return not parts or read_header(spark, parts[0].path).fields == SUMMARY_SCHEMA.names

@@ -15,7 +15,7 @@ from marginwise.errors import InputError
 from marginwise.functions.csv_fields import is_blank
 from marginwise.operators.joins import stack
 from marginwise.schemas import EXTRACT_SCHEMAS, canonical_table
-from marginwise.session import concurrently, materialize, small_frame
+from marginwise.session import concurrently, small_frame
 from marginwise.sources.csv_extract import Layout
 from marginwise.sources.csv_records import parse_header
 from marginwise.sources.database import Database
@@ -92,14 +92,17 @@ def ingest_records(
         def write(name: str, rows: DataFrame) -> None:
             database.replace_partitions(name, rows.withColumn(BATCH, F.lit(number)), BATCH)
 
-        routed = route(materialize(batch))
-        concurrently(database.spark, [partial(write, *target) for target in routed.items()])
+        try:
+            routed = route(batch.persist())
+            concurrently(database.spark, [partial(write, *target) for target in routed.items()])
+        finally:
+            batch.unpersist()
 
     classified = classify(records, layout)
     if not database.owns(tables.loaded):
         for name, rows in route(classified).items():
             empty = small_frame(database.spark, [], rows.schema)
-            database.replace(name, empty.withColumn(BATCH, F.lit(0)), BATCH)
+            database.start_partitioned(name, empty.withColumn(BATCH, F.lit(0)), BATCH)
     elif BATCH not in database.read(tables.loaded).columns:
         raise InputError(f"{table} was loaded whole; a stream needs a table of its own")
     return start(classified, handle, f"{database.path(tables.loaded)}/_progress", interval)

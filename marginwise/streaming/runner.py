@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from marginwise.schemas import RAW_SCHEMAS
 from marginwise.session import materialize
 from marginwise.sources import files
-from marginwise.sources.database import table_path
+from marginwise.sources.database import delivered_path
 from marginwise.sources.merge_table import MergeTable
 
 # A backlog is worked off in batches of this size, so that a stop loses little work.
@@ -31,7 +31,7 @@ def stream_table(
 
 def stream_raw_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of the four raw tables in a folder as a stream, under its declared schema."""
-    return stream_table(spark, table_path(folder, name), RAW_SCHEMAS[name])
+    return stream_table(spark, delivered_path(folder, name), RAW_SCHEMAS[name])
 
 
 def start(

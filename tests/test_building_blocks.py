@@ -16,6 +16,7 @@ from marginwise.operators.percentiles import Percentile, percentiles
 from marginwise.schemas import INTEGER, MONEY, REAL, schema_of
 from marginwise.session import small_frame
 from tests.comparison import assert_rows
+from tests.physical_plans import plan_of
 
 
 def test_ranks_and_running_totals_cross_slices(spark, many_partitions):
@@ -73,7 +74,13 @@ def test_a_hot_key_is_split_even_between_aggregates_on_that_key(spark, configure
     sizes = rows.groupBy("key").count()
     result = look_up(rows, sizes, ["key"]).groupBy("key").agg(F.sum("count"), F.max("text"))
     assert {row[0]: row[1] for row in result.collect()}[-1] == 20_000**2
-    assert "skew=true" in result._jdf.queryExecution().executedPlan().toString()
+    assert "skew=true" in plan_of(result)
+
+
+def test_look_up_matches_keys_of_different_widths(spark):
+    narrow = spark.range(3).selectExpr("int(id) AS key")
+    wide = spark.sql("VALUES (1L, 'one'), (1099511627776L, 'huge') AS names(key, name)")
+    assert_rows(look_up(narrow, wide, ["key"]), [(0, None), (1, "one"), (2, None)])
 
 
 def lowest_connected(links):

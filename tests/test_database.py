@@ -49,6 +49,29 @@ def test_a_write_that_did_not_finish_is_no_table(spark, database):
     assert_rows(database.read("numbers"), [(7,)])
 
 
+def test_a_failed_replacement_leaves_the_old_table(spark, database):
+    database.replace("numbers", spark.range(2))
+    failing = spark.range(8).where("assert_true(id < 7, 'stopped on purpose') IS NULL")
+    with pytest.raises(Exception, match="stopped on purpose"):
+        database.replace("numbers", failing)
+    assert database.tables() == ["numbers"]
+    assert_rows(database.read("numbers"), [(0,), (1,)])
+
+
+@pytest.mark.parametrize("name", ["numbers", "a/ñ%=@ [x].parquet", ""])
+def test_a_table_can_be_replaced_from_itself_or_emptied_without_touching_others(
+    spark, database, name
+):
+    database.replace("other", spark.range(9, 10))
+    stored = database.replace(name, spark.range(2))
+    stored = database.replace(name, stored.selectExpr("id + 1 AS next"))
+    assert_rows(database.read(name), [(1,), (2,)])
+    database.replace(name, stored.where("next > 5").selectExpr("'x' AS text"))
+    assert (database.read(name).columns, database.read(name).count()) == (["text"], 0)
+    assert database.tables() == [name, "other"]
+    assert_rows(database.read("other"), [(9,)])
+
+
 def test_sql_reaches_raw_and_curated_tables(shop):
     publish_summary(shop)
     statement = """

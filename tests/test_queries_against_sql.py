@@ -1,13 +1,17 @@
 """Every ready-made query that has equivalent SQL returns what DuckDB makes of that SQL."""
 
+from functools import partial
+
 import pytest
 
 from marginwise.jobs.publish import publish_summary
 from marginwise.plans import sql
 from marginwise.plans.catalog import ready_made_queries
+from marginwise.session import concurrently
 from marginwise.sources.database import Database
 from tests import tables
 from tests.comparison import assert_matches_sql
+from tests.physical_plans import assert_scalable_plan
 
 QUERIES = ready_made_queries()
 STATEMENTS = sql.statements()
@@ -24,10 +28,24 @@ def data_dirs(spark, data_root, tmp_path_factory):
     return folders
 
 
-@pytest.mark.parametrize("data", ["generated", "messy", "empty"])
+@pytest.fixture(scope="module")
+def sessions(spark, data_dirs):
+    """A session per folder, so that their temporary views stay apart."""
+    return {label: spark.newSession() for label in data_dirs}
+
+
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() & STATEMENTS.keys()))
-def test_query_matches_its_sql(spark, data_dirs, name, data):
-    assert_matches_sql(QUERIES[name](spark, data_dirs[data]), STATEMENTS[name], data_dirs[data])
+def test_query_matches_its_sql(spark, sessions, data_dirs, name):
+    def compare(label):
+        result = QUERIES[name](sessions[label], data_dirs[label])
+        try:
+            assert_matches_sql(result, STATEMENTS[name], data_dirs[label])
+            assert_scalable_plan(result)
+        except AssertionError as error:
+            error.add_note(f"on the {label} tables")
+            raise
+
+    concurrently(spark, [partial(compare, label) for label in data_dirs])
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATEMENTS.keys()))
@@ -35,3 +53,4 @@ def test_query_without_sql_keeps_its_columns_on_empty_tables(spark, data_dirs, n
     filled, empty = (QUERIES[name](spark, data_dirs[data]) for data in ("messy", "empty"))
     assert filled.dtypes == empty.dtypes
     assert len(filled.collect()) >= max(1, len(empty.collect()))
+    assert_scalable_plan(filled)

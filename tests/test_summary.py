@@ -7,14 +7,14 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from marginwise.errors import MissingInputError
+from marginwise.errors import InputError, MissingInputError
 from marginwise.jobs import publish
 from marginwise.operators import summary
 from marginwise.schemas import SUMMARY_SCHEMA, SUMMARY_TABLE, TYPED_SUMMARY_SCHEMA
 from marginwise.sources.database import Database
 from marginwise.sources.summary_store import load_summary, read_summary_csv, write_summary_csv
 from tests.comparison import assert_rows
-from tests.tables import SHOP, frame, write_raw_tables
+from tests.tables import SHOP, frame, write_files, write_raw_tables
 
 SHOP_SUMMARY = [
     (1, "Alder", 10, 9, 15, 60, 500, 50, 800, 32.5, 5, 12, 300, 37.5, 50 / 60, 1.6),
@@ -99,7 +99,7 @@ def test_typed_summary_rejects_what_would_have_to_be_cut(spark):
     reasons = summary.with_rejection_reason(frame(spark, "summary", rows)).select("brand", "reason")
     assert_rows(
         reasons,
-        [(1, None), (2, "name_too_long"), (3, "out_of_range"), (4, "name_too_long,out_of_range")],
+        [(1, ""), (2, "name_too_long"), (3, "out_of_range"), (4, "name_too_long,out_of_range")],
     )
 
 
@@ -125,6 +125,14 @@ def test_export_keeps_awkward_names_and_exact_figures(spark, tmp_path):
     assert back.select(*exact).distinct().collect() == [tuple(exact.values())]
 
 
+@pytest.mark.parametrize("name", ["taken", "taken/notes.txt", "taken/part-0.csv"])
+def test_an_export_replaces_nothing_but_an_export(shop_summary, tmp_path, name):
+    write_files(tmp_path, {name: "keep me"})
+    with pytest.raises(InputError, match="other than an earlier export"):
+        write_summary_csv(shop_summary, str(tmp_path / "taken"))
+    assert (tmp_path / name).read_text() == "keep me"
+
+
 def test_readers_get_the_table_then_the_export_then_nothing(shop, database, tmp_path):
     export = str(tmp_path / "export")
 
