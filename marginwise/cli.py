@@ -204,4 +204,4 @@ def _query(database: Database, args: Namespace) -> DataFrame:
             parameters[name] = convert(text)
         except ValueError as error:
             raise InputError(f"Cannot set {name}: {error}") from error
-    return query(database.spark, database.raw_location or database.location, **parameters)
+    return query(database.spark, database.raw_location, **parameters)

@@ -1,7 +1,7 @@
 """Monthly demand per brand, to guide buying.
 
-A forecast is the brand's sales rate while it was on the range, times the season, times the chance
-that it still is on the range. A silent month says little about a brand that sells twice a year and
+A forecast is the brand's sales rate since its first sale, times the season, times the chance that
+it is still on the range. A silent month says little about a brand that sells twice a year and
 a lot about one that sells daily, and telling the two apart matters more than any smoothing.
 """
 
@@ -44,7 +44,7 @@ def forecast_brand_demand(
 
     age = F.when(month < 0, -month)
     oldest, newest = F.max(age), F.min(age)
-    weights = (F.pow(decay, newest) - F.pow(decay, oldest + 1)) / (1 - decay)
+    weights = (decay - F.pow(decay, oldest + 1)) / (1 - decay)
     rate = F.try_divide(F.sum(units / season * F.pow(decay, age)), weights)
     brands = materialize(
         sales.groupBy("brand")

@@ -52,8 +52,9 @@ def vendor_segments(
         return vendors.select("vendor_number", *FEATURES, F.lit(1).cast("long").alias("segment"))
 
     def fit(start: int) -> KMeansModel:
-        k_means = KMeans(featuresCol="point", k=k, seed=seed + start, maxIter=300, tol=1e-3)
-        return k_means.fit(vendors)
+        return KMeans(
+            featuresCol="point", k=k, initSteps=k, seed=seed + start, maxIter=300, tol=1e-3
+        ).fit(vendors)
 
     models = concurrently(spark, [partial(fit, start) for start in range(starts)])
     assigned = min(models, key=lambda model: model.summary.trainingCost).transform(vendors)

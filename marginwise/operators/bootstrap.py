@@ -19,7 +19,7 @@ from marginwise.session import small_frame
 def bootstrap_intervals(
     margins: DataFrame,
     confidence: float = 0.95,
-    resamples: int = 1000,
+    resamples: int = 2000,
     seed: int = 42,
     block_size: int = 8192,
 ) -> DataFrame:

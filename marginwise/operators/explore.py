@@ -12,7 +12,7 @@ from marginwise.functions.arithmetic import all_present, money_sum, or_zero
 from marginwise.functions.text import quoted
 from marginwise.operators.joins import look_up, stack
 from marginwise.operators.summary import ROW_KEY
-from marginwise.schemas import RAW_KEYS, RAW_MEASURES, RawTables
+from marginwise.schemas import ORDER_KEY, PAIR_KEY, RAW_KEYS, RAW_MEASURES, RawTables
 
 # Sketches of 2^14 registers estimate distinct counts with a standard error of 0.8%. They stay
 # sparse, and nearly exact, for small groups.
@@ -21,18 +21,19 @@ _SKETCH_BITS = 14
 _QUANTILE_SKETCH_SIZE = 2**14
 _PROFILE_QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 
-# What each raw table calls the columns of a vendor's trail.
-_TRAIL_COLUMNS = ["brand", "po_number", "quantity", "unit_price", "dollars", "freight"]
-_TRAIL_NAMES = {
-    "purchases": {"unit_price": "purchase_price"},
-    "purchase_prices": {"unit_price": "price"},
-    "store_sales": {
-        "vendor_number": "vendor_no",
-        "quantity": "sales_quantity",
-        "unit_price": "sales_price",
-        "dollars": "sales_dollars",
-    },
-    "vendor_invoice": {},
+# The columns of a vendor's trail, and what each raw table contributes to them.
+_TRAIL_COLUMNS = [*PAIR_KEY, "po_number", "quantity", "unit_price", "dollars", "freight"]
+_TRAIL_SOURCES = {
+    "purchases": [*PAIR_KEY, "po_number", "quantity", "purchase_price AS unit_price", "dollars"],
+    "purchase_prices": [*PAIR_KEY, "price AS unit_price"],
+    "store_sales": [
+        "vendor_no AS vendor_number",
+        "brand",
+        "sales_quantity AS quantity",
+        "sales_price AS unit_price",
+        "sales_dollars AS dollars",
+    ],
+    "vendor_invoice": [*ORDER_KEY, "quantity", "dollars", "freight"],
 }
 
 
@@ -129,12 +130,9 @@ def vendor_rows(raw: RawTables, vendor: int, limit: int = 500) -> dict[str, Data
 def vendor_trail(raw: RawTables, vendor: int, limit: int = 500) -> DataFrame:
     """The ``vendor_rows`` of all four tables under common column names."""
     return stack(
-        rows.withColumns(
-            {"table_name": F.lit(name)}
-            | {common: F.col(own) for common, own in _TRAIL_NAMES[name].items()}
-        )
+        rows.selectExpr(*_TRAIL_SOURCES[name]).withColumn("table_name", F.lit(name))
         for name, rows in vendor_rows(raw, vendor, limit).items()
-    ).select("table_name", "vendor_number", *_TRAIL_COLUMNS)
+    ).select("table_name", *_TRAIL_COLUMNS)
 
 
 def vendor_purchases_by_price(purchases: DataFrame, vendor: int) -> DataFrame:

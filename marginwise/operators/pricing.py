@@ -36,23 +36,18 @@ def valid_lines(purchases: DataFrame) -> DataFrame:
 def sample_lines(purchases: DataFrame, size: int = 10_000, seed: int = 42) -> DataFrame:
     """A uniform sample of valid lines without replacement, whatever their order or partitioning.
 
-    Each line draws an exponential waiting time from its content, and the ``size`` shortest win.
-    Equal lines are counted first and their times drawn in ascending order, each gap shrunk by the
-    copies still waiting. So no more than ``size`` copies of a line are ever spelled out.
+    Each line draws a waiting time from its content, and the ``size`` shortest win. Lines past a
+    deadline that enough others all but surely meet are dropped early, so that the last step sees
+    about ``size`` rows in all rather than that many per task. Should too few meet it, it is lifted.
     """
-    copies, copy = F.col("copies"), F.col("copy")
-    random_bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), _fingerprint(), copy), 11)
-    gap = -F.log((random_bits + 1) / 2**53) / (copies - copy + 1)
-    return (
-        valid_lines(purchases)
-        .groupBy(SAMPLE_COLUMNS)
-        .agg(F.count("*").alias("copies"))
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.least(copies, F.lit(size)))))
-        .withColumn("wait", F.sum(gap).over(Window.partitionBy(SAMPLE_COLUMNS).orderBy(copy)))
-        .orderBy("wait", *SAMPLE_COLUMNS)
-        .limit(size)
-        .select(SAMPLE_COLUMNS)
-    )
+    lines = valid_lines(purchases)
+    total = lines.count()
+    enough = size + 10 * math.sqrt(size) + 50
+    deadline = -math.log1p(-enough / total) if enough < total else math.inf
+    sample = materialize(_shortest_waits(lines, size, seed, deadline))
+    if sample.count() < min(size, total):
+        return _shortest_waits(lines, size, seed, math.inf)
+    return sample
 
 
 def price_fit(purchases: DataFrame) -> DataFrame:
@@ -191,6 +186,28 @@ def optimal_band(
     )
 
 
-def _fingerprint() -> Column:
-    """A hash of a sampled line. Hashing skips nulls, so where they stand is hashed too."""
-    return F.xxhash64(*SAMPLE_COLUMNS, *[F.isnull(name) for name in SAMPLE_COLUMNS])
+def _shortest_waits(lines: DataFrame, size: int, seed: int, deadline: float) -> DataFrame:
+    """The lines with the shortest exponential waiting times within the deadline.
+
+    Equal lines are counted first and their times drawn in ascending order, each gap shrunk by the
+    copies still waiting. So no more than ``size`` copies of a line are ever spelled out.
+    """
+    copies, copy = F.col("count"), F.col("copy")
+    # Hashing skips nulls, so where they stand is hashed too.
+    content = F.xxhash64(*SAMPLE_COLUMNS, *[F.isnull(name) for name in SAMPLE_COLUMNS])
+
+    def gap(number: Column) -> Column:
+        bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), content, number.cast("long")), 11)
+        return -F.log((bits + 1) / 2**53) / (copies - number + 1)
+
+    return (
+        lines.groupBy(SAMPLE_COLUMNS)
+        .count()
+        .where(gap(F.lit(1)) <= deadline)
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.least(copies, F.lit(size)))))
+        .withColumn("wait", F.sum(gap(copy)).over(Window.partitionBy(SAMPLE_COLUMNS).orderBy(copy)))
+        .where(F.col("wait") <= deadline)
+        .orderBy("wait", *SAMPLE_COLUMNS)
+        .limit(size)
+        .select(SAMPLE_COLUMNS)
+    )

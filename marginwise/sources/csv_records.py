@@ -71,6 +71,7 @@ def read_lines(spark: SparkSession, path: str, header: Header) -> DataFrame:
         F.monotonically_increasing_id().alias("place"),
         F.col("value").alias("line"),
     )
+    # The first split opens the first partition, so its places are the file's line numbers.
     return lines.where((F.col("split") > 0) | (F.col("place") >= header.line_count))
 
 

@@ -35,14 +35,14 @@ class Database:
     and swapping them in when the job commits. Until then readers see the old table, and a failed
     job leaves it as it was. No table is ever visible in part.
 
-    Raw tables that the database has not loaded itself are read, and never written, as
-    ``<name>.parquet`` in ``raw_location``, which defaults to the same folder.
+    A raw table may also be delivered as ``<location>/<name>.parquet``, or lie in another database
+    at ``raw_location``. Such tables are only read, and one loaded here takes their place.
     """
 
     def __init__(self, spark: SparkSession, location: str, raw_location: str | None = None) -> None:
         self.spark = spark
         self.location = location.rstrip("/")
-        self.raw_location = raw_location or location
+        self.raw_location = (raw_location or location).rstrip("/")
 
     def path(self, name: str) -> str:
         """Where this database writes the table."""
@@ -156,9 +156,12 @@ class Database:
     def _find(self, name: str) -> str | None:
         if self.owns(name):
             return self.path(name)
-        delivered = delivered_path(self.raw_location, name)
-        is_raw = canonical_table(name) in RAW_SCHEMAS
-        return delivered if is_raw and files.exists(self.spark, delivered) else None
+        if canonical_table(name) not in RAW_SCHEMAS:
+            return None
+        if self.raw_location != self.location:
+            return Database(self.spark, self.raw_location)._find(name)
+        delivered = delivered_path(self.location, name)
+        return delivered if files.exists(self.spark, delivered) else None
 
     def _swap_in(self, name: str, rows: DataFrame) -> bool:
         """Replace an existing table at commit. Spark swaps nothing if there are no rows."""

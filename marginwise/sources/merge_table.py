@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import zlib
 from collections.abc import Callable, Sequence
 from urllib.parse import quote
 
@@ -20,8 +21,6 @@ log = logging.getLogger(__name__)
 SHARD = "shard"
 MAX_SHARDS = 1024
 
-_BATCH_PREFIX = "_batch-"
-
 
 def shard_by_range(number: Column | str, width: int) -> Column:
     """Deal runs of ``width`` consecutive numbers out over at most ``MAX_SHARDS`` shards.
@@ -57,6 +56,8 @@ class MergeTable:
         self._stored_schema = StructType([*schema, StructField(SHARD, IntegerType())])
         self._books = f"{database.path(name)}/_merge"
         self._staged = f"{self._books}/staged"
+        self._created = f"{self._books}/created-{zlib.crc32(schema.simpleString().encode()):x}"
+        self._retired = f"{self._books}/retired"
 
     @property
     def progress_path(self) -> str:
@@ -64,20 +65,20 @@ class MergeTable:
         return f"{self._books}/progress"
 
     def exists(self) -> bool:
-        """Whether the table has been created in full and can take batches."""
-        created, retired = (f"{self._books}/{marker}" for marker in ("created", "retired"))
-        return files.exists(self._spark, created) and not files.exists(self._spark, retired)
+        """Whether the table has been created in full with this schema and can take batches."""
+        is_created = files.exists(self._spark, self._created)
+        return is_created and not files.exists(self._spark, self._retired)
 
     def create(self, rows: DataFrame | None = None) -> None:
         """Start the table afresh with ``rows``, or empty, and with no batch merged."""
         if rows is None:
             rows = small_frame(self._spark, [], self.schema)
         self.database.start_partitioned(self.name, self._sharded(rows), SHARD)
-        files.touch(self._spark, f"{self._books}/created")
+        files.touch(self._spark, self._created)
 
     def retire(self) -> None:
         """Accept no more batches until the table is created again; it stays readable."""
-        files.touch(self._spark, f"{self._books}/retired")
+        files.touch(self._spark, self._retired)
 
     def read(self, shards: Sequence[int] | None = None) -> DataFrame:
         """The stored rows, or only those of the given shards."""
@@ -96,7 +97,7 @@ class MergeTable:
         ``update`` may change and add rows of those shards, but not delete any.
         """
         self._publish_staged()
-        marker = _BATCH_PREFIX + quote(str(batch), safe="")
+        marker = "batch-" + quote(str(batch), safe="")
         if self._is_recorded(marker):
             log.info("Batch %s is already in %s", batch, self.name)
             return
@@ -104,19 +105,20 @@ class MergeTable:
         merged.write.option("partitionOverwriteMode", "static").parquet(
             self._staged, mode="overwrite", partitionBy=SHARD
         )
-        files.touch(self._spark, f"{self._staged}/{marker}")
+        files.touch(self._spark, f"{self._staged}/_complete/{marker}")
         self._publish_staged()
         log.info("Merged batch %s into %d shards of %s", batch, len(shards), self.name)
 
     def _publish_staged(self) -> None:
-        if not files.exists(self._spark, self._staged):
+        """Publish the staged batch, if there is a complete one that is not yet recorded."""
+        if not files.exists(self._spark, f"{self._staged}/_complete"):
             return
-        for entry in files.list_folder(self._spark, self._staged):
-            if entry.name.startswith(_BATCH_PREFIX) and not self._is_recorded(entry.name):
+        for marker in files.list_folder(self._spark, f"{self._staged}/_complete"):
+            if not self._is_recorded(marker.name):
                 reader = self._spark.read.schema(self._stored_schema)
                 staged = reader.parquet(files.literal(self._staged))
                 self.database.replace_partitions(self.name, staged, SHARD)
-                files.touch(self._spark, f"{self._books}/merged/{entry.name}")
+                files.touch(self._spark, f"{self._books}/merged/{marker.name}")
 
     def _is_recorded(self, marker: str) -> bool:
         return files.exists(self._spark, f"{self._books}/merged/{marker}")

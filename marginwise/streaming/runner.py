@@ -16,6 +16,8 @@ from marginwise.sources.merge_table import MergeTable
 
 # A backlog is worked off in batches of this size, so that a stop loses little work.
 BYTES_PER_BATCH = 64 * 2**30
+# By default Spark passes over a file that turns up a week older than the newest one.
+_ANY_FILE_AGE = "36500d"
 
 
 def stream_table(
@@ -25,8 +27,8 @@ def stream_table(
     folder, _, name = files.literal(path.rstrip("/")).rpartition("/")
     # The file source wants a folder or a pattern; a choice of one name is a pattern.
     pattern = f"{folder}/{{{name}}}" if files.is_file(spark, path) else files.literal(path)
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch)
-    return reader.parquet(pattern)
+    options = {"maxBytesPerTrigger": bytes_per_batch, "maxFileAge": _ANY_FILE_AGE}
+    return spark.readStream.schema(schema).options(**options).parquet(pattern)
 
 
 def stream_raw_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

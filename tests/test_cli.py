@@ -31,6 +31,7 @@ def test_from_extracts_to_answers(run, database, tmp_path):
     assert_rows(run("sql", location, statement, "--set", "p=9.5", "--set", "n=Alder, Ltd"), [(10,)])
     by_brand = run("query", location, "vendor_sales_by_brand", "--set", "vendor=1")
     assert_rows(by_brand, [(10, 50, 10, 5)])
+    assert_rows(run("publish", str(tmp_path / "other"), "--raw", location), EXTRACTS_SUMMARY)
 
 
 def test_a_stream_works_off_what_has_arrived(run, database, shop_dir):

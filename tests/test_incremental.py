@@ -60,6 +60,12 @@ def test_a_shard_damaged_while_publishing_is_restored(spark, counts):
     assert_rows(counts.read(), [(1, 2), (2, 1), (25, 1)])
 
 
+def test_a_table_with_other_columns_is_not_taken_over(counts):
+    wider = schema_of(key=INTEGER, times=INTEGER, extra=INTEGER)
+    assert counts.exists()
+    assert not MergeTable(counts.database, "counts", wider, shard_by_range("key", 10)).exists()
+
+
 def test_an_empty_table_still_tells_its_columns(database):
     MergeTable(database, "counts", COUNTS, shard_by_range("key", 10)).create()
     assert database.read("counts").columns == ["key", "times", "shard"]

@@ -1,6 +1,8 @@
 """Streams give the batch answer whatever the arrival order, batch boundaries and restarts."""
 
+import os
 import random
+import time
 
 import pyarrow.parquet as pq
 import pytest
@@ -48,8 +50,13 @@ class Inbox:
         self.stream = stream_table(spark, str(folder), schema, bytes_per_batch=1)
 
     def deliver(self, records):
+        """Each file is dated a month before the one that came before it."""
         number = len(list(self.folder.iterdir()))
-        pq.write_table(to_arrow(self.schema, records), self.folder / f"{number}.parquet")
+        in_transit = self.folder / "_in_transit"
+        pq.write_table(to_arrow(self.schema, records), in_transit)
+        written = time.time() - number * 30 * 24 * 3600
+        os.utime(in_transit, (written, written))
+        in_transit.rename(self.folder / f"{number}.parquet")
 
 
 @pytest.mark.parametrize("name", JOBS)
@@ -71,7 +78,7 @@ def test_shuffled_batches_with_a_stop_give_the_batch_answer(spark, tmp_path, nam
 
     deliver(0)
     deliver(1)
-    with stopped_before_marker("/merged/_batch-1"):
+    with stopped_before_marker("/merged/batch-1"):
         run()
     deliver(2)
     run()
