@@ -42,6 +42,7 @@ MISSING_MARKERS = (
 
 EXTRA_FIELDS = "extra_fields"
 UNCLOSED_QUOTE = "unclosed_quote"
+NOT_UTF8 = "not_utf8"
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 _QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
@@ -95,7 +96,8 @@ def record_flaw(record: Column, width: int) -> Column:
     fits = (few_commas & ~record.contains('"')) | record.rlike(
         rf"\A(?:{_FIELD},){{0,{width - 1}}}+{_FIELD}\z"
     )
-    return F.when(~fits, F.when(opens_quote(record), UNCLOSED_QUOTE).otherwise(EXTRA_FIELDS))
+    misfit = F.when(opens_quote(record), UNCLOSED_QUOTE).otherwise(EXTRA_FIELDS)
+    return F.when(~fits, misfit).when(~F.is_valid_utf8(record), NOT_UTF8)
 
 
 def split_fields(record: Column) -> Column:

@@ -12,6 +12,7 @@ end. Otherwise its first line is a flawed record by itself, and the lines after
 from __future__ import annotations
 
 import csv
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
@@ -25,6 +26,8 @@ from marginwise.session import materialize, scratch_path, small_frame
 from marginwise.sources import files
 
 MAX_HEADER_BYTES = 256 * 1024
+# A quote that stays open across whole splits of this size in all is a stray one, not a value.
+MAX_QUOTED_BYTES = 256 * 1024 * 1024
 
 _SPLIT_CONTEXT = schema_of(split=INTEGER, starts_inside=BooleanType(), later_end=INTEGER)
 _NO_PROPER_END = -1
@@ -140,16 +143,20 @@ def _split_effects(marked: DataFrame) -> list[Row]:
 
 def _chain(effects: list[Row]) -> list[tuple[int, bool, int]]:
     """For each split with an open quote: whether it starts inside, and the next end after it."""
-    later_ends, end = {}, _NO_PROPER_END
-    for effect in reversed(effects):
-        later_ends[effect.split] = end
-        end = end if effect.end is None else effect.end
+    later_ends: dict[int, int] = {}
+    ending = None
+    for effect, following in reversed(list(pairwise(effects))):
+        ending = ending if following.end is None else following
+        if ending and ending.split - following.split <= MAX_QUOTED_BYTES:
+            later_ends[effect.split] = ending.end
 
     context, inside = [], False
     for effect in effects:
+        later_end = later_ends.get(effect.split, _NO_PROPER_END)
         if inside or effect.opens:
-            context.append((effect.split, inside, later_ends[effect.split]))
+            context.append((effect.split, inside, later_end))
         inside = (inside if effect.sets is None else effect.sets) != effect.flips
+        inside &= later_end != _NO_PROPER_END
     return context
 
 

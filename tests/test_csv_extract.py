@@ -131,6 +131,22 @@ def test_an_unclosed_quote_costs_only_its_own_record(extract, tiny_splits):
     assert_rows(read.flawed().select("record"), [('0,"oops,c',), ('3,"oops',)])
 
 
+def test_a_quote_closed_only_far_away_is_reported_not_gathered(extract, tiny_splits, monkeypatch):
+    monkeypatch.setattr(csv_records, "MAX_QUOTED_BYTES", 100)
+    plain = [f"{n},b,c" for n in range(60)]
+    read = extract("\n".join(["a,b,c", '0,"oops', *plain, '1,b,12"', '2,"two', 'lines",c']))
+    intact = [line.split(",") for line in plain]
+    assert_rows(read.rows(), [*intact, ("1", "b", '12"'), ("2", "two\nlines", "c")])
+    assert read.flaws == {"unclosed_quote": 1}
+
+
+def test_text_in_another_encoding_is_reported_not_mangled(spark, tmp_path):
+    path = tmp_path / "latin.csv"
+    path.write_bytes("name\nRosé\nBrut\n".encode("latin-1"))
+    read = read_extract(spark, str(path))
+    assert (read.flaws, read.rows().collect()) == ({"not_utf8": 1}, [("Brut",)])
+
+
 def test_one_file_is_read_by_many_tasks(spark, tmp_path, tiny_splits):
     path = tmp_path / "long.csv"
     path.write_text("a\n" + '"x\ny"\n' * 100)
