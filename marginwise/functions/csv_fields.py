@@ -107,9 +107,10 @@ def split_fields(record: Column) -> Column:
     return F.when(record.contains('"'), F.transform(written, _unquote)).otherwise(plain)
 
 
-def unless_missing(text: Column) -> Column:
-    """The text, or null if it is a missing-value marker."""
-    return F.when(~text.isin(*MISSING_MARKERS), text)
+def unless_missing(text: str) -> Column:
+    """The value of a column or SQL expression, or null if it is a missing-value marker."""
+    markers = ", ".join(f"'{marker}'" for marker in MISSING_MARKERS)
+    return F.expr(f"if({text} IN ({markers}), NULL, {text})")
 
 
 def typed(text: Column, kind: DataType) -> Column:

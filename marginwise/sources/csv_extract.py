@@ -64,7 +64,7 @@ class Layout:
     def split(self, records: DataFrame) -> DataFrame:
         """Add to each ``record`` its ``flaw``, if any, and the text of its fields."""
         record, width = F.col("record"), len(self.header)
-        texts = {_slot(at): csv_fields.unless_missing(F.get("_fields", at)) for at in range(width)}
+        texts = {_slot(n): csv_fields.unless_missing(f"get(_fields, {n})") for n in range(width)}
         return (
             records.withColumn("flaw", csv_fields.record_flaw(record, width))
             .withColumn("_fields", csv_fields.split_fields(record))
@@ -132,8 +132,10 @@ def read_extract(spark: SparkSession, path: str, declared: StructType | None = N
     layout = Layout(header.fields, declared)
     lines = csv_records.read_lines(spark, path, header)
 
-    extract = _check(csv_records.single_line_records(lines), layout)
-    if csv_fields.UNCLOSED_QUOTE in extract.flaws:
+    extract = None
+    if not header.hints_at_line_breaks:
+        extract = _check(csv_records.single_line_records(lines), layout)
+    if extract is None or csv_fields.UNCLOSED_QUOTE in extract.flaws:
         extract = _check(csv_records.multi_line_records(lines), layout)
 
     if absent := [name for name in layout.declared.names if name not in layout.positions]:
@@ -181,10 +183,12 @@ def _check(records: DataFrame, layout: Layout) -> Extract:
     )
     flaws = {row.flaw: row.records for row in tallies if row.flaw}
     readable = [row for row in tallies if not row.flaw]
-    inferred = [InferredColumn(at, ValueKind(0).column_type(), 0) for at in layout.undeclared]
-    for row in readable if inferred else ():
-        kind = ValueKind(row.kinds).column_type()
-        inferred[row.number] = InferredColumn(layout.undeclared[row.number], kind, row.filled)
+    kinds = {row.number: row.kinds for row in readable}
+    filled = {row.number: row.filled for row in readable}
+    inferred = [
+        InferredColumn(at, ValueKind(kinds.get(number, 0)).column_type(), filled.get(number, 0))
+        for number, at in enumerate(layout.undeclared)
+    ]
     return Extract(layout, split, readable[0].records if readable else 0, flaws, inferred)
 
 

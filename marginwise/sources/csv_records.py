@@ -34,11 +34,15 @@ _NO_PROPER_END = -1
 
 
 class Header(NamedTuple):
-    """The field names of a file, the lines up to and including them, and how its lines end."""
+    """The field names of a file, the lines up to and including them, and how its lines end.
+
+    ``hints_at_line_breaks`` tells whether a line near the start has an unpaired quote.
+    """
 
     fields: list[str]
     line_count: int
     line_end: str
+    hints_at_line_breaks: bool
 
 
 def parse_header(text: str) -> Header:
@@ -49,8 +53,9 @@ def parse_header(text: str) -> Header:
     if skipped is None:
         raise ExtractError("the file has no header")
     reader = csv.reader((line + "\n" for line in lines[skipped:]), strict=True)
+    unpaired = any(line.count('"') % 2 for line in lines[:-1])
     try:
-        return Header(next(reader), skipped + reader.line_num, line_end)
+        return Header(next(reader), skipped + reader.line_num, line_end, unpaired)
     except csv.Error as error:
         raise ExtractError(f"the header cannot be read: {error}") from error
 

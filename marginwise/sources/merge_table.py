@@ -22,17 +22,18 @@ SHARD = "shard"
 MAX_SHARDS = 1024
 
 
-def shard_by_range(number: Column | str, width: int) -> Column:
-    """Deal runs of ``width`` consecutive numbers out over at most ``MAX_SHARDS`` shards.
+def shard_by_range(number: Column | str, width: int, shards: int = MAX_SHARDS) -> Column:
+    """Deal runs of ``width`` consecutive numbers out over a fixed number of shards.
 
     Recent days and recent order numbers lie close together, so a batch touches few shards however
     long the history is. Scattered numbers cost more rewriting, but never more folders.
     """
-    return F.pmod(F.floor(as_column(number) / width), MAX_SHARDS).cast("int")
+    return F.pmod(F.floor(as_column(number) / width), shards).cast("int")
 
 
 def shard_by_vendor() -> Column:
-    return shard_by_range("vendor_number", 2**12)
+    """Most batches touch most vendors, so many shards would only make for small files."""
+    return shard_by_range("vendor_number", 2**12, shards=32)
 
 
 def shard_by_order() -> Column:
