@@ -2,7 +2,8 @@
 
 Means and ratios cannot be added to, and the summary forgets sales of pairs not yet bought. So a
 table of additive totals is kept beside it. A batch is added to those totals, and the summary rows
-of the shards it touches are worked out from them again.
+of the shards it touches are worked out from them again. The cost thus follows the number of pairs,
+not the length of the history; while pairs have few lines each, publishing afresh is cheaper.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql.types import StructType
 from marginwise.errors import MissingInputError
 from marginwise.operators import summary
 from marginwise.operators.joins import add_up, stack
+from marginwise.operators.summary import ROW_KEY
 from marginwise.schemas import (
     INTEGER,
     MONEY_TOTAL,
@@ -33,9 +35,8 @@ from marginwise.sources.merge_table import MergeTable, shard_by_vendor
 
 TOTALS_TABLE = f"{SUMMARY_TABLE}_totals"
 
-_TOTALS_KEY = ["source", *summary.ROW_KEY]
+# Totals of a whole pair lie on rows without a name, and freight on rows without name or brand.
 _TOTALS_SCHEMA = schema_of(
-    source=TEXT,
     vendor_number=INTEGER,
     vendor_name=TEXT,
     brand=INTEGER,
@@ -89,7 +90,7 @@ class IncrementalSummary:
             raise MissingInputError("Store a base before merging; missing tables", [TOTALS_TABLE])
         changes = materialize(_additive_totals(new_rows))
         shards = self._totals.shards_of(changes)
-        self._totals.merge(batch, shards, lambda stored: add_up([stored, changes], _TOTALS_KEY))
+        self._totals.merge(batch, shards, lambda stored: add_up([stored, changes], ROW_KEY))
         fresh = _summarise(self._totals.read(shards))
         self._summary.merge(batch, shards, lambda stored: _stamp(fresh, stored, batch))
         action = (
@@ -136,28 +137,27 @@ def split_at(raw: RawTables, cutoff: datetime) -> tuple[RawTables, RawTables]:
 
 def _additive_totals(raw: RawTables) -> DataFrame:
     sold = summary.sales_by_vendor_brand(raw.store_sales)
-    parts = {
-        "purchases": summary.purchase_totals(raw.purchases),
-        "listings": summary.listing_totals(raw.purchase_prices),
-        "sales": sold.withColumnRenamed("vendor_no", "vendor_number"),
-        "freight": summary.freight_by_vendor(raw.vendor_invoice),
-    }
-    stacked = stack(rows.withColumn("source", F.lit(source)) for source, rows in parts.items())
-    return stacked.where(F.col("vendor_number").isNotNull())
+    parts = [
+        summary.purchase_totals(raw.purchases),
+        summary.listing_totals(raw.purchase_prices),
+        sold.withColumnRenamed("vendor_no", "vendor_number"),
+        summary.freight_by_vendor(raw.vendor_invoice),
+    ]
+    return stack(parts).where(F.col("vendor_number").isNotNull())
 
 
 def _summarise(totals: DataFrame) -> DataFrame:
-    def part(source: str, *columns: str) -> DataFrame:
-        return totals.where(F.col("source") == source).select(*columns)
+    def part(key: list[str], *measures: str) -> DataFrame:
+        return totals.select(*key, *measures).dropna("all", subset=measures)
 
     purchased = summary.match_price_list(
-        part("purchases", *summary.ROW_KEY, "line_count", "paid_price_sum", "quantity", "dollars"),
-        part("listings", *PAIR_KEY, "listings", "priced_listings", "shelf_price_sum"),
+        part(ROW_KEY, "line_count", "paid_price_sum", "quantity", "dollars"),
+        part(PAIR_KEY, "listings", "priced_listings", "shelf_price_sum"),
     )
     joined = summary.add_sales_and_freight(
         purchased.withColumn("raw_vendor_name", F.col("vendor_name")),
-        part("sales", *PAIR_KEY, *summary.SALES_TOTALS),
-        part("freight", "vendor_number", "freight_cost"),
+        part(PAIR_KEY, *summary.SALES_TOTALS),
+        part(["vendor_number"], "freight_cost"),
     )
     return summary.with_kpis(summary.clean(joined))
 

@@ -18,6 +18,8 @@ from tests import tables
 def spark() -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "4",
+        "spark.sql.ui.retainedExecutions": "10",
+        "spark.sql.ui.explainMode": "simple",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
     }

@@ -48,6 +48,9 @@ def test_exit_status_tells_what_went_wrong(database, tmp_path, caplog):
     location = database.location
     assert cli.main(["publish", location]) == cli.EXIT_UNFIT_INPUT
     assert "Missing raw tables: purchase_prices, purchases" in caplog.text
-    assert cli.main(["query", location, "vendor_rows", "--set", "x=1"]) == cli.EXIT_UNFIT_INPUT
+    for setting in ("x=1", "vendor=many"):
+        arguments = ["query", location, "vendor_rows", "--set", setting]
+        assert cli.main(arguments) == cli.EXIT_UNFIT_INPUT
+    assert "no parameter x" in caplog.text and "Cannot set vendor" in caplog.text
     folder = write_files(tmp_path / "extracts", {"zero.csv": ""})
     assert cli.main(["ingest", location, folder]) == cli.EXIT_SOME_FILES_FAILED

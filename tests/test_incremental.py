@@ -97,6 +97,11 @@ def test_a_delivery_brings_old_sales_to_light_and_spreads_new_freight(shop, tmp_
         assert_rows(shown, expected)
 
 
+def test_a_delivery_without_any_table_is_refused(shop, tmp_path):
+    with pytest.raises(MissingInputError, match="holds none of the tables"):
+        merge_delivery(shop, str(tmp_path / "mistyped"), "monday")
+
+
 def test_merges_with_a_stop_between_the_tables_equal_a_full_build(spark, database):
     raw = RawTables(**{name: frame(spark, name, own) for name, own in messy_tables(2).items()})
     early, last = split_at(raw, datetime(2025, 12, 1))

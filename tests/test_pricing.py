@@ -88,6 +88,14 @@ def test_copies_of_a_line_are_sampled_like_any_other_lines(spark, many_partition
     assert drawn != sample(purchases(spark, lines), seed=43)
 
 
+def test_the_deadline_changes_nothing_even_if_too_few_lines_meet_it(spark, monkeypatch):
+    table = purchases(spark, [(quantity % 300 + 1, 1) for quantity in range(1000)])
+    expected = pricing.sample_lines(table, 50).collect()
+    shortest = pricing._shortest_waits
+    monkeypatch.setattr(pricing, "_shortest_waits", lambda *a: shortest(*a[:-1], a[-1] / 100))
+    assert_rows(pricing.sample_lines(table, 50), expected)
+
+
 def test_the_sample_follows_the_distribution_of_the_table(spark, data_root):
     table = raw_table(spark, str(data_root / "sf0.1"), "purchases")
     columns = ["quantity", "purchase_price", "purchase_date"]
