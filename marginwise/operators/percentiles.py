@@ -1,23 +1,34 @@
 """Exact, linearly interpolated percentiles of any number of rows.
 
 Spark's own ``percentile`` holds every distinct value in one task, and its interpolation is noisy
-enough to turn a cut-off of 63 into 62.99999999999999. Here the values stay distributed, and rows
-are compared with the neighbouring values of the data rather than with an interpolated double.
+enough to turn a cut-off of 63 into 62.99999999999999. Here the values are neither sorted nor
+shuffled: a histogram tells which bucket holds a wanted position, and only that bucket is counted
+again more finely until the value is known. Two or three scans usually do, and six at most for
+doubles. Rows are then compared with the neighbouring values of the data rather than with an
+interpolated double.
 """
 
 from __future__ import annotations
 
 import math
 import operator
+from bisect import bisect_right
 from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
+from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marginwise.operators.ordering import Number, rank_all
+from marginwise.operators.ordering import Number
+
+# The first histogram is logarithmic. All finite doubles together fill fewer than 70,000 buckets.
+_BUCKETS_PER_DOUBLING = 16
+# How many even parts a bucket is cut into when it is counted again.
+_PARTS = 4096
 
 
 @dataclass(frozen=True)
@@ -42,33 +53,36 @@ class Percentile:
         return F.col(name) >= F.lit(self.above)
 
 
+class _Bucket(NamedTuple):
+    """All values from ``low`` to ``high``, both of which occur, and how many they are."""
+
+    low: Number
+    high: Number
+    size: int
+
+
 def percentiles(
     rows: DataFrame, name: str, fractions: Sequence[float | Fraction], weight: str | None = None
 ) -> list[Percentile]:
     """The percentiles of a column's non-null values, at positions ``fraction * (n - 1)``.
 
-    ``weight`` names a column that says how many times each row counts. At most two rows per
-    fraction are collected.
+    ``weight`` names a column that says how many times each row counts. ``rows`` is read several
+    times, so it should be a stored or materialized table. Only bucket counts are collected.
     """
     if not all(0 <= fraction <= 1 for fraction in fractions):
         raise ValueError(f"fractions must lie between 0 and 1, not {list(fractions)}")
-    counts = (
-        rows.where(F.col(name).isNotNull())
-        .groupBy(F.col(name).alias("value"))
-        .agg(F.sum(weight or F.lit(1)).alias("times"))
-    )
-    ranking = rank_all(counts, ["value"], {"end": "times"})
-    total = ranking.totals["times"]
+    value = F.col("value")
+    values = rows.select(name, weight or F.lit(1)).toDF("value", "times")
+    values = values.where(value.isNotNull() & ~F.isnan(value) & (F.col("times") > 0))
+    magnitude = F.floor(F.log2(F.abs(value.cast("double"))) * _BUCKETS_PER_DOUBLING)
+    buckets = _histogram(values, F.signum(value), magnitude)
+    total = _size(buckets)
     if not total:
         return [Percentile() for _ in fractions]
 
     positions = [Fraction(str(fraction)) * (total - 1) for fraction in fractions]
     wanted = {side(position) for position in positions for side in (math.floor, math.ceil)}
-    spans = ranking.rows.select("value", (F.col("end") - F.col("times")).alias("start"), "end")
-    holders = spans.where(
-        reduce(operator.or_, [(F.col("start") <= at) & (F.col("end") > at) for at in wanted])
-    ).collect()
-    value_at = {at: row.value for row in holders for at in wanted if row.start <= at < row.end}
+    value_at = _values_at(values, buckets, wanted)
 
     def interpolate(position: Fraction) -> Percentile:
         below, above = value_at[math.floor(position)], value_at[math.ceil(position)]
@@ -76,3 +90,50 @@ def percentiles(
         return Percentile(below, exact, above)
 
     return [interpolate(position) for position in positions]
+
+
+def _values_at(values: DataFrame, buckets: set[_Bucket], positions: set[int]) -> dict[int, Number]:
+    """Split buckets until each position lies at a bucket's end, or in one of equal values."""
+    while True:
+        in_order = sorted(buckets)
+        ends = list(accumulate(bucket.size for bucket in in_order))
+        found, too_coarse = {}, set()
+        for position in positions:
+            number = bisect_right(ends, position)
+            bucket, end = in_order[number], ends[number]
+            if position == end - bucket.size or bucket.low == bucket.high:
+                found[position] = bucket.low
+            elif position == end - 1:
+                found[position] = bucket.high
+            else:
+                too_coarse.add(bucket)
+        if not too_coarse:
+            return found
+        buckets = (buckets - too_coarse) | _split(values, too_coarse)
+
+
+def _split(values: DataFrame, buckets: set[_Bucket]) -> set[_Bucket]:
+    """Count the even parts of some buckets in one scan. A bucket's two ends always part."""
+    value = F.col("value")
+    inside = {bucket: value.between(bucket.low, bucket.high) for bucket in sorted(buckets)}
+
+    def part(number: int, bucket: _Bucket) -> Column:
+        along = (value - bucket.low).cast("double") / float(bucket.high - bucket.low)
+        return F.when(inside[bucket], number * (_PARTS + 1) + F.floor(along * _PARTS))
+
+    parts = _histogram(
+        values.where(reduce(operator.or_, inside.values())),
+        F.coalesce(*[part(*numbered) for numbered in enumerate(inside)]),
+    )
+    if _size(parts) != _size(buckets):
+        raise RuntimeError("The rows changed between two scans; materialize them first")
+    return parts
+
+
+def _histogram(values: DataFrame, *keys: Column) -> set[_Bucket]:
+    figures = [F.min("value"), F.max("value"), F.sum("times")]
+    return {_Bucket(*row[len(keys) :]) for row in values.groupBy(*keys).agg(*figures).collect()}
+
+
+def _size(buckets: set[_Bucket]) -> int:
+    return sum(bucket.size for bucket in buckets)

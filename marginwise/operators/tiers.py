@@ -19,6 +19,8 @@ LOW_TIER = "Low-performing vendors"
 TIERS = (TOP_TIER, LOW_TIER)
 
 _NEGLIGIBLE_DENSITY = 1e-12
+# This many bandwidths from its centre, a Gaussian kernel is exactly 0 as a double.
+_KERNEL_REACH = 39
 _TIER_SHAPE = schema_of(
     tier=TEXT, n=INTEGER, lowest=REAL, highest=REAL, bandwidth=REAL, q1=REAL, median=REAL, q3=REAL
 )
@@ -89,19 +91,35 @@ def margin_distribution(margins: DataFrame, points: int = 100) -> DataFrame:
 
     The density is a Gaussian kernel estimate with Scott's bandwidth, on a grid that reaches two
     bandwidths past the data. A tier whose margins are all equal has one point and no curve.
+    A margin meets only the points that its kernel reaches, which grow fewer as the data grows.
     """
     spark = margins.sparkSession
     margins = materialize(margins.select("tier", "profit_margin"))
-    shapes = concurrently(spark, [partial(_shape, margins, tier) for tier in TIERS])
+    measured = concurrently(spark, [partial(_shape, margins, tier) for tier in TIERS])
+    shapes = small_frame(spark, filter(None, measured), _TIER_SHAPE)
 
-    bandwidth, point = F.col("bandwidth"), F.col("point")
+    value, bandwidth, point = F.col("profit_margin"), F.col("bandwidth"), F.col("point")
     first, last = F.col("lowest") - 2 * bandwidth, F.col("highest") + 2 * bandwidth
-    density = F.sum(normal_density(F.col("margin"), F.col("profit_margin"), bandwidth) / F.col("n"))
-    return (
-        margins.join(F.broadcast(small_frame(spark, filter(None, shapes), _TIER_SHAPE)), "tier")
-        .withColumn("point", grid_points(points))
+    margin = grid_value(first, last, point, points)
+    grid = (
+        shapes.withColumn("point", grid_points(points))
         .where(bandwidth.isNotNull() | (point == 0))
-        .withColumn("margin", grid_value(first, last, point, points))
+        .withColumns({"margin": margin, "density": F.when(bandwidth.isNotNull(), 0.0)})
+    )
+
+    step, reach = (last - first) / (points - 1), _KERNEL_REACH * bandwidth
+    nearest = F.greatest(F.ceil((value - reach - first) / step), F.lit(0))
+    farthest = F.least(F.floor((value + reach - first) / step), F.lit(points - 1))
+    contributions = (
+        margins.join(F.broadcast(shapes), "tier")
+        .where(bandwidth.isNotNull() & (nearest <= farthest))
+        .withColumn("point", F.explode(F.sequence(nearest, farthest)))
+        .withColumn("density", normal_density(margin, value, bandwidth) / F.col("n"))
+        .select("tier", "point", "density")
+    )
+    density = F.sum("density")
+    return (
+        stack([grid, contributions])
         .groupBy("tier", "point")
         .agg(
             F.max("margin").alias("margin"),

@@ -185,3 +185,15 @@ def test_bootstrap_depends_on_the_seed_but_not_on_the_layout(spark, many_partiti
     first = bounds(values, 42)
     assert first == bounds(values[::-1], 42) != bounds(values, 43)
     assert first[LOW_TIER] == (0.1, 0.1)
+
+
+@pytest.mark.parametrize("points", [3, 100])
+def test_density_of_a_long_tail_equals_the_sum_over_all_margins(spark, points):
+    values = np.append(np.random.default_rng(0).normal(30, 5, 3000), [-4000, -9000])
+    curve = tiers.margin_distribution(margins_of(spark, {TOP_TIER: values}), points)
+    bandwidth = values.std(ddof=1) * len(values) ** -0.2
+    grid = np.linspace(values.min() - 2 * bandwidth, values.max() + 2 * bandwidth, points)
+    kernels = np.exp(-(((grid[:, None] - values) / bandwidth) ** 2) / 2)
+    density = kernels.mean(axis=1) / (bandwidth * math.sqrt(2 * math.pi))
+    expected = zip(range(points), grid.tolist(), density.tolist(), strict=True)
+    assert_rows(curve.select("point", "margin", "density"), expected)

@@ -1,5 +1,6 @@
 """Ranks, percentiles, lookups and components against brute force, spread over several tasks."""
 
+import math
 import random
 from decimal import Decimal
 from fractions import Fraction
@@ -13,7 +14,7 @@ from marginwise.operators import components
 from marginwise.operators.joins import look_up
 from marginwise.operators.ordering import rank_all
 from marginwise.operators.percentiles import Percentile, percentiles
-from marginwise.schemas import INTEGER, MONEY, REAL, schema_of
+from marginwise.schemas import INTEGER, MONEY, MONEY_TOTAL, REAL, schema_of
 from marginwise.session import small_frame
 from tests.comparison import assert_rows
 from tests.physical_plans import plan_of
@@ -60,6 +61,31 @@ def test_percentiles_carry_no_floating_point_noise(spark):
     assert numbers.agg(*map(F.count_if, tests)).first() == (64, 23, 28, 68)
 
 
+@pytest.mark.parametrize(
+    "kind, crowd, extremes",
+    [
+        (INTEGER, [2**62 + 9 + n * n for n in range(60)], [-(2**63), 0, 2**62 + 2**55, 2**63 - 1]),
+        (MONEY_TOTAL, [Decimal(10**24) + Decimal(n) / 100 for n in range(60)], [Decimal("-0.01")]),
+        (REAL, [-1.01 - n * 2**-52 for n in range(60)], [-1.7e308, -1.02, -5e-324, -0.0, 1.7e308]),
+    ],
+)
+def test_percentiles_tell_apart_values_that_differ_in_the_last_digit(
+    spark, many_partitions, kind, crowd, extremes
+):
+    values = sorted([*crowd, *[crowd[20]] * 30, *extremes])
+    table = small_frame(spark, zip([*values, None]), schema_of(x=kind))
+    fractions = [Fraction(step, 7) for step in range(8)]
+    positions = [fraction * (len(values) - 1) for fraction in fractions]
+    found = [(cut.below, cut.above) for cut in percentiles(table, "x", fractions)]
+    assert found == [(values[math.floor(at)], values[math.ceil(at)]) for at in positions]
+
+
+def test_percentiles_skip_nan_and_rows_without_weight(spark):
+    rows = [(math.nan, 5), (1.0, 0), (2.0, None), (3.0, 1), (5.0, 1)]
+    table = small_frame(spark, rows, schema_of(x=REAL, times=INTEGER))
+    assert [cut.exact for cut in percentiles(table, "x", [0, 0.5, 1], "times")] == [3, 4, 5]
+
+
 def test_a_hot_key_is_split_even_between_aggregates_on_that_key(spark, configure):
     configure(
         {
