@@ -24,6 +24,7 @@ from marginwise.jobs.validate import validate_raw_tables
 from marginwise.operators.dashboard import Selection
 from marginwise.plans.catalog import ready_made_queries
 from marginwise.session import build_session
+from marginwise.sources.csv_extract import rejected_records
 from marginwise.sources.database import Database
 from marginwise.streaming import invoices, sales
 from marginwise.streaming.runner import stream_raw_table
@@ -92,6 +93,13 @@ def build_parser() -> ArgumentParser:
     )
     sub.add_argument("folder", help="the folder of CSV extracts")
 
+    sub = command(
+        "rejects",
+        "list the records that keep CSV extracts from loading",
+        lambda db, a: rejected_records(db.spark, a.folder),
+    )
+    sub.add_argument("folder", help="the folder of CSV extracts")
+
     command("profile", "list the tables and store previews", lambda db, _: profile_database(db))
     command("validate", "quarantine flawed raw rows", lambda db, _: validate_raw_tables(db))
 

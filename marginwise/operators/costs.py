@@ -1,11 +1,11 @@
-"""Costs that gross profit hides: freight, excise tax and prices paid above the list."""
+"""What gross profit hides: freight, excise tax, unsold stock and prices higher than need be."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marginwise.functions.arithmetic import percent, quotient
+from marginwise.functions.arithmetic import all_present, or_zero, percent, quotient, sums
 from marginwise.operators.joins import look_up
 from marginwise.operators.pricing import valid_lines
 from marginwise.operators.summary import ROW_KEY
@@ -34,6 +34,78 @@ def landed_margin(summary: DataFrame) -> DataFrame:
     )
 
 
+def realized_margin(summary: DataFrame) -> DataFrame:
+    """Per vendor number, profit on the goods actually sold beside the summary's gross profit.
+
+    Gross profit charges all spend to the sales so far, so stocking up looks like selling at a
+    loss. Here sold units cost their pair's average unit cost, and the rest of the spend is
+    ``stock_change``, negative where older stock was sold. A pair without net units bought has no
+    unit cost; its spend counts as cost. A pair's sales count once, however its vendor is spelled.
+    """
+    bought, sold = F.col("total_purchase_quantity"), F.col("total_sales_quantity")
+    spend, sales = F.col("total_purchase_dollars"), F.col("total_sales_dollars")
+    unit_cost = F.when(bought > 0, quotient(spend, bought))
+    return (
+        summary.groupBy(PAIR_KEY)
+        .agg(
+            *sums("total_purchase_quantity", "total_purchase_dollars"),
+            F.max(sold).alias("total_sales_quantity"),
+            F.max(sales).alias("total_sales_dollars"),
+        )
+        .groupBy("vendor_number")
+        .agg(
+            *sums("total_sales_dollars", "total_purchase_dollars"),
+            F.sum(F.coalesce(unit_cost * sold, spend)).alias("cost_of_goods_sold"),
+            or_zero(F.sum(unit_cost * (bought - sold))).alias("stock_change"),
+        )
+        .withColumn("gross_profit", sales - spend)
+        .withColumn("realized_profit", sales - F.col("cost_of_goods_sold"))
+        .withColumn("profit_margin", percent("gross_profit", sales))
+        .withColumn("realized_margin", percent("realized_profit", sales))
+    )
+
+
+def brand_sourcing(purchases: DataFrame) -> DataFrame:
+    """Per brand: how far it depends on one vendor, and what its cheapest vendor would have saved.
+
+    The main vendor supplied the most units, and the cheapest has the lowest cost per unit over
+    all its valid lines; ties go to the lower number. Vendors are compared through aggregates,
+    never in pairs, so a brand may have any number of them.
+    """
+    units, spend, vendor = F.col("units"), F.col("spend"), F.col("vendor_number")
+    unit_cost = quotient(spend, units).alias("unit_cost")
+    at_cheapest = F.col("cheapest.spend") * units
+    return (
+        valid_lines(purchases)
+        .where(all_present(*PAIR_KEY))
+        .groupBy(PAIR_KEY)
+        .agg(
+            F.sum("quantity").alias("units"),
+            F.sum(F.col("purchase_price") * F.col("quantity")).alias("spend"),
+        )
+        .groupBy("brand")
+        .agg(
+            F.count("*").alias("vendors"),
+            *sums("units", "spend"),
+            F.min(F.struct(-units, vendor, units)).alias("main"),
+            F.min(F.struct(unit_cost, vendor, units, spend)).alias("cheapest"),
+        )
+        .select(
+            "brand",
+            "vendors",
+            units,
+            spend,
+            F.col("main.vendor_number").alias("main_vendor"),
+            percent("main.units", units).alias("main_share_pct"),
+            F.col("cheapest.vendor_number").alias("cheapest_vendor"),
+            F.col("cheapest.unit_cost").alias("cheapest_unit_cost"),
+            quotient(spend * F.col("cheapest.units") - at_cheapest, "cheapest.units").alias(
+                "possible_savings"
+            ),
+        )
+    )
+
+
 def listed_costs(purchase_prices: DataFrame) -> DataFrame:
     """The lowest positive cost listed for each vendor and brand."""
     return (

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marginwise.functions.arithmetic import all_present, or_zero, ratio, sums
+from marginwise.functions.arithmetic import all_present, or_zero, quotient, ratio, sums
 from marginwise.operators.ordering import rank_all
 from marginwise.operators.percentiles import percentiles
 from marginwise.operators.pricing import valid_lines
@@ -151,6 +151,62 @@ def unsold_stock_aging(
     )
 
 
+def replenishment_review(
+    purchases: DataFrame,
+    store_sales: DataFrame,
+    as_of: date,
+    recent_days: int = 90,
+    min_cover: int = 14,
+    max_cover: int = 180,
+) -> DataFrame:
+    """How many days each bought pair's stock lasts at its recent rate of sale, and what to do.
+
+    Stock is the units bought less those sold up to ``as_of``, as in ``unsold_stock_aging``. A pair
+    with net sales in the last ``recent_days`` is to 'reorder' below ``min_cover`` days,
+    'overstocked' above ``max_cover`` and else 'ok'. Others are 'dead_stock', or 'inactive' if
+    nothing is left.
+    """
+    if recent_days < 1:
+        raise ValueError(f"recent_days must be at least 1, not {recent_days}")
+    units, zero = F.col("sales_quantity"), F.lit(0)
+    is_recent = F.datediff(F.lit(as_of), "sales_date") < recent_days
+    bought = (
+        valid_lines(purchases)
+        .where(all_present(*PAIR_KEY) & (F.col("purchase_date") <= as_of))
+        .groupBy(PAIR_KEY)
+        .agg(F.sum("quantity").alias("bought"), F.max("purchase_date").alias("last_bought"))
+    )
+    sold = (
+        store_sales.where(F.col("sales_date") <= as_of)
+        .groupBy(F.col("vendor_no").alias("vendor_number"), "brand")
+        .agg(
+            F.sum(units).alias("sold"),
+            F.sum(F.when(is_recent, units)).alias("recent"),
+            F.max(F.when(units > 0, F.col("sales_date"))).alias("last_sold"),
+        )
+    )
+    stock, cover = F.col("unsold_qty"), F.col("days_of_cover")
+    action = (
+        F.when(cover < min_cover, "reorder")
+        .when(cover > max_cover, "overstocked")
+        .when(cover.isNotNull(), "ok")
+        .when(stock > 0, "dead_stock")
+        .otherwise("inactive")
+    )
+    return (
+        bought.join(sold, PAIR_KEY, "left")
+        .select(
+            *PAIR_KEY,
+            "last_bought",
+            "last_sold",
+            F.greatest(F.col("bought") - F.greatest("sold", zero), zero).alias("unsold_qty"),
+            F.greatest("recent", zero).alias("recent_units"),
+        )
+        .withColumn("days_of_cover", quotient(stock * recent_days, "recent_units"))
+        .withColumn("action", action)
+    )
+
+
 def _age_band(days: Column, limits: Sequence[int]) -> Column:
     *starts, oldest = [0, *[limit + 1 for limit in limits]]
     bands = [F.when(days <= end, f"{start}-{end}") for start, end in zip(starts, limits)]

@@ -1,13 +1,14 @@
-"""Checks on the raw tables: rows that are incomplete or inconsistent, and keys that repeat."""
+"""Checks on the raw tables and the summary: gaps, inconsistent figures and keys that repeat."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marginwise.functions.arithmetic import all_present
-from marginwise.operators.joins import stack
-from marginwise.schemas import RAW_KEYS, RAW_MEASURES
+from marginwise.functions.arithmetic import all_present, or_zero, percent
+from marginwise.operators.joins import look_up, stack
+from marginwise.operators.summary import UNKNOWN_VENDOR_NAME
+from marginwise.schemas import PAIR_KEY, RAW_KEYS, RAW_MEASURES, SUMMARY_SCHEMA
 
 OK = "ok"
 
@@ -61,3 +62,39 @@ def key_violations(purchase_prices: DataFrame, vendor_invoice: DataFrame) -> Dat
     return stack(
         [repeated("purchase_prices", purchase_prices), repeated("vendor_invoice", vendor_invoice)]
     )
+
+
+def summary_checks(summary: DataFrame) -> DataFrame:
+    """Per check, the summary rows that fail it and their share of spend.
+
+    An 'error' cannot come from building the summary, so the table was damaged or edited. A
+    'warning' marks rows that are computed rightly but can mislead whoever adds or averages them.
+    """
+    bought, sold = F.col("total_purchase_quantity"), F.col("total_sales_quantity")
+    spend, sales = F.col("total_purchase_dollars"), F.col("total_sales_dollars")
+    paid, shelf = F.col("purchase_price"), F.col("actual_price")
+    checks = {
+        ("missing_value", "error"): ~all_present(*SUMMARY_SCHEMA.names),
+        ("profit_mismatch", "error"): F.col("gross_profit") != sales - spend,
+        ("repeated_pair", "warning"): F.col("count").isNotNull(),
+        ("unnamed_vendor", "warning"): F.col("vendor_name").isin("", UNKNOWN_VENDOR_NAME),
+        ("zero_denominator", "warning"): (sales == 0) | (spend == 0) | (bought == 0),
+        ("negative_total", "warning"): F.least(sales, spend, bought, sold) < 0,
+        ("sold_beyond_purchases", "warning"): sold > bought,
+        ("no_shelf_price", "warning"): shelf <= 0,
+        ("paid_above_shelf_price", "warning"): (shelf > 0) & (paid > shelf),
+    }
+    repeated = summary.groupBy(PAIR_KEY).count().where(F.col("count") > 1)
+    findings = [
+        F.struct(
+            F.lit(name).alias("check_name"),
+            F.lit(severity).alias("severity"),
+            F.count("*").alias("row_count"),
+            F.count_if(fails).alias("failing_rows"),
+            or_zero(F.sum(F.when(fails, spend))).alias("failing_spend"),
+            percent(F.sum(F.when(fails, spend)), F.sum(spend)).alias("spend_share_pct"),
+        )
+        for (name, severity), fails in checks.items()
+    ]
+    checked = look_up(summary, repeated, PAIR_KEY)
+    return checked.agg(F.array(*findings).alias("findings")).select(F.inline("findings"))

@@ -86,6 +86,30 @@ def margin_intervals(tiers: DataFrame, margins: DataFrame, confidence: float = 0
     )
 
 
+def margin_gap(margins: DataFrame, confidence: float = 0.95) -> DataFrame:
+    """One row: the top tier's mean margin less the low tier's, with Welch's interval.
+
+    Two means can differ even though their own intervals overlap; they do if this interval leaves
+    out 0. Degrees of freedom are rounded down, which errs on the wide side. There is no interval
+    unless each tier has two margins and one tier's margins vary.
+    """
+    top, low = (F.when(F.col("tier") == tier, F.col("profit_margin")) for tier in TIERS)
+    noise = [or_zero(F.when(varies(own), F.var_samp(own) / F.count(own))) for own in (top, low)]
+    spare = [F.when(F.count(own) > 1, F.count(own) - 1) for own in (top, low)]
+    degrees = F.try_divide(
+        sum(noise) ** 2, sum(part**2 / n for part, n in zip(noise, spare, strict=True))
+    )
+    gap = F.col("margin_gap")
+    reach = t_critical_value(confidence, F.col("degrees_of_freedom")) * F.col("standard_error")
+    return margins.agg(
+        F.avg(top).alias("top_margin"),
+        F.avg(low).alias("low_margin"),
+        (F.avg(top) - F.avg(low)).alias("margin_gap"),
+        F.when(degrees.isNotNull(), F.sqrt(sum(noise))).alias("standard_error"),
+        F.floor(F.round(degrees, 9)).alias("degrees_of_freedom"),
+    ).withColumns({"ci_low": gap - reach, "ci_high": gap + reach, "differs": F.abs(gap) > reach})
+
+
 def margin_distribution(margins: DataFrame, points: int = 100) -> DataFrame:
     """Quartiles and a density curve of the ``tier_margins``: what a violin plot is drawn from.
 

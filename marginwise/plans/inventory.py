@@ -45,6 +45,14 @@ def unsold_stock_aging(
     return inventory.unsold_stock_aging(*tables, as_of)
 
 
+def replenishment_review(
+    spark: SparkSession, data_dir: str, as_of: date = date(2025, 12, 31), recent_days: int = 90
+) -> DataFrame:
+    """Days of stock per vendor and brand: what to reorder and what to clear."""
+    tables = some_raw_tables(spark, data_dir, "purchases", "store_sales")
+    return inventory.replenishment_review(*tables, as_of, recent_days)
+
+
 def brand_demand_forecast(
     spark: SparkSession, data_dir: str, start: date = date(2025, 10, 1)
 ) -> DataFrame:

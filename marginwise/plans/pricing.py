@@ -8,7 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marginwise.models import freight, robust_fit, unit_price
 from marginwise.operators import costs, pricing
-from marginwise.plans.common import as_doubles, raw_table, some_raw_tables, summary_snapshot
+from marginwise.plans.common import (
+    as_doubles,
+    lazy_summary,
+    raw_table,
+    some_raw_tables,
+    summary_snapshot,
+)
 
 
 def valid_purchase_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,6 +81,16 @@ def landed_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(costs.landed_margin(summary_snapshot(spark, data_dir, "*")))
 
 
+def realized_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vendor's profit on the goods sold, apart from what went into stock."""
+    return as_doubles(costs.realized_margin(lazy_summary(spark, data_dir)))
+
+
+def brand_sourcing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each brand's main and cheapest vendor, and the savings of buying from the latter."""
+    return as_doubles(costs.brand_sourcing(raw_table(spark, data_dir, "purchases")))
+
+
 def unit_price_model(
     spark: SparkSession, data_dir: str, test_from: date = date(2025, 10, 1)
 ) -> DataFrame:

@@ -14,6 +14,7 @@ from marginwise.plans.common import (
     raw_tables,
     scratch_database,
     some_raw_tables,
+    summary_snapshot,
 )
 from marginwise.session import materialize
 
@@ -86,6 +87,11 @@ def raw_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.key_violations(*tables)
 
 
+def summary_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summary rows that are damaged or can mislead, counted per check."""
+    return as_doubles(quality.summary_checks(summary_snapshot(spark, data_dir, "*")))
+
+
 def summary_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each vendor's spend and sales in the summary differ from the raw totals."""
     raw = raw_tables(spark, data_dir)

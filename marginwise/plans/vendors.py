@@ -49,6 +49,11 @@ def tier_margin_bootstrap_ci(
     return bootstrap.bootstrap_intervals(tier_margin_union(spark, data_dir), confidence)
 
 
+def tier_margin_gap(spark: SparkSession, data_dir: str, confidence: float = 0.95) -> DataFrame:
+    """Whether the tiers' mean margins differ by more than chance."""
+    return tiers.margin_gap(tier_margin_union(spark, data_dir), confidence)
+
+
 def tier_margin_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles and a density curve of each tier's margins."""
     return tiers.margin_distribution(tier_margin_union(spark, data_dir))

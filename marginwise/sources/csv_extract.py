@@ -6,7 +6,7 @@ import logging
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import chain
 from typing import NamedTuple
 
@@ -33,6 +33,8 @@ INFERRED_COLUMNS_SCHEMA = schema_of(
     value_count=INTEGER,
     missing_count=INTEGER,
 )
+REJECTED_RECORDS_SCHEMA = schema_of(file_name=TEXT, flaw=TEXT, record_text=TEXT)
+UNREADABLE_HEADER = "unreadable_header"
 
 
 class InferredColumn(NamedTuple):
@@ -166,6 +168,28 @@ def infer_folder_schemas(spark: SparkSession, folder: str) -> DataFrame:
     return small_frame(spark, chain(*described), INFERRED_COLUMNS_SCHEMA)
 
 
+def rejected_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Every record that keeps an extract of the folder from loading, for its sender to mend.
+
+    A file without a readable header gives one row without text. Bytes that are not UTF-8 are
+    shown as the replacement character.
+    """
+
+    def of_file(entry: files.Entry) -> DataFrame | None:
+        try:
+            extract = read_extract(spark, entry.path)
+        except ExtractError:
+            whole_file = (entry.name, UNREADABLE_HEADER, None)
+            return small_frame(spark, [whole_file], REJECTED_RECORDS_SCHEMA)
+        if not extract.flaws:
+            return None
+        return extract.flawed().select(F.lit(entry.name), "flaw", F.make_valid_utf8("record"))
+
+    found = concurrently(spark, [partial(of_file, entry) for entry in list_extracts(spark, folder)])
+    nothing = small_frame(spark, [], REJECTED_RECORDS_SCHEMA)
+    return reduce(DataFrame.union, [rows for rows in found if rows is not None], nothing)
+
+
 def _check(records: DataFrame, layout: Layout) -> Extract:
     """Tally the records in one pass; this collects a row per flaw and per undeclared column."""
     split = layout.split(records)

@@ -34,6 +34,22 @@ def test_from_extracts_to_answers(run, database, tmp_path):
     assert_rows(run("publish", str(tmp_path / "other"), "--raw", location), EXTRACTS_SUMMARY)
 
 
+def test_rejects_show_what_to_mend(run, database, tmp_path):
+    # Made-up extracts with deliberate flaws.
+    extracts = {"good.csv": "a,b\n1\n", "bad.csv": 'a,b\n1,2,3\n4,5\n"6,7\n', "zero.csv": ""}
+    folder = write_files(tmp_path / "extracts", extracts)
+    (tmp_path / "extracts" / "latin.csv").write_bytes("a\ncafé\n".encode("latin-1"))
+    assert_rows(
+        run("rejects", database.location, folder),
+        [
+            ("bad.csv", "extra_fields", "1,2,3"),
+            ("bad.csv", "unclosed_quote", '"6,7'),
+            ("latin.csv", "not_utf8", "caf\N{REPLACEMENT CHARACTER}"),
+            ("zero.csv", "unreadable_header", None),
+        ],
+    )
+
+
 def test_a_stream_works_off_what_has_arrived(run, database, shop_dir):
     current = run("stream", database.location, "invoices", shop_dir)
     assert_rows(current.select("po_number"), [(100,), (101,), (400,)])

@@ -6,9 +6,10 @@ from collections import Counter
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from marginwise.jobs.validate import quarantine_table, validate_raw_tables
-from marginwise.operators import explore, performance, reconciliation
+from marginwise.operators import explore, performance, quality, reconciliation
 from marginwise.operators.summary import build_summary
 from marginwise.plans.common import as_doubles, raw_tables
 from marginwise.schemas import REAL, TEXT, schema_of
@@ -113,3 +114,24 @@ def test_approximate_screen_applies_the_thresholds_it_reports(raw):
     assert is_near_quantile(margin, pairs.profit_margin, 0.75)
     expected = pairs[(pairs.total_sales_dollars <= sales) & (pairs.profit_margin >= margin)]
     assert_rows(found.iloc[:, :4].to_numpy(), expected.iloc[:, :4].to_numpy())
+
+
+def test_summary_checks_tell_damage_from_figures_that_only_mislead(shop_summary):
+    def failures(summary):
+        failing = quality.summary_checks(summary).where("failing_rows > 0")
+        return dict(failing.select("check_name", "failing_rows").collect())
+
+    warnings = {
+        "repeated_pair": 2,
+        "unnamed_vendor": 1,
+        "zero_denominator": 2,
+        "sold_beyond_purchases": 2,
+        "no_shelf_price": 1,
+    }
+    damage = {
+        "gross_profit": F.expr("if(brand = 10, gross_profit + 0.01, gross_profit)"),
+        "freight_cost": F.expr("if(brand = 50, NULL, freight_cost)"),
+    }
+    errors = {"profit_mismatch": 1, "missing_value": 2}
+    assert failures(shop_summary) == warnings
+    assert failures(shop_summary.withColumns(damage)) == warnings | errors
