@@ -18,28 +18,27 @@ def reconcile_summary(raw: RawTables, summary: DataFrame) -> DataFrame:
     from it, not derived, so a summary that is out of date fails to add up.
     """
     is_priced = F.coalesce(F.col("purchase_price") > 0, F.lit(False))
-    pairs = (
-        stack(
-            [
-                raw.purchases.select(
-                    *PAIR_KEY,
-                    F.when(is_priced, F.col("dollars")).alias("priced"),
-                    F.when(~is_priced, F.col("dollars")).alias("unpriced"),
-                ),
-                raw.purchase_prices.select(*PAIR_KEY, all_present(*PAIR_KEY).alias("is_listing")),
-                raw.store_sales.select(
-                    F.col("vendor_no").alias("vendor_number"), "brand", "sales_dollars"
-                ),
-                summary.select(*PAIR_KEY, "total_purchase_dollars", "total_sales_dollars"),
-            ]
+    bought = (
+        raw.purchases.groupBy(*PAIR_KEY, is_priced.alias("is_priced"))
+        .agg(money_sum("dollars").alias("dollars"))
+        .select(
+            *PAIR_KEY,
+            F.when(F.col("is_priced"), F.col("dollars")).alias("priced"),
+            F.when(~F.col("is_priced"), F.col("dollars")).alias("unpriced"),
         )
+    )
+    listed = raw.purchase_prices.select(*PAIR_KEY, all_present(*PAIR_KEY).alias("is_listing"))
+    sold = raw.store_sales.groupBy(F.col("vendor_no").alias("vendor_number"), "brand").agg(
+        money_sum("sales_dollars").alias("sales")
+    )
+    summarised = summary.select(*PAIR_KEY, "total_purchase_dollars", "total_sales_dollars")
+    pairs = (
+        stack([bought, listed, sold, summarised])
         .groupBy(PAIR_KEY)
         .agg(
             F.bool_or(F.isnull("is_listing")).alias("traded"),
             F.count_if("is_listing").alias("listings"),
-            or_zero(money_sum("priced")).alias("priced"),
-            or_zero(money_sum("unpriced")).alias("unpriced"),
-            money_sum("sales_dollars").alias("sales"),
+            *[or_zero(F.sum(name)).alias(name) for name in ("priced", "unpriced", "sales")],
             F.count("total_sales_dollars").alias("summary_rows"),
             F.sum("total_purchase_dollars").alias("summary_spend"),
             F.sum("total_sales_dollars").alias("summary_sales"),
