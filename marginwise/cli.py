@@ -23,10 +23,11 @@ from marginwise.jobs.report import answer_business_questions
 from marginwise.jobs.validate import validate_raw_tables
 from marginwise.operators.dashboard import Selection
 from marginwise.plans.catalog import ready_made_queries
+from marginwise.schemas import RAW_SCHEMAS
 from marginwise.session import build_session
 from marginwise.sources.csv_extract import rejected_records
 from marginwise.sources.database import Database
-from marginwise.streaming import invoices, sales
+from marginwise.streaming import extracts, invoices, sales
 from marginwise.streaming.runner import stream_raw_table
 
 log = logging.getLogger(__name__)
@@ -142,7 +143,13 @@ def build_parser() -> ArgumentParser:
     sub = command("stream", "keep a table current from arriving files", _stream)
     sub.add_argument("job", choices=_STREAMS)
     sub.add_argument("source", help="the folder in whose raw tables the files arrive")
-    sub.add_argument("--interval", help="keep running, with a batch every '1 minute' or the like")
+    _add_interval(sub)
+
+    sub = command("stream-extract", "load an extract's records as they arrive", _stream_extract)
+    sub.add_argument("table", choices=RAW_SCHEMAS)
+    sub.add_argument("source", help="the folder of the tables extract_files and extract_records")
+    sub.add_argument("file", help="the extract's name in those tables")
+    _add_interval(sub)
 
     queries = ready_made_queries()
     sub = command("query", "run a ready-made query; the database is only read", _query)
@@ -161,6 +168,10 @@ def _add_common_arguments(parser: ArgumentParser) -> None:
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
 
 
+def _add_interval(parser: ArgumentParser) -> None:
+    parser.add_argument("--interval", help="keep running, with a batch every '1 minute' or so")
+
+
 def _add_settings(parser: ArgumentParser, purpose: str) -> None:
     def setting(text: str) -> tuple[str, str]:
         name, equals, value = text.partition("=")
@@ -195,6 +206,12 @@ def _stream(database: Database, args: Namespace) -> DataFrame:
     return table(database).read()
 
 
+def _stream_extract(database: Database, args: Namespace) -> DataFrame:
+    job = extracts.ingest_delivery(database, args.table, args.source, args.file, args.interval)
+    job.awaitTermination()
+    return extracts.ingest_outcomes(database, args.table).groupBy("status").count()
+
+
 def _query(database: Database, args: Namespace) -> DataFrame:
     """Each parameter is converted to the type of its default."""
     query = ready_made_queries()[args.name]

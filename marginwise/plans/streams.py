@@ -3,19 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from marginwise.errors import ExtractError
 from marginwise.plans.common import as_doubles, scratch_database
 from marginwise.schemas import INTEGER, MONEY, TEXT, schema_of
 from marginwise.session import small_frame
-from marginwise.sources import files
-from marginwise.sources.database import delivered_path
 from marginwise.streaming import extracts, invoices, sales
-from marginwise.streaming.runner import stream_raw_table, stream_table
-
-# A delivery of extracts as two tables: the header of each file, and the text of each record.
-EXTRACT_FILES_SCHEMA = schema_of(file_name=TEXT, header_line=TEXT)
-EXTRACT_RECORDS_SCHEMA = schema_of(record_id=INTEGER, file_name=TEXT, record_text=TEXT)
+from marginwise.streaming.runner import stream_raw_table
 
 _SALES_OUTCOME_SCHEMA = schema_of(
     record_id=INTEGER,
@@ -31,20 +25,11 @@ def stream_extract_ingest(
     spark: SparkSession, data_dir: str, file_name: str = "Store-Sales.csv"
 ) -> DataFrame:
     """What became of each record of a sales extract that arrives record by record."""
-    in_file = F.col("file_name") == file_name
-    listing = spark.read.schema(EXTRACT_FILES_SCHEMA).parquet(
-        files.literal(delivered_path(data_dir, "extract_files"))
-    )
-    header = listing.where(in_file & F.col("header_line").isNotNull()).first()
-    if header is None:
-        return as_doubles(small_frame(spark, [], _SALES_OUTCOME_SCHEMA))
-
     database = scratch_database(spark)
-    path = delivered_path(data_dir, "extract_records")
-    records = stream_table(spark, path, EXTRACT_RECORDS_SCHEMA)
-    extracts.ingest_records(
-        database, "store_sales", header.header_line, records.where(in_file)
-    ).awaitTermination()
+    try:
+        extracts.ingest_delivery(database, "store_sales", data_dir, file_name).awaitTermination()
+    except ExtractError:
+        return as_doubles(small_frame(spark, [], _SALES_OUTCOME_SCHEMA))
     outcomes = extracts.ingest_outcomes(database, "store_sales")
     return as_doubles(outcomes.select(_SALES_OUTCOME_SCHEMA.names))
 

@@ -11,15 +11,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import NumericType
 
-from marginwise.errors import InputError
+from marginwise.errors import ExtractError, InputError
 from marginwise.functions.csv_fields import is_blank
 from marginwise.operators.joins import stack
-from marginwise.schemas import EXTRACT_SCHEMAS, canonical_table
+from marginwise.schemas import (
+    EXTRACT_FILES_SCHEMA,
+    EXTRACT_RECORDS_SCHEMA,
+    EXTRACT_SCHEMAS,
+    canonical_table,
+)
 from marginwise.session import concurrently, small_frame
+from marginwise.sources import files
 from marginwise.sources.csv_extract import Layout
 from marginwise.sources.csv_records import parse_header
-from marginwise.sources.database import Database
-from marginwise.streaming.runner import start
+from marginwise.sources.database import Database, delivered_path
+from marginwise.streaming.runner import start, stream_table
 
 BATCH = "batch"
 
@@ -108,6 +114,25 @@ def ingest_records(
     return start(classified, handle, f"{database.path(tables.loaded)}/_progress", interval)
 
 
+def ingest_delivery(
+    database: Database, table: str, folder: str, file_name: str, interval: str | None = None
+) -> StreamingQuery:
+    """``ingest_records`` for one file of the ``extract_files`` and ``extract_records`` in a folder.
+
+    The file's header must be listed before the stream starts.
+    """
+    spark, in_file = database.spark, F.col("file_name") == file_name
+    listing_path = delivered_path(folder, "extract_files")
+    if not files.exists(spark, listing_path):
+        raise FileNotFoundError(f"No such table: {listing_path}")
+    listing = spark.read.schema(EXTRACT_FILES_SCHEMA).parquet(files.literal(listing_path))
+    header = listing.where(in_file & F.col("header_line").isNotNull()).first()
+    if header is None:
+        raise ExtractError(f"{folder} lists no header for {file_name}")
+    records = stream_table(spark, delivered_path(folder, "extract_records"), EXTRACT_RECORDS_SCHEMA)
+    return ingest_records(database, table, header.header_line, records.where(in_file), interval)
+
+
 def ingest_outcomes(database: Database, table: str) -> DataFrame:
     """Every record that ``ingest_records`` has seen, with its status and, if loaded, its values."""
     tables = IngestTables.of(table)

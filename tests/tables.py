@@ -14,8 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DecimalType, StructType
 
-from marginwise.plans.streams import EXTRACT_FILES_SCHEMA, EXTRACT_RECORDS_SCHEMA
-from marginwise.schemas import DATE, RAW_SCHEMAS, SUMMARY_SCHEMA, TIMESTAMP
+from marginwise.schemas import (
+    DATE,
+    EXTRACT_FILES_SCHEMA,
+    EXTRACT_RECORDS_SCHEMA,
+    RAW_SCHEMAS,
+    SUMMARY_SCHEMA,
+    TIMESTAMP,
+)
 
 Rows = list[dict]
 

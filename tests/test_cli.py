@@ -6,7 +6,7 @@ import pytest
 
 from marginwise import cli
 from tests.comparison import assert_rows
-from tests.tables import EXTRACTS, EXTRACTS_SUMMARY, write_files
+from tests.tables import EXTRACTS, EXTRACTS_SUMMARY, MESSY_DELIVERY, write_delivery, write_files
 
 
 @pytest.fixture
@@ -55,6 +55,15 @@ def test_a_stream_works_off_what_has_arrived(run, database, shop_dir):
     assert_rows(current.select("po_number"), [(100,), (101,), (400,)])
 
 
+def test_streamed_records_are_loaded_once(run, database, tmp_path):
+    write_delivery(tmp_path, MESSY_DELIVERY)
+    command = ["stream-extract", database.location, "store_sales", str(tmp_path)]
+    assert cli.main([*command, "unlisted.csv"]) == cli.EXIT_UNFIT_INPUT
+    for _ in range(2):
+        counts = run(*command, "Store-Sales.csv")
+        assert_rows(counts, [("loaded", 5), ("blank", 2), ("malformed", 2), ("bad_number", 3)])
+
+
 def test_results_are_shown_unless_written(shop_dir, spark, capsys):
     assert cli.main(["query", shop_dir, "unsold_stock_aging", "--set", "as_of=2025-06-30"]) == 0
     assert "age_band" in capsys.readouterr().out

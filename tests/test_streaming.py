@@ -11,8 +11,7 @@ from pyspark.errors import StreamingQueryException
 from marginwise.errors import InputError
 from marginwise.plans import sql
 from marginwise.plans.common import as_doubles
-from marginwise.plans.streams import EXTRACT_RECORDS_SCHEMA
-from marginwise.schemas import RAW_SCHEMAS
+from marginwise.schemas import EXTRACT_RECORDS_SCHEMA, RAW_SCHEMAS
 from marginwise.sources.database import Database
 from marginwise.sources.summary_store import load_summary
 from marginwise.streaming import extracts, invoices, sales
