@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import math
 import operator
+from collections.abc import Iterable
 from decimal import Decimal
 from functools import reduce
 
@@ -33,16 +35,8 @@ def sums(*names: str) -> list[Column]:
 
 
 def money_sum(name: str) -> Column:
-    """The exact sum of a column of raw line amounts; null if all are null.
-
-    A plain sum keeps its running total as a big number, which dominates a scan. Here it stays in
-    64 bits, about three times as fast: Spark adds amounts of up to eight digits that way by
-    itself, and the few larger ones are added as whole cents. A group holds 10^16 dollars.
-    """
-    narrow = f"try_cast({name} AS decimal(8, 2))"
-    small = f"sum({narrow})"
-    large = f"sum(if({narrow} IS NULL, bigint(round({name} * 100)), NULL)) * 0.01"
-    return F.expr(f"coalesce({small} + {large}, {small}, {large})").cast(MONEY_TOTAL)
+    """The exact sum of a column of raw line amounts; null if all are null."""
+    return F.sum(name).cast(MONEY_TOTAL)
 
 
 def money_mean(name: str) -> Column:
@@ -86,6 +80,11 @@ def clamp(value: Column | str, low: Column | float, high: Column | float) -> Col
     return F.when(value < low, low).when(value > high, high).otherwise(value)
 
 
+def constant_array(values: Iterable[object], element_type: str) -> Column:
+    """A constant array to index into. It reaches the JVM as one string, not value by value."""
+    return F.from_json(F.lit(json.dumps(list(values), default=str)), f"array<{element_type}>")
+
+
 def grid_points(points: int) -> Column:
     """Generator: the numbers from 0 up to but excluding ``points``."""
     if points < 2:

@@ -46,10 +46,11 @@ def test_zero_over_a_negative_number_is_a_plain_zero(spark):
     assert evaluate(spark, INTEGER, [-5, 0], formatted) == ["0.00x", "0.00x"]
 
 
-def test_money_sums_are_exact_to_the_cent(spark):
-    amounts = [Decimal("9999999999999999.99"), Decimal("0.01"), Decimal("0.07"), None]
-    total = evaluate(spark, MONEY, amounts, arithmetic.money_sum("x"))
-    assert total == [Decimal("10000000000000000.07")]
+@pytest.mark.parametrize("ansi", [True, False])
+def test_money_sums_are_exact_to_the_cent_at_the_limit_of_the_type(spark, configure, ansi):
+    configure({"spark.sql.ansi.enabled": ansi})
+    amounts = [*[Decimal("9999999999999999.99")] * 1000, Decimal("-0.01"), Decimal("0.07")]
+    assert evaluate(spark, MONEY, [*amounts, None], arithmetic.money_sum("x")) == [sum(amounts)]
 
 
 @pytest.mark.parametrize(
