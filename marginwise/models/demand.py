@@ -7,7 +7,7 @@ a lot about one that sells daily, and telling the two apart matters more than an
 
 from __future__ import annotations
 
-from collections import defaultdict
+import math
 from datetime import date
 from statistics import fmean
 
@@ -19,8 +19,8 @@ from marginwise.session import materialize
 
 # The monthly share of brands dropped from the range, as assumed before looking at the history.
 _PRIOR_DROP_RATE = 0.02
-# Months this small beside the busiest one hold only misdated rows and tell nothing of seasons.
-_STRAY_MONTH_SHARE = 0.05
+# How much evidence, as a share of a typical month's lines, speaks for there being no season.
+_SEASON_PRIOR_WEIGHT = 0.05
 
 
 def forecast_brand_demand(
@@ -70,15 +70,24 @@ def forecast_brand_demand(
 
 
 def _seasonal_index(history: DataFrame) -> list[float]:
-    """How each of the twelve months from the start compares with an average month."""
-    totals = dict(history.groupBy("month").agg(F.sum("sales_quantity")).collect())
-    floor = _STRAY_MONTH_SHARE * max([0, *totals.values()])
-    by_month = defaultdict(list)
-    for month, units in totals.items():
-        if units > floor:
-            by_month[month % 12].append(units)
-    means = {month: fmean(units) for month, units in by_month.items()}
-    return [means[month] / fmean(means.values()) if month in means else 1.0 for month in range(12)]
+    """How each of the twelve months from the start compares with an average month.
+
+    A month's volume is its lines times their typical units, averaged on a log-like scale so that
+    one mistyped quantity barely moves it. Every month counts, in proportion to its lines; one that
+    holds only a few misdated rows therefore has next to no say.
+    """
+    monthly = history.groupBy("month").agg(F.count("*"), F.avg(F.asinh("sales_quantity"))).collect()
+    if not any(size > 0 for _, _, size in monthly):
+        return [1.0] * 12
+    months, lines, sizes = zip(*monthly, strict=True)
+    volumes = [count * math.sinh(max(size, 0)) for count, size in zip(lines, sizes, strict=True)]
+    usual, prior = fmean(volumes, lines), _SEASON_PRIOR_WEIGHT * fmean(lines, lines)
+    relative = [1.0, *[volume / usual for volume in volumes]]
+    index = [
+        fmean(relative, [prior, *[n * (m % 12 == season) for m, n in zip(months, lines, strict=True)]])
+        for season in range(12)
+    ]
+    return [factor / fmean(index) for factor in index]
 
 
 def _still_on_range(drop_rate: float) -> Column:

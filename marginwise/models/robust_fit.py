@@ -6,7 +6,6 @@ coefficients and a threshold given in dollars, Newton's method needs about five.
 
 from __future__ import annotations
 
-import logging
 from typing import NamedTuple
 
 import numpy as np
@@ -17,8 +16,6 @@ from marginwise.operators.pricing import valid_lines, with_change_per_doubling
 from marginwise.schemas import INTEGER, REAL, schema_of
 from marginwise.session import materialize, small_frame
 
-log = logging.getLogger(__name__)
-
 _FIT_SCHEMA = schema_of(line_count=INTEGER, slope=REAL, intercept=REAL, mean_loss=REAL)
 
 # Each pass tries steps from the safe one of reweighted least squares (1) to Newton's own (0).
@@ -45,7 +42,8 @@ def robust_price_fit(
     """One row: the line of ``pricing.price_fit`` that minimises the mean Huber loss instead.
 
     Residuals count squared up to ``threshold`` dollars and linearly beyond. The passes run over
-    the distinct pairs of quantity and price, not over the lines.
+    the distinct pairs of quantity and price, not over the lines. A fit that has not converged
+    after ``max_passes`` raises.
     """
     points = materialize(
         valid_lines(purchases)
@@ -65,7 +63,7 @@ def robust_price_fit(
             if previous.loss - best.loss <= tolerance * best.loss:
                 break
         else:
-            log.warning("The robust fit was still improving after %d passes", max_passes)
+            raise RuntimeError(f"The robust fit was still improving after {max_passes} passes")
         slope = float(best.line[1]) / (high - low)
         result = (line_count, slope, float(best.line[0]) - slope * low, best.loss / line_count)
 

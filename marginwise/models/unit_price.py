@@ -15,16 +15,18 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marginwise.functions.arithmetic import all_present, money_mean, sums
+from marginwise.functions.arithmetic import all_present, money_mean
 from marginwise.operators.costs import listed_costs
 from marginwise.operators.joins import look_up
 from marginwise.operators.percentiles import percentiles
-from marginwise.operators.pricing import valid_lines
+from marginwise.operators.pricing import quantity_histogram, valid_lines
 from marginwise.schemas import PAIR_KEY
 from marginwise.session import materialize
 
 # How much evidence a vendor needs for its own slope to count as much as the overall one.
 _SLOPE_PRIOR_WEIGHT = 2.0
+# A price this many octaves from its pair's usual one counts half.
+_ORDINARY_OCTAVES = 1.4
 
 
 @dataclass(frozen=True)
@@ -52,7 +54,7 @@ class UnitPriceModel:
 def fit_unit_prices(purchases: DataFrame, purchase_prices: DataFrame) -> UnitPriceModel | None:
     """Learn from valid purchase lines and the price list; None if there are no such lines."""
     lines = _usable(purchases)
-    (median,) = percentiles(lines, "quantity", [0.5])
+    (median,) = percentiles(quantity_histogram(lines), "quantity", [0.5], weight="line_count")
     usual_quantity = median.below
     if usual_quantity is None:
         return None
@@ -104,8 +106,8 @@ def _bulk(usual_quantity: int) -> Column:
 def _pair_moments(prices: DataFrame) -> DataFrame:
     """Per pair, the means of bulk x and log price y, and their summed products about those means.
 
-    Prices are first added up per octave. Those more than one octave from the pair's most common
-    one are slips, such as the price of a whole case, and are not learned from.
+    Prices are first added up per octave. The further one lies from the pair's most common octave,
+    the less it weighs, so that slips such as the price of a whole case are not learned as normal.
     """
     x, y, n = F.col("x"), F.col("y"), F.col("n")
     terms = {"n": F.lit(1), "x": x, "y": y, "xx": x * x, "xy": x * y}
@@ -113,11 +115,11 @@ def _pair_moments(prices: DataFrame) -> DataFrame:
         *[F.sum(term).alias(name) for name, term in terms.items()]
     )
     by_lines = Window.partitionBy(PAIR_KEY).orderBy(n.desc(), "octave")
+    distance = (F.col("octave") - F.first("octave").over(by_lines)) / _ORDINARY_OCTAVES
     return (
-        octaves.withColumn("usual", F.first("octave").over(by_lines))
-        .where(F.abs(F.col("octave") - F.col("usual")) <= 1)
+        octaves.withColumn("weight", 1 / (1 + distance**8))
         .groupBy(PAIR_KEY)
-        .agg(*sums(*terms))
+        .agg(*[F.sum(F.col(name) * F.col("weight")).alias(name) for name in terms])
         .select(
             *PAIR_KEY,
             (x / n).alias("x"),
