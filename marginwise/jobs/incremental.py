@@ -2,19 +2,21 @@
 
 Means and ratios cannot be added to, and the summary forgets sales of pairs not yet bought. So a
 table of additive totals is kept beside it. A batch is added to those totals, and the summary rows
-of the shards it touches are worked out from them again. The cost thus follows the number of pairs,
-not the length of the history; while pairs have few lines each, publishing afresh is cheaper.
+of the pairs it touches are worked out from them again. Only those pairs are shuffled and written,
+however long the history is. New freight touches every pair of its vendor.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marginwise.errors import MissingInputError
+from marginwise.functions.arithmetic import all_present, or_zero
 from marginwise.operators import summary
 from marginwise.operators.joins import add_up, stack
 from marginwise.operators.summary import ROW_KEY
@@ -29,9 +31,10 @@ from marginwise.schemas import (
     RawTables,
     schema_of,
 )
-from marginwise.session import materialize, small_frame
+from marginwise.session import materialize_table, small_frame
 from marginwise.sources.database import Database
-from marginwise.sources.merge_table import MergeTable, shard_by_vendor
+from marginwise.sources.merge_table import MergeTable
+from marginwise.sources.stored_table import Batch
 
 TOTALS_TABLE = f"{SUMMARY_TABLE}_totals"
 
@@ -56,28 +59,29 @@ _TOTALS_SCHEMA = schema_of(
 _TRACKED_SCHEMA = StructType(
     [*SUMMARY_SCHEMA, *schema_of(raw_vendor_name=TEXT, inserted_by=TEXT, updated_by=TEXT)]
 )
+_PURCHASE_MEASURES = ["line_count", "paid_price_sum", "quantity", "dollars"]
+_LISTING_MEASURES = ["listings", "priced_listings", "shelf_price_sum"]
 # A row counts as updated when one of these changes.
 _WATCHED = [*summary.PURCHASE_TOTALS, *summary.SALES_TOTALS, "freight_cost"]
+_ROUNDING_NOISE = 1e-6
 
 
 class IncrementalSummary:
     """The summary table of a database, maintained batch by batch."""
 
     def __init__(self, database: Database) -> None:
-        self._totals = MergeTable(database, TOTALS_TABLE, _TOTALS_SCHEMA, shard_by_vendor())
-        self._summary = MergeTable(database, SUMMARY_TABLE, _TRACKED_SCHEMA, shard_by_vendor())
+        self.totals = MergeTable(database, TOTALS_TABLE, _TOTALS_SCHEMA, PAIR_KEY)
+        self._summary = MergeTable(database, SUMMARY_TABLE, _TRACKED_SCHEMA, PAIR_KEY, self.totals)
 
     def exists(self) -> bool:
         """Whether there is a base to merge into. Publishing the summary whole discards it."""
-        return self._totals.exists() and self._summary.exists()
+        return self._summary.exists()
 
     def store_base(self, raw: RawTables) -> None:
         """Start afresh from these raw rows."""
-        if self._summary.exists():
-            self._summary.retire()
-        self._totals.create(_additive_totals(raw))
+        self.totals.create(_additive_totals(raw))
         untouched = F.lit(None).cast(TEXT)
-        rows = _summarise(self._totals.read())
+        rows = _summarise(self.totals.read())
         self._summary.create(rows.withColumns({"inserted_by": untouched, "updated_by": untouched}))
 
     def merge(self, batch: str, new_rows: RawTables) -> DataFrame:
@@ -86,13 +90,8 @@ class IncrementalSummary:
         ``merge_action`` tells whether this batch 'inserted', last 'updated' or 'kept' each row.
         Both tables record the batch on their own, so a stopped merge is finished by repeating it.
         """
-        if not self.exists():
-            raise MissingInputError("Store a base before merging; missing tables", [TOTALS_TABLE])
-        changes = materialize(_additive_totals(new_rows))
-        shards = self._totals.shards_of(changes)
-        self._totals.merge(batch, shards, lambda stored: add_up([stored, changes], ROW_KEY))
-        fresh = _summarise(self._totals.read(shards))
-        self._summary.merge(batch, shards, lambda stored: _stamp(fresh, stored, batch))
+        changes = materialize_table(_additive_totals(new_rows))
+        self._apply(Batch(batch), changes, lambda stored: add_up([stored, changes], ROW_KEY))
         action = (
             F.when(F.col("inserted_by") == batch, "inserted")
             .when(F.col("updated_by") == batch, "updated")
@@ -100,6 +99,55 @@ class IncrementalSummary:
         )
         return self._summary.read().select(*SUMMARY_SCHEMA.names, action.alias("merge_action"))
 
+    def relist(self, batch: Batch, pairs: DataFrame, listings: DataFrame) -> None:
+        """Make ``listings`` the only price-list rows of ``pairs``, unless ``batch`` is already in."""
+
+        def swap(stored: DataFrame) -> DataFrame:
+            unlisted = stored.drop(*_LISTING_MEASURES)
+            return add_up([unlisted, summary.listing_totals(listings)], ROW_KEY)
+
+        self._apply(batch, pairs, swap, may_delete=True)
+
+    def compared_with(self, purchase_prices: DataFrame) -> DataFrame:
+        """The summary, with the ``merge_action`` that led to each row from another price list."""
+        bought = _part(self.totals.read(), ROW_KEY, *_PURCHASE_MEASURES)
+        figures = ["actual_price", *summary.PURCHASE_TOTALS]
+        before = summary.match_price_list(bought, summary.listing_totals(purchase_prices))
+        before = before.withColumnRenamed("vendor_name", "raw_vendor_name")
+        before = before.select(_row_key(), F.struct(*figures).alias("was"))
+        moves = [F.abs(F.col(name) - or_zero(f"was.{name}")) for name in figures]
+        action = (
+            F.when(F.col("was").isNull(), "inserted")
+            .when(F.greatest(*moves) > _ROUNDING_NOISE, "updated")
+            .otherwise("kept")
+        )
+        compared = self._summary.read().select(_row_key(), "*").join(before, "key", "left")
+        return compared.select(*SUMMARY_SCHEMA.names, action.alias("merge_action"))
+
+    def _apply(
+        self,
+        batch: Batch,
+        changes: DataFrame,
+        update: Callable[[DataFrame], DataFrame],
+        may_delete: bool = False,
+    ) -> None:
+        """Update the totals of the changed pairs, and then the summary rows that depend on them."""
+        if not self.exists():
+            raise MissingInputError("Store a base before merging; missing tables", [TOTALS_TABLE])
+        self.totals.merge(batch, changes, update)
+
+        has_brand = F.col("brand").isNotNull()
+        of_vendors = self._summary.read().join(changes.where(~has_brand), "vendor_number", "semi")
+        pairs = stack(rows.select(PAIR_KEY) for rows in (changes.where(has_brand), of_vendors))
+        pairs = materialize_table(pairs.distinct())
+        with_freight = stack([pairs, pairs.select("vendor_number").distinct()])
+
+        def work_out(stored: DataFrame) -> DataFrame:
+            totals = materialize_table(self.totals.rows_of(with_freight))
+            return _stamp(_summarise(totals), stored, batch.source)
+
+        self._summary.merge(batch, pairs, work_out, may_delete)
+
 
 def merge_delivery(database: Database, folder: str, batch: str) -> DataFrame:
     """Merge the new rows in ``folder``, which holds any of the raw tables, into the summary.
@@ -121,51 +169,57 @@ def merge_delivery(database: Database, folder: str, batch: str) -> DataFrame:
     return stored.merge(batch, RawTables(**new_rows))
 
 
+def split_by_load(table: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
+    """The rows loaded before ``cutoff``, and all others."""
+    loaded_at, limit = F.col("loaded_at"), F.lit(cutoff.isoformat()).cast("timestamp_ntz")
+    return table.where(loaded_at < limit), table.where((loaded_at >= limit) | loaded_at.isNull())
+
+
 def split_at(raw: RawTables, cutoff: datetime) -> tuple[RawTables, RawTables]:
     """The rows loaded before ``cutoff``, with the whole price list; and all other rows."""
-    loaded_at = F.col("loaded_at")
-    limit = F.lit(cutoff.isoformat()).cast("timestamp_ntz")
-    dated = {name: table for name, table in raw.by_name().items() if name != "purchase_prices"}
-    earlier = {name: table.where(loaded_at < limit) for name, table in dated.items()}
-    is_later = (loaded_at >= limit) | loaded_at.isNull()
-    later = {name: table.where(is_later) for name, table in dated.items()}
-    return (
-        RawTables(purchase_prices=raw.purchase_prices, **earlier),
-        RawTables(purchase_prices=raw.purchase_prices.where(F.lit(False)), **later),
-    )
+    halves = [
+        (table, table.limit(0)) if name == "purchase_prices" else split_by_load(table, cutoff)
+        for name, table in raw.by_name().items()
+    ]
+    earlier, later = zip(*halves, strict=True)
+    return RawTables(*earlier), RawTables(*later)
 
 
 def _additive_totals(raw: RawTables) -> DataFrame:
     sold = summary.sales_by_vendor_brand(raw.store_sales)
-    parts = [
+    per_pair = [
         summary.purchase_totals(raw.purchases),
         summary.listing_totals(raw.purchase_prices),
         sold.withColumnRenamed("vendor_no", "vendor_number"),
-        summary.freight_by_vendor(raw.vendor_invoice),
     ]
-    return stack(parts).where(F.col("vendor_number").isNotNull())
+    freight = summary.freight_by_vendor(raw.vendor_invoice).where(all_present("vendor_number"))
+    return stack([stack(per_pair).where(all_present(*PAIR_KEY)), freight])
 
 
-def _summarise(totals: DataFrame) -> DataFrame:
-    def part(key: list[str], *measures: str) -> DataFrame:
-        return totals.select(*key, *measures).dropna("all", subset=measures)
+def _part(totals: DataFrame, key: list[str], *measures: str) -> DataFrame:
+    return totals.select(*key, *measures).dropna("all", subset=measures)
+
 
+def _summarise(totals: DataFrame) -> DataFrame:
     purchased = summary.match_price_list(
-        part(ROW_KEY, "line_count", "paid_price_sum", "quantity", "dollars"),
-        part(PAIR_KEY, "listings", "priced_listings", "shelf_price_sum"),
+        _part(totals, ROW_KEY, *_PURCHASE_MEASURES), _part(totals, PAIR_KEY, *_LISTING_MEASURES)
     )
     joined = summary.add_sales_and_freight(
         purchased.withColumn("raw_vendor_name", F.col("vendor_name")),
-        part(PAIR_KEY, *summary.SALES_TOTALS),
-        part(["vendor_number"], "freight_cost"),
+        _part(totals, PAIR_KEY, *summary.SALES_TOTALS),
+        _part(totals, ["vendor_number"], "freight_cost"),
     )
     return summary.with_kpis(summary.clean(joined))
 
 
+def _row_key() -> Column:
+    """Inside a struct a null name equals a null name."""
+    return F.struct(*PAIR_KEY, "raw_vendor_name").alias("key")
+
+
 def _stamp(fresh: DataFrame, stored: DataFrame, batch: str) -> DataFrame:
     """Mark the fresh rows that are new or changed with ``batch``; others keep their marks."""
-    # Inside a struct a null name equals a null name.
-    key = F.struct(*PAIR_KEY, "raw_vendor_name").alias("key")
+    key = _row_key()
     before = stored.select(key, F.struct(*_WATCHED).alias("was"), "inserted_by", "updated_by")
     is_new, is_changed = F.col("was").isNull(), F.col("was") != F.struct(*_WATCHED)
     return (

@@ -118,6 +118,14 @@ RAW_MEASURES = {
     "vendor_invoice": ["quantity", "dollars", "freight"],
 }
 
+# The column that holds the business day of each raw table that grows with time.
+RAW_DATES = {
+    table: field.name
+    for table, schema in RAW_SCHEMAS.items()
+    for field in schema
+    if field.dataType == DATE
+}
+
 # What the CSV extract of each raw table holds. Dates are stored as they were written, so that an
 # unexpected date format loses nothing; they are parsed when the table is read.
 EXTRACT_SCHEMAS = {

@@ -3,20 +3,20 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 from typing import Any, Literal
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from marginwise.errors import InputError, MissingInputError
 from marginwise.functions.text import quoted
 from marginwise.schemas import RAW_ALIASES, RAW_SCHEMAS, SUMMARY_INPUTS, RawTables, canonical_table
-from marginwise.session import concurrently, small_frame
+from marginwise.session import concurrently
 from marginwise.sources import files
+from marginwise.sources.stored_table import StoredTable
 
 log = logging.getLogger(__name__)
 
@@ -28,70 +28,80 @@ def delivered_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def conversions(name: str, stored: DataFrame) -> dict[str, Column]:
+    """Each known column of a raw table that is stored in another type, in its declared one."""
+    kinds = {field.name: field.dataType for field in stored.schema}
+    return {
+        field.name: F.col(field.name).try_cast(field.dataType)
+        for field in RAW_SCHEMAS[canonical_table(name)]
+        if kinds.get(field.name, field.dataType) != field.dataType
+    }
+
+
 class Database:
     """The tables ``<location>/db_table=<name>``, for one writing job at a time.
 
-    Each table is a partition of the folder, so Spark replaces it by writing the new files aside
-    and swapping them in when the job commits. Until then readers see the old table, and a failed
-    job leaves it as it was. No table is ever visible in part.
+    Each is a ``StoredTable``: a write takes effect whole or not at all, wherever the job stops.
 
-    A raw table may also be delivered as ``<location>/<name>.parquet``, or lie in another database
-    at ``raw_location``. Such tables are only read, and one loaded here takes their place.
+    A table may also be delivered as ``<location>/<name>.parquet``. A second folder or database,
+    ``raw``, lends its delivered and raw tables. Such tables are only read, and one written here
+    takes their place.
     """
 
-    def __init__(self, spark: SparkSession, location: str, raw_location: str | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, location: str, raw: str | Database | None = None
+    ) -> None:
         self.spark = spark
         self.location = location.rstrip("/")
-        self.raw_location = (raw_location or location).rstrip("/")
+        self._lender = Database(spark, raw) if isinstance(raw, str) else raw
 
-    def path(self, name: str) -> str:
+    @property
+    def raw_location(self) -> str:
+        """The folder to which raw tables are delivered."""
+        return self._lender.raw_location if self._lender else self.location
+
+    def table(self, name: str) -> StoredTable:
         """Where this database writes the table."""
-        return f"{self.location}/{_TABLE}={_to_folder_name(name)}"
+        return StoredTable(self.spark, f"{self.location}/{_TABLE}={_to_folder_name(name)}")
 
     def owns(self, name: str) -> bool:
         """Whether this database has written the table."""
-        return files.is_complete(self.spark, self.path(name))
+        return self.table(name).exists()
 
     def exists(self, name: str) -> bool:
-        return self._find(name) is not None
+        return self._find([name]) is not None
 
     def tables(self) -> list[str]:
         """The names of all tables, in sorted order."""
-        names = {
-            _to_table_name(entry.name)
-            for folder in {self.location, self.raw_location}
-            if files.exists(self.spark, folder)
-            for entry in files.list_folder(self.spark, folder)
-        }
+        names = set(self._lender.tables() if self._lender else ())
+        if files.exists(self.spark, self.location):
+            listed = files.list_folder(self.spark, self.location)
+            names |= {_to_table_name(entry.name) for entry in listed}
         return sorted(filter(self.exists, names))
 
-    def read(self, name: str, schema: StructType | None = None) -> DataFrame:
-        """The table as it is now. Giving its schema saves the job that would look it up."""
-        path = self._find(name)
-        if path is None:
-            raise MissingInputError("Missing tables", [name])
-        reader = self.spark.read.schema(schema) if schema else self.spark.read
-        return reader.parquet(files.literal(path))
+    def read(self, name: str) -> DataFrame:
+        """The table as it is now."""
+        return self._read([name])
+
+    def read_many(self, names: Iterable[str]) -> dict[str, DataFrame]:
+        readers = {name: partial(self.read, name) for name in names}
+        return dict(zip(readers, concurrently(self.spark, readers.values()), strict=True))
 
-    def read_all(self) -> dict[str, DataFrame]:
-        """Every table by name."""
-        names = self.tables()
-        tables = concurrently(self.spark, [partial(self.read, name) for name in names])
-        return dict(zip(names, tables, strict=True))
+    def raw_as_stored(self, name: str) -> DataFrame:
+        """A raw table under any of its names, unconverted."""
+        return self._read(_spellings(name))
 
     def raw(self, name: str) -> DataFrame:
-        """A raw table with its known columns in their declared types, dates parsed."""
-        table = self.read(next(filter(self.exists, _spellings(name)), name))
-        stored = {field.name: field.dataType for field in table.schema}
-        conversions = {
-            field.name: F.col(field.name).try_cast(field.dataType)
-            for field in RAW_SCHEMAS[name]
-            if stored.get(field.name, field.dataType) != field.dataType
-        }
-        return table.withColumns(conversions) if conversions else table
+        """A raw table with its known columns in their declared types, dates parsed.
+
+        A value that cannot be converted reads as null. Ingestion and validation report those.
+        """
+        table = self.raw_as_stored(name)
+        converted = conversions(name, table)
+        return table.withColumns(converted) if converted else table
 
     def missing_raw_tables(self) -> list[str]:
-        return sorted(name for name in RAW_SCHEMAS if not any(map(self.exists, _spellings(name))))
+        return sorted(name for name in RAW_SCHEMAS if self._find(_spellings(name)) is None)
 
     def raw_tables(self, required: Mapping[str, Sequence[str]] = SUMMARY_INPUTS) -> RawTables:
         """The four raw tables. Fails naming all missing tables, or all missing columns."""
@@ -108,13 +118,22 @@ class Database:
             raise MissingInputError("Missing columns", missing)
         return raw
 
+    def stored_name(self, name: str) -> str | None:
+        """Which of a table's names this database has written it under, if any."""
+        return next(filter(self.owns, _spellings(name)), None)
+
+    def name_to_extend(self, name: str) -> str:
+        """The name under which to add rows to a table. One outside the database takes none."""
+        own = self.stored_name(name)
+        if own is None and self._find(_spellings(name)):
+            raise InputError(f"Cannot append to {name}, which lies outside the database")
+        return name if own is None else own
+
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, even if there are none, and return it as stored."""
-        if not self.owns(name):
-            _write(rows, self.path(name))
-        elif not self._swap_in(name, rows):
-            _write(small_frame(self.spark, [], rows.schema), self.path(name))
-        return self.read(name, rows.schema)
+        table = self.table(name)
+        table.commit(table.stage(rows))
+        return table.read()
 
     def load(self, name: str, rows: DataFrame, mode: Literal["replace", "append"]) -> None:
         """Replace a table with a delivery, or append to it. An empty delivery changes nothing."""
@@ -122,64 +141,53 @@ class Database:
             raise ValueError(f"mode must be 'replace' or 'append', not {mode!r}")
         if rows.isEmpty():
             log.info("No rows for %s; the table stays as it is", name)
-        elif mode == "append" and self.exists(name):
-            self._append(name, rows)
+        elif mode == "append" and self._find(_spellings(name)):
+            self._append(self.name_to_extend(name), rows)
         else:
             self.replace(name, rows)
 
-    def start_partitioned(self, name: str, rows: DataFrame, partition_by: str) -> None:
-        """Start a table afresh from ``rows``, partitioned by an integer column."""
-        path = self.path(name)
-        _write(rows, path, partition_by)
-        if all(entry.is_file for entry in files.list_folder(self.spark, path)):
-            # No rows make no partitions, which would leave readers without the table's columns.
-            empty = small_frame(self.spark, [], rows.drop(partition_by).schema)
-            _write(empty, f"{path}/{partition_by}=0")
-
-    def replace_partitions(self, name: str, rows: DataFrame, partition_by: str) -> None:
-        """Replace the partitions of a table that ``rows`` fall in, and keep the others."""
-        _write(rows, self.path(name), partition_by, keep_other_partitions=True)
-
     def sql(
         self, statement: str, parameters: Mapping[str, Any] | Sequence[Any] | None = None
     ) -> DataFrame:
-        """Run Spark SQL over the tables, which become temporary views under their names.
+        """Run Spark SQL. The tables that it names become temporary views, as the jobs see them.
 
         Parameters fill ``:name`` or ``?`` markers as values; they are never pasted into the text.
         """
-        for name, table in self.read_all().items():
+
+        def register(name: str) -> None:
+            table = self.raw(name) if canonical_table(name) in RAW_SCHEMAS else self.read(name)
             table.createOrReplaceTempView(quoted(name))
+
+        text = f"{statement} {parameters}".replace("``", "`").lower()
+        names = {each for name in self.tables() for each in (name, canonical_table(name))}
+        concurrently(self.spark, [partial(register, n) for n in names if n and n.lower() in text])
         if isinstance(parameters, Mapping):
             return self.spark.sql(statement, args=dict(parameters))
         return self.spark.sql(statement, args=list(parameters or ()))
 
-    def _find(self, name: str) -> str | None:
-        if self.owns(name):
-            return self.path(name)
-        if canonical_table(name) not in RAW_SCHEMAS:
-            return None
-        if self.raw_location != self.location:
-            return Database(self.spark, self.raw_location)._find(name)
-        delivered = delivered_path(self.location, name)
-        return delivered if files.exists(self.spark, delivered) else None
-
-    def _swap_in(self, name: str, rows: DataFrame) -> bool:
-        """Replace an existing table at commit. Spark swaps nothing if there are no rows."""
-        labelled = rows.select("*", F.lit(_to_folder_name(name)).alias(_TABLE))
-        _write(labelled, self.location, _TABLE, keep_other_partitions=True)
-        # A swap takes the old table's completion marker with it.
-        swapped = not self.owns(name)
-        files.mark_complete(self.spark, self.path(name))
-        return swapped
+    def _find(self, names: Sequence[str], lending: bool = False) -> StoredTable | str | None:
+        """The first of the names to be stored here, else delivered here, else lent."""
+        for name in names:
+            if self.owns(name) and (not lending or canonical_table(name) in RAW_SCHEMAS):
+                return self.table(name)
+        for name in names:
+            if files.exists(self.spark, delivered_path(self.location, name)):
+                return delivered_path(self.location, name)
+        return self._lender._find(names, lending=True) if self._lender else None
+
+    def _read(self, names: Sequence[str]) -> DataFrame:
+        found = self._find(names)
+        if found is None:
+            raise MissingInputError("Missing tables", names[:1])
+        if isinstance(found, StoredTable):
+            return found.read()
+        return self.spark.read.parquet(files.literal(found))
 
     def _append(self, name: str, rows: DataFrame) -> None:
-        if not self.owns(name):
-            raise InputError(f"Cannot append to {name}, which lies outside the database")
         stored = self.read(name)
         if sorted(stored.dtypes) != sorted(rows.dtypes):
             raise InputError(f"Cannot append {rows.dtypes} to {name}, which holds {stored.dtypes}")
-        ordered = rows.select([quoted(column) for column in stored.columns])
-        ordered.write.parquet(self.path(name), mode="append")
+        self.table(name).add(rows)
 
 
 def _spellings(table: str) -> list[str]:
@@ -196,13 +204,3 @@ def _to_table_name(entry: str) -> str:
     if label != _TABLE:
         return entry.removesuffix(".parquet")
     return "" if spelled == "@" else unquote(spelled.replace("@", "%"))
-
-
-def _write(
-    rows: DataFrame, path: str, partition_by: str | None = None, keep_other_partitions: bool = False
-) -> None:
-    options = {
-        "partitionOverwriteMode": "dynamic" if keep_other_partitions else "static",
-        "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
-    }
-    rows.write.options(**options).parquet(path, mode="overwrite", partitionBy=partition_by)

@@ -1,13 +1,21 @@
-"""Listings and markers on any file system that Spark can reach: HDFS, object stores or disk."""
+"""Listings and small files on any file system that Spark can reach: HDFS, object stores or disk."""
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from typing import Any, NamedTuple
+from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _COMPLETION_MARKER = "_SUCCESS"
+_CHUNK_BYTES = 16 * 1024
+# Hadoop cannot name the checksum file of a local file that has a colon in its name.
+_WITHOUT_LOCAL_CHECKSUMS = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 
 
 class Entry(NamedTuple):
@@ -16,6 +24,7 @@ class Entry(NamedTuple):
     name: str
     path: str
     is_file: bool
+    size: int
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -33,43 +42,59 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return is_file(spark, path) or exists(spark, f"{path}/{_COMPLETION_MARKER}")
 
 
-def mark_complete(spark: SparkSession, folder: str) -> None:
-    touch(spark, f"{folder}/{_COMPLETION_MARKER}")
-
-
 def list_folder(spark: SparkSession, folder: str) -> list[Entry]:
     """What lies directly in a folder, in code-point order of name."""
     system, location = locate(spark, folder)
     if not system.isDirectory(location):
         raise FileNotFoundError(f"No such folder: {folder}")
+    listed = [(status, status.getPath()) for status in system.listStatus(location)]
     return sorted(
-        Entry(status.getPath().getName(), status.getPath().toString(), status.isFile())
-        for status in system.listStatus(location)
+        Entry(path.getName(), path.toString(), status.isFile(), status.getLen())
+        for status, path in listed
     )
 
 
-def read_start(spark: SparkSession, path: str, size: int) -> bytes:
-    """Up to ``size`` bytes from the start of a file."""
+def chunks(spark: SparkSession, path: str) -> Iterator[bytes]:
+    """A file's bytes from its start, read only as far as they are asked for."""
     system, location = locate(spark, path)
-    stream = system.open(location)
+    stream = unchecked(system).open(location)
     try:
-        return bytes(stream.readNBytes(size))
+        while chunk := bytes(stream.readNBytes(_CHUNK_BYTES)):
+            yield chunk
     finally:
         stream.close()
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file, and any folders on the way to it."""
+def write(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a new file, and any folders on the way to it."""
     system, location = locate(spark, path)
-    system.createNewFile(location)
+    stream = unchecked(system).create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
 
 
-def copy(spark: SparkSession, source: str, target: str) -> None:
-    """Copy one file to a new path."""
+def rename(spark: SparkSession, source: str, target: str) -> None:
     system, location = locate(spark, source)
-    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(
-        system, location, *locate(spark, target), False, system.getConf()
-    )
+    if not system.rename(location, locate(spark, target)[1]):
+        raise OSError(f"Cannot rename {source} to {target}")
+
+
+def read_lines(spark: SparkSession, path: str, line_end: str) -> DataFrame:
+    """Spark's splittable text scan of one file, whatever the file is called.
+
+    Spark takes paths as patterns, and passes over names that start with ``_`` or ``.`` even when
+    asked for them. A file with an unusual name is therefore mounted under a plain one for the read.
+    """
+    reader = spark.read.option("lineSep", line_end)
+    name = path.rpartition("/")[2]
+    if re.fullmatch(r"[^_.:][^:]*", name) and literal(path) == path:
+        return reader.text(path)
+    system, location = locate(spark, path)
+    mount, target = f"m{uuid4().hex}", system.makeQualified(location).toUri().toString()
+    link = {f"fs.viewfs.mounttable.{mount}.link./text": target, "fs.viewfs.impl.disable.cache": True}
+    return reader.options(**link, **_WITHOUT_LOCAL_CHECKSUMS).text(f"viewfs://{mount}/text")
 
 
 def literal(path: str) -> str:
@@ -81,3 +106,9 @@ def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop ``FileSystem`` and ``Path`` for a location."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def unchecked(system: Any) -> Any:
+    """The file system without the checksum files that Hadoop keeps beside those on a local disk."""
+    children = system.getChildFileSystems() if system.getUri().getScheme() == "file" else None
+    return children[0] if children else system

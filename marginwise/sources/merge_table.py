@@ -1,130 +1,121 @@
-"""A Parquet table that takes batches of changes, each exactly once."""
+"""A table that takes batches of changes, each exactly once, and writes only what they change."""
 
 from __future__ import annotations
 
 import logging
-import zlib
 from collections.abc import Callable, Sequence
-from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from marginwise.functions.arithmetic import as_column
+from marginwise.functions.text import quoted
+from marginwise.operators.joins import stack
 from marginwise.session import small_frame
-from marginwise.sources import files
 from marginwise.sources.database import Database
+from marginwise.sources.stored_table import REMOVED, Batch
 
 log = logging.getLogger(__name__)
 
-SHARD = "shard"
-MAX_SHARDS = 1024
-
-
-def shard_by_range(number: Column | str, width: int, shards: int = MAX_SHARDS) -> Column:
-    """Deal runs of ``width`` consecutive numbers out over a fixed number of shards.
-
-    Recent days and recent order numbers lie close together, so a batch touches few shards however
-    long the history is. Scattered numbers cost more rewriting, but never more folders.
-    """
-    return F.pmod(F.floor(as_column(number) / width), shards).cast("int")
-
-
-def shard_by_vendor() -> Column:
-    """Most batches touch most vendors, so many shards would only make for small files."""
-    return shard_by_range("vendor_number", 2**12, shards=32)
-
-
-def shard_by_order() -> Column:
-    return shard_by_range("po_number", 2**20)
-
 
 class MergeTable:
-    """A table of the database, partitioned into shards so that a batch rewrites only its own.
+    """A table of the database whose rows are replaced key by key.
+
+    A batch stores the new rows of its own keys, which supersede the old ones whenever the table is
+    read. After every ``compact_after`` batches they are folded into one copy. Files are sorted by
+    key, so lead the key with the column in which a batch's rows lie close together.
 
-    The new content of those shards is first staged in full, then published, and then the batch is
-    recorded. After a stop, a staged batch is published again rather than merged again. All this
-    bookkeeping lies in the table's own folder, so replacing the table also resets it.
+    A table that is worked out from another names it as ``source``, and is void once that one has
+    been started afresh.
     """
 
-    def __init__(self, database: Database, name: str, schema: StructType, shard: Column) -> None:
+    def __init__(
+        self,
+        database: Database,
+        name: str,
+        schema: StructType,
+        key: Sequence[str],
+        source: MergeTable | None = None,
+        compact_after: int = 32,
+    ) -> None:
         self.database = database
         self.name = name
         self.schema = schema
-        self._spark = database.spark
-        self._shard = shard
-        self._stored_schema = StructType([*schema, StructField(SHARD, IntegerType())])
-        self._books = f"{database.path(name)}/_merge"
-        self._staged = f"{self._books}/staged"
-        self._created = f"{self._books}/created-{zlib.crc32(schema.simpleString().encode()):x}"
-        self._retired = f"{self._books}/retired"
+        self.key = list(key)
+        self._source = source
+        self._compact_after = compact_after
+        self._stored = database.table(name)
+
+    @property
+    def epoch(self) -> int:
+        """A number that changes whenever the table is started afresh."""
+        return self._stored.version().epoch
 
     @property
     def progress_path(self) -> str:
         """Where a stream that feeds this table keeps its checkpoint."""
-        return f"{self._books}/progress"
+        return f"{self._stored.folder}/_progress/{self.epoch}"
 
     def exists(self) -> bool:
-        """Whether the table has been created in full with this schema and can take batches."""
-        is_created = files.exists(self._spark, self._created)
-        return is_created and not files.exists(self._spark, self._retired)
+        """Whether the table has been created with this schema and key, and can take batches."""
+        if not self._stored.exists() or (self._source and not self._source.exists()):
+            return False
+        version = self._stored.version()
+        return (version.schema, version.key, version.note) == (self.schema, self.key, self._note())
 
     def create(self, rows: DataFrame | None = None) -> None:
         """Start the table afresh with ``rows``, or empty, and with no batch merged."""
         if rows is None:
-            rows = small_frame(self._spark, [], self.schema)
-        self.database.start_partitioned(self.name, self._sharded(rows), SHARD)
-        files.touch(self._spark, self._created)
+            rows = small_frame(self.database.spark, [], self.schema)
+        self._stored.commit(self._stored.stage(self._filed(rows)), key=self.key, note=self._note())
 
-    def retire(self) -> None:
-        """Accept no more batches until the table is created again; it stays readable."""
-        files.touch(self._spark, self._retired)
+    def read(self) -> DataFrame:
+        return self._stored.read()
 
-    def read(self, shards: Sequence[int] | None = None) -> DataFrame:
-        """The stored rows, or only those of the given shards."""
-        rows = self.database.read(self.name, self._stored_schema)
-        return (rows if shards is None else rows.where(F.col(SHARD).isin(*shards))).drop(SHARD)
+    def rows_of(self, changes: DataFrame) -> DataFrame:
+        """The stored rows with the keys of ``changes``, which is read twice.
 
-    def shards_of(self, changes: DataFrame) -> list[int]:
-        """The shards that these rows fall in; there are at most ``MAX_SHARDS``."""
-        return [shard for (shard,) in changes.select(self._shard).distinct().collect()]
+        The scan skips whatever lies outside the range of the leading key column.
+        """
+        leading = F.col(self.key[0])
+        low, high = changes.agg(F.min(leading), F.max(leading)).first()
+        wanted = changes.select(F.struct(*self.key).alias("_wanted"))
+        matches = [F.col(name).eqNullSafe(F.col("_wanted")[name]) for name in self.key]
+        nearby = self.read().where(leading.between(low, high) | leading.isNull())
+        return nearby.join(wanted, matches, "left_semi")
 
     def merge(
-        self, batch: str | int, shards: Sequence[int], update: Callable[[DataFrame], DataFrame]
+        self,
+        batch: Batch,
+        changes: DataFrame,
+        update: Callable[[DataFrame], DataFrame],
+        may_delete: bool = False,
     ) -> None:
-        """Replace the rows of ``shards`` by ``update`` of them, unless ``batch`` is already in.
+        """Replace ``rows_of(changes)`` by ``update`` of them, unless ``batch`` is already in.
 
-        ``update`` may change and add rows of those shards, but not delete any.
+        A key for which ``update`` gives no row keeps its rows, or loses them if ``may_delete``.
         """
-        self._publish_staged()
-        marker = "batch-" + quote(str(batch), safe="")
-        if self._is_recorded(marker):
-            log.info("Batch %s is already in %s", batch, self.name)
-            return
-        merged = self._sharded(update(self.read(shards)))
-        merged.write.option("partitionOverwriteMode", "static").parquet(
-            self._staged, mode="overwrite", partitionBy=SHARD
-        )
-        files.touch(self._spark, f"{self._staged}/_complete/{marker}")
-        self._publish_staged()
-        log.info("Merged batch %s into %d shards of %s", batch, len(shards), self.name)
-
-    def _publish_staged(self) -> None:
-        """Publish the staged batch, if there is a complete one that is not yet recorded."""
-        if not files.exists(self._spark, f"{self._staged}/_complete"):
+        version = self._stored.version()
+        if version.includes(batch):
+            log.info("%s is already in %s", batch, self.name)
             return
-        for marker in files.list_folder(self._spark, f"{self._staged}/_complete"):
-            if not self._is_recorded(marker.name):
-                reader = self._spark.read.schema(self._stored_schema)
-                staged = reader.parquet(files.literal(self._staged))
-                self.database.replace_partitions(self.name, staged, SHARD)
-                files.touch(self._spark, f"{self._books}/merged/{marker.name}")
-
-    def _is_recorded(self, marker: str) -> bool:
-        return files.exists(self._spark, f"{self._books}/merged/{marker}")
-
-    def _sharded(self, rows: DataFrame) -> DataFrame:
-        """Rebalancing gives a small shard one file, and a hot one as many tasks as it needs."""
-        columns = [F.col(field.name).cast(field.dataType) for field in self.schema]
-        return rows.select(*columns, self._shard.alias(SHARD)).hint("rebalance", SHARD)
+        if version.additions >= self._compact_after:
+            self.compact()
+        rows = self._filed(update(self.rows_of(changes)))
+        if may_delete:
+            rows = stack([rows, changes.select(*self.key, F.lit(True).alias(REMOVED))])
+        self._stored.add(rows, batch)
+        log.info("Merged %s into %s", batch, self.name)
+
+    def compact(self) -> None:
+        """Fold the batches into one copy of plain Parquet files; they stay recorded."""
+        old = self._stored.version()
+        folded = self._stored.stage(self._filed(self.read()))
+        self._stored.commit(folded, epoch=old.epoch, key=old.key, batches=old.batches, note=old.note)
+
+    def _note(self) -> dict[str, int]:
+        return {"source_epoch": self._source.epoch} if self._source else {}
+
+    def _filed(self, rows: DataFrame) -> DataFrame:
+        columns = [F.col(quoted(each.name)).cast(each.dataType) for each in self.schema]
+        return rows.select(columns).sortWithinPartitions(self.key)

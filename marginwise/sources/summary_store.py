@@ -12,8 +12,7 @@ from marginwise.functions.csv_fields import unless_missing
 from marginwise.schemas import SUMMARY_SCHEMA, SUMMARY_TABLE
 from marginwise.session import small_frame
 from marginwise.sources import files
-from marginwise.sources.csv_extract import read_extract
-from marginwise.sources.csv_records import read_header
+from marginwise.sources.csv_extract import read_extract, read_header
 from marginwise.sources.database import Database
 
 # Names may hold line breaks, so each part is read back by one task. This bounds its size.
@@ -60,7 +59,7 @@ def stored_summary(database: Database) -> DataFrame:
     """The summary table, without any columns that merges and streams keep beside it."""
     if not database.exists(SUMMARY_TABLE):
         raise MissingInputError("Publish the summary first; missing tables", [SUMMARY_TABLE])
-    return database.read(SUMMARY_TABLE, SUMMARY_SCHEMA).select(SUMMARY_SCHEMA.names)
+    return database.read(SUMMARY_TABLE).select(SUMMARY_SCHEMA.names)
 
 
 def load_summary(database: Database, fallback_csv: str | None = None) -> LoadedSummary:
@@ -80,4 +79,4 @@ def _is_export(spark: SparkSession, path: str) -> bool:
     parts = [entry for entry in files.list_folder(spark, path) if entry.name not in _WRITE_MARKERS]
     if not all(part.is_file and fnmatch(part.name, "part-*.csv") for part in parts):
         return False
-    return not parts or read_header(spark, parts[0].path).fields == SUMMARY_SCHEMA.names
+    return not parts or read_header(spark, parts[0].path) == SUMMARY_SCHEMA.names

@@ -2,7 +2,7 @@
 
 Rows may arrive weeks late and must still count, so no watermark could ever release state. The
 jobs therefore hold none in Spark's state store: each micro-batch is reduced to one row per key and
-merged into the stored table, exactly once, touching only the shards it falls in.
+merged into the stored table, exactly once, writing only the rows of those keys.
 
 Each job returns its running ``StreamingQuery``. By default it works off what has arrived and
 stops; given an ``interval`` such as '1 minute', it keeps running. Starting it again resumes.

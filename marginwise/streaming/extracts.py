@@ -3,31 +3,31 @@
 from __future__ import annotations
 
 import operator
+import zlib
+from collections.abc import Mapping
 from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import DataType
 
-from marginwise.errors import ExtractError, InputError
-from marginwise.functions.csv_fields import is_blank
+from marginwise.errors import ExtractError
+from marginwise.functions.csv_fields import fields_of, is_blank, typed
 from marginwise.operators.joins import stack
 from marginwise.schemas import (
     EXTRACT_FILES_SCHEMA,
     EXTRACT_RECORDS_SCHEMA,
     EXTRACT_SCHEMAS,
+    TEXT,
     canonical_table,
 )
 from marginwise.session import concurrently, small_frame
 from marginwise.sources import files
 from marginwise.sources.csv_extract import Layout
-from marginwise.sources.csv_records import parse_header
 from marginwise.sources.database import Database, delivered_path
-from marginwise.streaming.runner import start, stream_table
-
-BATCH = "batch"
+from marginwise.streaming.runner import micro_batch, start, stream_table
 
 
 class IngestTables(NamedTuple):
@@ -42,30 +42,27 @@ class IngestTables(NamedTuple):
         return cls(table, f"{table}_unreadable", f"{table}_blank")
 
 
-def classify(records: DataFrame, layout: Layout) -> DataFrame:
-    """Give each ``record_id`` and ``record_text`` its status and the values of its columns.
+def classify(records: DataFrame, layout: Layout, kinds: Mapping[str, DataType]) -> DataFrame:
+    """Give each ``record_id`` and ``record_text`` its status, and its ``values`` in these types.
 
     The status is 'blank', 'malformed' for extra fields or an unclosed quote, 'bad_number' for
-    text such as ``12 cs`` in a number column, or 'loaded'.
+    text that does not fit its column's type, such as ``12 cs``, or 'loaded'.
     """
     split = layout.split(records.select("record_id", F.col("record_text").alias("record")))
-    typed = split.withColumns({name: layout.value(name) for name in layout.declared.names})
+    values = F.struct([typed(layout.text(name), kind).alias(name) for name, kind in kinds.items()])
     unreadable = [
-        layout.text(field.name).isNotNull() & F.col(field.name).isNull()
-        for field in layout.declared
-        if isinstance(field.dataType, NumericType)
+        layout.text(name).isNotNull() & F.col("values")[name].isNull()
+        for name, kind in kinds.items()
+        if kind != TEXT
     ]
     status = (
         F.when(is_blank(F.col("record")), "blank")
         .when(F.col("flaw").isNotNull(), "malformed")
-        .when(reduce(operator.or_, unreadable), "bad_number")
+        .when(reduce(operator.or_, unreadable, F.lit(False)), "bad_number")
         .otherwise("loaded")
     )
-    return typed.select(
-        "record_id",
-        F.col("record").alias("record_text"),
-        status.alias("status"),
-        *layout.declared.names,
+    return split.withColumn("values", values).select(
+        "record_id", F.col("record").alias("record_text"), status.alias("status"), "values"
     )
 
 
@@ -75,28 +72,35 @@ def ingest_records(
     header_line: str,
     records: DataFrame,
     interval: str | None = None,
+    stream_name: str = "",
 ) -> StreamingQuery:
     """Append a stream of ``record_id`` and ``record_text`` to one of the four raw tables.
 
-    Each micro-batch becomes one partition of each of the ``IngestTables``. A batch that is run
-    again after a stop overwrites its own partitions, so every record is stored exactly once.
+    The table may already hold a history that was loaded whole. Its columns then keep their types.
+    Header fields that neither it nor the declared schema knows are added as text. Each of the
+    ``IngestTables`` records the micro-batches it has taken, so every record is stored exactly once.
+    Different streams that feed one table, one after the other, need different names.
     """
-    layout = Layout(parse_header(header_line).fields, EXTRACT_SCHEMAS[canonical_table(table)])
-    tables = IngestTables.of(table)
-    status = F.col("status")
-
-    def route(classified: DataFrame) -> dict[str, DataFrame]:
+    header = fields_of(header_line.removeprefix("\N{BYTE ORDER MARK}").removesuffix("\r"))
+    if header is None:
+        raise ExtractError("the header leaves a quote open")
+    layout = Layout(header, EXTRACT_SCHEMAS[canonical_table(table)], reserved=["record_id"])
+    tables = IngestTables.of(database.name_to_extend(table))
+    loaded, status = database.table(tables.loaded), F.col("status")
+    fields = [*layout.declared, *(loaded.version().schema if loaded.exists() else ())]
+    known = {field.name.lower(): field.dataType for field in fields}
+    classified = classify(records, layout, {n: known.get(n.lower(), TEXT) for n in layout.columns})
+
+    def route(batch: DataFrame) -> dict[str, DataFrame]:
         return {
-            tables.blank: classified.where(status == "blank").select("record_id"),
-            tables.quarantined: classified.where(status.isin("malformed", "bad_number")).select(
-                "record_id", "record_text", "status"
-            ),
-            tables.loaded: classified.where(status == "loaded").drop("record_text", "status"),
+            tables.loaded: batch.where(status == "loaded").select("record_id", "values.*"),
+            tables.quarantined: batch.where(status.isin("malformed", "bad_number")).drop("values"),
+            tables.blank: batch.where(status == "blank").select("record_id"),
         }
 
     def handle(batch: DataFrame, number: int) -> None:
         def write(name: str, rows: DataFrame) -> None:
-            database.replace_partitions(name, rows.withColumn(BATCH, F.lit(number)), BATCH)
+            database.table(name).add(rows, micro_batch(number, stream_name))
 
         try:
             routed = route(batch.persist())
@@ -104,14 +108,17 @@ def ingest_records(
         finally:
             batch.unpersist()
 
-    classified = classify(records, layout)
-    if not database.owns(tables.loaded):
-        for name, rows in route(classified).items():
-            empty = small_frame(database.spark, [], rows.schema)
-            database.start_partitioned(name, empty.withColumn(BATCH, F.lit(0)), BATCH)
-    elif BATCH not in database.read(tables.loaded).columns:
-        raise InputError(f"{table} was loaded whole; a stream needs a table of its own")
-    return start(classified, handle, f"{database.path(tables.loaded)}/_progress", interval)
+    # When the raw table is replaced, the stream starts over, and so do the tables beside it.
+    empty = route(small_frame(database.spark, [], classified.schema))
+    if not loaded.exists():
+        database.replace(tables.loaded, empty[tables.loaded])
+    note = {"source_epoch": loaded.version().epoch}
+    for name in (tables.quarantined, tables.blank):
+        beside = database.table(name)
+        if not beside.exists() or beside.version().note != note:
+            beside.commit(beside.stage(empty[name]), note=note)
+    progress = f"{note['source_epoch']}-{zlib.crc32(stream_name.encode()):x}"
+    return start(classified, handle, f"{loaded.folder}/_progress/{progress}", interval)
 
 
 def ingest_delivery(
@@ -130,19 +137,20 @@ def ingest_delivery(
     if header is None:
         raise ExtractError(f"{folder} lists no header for {file_name}")
     records = stream_table(spark, delivered_path(folder, "extract_records"), EXTRACT_RECORDS_SCHEMA)
-    return ingest_records(database, table, header.header_line, records.where(in_file), interval)
+    arriving = records.where(in_file)
+    return ingest_records(database, table, header.header_line, arriving, interval, file_name)
 
 
 def ingest_outcomes(database: Database, table: str) -> DataFrame:
-    """Every record that ``ingest_records`` has seen, with its status and, if loaded, its values."""
-    tables = IngestTables.of(table)
-    loaded, quarantined, blank = concurrently(
-        database.spark, [partial(database.read, name) for name in tables]
-    )
+    """Every record that ``ingest_records`` has seen, with its status and its declared values."""
+    tables = IngestTables.of(database.name_to_extend(table))
+    loaded, quarantined, blank = map(database.read, tables)
+    streamed = loaded.where(F.col("record_id").isNotNull())
+    declared = EXTRACT_SCHEMAS[canonical_table(table)].names
     return stack(
         [
             quarantined.select("record_id", "status"),
             blank.withColumn("status", F.lit("blank")),
-            loaded.withColumn("status", F.lit("loaded")),
+            streamed.select("record_id", F.lit("loaded").alias("status"), *declared),
         ]
-    ).drop(BATCH)
+    )

@@ -11,12 +11,15 @@ from marginwise.operators.joins import add_up, stack
 from marginwise.schemas import DATE, INTEGER, MONEY, MONEY_TOTAL, ORDER_KEY, TIMESTAMP, schema_of
 from marginwise.session import materialize
 from marginwise.sources.database import Database
-from marginwise.sources.merge_table import MergeTable, shard_by_order
-from marginwise.streaming.runner import start, start_merging
+from marginwise.sources.merge_table import MergeTable
+from marginwise.streaming.runner import micro_batch, start, start_merging
 
 # Of two versions of an invoice, the greater in these columns is the current one; null is lowest.
 _PRECEDENCE = ["loaded_at", "invoice_date", "dollars", "freight", "quantity"]
 
+# Recent orders have neighbouring numbers, whoever their vendors are.
+_STORED_KEY = ["po_number", "vendor_number"]
+
 _CURRENT_SCHEMA = schema_of(
     vendor_number=INTEGER,
     po_number=INTEGER,
@@ -48,12 +51,13 @@ _MATCHES_SCHEMA = schema_of(
 
 def current_invoices(database: Database) -> MergeTable:
     """The table that ``keep_invoices_current`` maintains."""
-    return MergeTable(database, "current_invoices", _CURRENT_SCHEMA, shard_by_order())
+    return MergeTable(database, "current_invoices", _CURRENT_SCHEMA, _STORED_KEY)
 
 
 def invoice_matches(database: Database) -> MergeTable:
     """The table that ``keep_matches_current`` maintains."""
-    return MergeTable(database, "invoice_matches", _MATCHES_SCHEMA, shard_by_order())
+    days = _order_days(database)
+    return MergeTable(database, "invoice_matches", _MATCHES_SCHEMA, _STORED_KEY, source=days)
 
 
 def keep_invoices_current(
@@ -87,11 +91,10 @@ def keep_matches_current(
     Either side may come first, however late. What has arrived waits in the table ``order_days``,
     as one row per order and day, so lines are never paired with invoices one by one.
     """
-    matches = invoice_matches(database)
-    days = MergeTable(database, "order_days", _DAYS_SCHEMA, shard_by_order())
-    if not days.exists():
-        matches.create()
+    days, matches = _order_days(database), invoice_matches(database)
+    if not matches.exists():
         days.create()
+        matches.create()
 
     events = stack(
         [
@@ -110,13 +113,17 @@ def keep_matches_current(
                 *sums("lines", "invoices"), money_sum("dollars").alias("dollars")
             )
         )
-        shards = days.shards_of(changes)
-        days.merge(number, shards, lambda stored: add_up([stored, changes], _DAY_KEY))
-        matches.merge(number, shards, lambda _: _match(days.read(shards), within_days))
+        name = micro_batch(number)
+        days.merge(name, changes, lambda stored: add_up([stored, changes], _DAY_KEY))
+        matches.merge(name, changes, lambda _: _match(days.rows_of(changes), within_days))
 
     return start(events, handle, days.progress_path, interval)
 
 
+def _order_days(database: Database) -> MergeTable:
+    return MergeTable(database, "order_days", _DAYS_SCHEMA, _STORED_KEY)
+
+
 def _latest(versions: DataFrame) -> DataFrame:
     return (
         versions.groupBy(ORDER_KEY)

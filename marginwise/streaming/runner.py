@@ -13,6 +13,7 @@ from marginwise.session import materialize
 from marginwise.sources import files
 from marginwise.sources.database import delivered_path
 from marginwise.sources.merge_table import MergeTable
+from marginwise.sources.stored_table import Batch
 
 # A backlog is worked off in batches of this size, so that a stop loses little work.
 BYTES_PER_BATCH = 64 * 2**30
@@ -36,6 +37,11 @@ def stream_raw_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return stream_table(spark, delivered_path(folder, name), RAW_SCHEMAS[name])
 
 
+def micro_batch(number: int, stream: str = "") -> Batch:
+    """The name under which a table records a micro-batch of one of its streams."""
+    return Batch(f"stream:{stream}", number)
+
+
 def start(
     stream: DataFrame,
     handle: Callable[[DataFrame, int], None],
@@ -61,6 +67,6 @@ def start_merging(
 
     def handle(batch: DataFrame, number: int) -> None:
         changes = materialize(reduce_batch(batch))
-        table.merge(number, table.shards_of(changes), lambda stored: combine(stored, changes))
+        table.merge(micro_batch(number), changes, lambda stored: combine(stored, changes))
 
     return start(stream, handle, table.progress_path, interval)

@@ -22,10 +22,10 @@ from marginwise.schemas import (
 )
 from marginwise.session import small_frame
 from marginwise.sources.database import Database
-from marginwise.sources.merge_table import MergeTable, shard_by_range, shard_by_vendor
+from marginwise.sources.merge_table import MergeTable
 from marginwise.streaming.runner import start_merging
 
-_DAILY_KEY = ["vendor_no", "sales_date"]
+_DAILY_KEY = ["sales_date", "vendor_no"]
 _DAILY_SCHEMA = schema_of(
     vendor_no=INTEGER,
     sales_date=DATE,
@@ -35,18 +35,16 @@ _DAILY_SCHEMA = schema_of(
     late_lines=INTEGER,
     late_dollars=MONEY_TOTAL,
 )
-_DAYS_PER_SHARD = 64
 
 
 def live_summary(database: Database) -> MergeTable:
     """The summary table as ``keep_summary_current`` maintains it."""
-    return MergeTable(database, SUMMARY_TABLE, SUMMARY_SCHEMA, shard_by_vendor())
+    return MergeTable(database, SUMMARY_TABLE, SUMMARY_SCHEMA, PAIR_KEY)
 
 
 def daily_vendor_sales(database: Database) -> MergeTable:
     """The table that ``keep_daily_sales_current`` maintains."""
-    shard = shard_by_range(F.unix_date("sales_date"), _DAYS_PER_SHARD)
-    return MergeTable(database, "daily_vendor_sales", _DAILY_SCHEMA, shard)
+    return MergeTable(database, "daily_vendor_sales", _DAILY_SCHEMA, _DAILY_KEY)
 
 
 def keep_summary_current(

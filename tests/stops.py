@@ -6,22 +6,26 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from marginwise.sources import files
 
+# The steps of writing to a table, in order: its files, the draft of its version, and the commit.
+WRITE_STEPS = {"parquet": DataFrameWriter, "write": files, "rename": files}
+
 
 @contextmanager
-def stopped_before_marker(fragment: str, skip: int = 0) -> Iterator[None]:
-    """Expect the job to fail on leaving a marker with ``fragment`` in its path, after ``skip``."""
-    touch, matches = files.touch, []
+def stopped(path_part: str = "", step: str = "rename", after: bool = False) -> Iterator[None]:
+    """Expect the job to fail before, or just after, a step on a path that holds ``path_part``."""
+    action = getattr(WRITE_STEPS[step], step)
 
-    def touch_or_stop(spark, path):
-        if fragment in path:
-            matches.append(path)
-            if len(matches) > skip:
-                raise RuntimeError("stopped on purpose")
-        touch(spark, path)
+    def act_or_stop(*arguments, **options):
+        if not any(isinstance(each, str) and path_part in each for each in arguments):
+            return action(*arguments, **options)
+        if after:
+            action(*arguments, **options)
+        raise RuntimeError("stopped on purpose")
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="on purpose"):
-        patch.setattr(files, "touch", touch_or_stop)
+        patch.setattr(WRITE_STEPS[step], step, act_or_stop)
         yield

@@ -6,9 +6,9 @@ import time
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from marginwise.errors import InputError
+from marginwise.jobs.ingest import ingest_folder
 from marginwise.plans import sql
 from marginwise.plans.common import as_doubles
 from marginwise.schemas import EXTRACT_RECORDS_SCHEMA, RAW_SCHEMAS
@@ -17,8 +17,16 @@ from marginwise.sources.summary_store import load_summary
 from marginwise.streaming import extracts, invoices, sales
 from marginwise.streaming.runner import stream_table
 from tests.comparison import assert_matches_sql, assert_rows
-from tests.stops import stopped_before_marker
-from tests.tables import MESSY_DELIVERY, SHOP, messy_tables, rows, to_arrow, write_raw_tables
+from tests.stops import stopped
+from tests.tables import (
+    MESSY_DELIVERY,
+    SHOP,
+    messy_tables,
+    rows,
+    to_arrow,
+    write_files,
+    write_raw_tables,
+)
 
 JOBS = {
     "stream_summary_upsert": (sales.keep_summary_current, sales.live_summary, ["store_sales"]),
@@ -77,8 +85,9 @@ def test_shuffled_batches_with_a_stop_give_the_batch_answer(spark, tmp_path, nam
 
     deliver(0)
     deliver(1)
-    with stopped_before_marker("/merged/batch-1"):
-        run()
+    for after in (False, True):
+        with stopped(f"={table(database).name}/_versions/3", after=after):
+            run()
     deliver(2)
     run()
     run()
@@ -103,9 +112,7 @@ def test_readers_see_the_summary_follow_a_running_stream(spark, shop, tmp_path):
         query.stop()
 
 
-def test_records_are_stored_once_although_their_batch_is_repeated(
-    spark, database, tmp_path, monkeypatch
-):
+def test_records_are_stored_once_although_their_batch_is_repeated(spark, database, tmp_path):
     header, texts = MESSY_DELIVERY["Store-Sales.csv"]
     records = rows("record_id record_text", *enumerate(texts))
     inbox = Inbox(spark, tmp_path / "records", EXTRACT_RECORDS_SCHEMA)
@@ -113,15 +120,10 @@ def test_records_are_stored_once_although_their_batch_is_repeated(
     def run():
         extracts.ingest_records(database, "store_sales", header, inbox.stream).awaitTermination()
 
-    def write_then_stop(*arguments):
-        Database.replace_partitions(database, *arguments)
-        raise RuntimeError("stopped on purpose")
-
     inbox.deliver(records[1::2])
     run()
     inbox.deliver(records[::2])
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(database, "replace_partitions", write_then_stop)
+    with stopped("_blank/"):
         run()
     run()
 
@@ -136,8 +138,23 @@ def test_records_are_stored_once_although_their_batch_is_repeated(
     assert_rows(quarantined.select("record_text"), zip(texts[6:11]))
 
 
-def test_a_stream_does_not_write_into_a_table_that_was_loaded_whole(spark, database, tmp_path):
-    database.replace("store_sales", spark.range(3))
+def test_a_stream_continues_a_loaded_table_and_keeps_undeclared_columns(spark, database, tmp_path):
+    history = {"sales.csv": "Brand,pallets,status\n1,5,approved\n"}
+    ingest_folder(database, write_files(tmp_path / "extracts", history))
+    inbox = Inbox(spark, tmp_path / "records", EXTRACT_RECORDS_SCHEMA)
+    inbox.deliver(rows("record_id record_text", (10, "open,2,6,007,x"), (11, "open,3,many")))
+    for _ in range(2):
+        header = "status,brand,pallets,till.no,record_id"
+        extracts.ingest_records(database, "store_sales", header, inbox.stream).awaitTermination()
+    assert_rows(
+        database.raw("store_sales").select("brand", "pallets", "status", "`till.no`", "record_id_2"),
+        [(1, 5, "approved", None, None), (2, 6, "open", "007", "x")],
+    )
+    outcomes = extracts.ingest_outcomes(database, "store_sales").select("record_id", "status")
+    assert_rows(outcomes, [(10, "loaded"), (11, "bad_number")])
+
+
+def test_a_stream_does_not_hide_a_delivered_table(spark, shop, tmp_path):
     inbox = Inbox(spark, tmp_path / "records", EXTRACT_RECORDS_SCHEMA)
-    with pytest.raises(InputError, match="a table of its own"):
-        extracts.ingest_records(database, "store_sales", "brand", inbox.stream)
+    with pytest.raises(InputError, match="outside the database"):
+        extracts.ingest_records(shop, "store_sales", "brand", inbox.stream)
