@@ -8,11 +8,12 @@ unclosed quote, which is not, and it knows a single missing-value marker. Hence
 
 from __future__ import annotations
 
+import re
 from enum import IntFlag
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, FractionalType, IntegralType
+from pyspark.sql.types import BooleanType, DataType, DecimalType, FractionalType, IntegralType
 
 from marginwise.functions.text import WHITE_SPACE
 from marginwise.schemas import INTEGER, REAL, TEXT
@@ -50,7 +51,9 @@ _FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+'
 _FIELDS_LEFT_OPEN = rf'(?:{_FIELD},)*+"{_QUOTED_TEXT}'
 
 _INTEGER = r"\A *+[+-]?[0-9]++ *+\z"
-_NUMBER = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?0*[0-9]{1,4})? *+\z"
+_DIGITS = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
+_PLAIN_NUMBER = rf"{_DIGITS} *+\z"
+_NUMBER = rf"{_DIGITS}(?:[eE][+-]?[0-9]++)? *+\z"
 _BOOLEAN = r"(?i)\A(?:true|false)\z"
 
 
@@ -85,9 +88,18 @@ def stays_in_quote(line: Column) -> Column:
     return ~line.contains('"') | line.rlike(rf'\A{_QUOTED_TEXT}(?:",{_FIELDS_LEFT_OPEN})?\z')
 
 
-def closes_quote(line: Column) -> Column:
-    """Whether a line that starts inside a quoted field properly ends it and the record."""
-    return line.contains('"') & line.rlike(rf'\A{_QUOTED_TEXT}"(?:,{_FIELD})*+\r?\z')
+def ends_field(line: Column) -> Column:
+    """Whether a line's first undoubled quote stands at the end of a field; null without one."""
+    has_quote = line.contains('"') & line.rlike(rf'\A{_QUOTED_TEXT}"')
+    return F.when(has_quote, line.rlike(rf'\A{_QUOTED_TEXT}"(?:,|\r?\z)'))
+
+
+def fields_of(record: str) -> list[str] | None:
+    """``split_fields`` for one record at hand, such as a header; None if a quote stays open."""
+    if re.fullmatch(_FIELDS_LEFT_OPEN, record):
+        return None
+    written = re.findall(rf'(?:"({_QUOTED_TEXT})")?([^,]*+),', record + ",")
+    return [inside.replace('""', '"') + after for inside, after in written]
 
 
 def record_flaw(record: Column, width: int) -> Column:
@@ -117,6 +129,12 @@ def typed(text: Column, kind: DataType) -> Column:
     """The text as a value of the given type, or null if it is not one, such as ``12 cs``."""
     if isinstance(kind, IntegralType):
         return F.when(text.rlike(_INTEGER), text.try_cast(kind))
+    if isinstance(kind, DecimalType):
+        # A decimal cast would spell out every digit of 1e-999999999, so the size is found first.
+        size, exact = F.abs(text.try_cast(REAL)), text.try_cast(kind)
+        vanishes, fits = size < 10.0 ** -(kind.scale + 1), size < 10.0**kind.precision
+        scientific = F.when(vanishes, F.lit(0).cast(kind)).when(fits, exact)
+        return F.when(text.rlike(_PLAIN_NUMBER), exact).when(text.rlike(_NUMBER), scientific)
     if isinstance(kind, FractionalType):
         return F.when(text.rlike(_NUMBER), text.try_cast(kind))
     return text.try_cast(kind)

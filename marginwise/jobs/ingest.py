@@ -5,15 +5,24 @@ from __future__ import annotations
 import logging
 import time
 from collections import defaultdict
+from collections.abc import Mapping
 from functools import partial
 from itertools import chain
+from typing import Any, Literal, NamedTuple
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from marginwise.errors import ExtractError
-from marginwise.schemas import EXTRACT_SCHEMAS, INTEGER, TEXT, canonical_table, schema_of
+from marginwise.schemas import (
+    DATE,
+    EXTRACT_SCHEMAS,
+    INTEGER,
+    RAW_DATES,
+    TEXT,
+    canonical_table,
+    schema_of,
+)
 from marginwise.session import concurrently, small_frame
 from marginwise.sources import csv_extract
 from marginwise.sources.database import Database
@@ -26,21 +35,23 @@ REPORT_SCHEMA = schema_of(
 )
 
 
+class Outcome(NamedTuple):
+    status: Literal["loaded", "empty", "failed"]
+    row_count: int = 0
+
+
 def ingest_folder(database: Database, folder: str) -> DataFrame:
     """Replace one table per CSV file in ``folder``, and report what became of each file.
 
     A file is 'loaded', 'empty' if it has only a header, or 'failed' if it has no header or any
-    unreadable record. Files are checked in full before their table is touched, so only a loaded
-    file changes anything. Where several feed one table, the last loaded one by name wins.
-    ``table_rows`` counts the table after the run, and is null if there is no such table.
-    """
-    started = time.monotonic()
-    by_table = defaultdict(list)
-    for entry in csv_extract.list_extracts(database.spark, folder):
-        by_table[csv_extract.table_name(entry.name)].append(entry)
-    if not by_table:
-        log.warning("There are no CSV files in %s", folder)
+    unreadable record. Only a loaded file changes anything. Where several feed one table, the last
+    loaded one by name wins. ``table_rows`` counts the table after the run, and is null if there is
+    no such table.
 
+    A failure of Spark or of the storage is no verdict on a file. It leaves that table as it was,
+    and is raised once the other tables are done.
+    """
+    started, by_table = time.monotonic(), extracts_by_table(database.spark, folder)
     reports = concurrently(
         database.spark, [partial(_ingest_table, database, *group) for group in by_table.items()]
     )
@@ -48,31 +59,71 @@ def ingest_folder(database: Database, folder: str) -> DataFrame:
     return small_frame(database.spark, sorted(chain(*reports)), REPORT_SCHEMA)
 
 
-def _ingest_table(database: Database, table: str, entries: list[Entry]) -> list[tuple]:
-    """Go through a table's files from the last, so that the table is written once at most.
+def extracts_by_table(spark: SparkSession, folder: str) -> dict[str, list[Entry]]:
+    """Each table's files, from the last by name to the first.
+
+    In that order a table is written once at most, and never from a file that a later one outdates.
+    """
+    by_table = defaultdict(list)
+    for entry in reversed(csv_extract.list_extracts(spark, folder)):
+        by_table[csv_extract.table_name(entry.name)].append(entry)
+    if not by_table:
+        log.warning("There are no CSV files in %s", folder)
+    return by_table
+
 
-    Files that a later one supersedes are only checked. A stopped run therefore cannot leave an
-    outdated file's rows in the table.
+def ingest_file(
+    database: Database, file: Entry, write: bool = True, note: Mapping[str, Any] | None = None
+) -> Outcome:
+    """Check a file in full and, if it is fit and ``write`` is set, make it its table.
+
+    The table's note records the file's name and header, and whatever ``note`` adds.
     """
-    outcomes, table_rows = [], None
-    declared = EXTRACT_SCHEMAS.get(canonical_table(table))
-    for entry in reversed(entries):
-        try:
-            extract = csv_extract.read_extract(database.spark, entry.path, declared)
-            if extract.flaws:
-                raise ExtractError(f"some records cannot be read: {extract.flaws}")
-            if extract.row_count and table_rows is None:
-                database.replace(table, extract.rows())
-                table_rows = extract.row_count
-        except (ExtractError, PySparkException, Py4JJavaError) as error:
-            unexpected = not isinstance(error, ExtractError)
-            log.error("%s failed: %s", entry.name, error, exc_info=unexpected)
-            outcomes.append((entry.name, table, "failed", 0))
-        else:
-            status = "loaded" if extract.row_count else "empty"
-            log.info("%s is %s: %d rows for %s", entry.name, status, extract.row_count, table)
-            outcomes.append((entry.name, table, status, extract.row_count))
-
-    if table_rows is None and database.exists(table):
-        table_rows = database.read(table).count()
+    name = csv_extract.table_name(file.name)
+    table, day = database.table(name), RAW_DATES.get(canonical_table(name))
+    staged, odd_days = None, {}
+
+    def stage(rows: DataFrame) -> None:
+        nonlocal staged, odd_days
+        if not day:
+            staged = table.stage(rows)
+            return
+        seen, odd = Observation(), F.when(F.col(day).try_cast(DATE).isNull(), F.col(day))
+        staged = table.stage(rows.observe(seen, F.count(odd).alias("count"), F.min(odd).alias(day)))
+        odd_days = seen.get
+
+    declared = EXTRACT_SCHEMAS.get(canonical_table(name))
+    try:
+        extract = csv_extract.read_extract(
+            database.spark, file.path, declared, stage if write else None
+        )
+        if extract.flaws:
+            raise ExtractError(f"some records cannot be read: {extract.flaws}")
+    except ExtractError as error:
+        log.error("%s failed: %s", file.name, error)
+        return Outcome("failed")
+
+    if write and extract.is_loadable:
+        layout = extract.layout
+        source = {"file_name": file.name, "header": layout.header, "positions": layout.positions}
+        table.commit(staged, note={**source, **(note or {})})
+    if odd_days.get("count"):
+        message = "%s has %d values of %s that are kept as text but read as no date, such as %r"
+        log.warning(message, file.name, odd_days["count"], day, odd_days[day])
+    outcome = Outcome("loaded" if extract.row_count else "empty", extract.row_count)
+    log.info("%s is %s: %d rows for %s", file.name, *outcome, name)
+    return outcome
+
+
+def rows_in(database: Database, table: str) -> int | None:
+    return database.read(table).count() if database.exists(table) else None
+
+
+def _ingest_table(database: Database, table: str, entries: list[Entry]) -> list[tuple]:
+    outcomes, table_rows = [], 0
+    for entry in entries:
+        outcome = ingest_file(database, entry, write=not table_rows)
+        outcomes.append((entry.name, table, *outcome))
+        table_rows = table_rows or outcome.row_count
+    table_rows = table_rows or rows_in(database, table)
     return [(*outcome, table_rows) for outcome in outcomes]

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import chain
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
@@ -35,6 +35,7 @@ INFERRED_COLUMNS_SCHEMA = schema_of(
 )
 REJECTED_RECORDS_SCHEMA = schema_of(file_name=TEXT, flaw=TEXT, record_text=TEXT)
 UNREADABLE_HEADER = "unreadable_header"
+_FLAWS = (csv_fields.EXTRA_FIELDS, csv_fields.UNCLOSED_QUOTE, csv_fields.NOT_UTF8)
 
 
 class InferredColumn(NamedTuple):
@@ -49,10 +50,13 @@ class Layout:
     """Where the columns of a declared schema stand among the fields of a header.
 
     A column is found by its exact name or, failing that, whatever its case and separators, so
-    ``VendorNumber`` fills ``vendor_number``.
+    ``VendorNumber`` fills ``vendor_number``. The header's other fields become further ``columns``,
+    numbered where their names repeat or are ``reserved``.
     """
 
-    def __init__(self, header: Sequence[str], declared: StructType | None = None) -> None:
+    def __init__(
+        self, header: Sequence[str], declared: StructType | None = None, reserved: Sequence[str] = ()
+    ) -> None:
         self.header = list(header)
         self.declared = declared or StructType()
         loose = [_loosely(name) for name in header]
@@ -62,27 +66,33 @@ class Layout:
             if _loosely(name) in loose
         }
         self.undeclared = sorted(set(range(len(header))) - set(self.positions.values()))
+        others = [self.header[at] or f"column_{at + 1}" for at in self.undeclared]
+        self.columns = _made_distinct([*reserved, *self.declared.names, *others])[len(reserved) :]
+        self.positions |= zip(self.columns[len(self.declared) :], self.undeclared, strict=True)
 
     def split(self, records: DataFrame) -> DataFrame:
         """Add to each ``record`` its ``flaw``, if any, and the text of its fields."""
         record, width = F.col("record"), len(self.header)
         texts = {_slot(n): csv_fields.unless_missing(f"get(_fields, {n})") for n in range(width)}
-        return (
-            records.withColumn("flaw", csv_fields.record_flaw(record, width))
-            .withColumn("_fields", csv_fields.split_fields(record))
-            .withColumns(texts)
-            .drop("_fields")
-        )
+        parsed = {
+            "flaw": csv_fields.record_flaw(record, width),
+            "_fields": csv_fields.split_fields(record),
+        }
+        return records.withColumns(parsed).withColumns(texts).drop("_fields")
 
     def text(self, name: str) -> Column:
-        """The text of a declared column in split records; null if missing or not in the header."""
+        """The text of one of the ``columns`` in split records; null if missing or not in the header."""
         if name not in self.positions:
             return F.lit(None).cast(TEXT)
         return F.col(_slot(self.positions[name]))
 
-    def value(self, name: str) -> Column:
-        """The typed value of a declared column in split records; null if it cannot be read."""
-        return csv_fields.typed(self.text(name), self.declared[name].dataType)
+    def values(self, inferred: Sequence[InferredColumn] = ()) -> list[Column]:
+        """The typed ``columns`` of split records: all declared ones, then the header's others."""
+        kinds = [field.dataType for field in self.declared] + [each.kind for each in inferred]
+        return [
+            csv_fields.typed(self.text(name), kind).alias(name)
+            for name, kind in zip(self.columns, kinds, strict=True)
+        ]
 
 
 @dataclass(frozen=True)
@@ -95,15 +105,14 @@ class Extract:
     flaws: dict[str, int]
     inferred: list[InferredColumn]
 
+    @property
+    def is_loadable(self) -> bool:
+        return self.row_count > 0 and not self.flaws
+
     def rows(self) -> DataFrame:
         """The readable records: all declared columns, then the other fields of the header."""
-        declared = self.layout.declared.names
-        values = [self.layout.value(name) for name in declared] + [
-            csv_fields.typed(F.col(_slot(column.position)), column.kind) for column in self.inferred
-        ]
-        others = [self.layout.header[at] or f"column_{at + 1}" for at in self.layout.undeclared]
         readable = self.records.where(F.col("flaw").isNull()) if self.flaws else self.records
-        return readable.select(values).toDF(*_made_distinct(declared + others))
+        return readable.select(self.layout.values(self.inferred))
 
     def flawed(self) -> DataFrame:
         """The records that ``rows`` leaves out, each with its flaw."""
@@ -124,21 +133,36 @@ def table_name(file_name: str) -> str:
     return re.sub("[ -]", "_", file_name[: -len(_SUFFIX)].strip().lower())
 
 
-def read_extract(spark: SparkSession, path: str, declared: StructType | None = None) -> Extract:
+def read_header(spark: SparkSession, path: str) -> list[str]:
+    """The fields of a file's first record that is not blank."""
+    return _split_off_header(csv_records.read_lines(spark, path))[0]
+
+
+def read_extract(
+    spark: SparkSession,
+    path: str,
+    declared: StructType | None = None,
+    stage: Callable[[DataFrame], object] | None = None,
+) -> Extract:
     """Check a file's records and infer the types of its undeclared columns from all their values.
 
     That takes one pass and no shuffle of the data, unless a line turns out to leave a quote open;
     lines are then joined into records first.
-    """
-    header = csv_records.read_header(spark, path)
-    layout = Layout(header.fields, declared)
-    lines = csv_records.read_lines(spark, path, header)
 
-    extract = None
-    if not header.hints_at_line_breaks:
-        extract = _check(csv_records.single_line_records(lines), layout)
-    if extract is None or csv_fields.UNCLOSED_QUOTE in extract.flaws:
-        extract = _check(csv_records.multi_line_records(lines), layout)
+    ``stage`` writes rows provisionally. If the file is loadable, its last call got the file's rows.
+    Where there are no types to infer, writing and checking are the same pass.
+    """
+    lines = csv_records.read_lines(spark, path)
+    header, is_data, joined = _split_off_header(lines)
+    layout = Layout(header, declared)
+    in_one_pass = stage and not layout.undeclared
+    check = partial(_check_while_staging, stage=stage) if in_one_pass else _check
+
+    extract = check((joined or csv_records.single_line_records(lines)).where(is_data), layout)
+    if joined is None and csv_fields.UNCLOSED_QUOTE in extract.flaws:
+        extract = check(csv_records.multi_line_records(lines).where(is_data), layout)
+    if stage and not in_one_pass and extract.is_loadable:
+        stage(extract.rows())
 
     if absent := [name for name in layout.declared.names if name not in layout.positions]:
         log.warning("%s lacks the columns %s, which read as null", path, ", ".join(absent))
@@ -156,7 +180,7 @@ def infer_folder_schemas(spark: SparkSession, folder: str) -> DataFrame:
         except ExtractError as error:
             log.warning("Passing over %s: %s", entry.name, error)
             return []
-        if extract.flaws or not extract.row_count:
+        if not extract.is_loadable:
             return []
         names, rows = extract.layout.header, extract.row_count
         return [
@@ -190,6 +214,31 @@ def rejected_records(spark: SparkSession, folder: str) -> DataFrame:
     return reduce(DataFrame.union, [rows for rows in found if rows is not None], nothing)
 
 
+def _split_off_header(lines: DataFrame) -> tuple[list[str], Column, DataFrame | None]:
+    """The header, a test for the records after it, and the joined records if it spans lines."""
+    first, joined = csv_records.single_line_records(lines).first(), None
+    if first is None:
+        raise ExtractError("the file has no header")
+    if csv_fields.fields_of(first.record) is None:
+        joined = csv_records.multi_line_records(lines)
+        first = joined.where(F.col("place") == first.place).first()
+    header = csv_fields.fields_of(first.record)
+    if header is None:
+        raise ExtractError("the header leaves a quote open")
+    return header, F.col("place") > first.place, joined
+
+
+def _check_while_staging(
+    records: DataFrame, layout: Layout, stage: Callable[[DataFrame], object]
+) -> Extract:
+    split, seen, flaw = layout.split(records), Observation(), F.col("flaw")
+    tallies = [F.count_if(flaw == name).alias(name) for name in _FLAWS]
+    stage(split.observe(seen, F.count("*").alias("all"), *tallies).select(layout.values()))
+    counts = seen.get
+    flaws = {name: counts[name] for name in _FLAWS if counts[name]}
+    return Extract(layout, split, counts["all"] - sum(flaws.values()), flaws, [])
+
+
 def _check(records: DataFrame, layout: Layout) -> Extract:
     """Tally the records in one pass; this collects a row per flaw and per undeclared column."""
     split = layout.split(records)

@@ -1,185 +1,188 @@
 """The records of a CSV file, read in parallel even when quoted values hold line breaks.
 
 Spark's ``multiLine`` option gives a whole file to one task. Here the file is read as lines in
-ordinary splits. Whether a split begins inside a quoted value depends on all splits before it, so
-each split is first boiled down to its effect on that one fact; chaining those effects tells every
-split how it begins.
+ordinary splits, and each task joins the lines of its own split. Whether a split begins inside a
+quoted value depends on the other splits, so each is first boiled down to a few bits that say how it
+passes that fact on. Only the pieces of records that cross the end of a split are shuffled.
 
-A quoted value may span lines only if it ends properly, with a quote before a comma or the line
-end. Otherwise its first line is a flawed record by itself, and the lines after it are not lost.
+A quote that is open at the end of a line runs on if the next undoubled quote, however far away,
+ends a field. Otherwise its record ends there, flawed, and the lines after it are not lost.
 """
 
 from __future__ import annotations
 
-import csv
-from itertools import pairwise
-from typing import NamedTuple
+import re
+from collections.abc import Iterator
+from functools import partial
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
 
-from marginwise.errors import ExtractError
-from marginwise.functions.csv_fields import closes_quote, is_blank, opens_quote, stays_in_quote
-from marginwise.schemas import INTEGER, schema_of
-from marginwise.session import materialize, scratch_path, small_frame
+from marginwise.functions.arithmetic import constant_array
+from marginwise.functions.csv_fields import ends_field, is_blank, opens_quote, stays_in_quote
+from marginwise.session import materialize
 from marginwise.sources import files
-
-MAX_HEADER_BYTES = 256 * 1024
-# A quote that stays open across whole splits of this size in all is a stray one, not a value.
-MAX_QUOTED_BYTES = 256 * 1024 * 1024
-
-_SPLIT_CONTEXT = schema_of(split=INTEGER, starts_inside=BooleanType(), later_end=INTEGER)
-_NO_PROPER_END = -1
-
-
-class Header(NamedTuple):
-    """The field names of a file, the lines up to and including them, and how its lines end.
-
-    ``hints_at_line_breaks`` tells whether a line near the start has an unpaired quote.
-    """
-
-    fields: list[str]
-    line_count: int
-    line_end: str
-    hints_at_line_breaks: bool
-
-
-def parse_header(text: str) -> Header:
-    """The first record of ``text`` that is not blank."""
-    line_end = "\r" if "\r" in text and "\n" not in text else "\n"
-    lines = text.removeprefix("\N{BYTE ORDER MARK}").split(line_end)
-    skipped = next((number for number, line in enumerate(lines) if line.strip()), None)
-    if skipped is None:
-        raise ExtractError("the file has no header")
-    reader = csv.reader((line + "\n" for line in lines[skipped:]), strict=True)
-    unpaired = any(line.count('"') % 2 for line in lines[:-1])
-    try:
-        return Header(next(reader), skipped + reader.line_num, line_end, unpaired)
-    except csv.Error as error:
-        raise ExtractError(f"the header cannot be read: {error}") from error
-
-
-def read_header(spark: SparkSession, path: str) -> Header:
-    start = files.read_start(spark, path, MAX_HEADER_BYTES)
-    header = parse_header(start.decode("utf-8", errors="replace"))
-    if len(start) == MAX_HEADER_BYTES and start.count(header.line_end.encode()) < header.line_count:
-        raise ExtractError(f"the header is longer than {MAX_HEADER_BYTES} bytes")
-    return header
-
-
-def read_lines(spark: SparkSession, path: str, header: Header) -> DataFrame:
-    """The lines after the header: their ``split``, their ``place`` in it and the ``line``."""
-    if path.rpartition("/")[2].startswith(("_", ".")):
-        # Spark passes over files with such names, even when asked for them.
-        hidden, path = path, scratch_path(spark, "extract")
-        files.copy(spark, hidden, path)
-    lines = spark.read.text(files.literal(path), lineSep=header.line_end).select(
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("place"),
-        F.col("value").alias("line"),
+from marginwise.workers import map_batches
+
+# What the first undoubled quote of a line or split does to a value that is open before it.
+_NO_QUOTE, _STRAY, _CLOSES = range(3)
+# Bits of a split's context: it starts inside a value; the first such quote after it closes one.
+_STARTS_INSIDE, _CLOSED_LATER = 1, 2
+_CONTEXTS = 4
+# A further bit: the record that is open at the split's end, if any, begins within the split.
+_BEGINS_RECORD = 4
+# A line's place holds the number of its split above this many bits.
+_LINE_BITS = 33
+
+# The last two columns have one bit per context.
+_EFFECTS = pa.schema(
+    {"split": pa.int32(), "first_quote": pa.int8(), "ends_inside": pa.int8(), "leaves": pa.int8()}
+)
+_PIECES = pa.schema({"place": pa.int64(), "line": pa.binary(), "begun_in": pa.int32()})
+
+
+def line_end_of(spark: SparkSession, path: str) -> str:
+    """A carriage return if one alone ends the file's first line, and otherwise a line feed."""
+    last = b""
+    for chunk in files.chunks(spark, path):
+        if found := re.search(rb"\n|\r[^\r\n]", last + chunk):
+            return found[0][:1].decode()
+        last = chunk[-1:]
+    return "\n"
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``line`` of a file, with a ``place`` that orders the lines and is the same every pass."""
+    scan = files.read_lines(spark, path, line_end_of(spark, path)).selectExpr(
+        "monotonically_increasing_id() AS place", "binary(value) AS line"
     )
-    # The first split opens the first partition, so its places are the file's line numbers.
-    return lines.where((F.col("split") > 0) | (F.col("place") >= header.line_count))
+    # Spark cuts a file anew for every query, by the cores it then has. The scan's RDD fixes the cuts.
+    fixed = spark._jsparkSession.createDataFrame(scan._jdf.rdd(), scan._jdf.schema())
+    return DataFrame(fixed, spark).selectExpr("place", "string(line) AS line")
 
 
 def single_line_records(lines: DataFrame) -> DataFrame:
     """One ``record`` per line that is not blank; right if no line leaves a quote open."""
     line = F.col("line")
     record = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    return lines.where(~is_blank(line)).select(record.alias("record"))
+    return lines.where(~is_blank(line)).select("place", record.alias("record"))
 
 
 def multi_line_records(lines: DataFrame) -> DataFrame:
-    """One ``record`` per line or run of lines. Only splits with an open quote are shuffled."""
-    # Spark cuts a file by the cores it has at that moment, and both passes need the same cuts.
-    lines = materialize(lines)
-    marked = _mark_quotes(lines)
-    # One short row per split, which is less than Spark itself keeps to schedule it.
-    context = F.broadcast(
-        small_frame(lines.sparkSession, _chain(_split_effects(marked)), _SPLIT_CONTEXT)
-    )
-    pieces = F.sort_array(F.collect_list(F.struct("split", "place", "line")))
-    joined = (
-        _with_record_end(marked.join(context, "split"))
-        .groupBy("record_end")
-        .agg(F.array_join(pieces["line"], "\n").alias("line"))
-        .select("line")
-    )
-    plain = lines.join(context, "split", "left_anti").select("line")
-    return single_line_records(plain.union(materialize(joined)))
-
-
-def _mark_quotes(lines: DataFrame) -> DataFrame:
-    """Describe what each line does to the fact of being inside a quoted value.
-
-    A line keeps that fact, ``flips`` it, or ``sets`` it whatever it was. ``end`` is null where an
-    open value runs on; else it is the line's place, if the value ends properly there.
-    """
+    """One ``record`` per line or run of lines. A record too large to hold fails the read."""
     line = F.col("line")
-    opens, stays, closes = F.col("opens"), F.col("stays"), F.col("closes")
-    remains_inside = stays | (opens & ~closes)
-    return lines.withColumns(
-        {"opens": opens_quote(line), "stays": stays_in_quote(line), "closes": closes_quote(line)}
-    ).withColumns(
-        {
-            "sets": F.when(opens == remains_inside, opens),
-            "flips": opens & ~remains_inside,
-            "end": F.when(closes, F.col("place")).when(~stays, _NO_PROPER_END),
-        }
+    marked = lines.select(
+        "place",
+        line.cast("binary"),
+        opens_quote(line).alias("opens"),
+        stays_in_quote(line).alias("stays"),
+        F.coalesce(ends_field(line).cast("int") + _STRAY, F.lit(_NO_QUOTE)).alias("first_quote"),
     )
-
-
-def _split_effects(marked: DataFrame) -> list[Row]:
-    """The same description for each split as a whole, in file order."""
-    place = F.col("place")
-    setting_place = F.when(F.col("sets").isNotNull(), place)
-    effects = marked.groupBy("split").agg(
-        F.bool_or("opens").alias("opens"),
-        F.max_by("sets", setting_place).alias("sets"),
-        F.coalesce(F.max(setting_place), F.lit(-1)).alias("set_at"),
-        F.collect_list(F.when(F.col("flips"), place)).alias("flipped_at"),
-        F.min_by("end", F.when(F.col("end").isNotNull(), place)).alias("end"),
+    contexts = _contexts(marked)
+    pieces = map_batches(marked, partial(_join_lines, contexts=contexts), _PIECES)
+    pieces = pieces.withColumn("line", line.cast("string"))
+    if not (contexts & _STARTS_INSIDE).any():
+        return single_line_records(pieces)
+
+    in_order = F.sort_array(F.collect_list(F.struct("place", "line")))
+    crossing = pieces.where(F.col("begun_in").isNotNull()).groupBy("begun_in")
+    joined = crossing.agg(F.min("place"), F.array_join(in_order["line"], "\n")).drop("begun_in")
+    whole = pieces.where(F.col("begun_in").isNull()).drop("begun_in")
+    return single_line_records(whole.union(materialize(joined)))
+
+
+def checksum(spark: SparkSession, file: files.Entry) -> str:
+    """A digest of all the file's bytes, computed by many tasks yet the same however it is split."""
+    lines = read_lines(spark, file.path)
+    split = F.shiftright("place", _LINE_BITS).cast("int")
+    counts = dict(lines.groupBy(split).count().collect())
+    before = accumulate((counts.get(n, 0) for n in range(max(counts, default=0))), initial=0)
+    number = constant_array(before, "bigint")[split] + F.col("place") % (1 << _LINE_BITS)
+    end = F.lit(line_end_of(spark, file.path))
+    halves = [F.bit_xor(F.xxhash64(F.lit(seed), number, "line", end)) for seed in range(2)]
+    parts = (file.size, *lines.agg(*halves).first())
+    return "".join(f"{(part or 0) % 2**64:016x}" for part in parts)
+
+
+def _contexts(marked: DataFrame) -> np.ndarray:
+    """One byte per split, far less than Spark itself keeps to schedule it."""
+    telling = marked.where(F.col("opens") | (F.col("first_quote") != _NO_QUOTE))
+    found = map_batches(telling.drop("place", "line"), _describe_split, _EFFECTS).toArrow()
+    _, first_quotes, ends_inside, leaves = (each.to_numpy() for each in found.sort_by("split"))
+
+    contexts, inside = _is_closable(first_quotes, False).astype(np.int8) * _CLOSED_LATER, 0
+    for split, later in enumerate(contexts):
+        context = later | inside * _STARTS_INSIDE
+        contexts[split] = context | (leaves[split] >> context & 1) * _BEGINS_RECORD
+        inside = ends_inside[split] >> context & 1
+    return contexts
+
+
+def _describe_split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A split's first quote, and in which contexts it ends inside a value or is ever outside one."""
+    opens, stays, first_quotes = _marks(list(batches))
+    states = [_is_inside(opens, stays, first_quotes, context) for context in range(_CONTEXTS)]
+    effect = (
+        TaskContext.get().partitionId(),
+        next(iter(first_quotes[first_quotes != _NO_QUOTE]), _NO_QUOTE),
+        sum(int(inside[-1]) << context for context, inside in enumerate(states)),
+        sum(int(not inside.all()) << context for context, inside in enumerate(states)),
     )
-    later_flips = F.size(F.filter("flipped_at", lambda at: at > F.col("set_at")))
-    flips = _is_odd(later_flips).alias("flips")
-    return sorted(effects.select("split", "opens", "sets", flips, "end").collect())
-
-
-def _chain(effects: list[Row]) -> list[tuple[int, bool, int]]:
-    """For each split with an open quote: whether it starts inside, and the next end after it."""
-    later_ends: dict[int, int] = {}
-    ending = None
-    for effect, following in reversed(list(pairwise(effects))):
-        ending = ending if following.end is None else following
-        if ending and ending.split - following.split <= MAX_QUOTED_BYTES:
-            later_ends[effect.split] = ending.end
-
-    context, inside = [], False
-    for effect in effects:
-        later_end = later_ends.get(effect.split, _NO_PROPER_END)
-        if inside or effect.opens:
-            context.append((effect.split, inside, later_end))
-        inside = (inside if effect.sets is None else effect.sets) != effect.flips
-        inside &= later_end != _NO_PROPER_END
-    return context
-
-
-def _with_record_end(marked: DataFrame) -> DataFrame:
-    """Add ``record_end``: the place of the last line of the record that each line belongs to."""
-    split = Window.partitionBy("split")
-    so_far = split.orderBy("place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ahead = split.orderBy(F.desc("place")).rowsBetween(Window.unboundedPreceding, -1)
-
-    flipped = F.col("flipped")
-    unflipped = F.last(F.col("sets") != flipped, ignorenulls=True).over(so_far)
-    ends_inside = F.coalesce(unflipped, "starts_inside") != flipped
-    next_end = F.coalesce(F.last("end", ignorenulls=True).over(ahead), "later_end")
-    return marked.withColumn("flipped", _is_odd(F.count_if("flips").over(so_far))).withColumn(
-        "record_end",
-        F.when(ends_inside & (next_end != _NO_PROPER_END), next_end).otherwise(F.col("place")),
-    )
-
-
-def _is_odd(number: Column) -> Column:
-    return number.bitwiseAND(1) == 1
+    yield pa.record_batch([[value] for value in effect], schema=_EFFECTS)
+
+
+def _join_lines(
+    batches: Iterator[pa.RecordBatch], contexts: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """A split's records. One that crosses an end of the split names the split it is begun in."""
+    held = list(batches)
+    if not held:
+        return
+    split, lines = TaskContext.get().partitionId(), pa.concat_batches(held)
+    inside = _is_inside(*_marks(held), contexts[split])
+    starts = np.append(0, np.flatnonzero(~inside[1:-1]) + 1)
+    runs = pa.ListArray.from_arrays(np.append(starts, len(lines)).astype(np.int32), lines["line"])
+
+    begun_in = np.full(len(starts), -1, np.int32)
+    if inside[-1]:
+        begun_in[-1] = split
+    if inside[0]:
+        begun_in[0] = np.flatnonzero(contexts[:split] & _BEGINS_RECORD)[-1]
+    columns = [lines["place"].take(starts), pc.binary_join(runs, b"\n")]
+    yield pa.record_batch([*columns, pa.array(begun_in, mask=begun_in < 0)], schema=_PIECES)
+
+
+def _marks(batches: list[pa.RecordBatch]) -> list[np.ndarray]:
+    kinds = {"opens": pa.bool_(), "stays": pa.bool_(), "first_quote": pa.int32()}
+    return [
+        pa.chunked_array([batch[name] for batch in batches], kind).to_numpy()
+        for name, kind in kinds.items()
+    ]
+
+
+def _is_closable(first_quotes: np.ndarray, closed_later: bool) -> np.ndarray:
+    """For each line or split, whether the next undoubled quote after it closes a value."""
+    following = np.append(first_quotes, _CLOSES if closed_later else _STRAY)
+    quoted = np.flatnonzero(following)
+    return following[quoted[np.searchsorted(quoted, np.arange(1, len(following)))]] == _CLOSES
+
+
+def _is_inside(
+    opens: np.ndarray, stays: np.ndarray, first_quotes: np.ndarray, context: int
+) -> np.ndarray:
+    """Whether a value is open before each line, and after the last.
+
+    A line keeps that state, flips it, or sets it whatever it was. So the state is the last one
+    set, flipped as often as lines have flipped it since.
+    """
+    closable = _is_closable(first_quotes, bool(context & _CLOSED_LATER))
+    at_start = bool(context & _STARTS_INSIDE)
+    from_outside, from_inside = (np.append(at_start, ends & closable) for ends in (opens, stays))
+    flipped = np.logical_xor.accumulate(from_outside & ~from_inside)
+    last_set = np.maximum.accumulate(np.arange(len(flipped)) * (from_outside == from_inside))
+    return (from_outside ^ flipped)[last_set] ^ flipped

@@ -3,6 +3,7 @@
 import csv
 import io
 import random
+import re
 from decimal import Decimal
 
 import pytest
@@ -10,7 +11,7 @@ import pytest
 from marginwise.errors import ExtractError
 from marginwise.functions.csv_fields import MISSING_MARKERS
 from marginwise.schemas import INTEGER, MONEY, TEXT, schema_of
-from marginwise.sources import csv_records
+from marginwise.sources import csv_records, files
 from marginwise.sources.csv_extract import infer_folder_schemas, read_extract, table_name
 from tests.comparison import assert_rows
 
@@ -65,7 +66,10 @@ def test_numbers(extract):
         "1e2": (None, "100.00"),
         "9223372036854775807": (2**63 - 1, None),
         **dict.fromkeys(["9223372036854775808", "12 cs", "1,204.00", "$4.50"], (None, None)),
-        **dict.fromkeys(["-", ".", "１２", "1d", "inf", "1e-999999999"], (None, None)),
+        **dict.fromkeys(["-", ".", "１２", "1d", "inf", "1e999999999"], (None, None)),
+        **dict.fromkeys(["1e-999999999", "0e99999999999999"], (None, "0.00")),
+        "5e-3": (None, "0.01"),
+        f"1{'0' * 10_000}e-10000": (None, "1.00"),
     }
     lines = [",".join([f'"{text}"'] * 3) for text in cases]
     read = extract("\n".join(["t,n,m", *lines]), schema_of(t=TEXT, n=INTEGER, m=MONEY))
@@ -92,15 +96,29 @@ def test_a_header_may_span_lines(extract):
     assert (rows.columns, rows.collect()) == (["a\nb", "c"], [(1, 2)])
 
 
-@pytest.mark.parametrize("content", ["", "\n \n", 'a,"b\n1,2\n', "a," * 200_000], ids=len)
+@pytest.mark.parametrize("split_bytes", [100_000, 2**27])
+@pytest.mark.parametrize("end", ["\n", "\r"])
+def test_a_header_may_be_long_and_far_from_the_start(extract, configure, split_bytes, end):
+    configure({"spark.sql.files.maxPartitionBytes": split_bytes})
+    name = "n" * 300_000
+    read = extract(end.join([*[" "] * 150_000, f"{name},b", "1,2", "3,4"]), None)
+    assert read.layout.header == [name, "b"]
+    assert_rows(read.rows(), [(1, 2), (3, 4)])
+
+
+@pytest.mark.parametrize("content", ["", "\n \n", 'a,"b\n1,2\n'], ids=len)
 def test_a_file_without_a_readable_header_is_refused(extract, content):
     with pytest.raises(ExtractError):
         extract(content)
 
 
-@pytest.mark.parametrize("name", ["_hidden.csv", "sales [2024] {a,b}*?.csv", "100%20 é#.csv"])
-def test_awkward_file_names(extract, name):
-    assert_rows(extract("a,b,c\n1,2,3\n", name=name).rows(), [("1", "2", "3")])
+@pytest.mark.parametrize(
+    "name", ["_hidden.csv", ".a%20#.csv", "sales 10:30.csv", "[2024] {a,b}*?.csv", "100%20 é#.csv"]
+)
+def test_files_with_awkward_names_are_read_in_splits(extract, tiny_splits, name):
+    rows = extract("a,b,c\n" + "1,2,3\n" * 30, name=name).rows()
+    assert_rows(rows, [("1", "2", "3")] * 30)
+    assert rows.rdd.getNumPartitions() >= 4
 
 
 def test_very_long_values_are_read_whole(extract):
@@ -131,13 +149,42 @@ def test_an_unclosed_quote_costs_only_its_own_record(extract, tiny_splits):
     assert_rows(read.flawed().select("record"), [('0,"oops,c',), ('3,"oops',)])
 
 
-def test_a_quote_closed_only_far_away_is_reported_not_gathered(extract, tiny_splits, monkeypatch):
-    monkeypatch.setattr(csv_records, "MAX_QUOTED_BYTES", 100)
-    plain = [f"{n},b,c" for n in range(60)]
-    read = extract("\n".join(["a,b,c", '0,"oops', *plain, '1,b,12"', '2,"two', 'lines",c']))
-    intact = [line.split(",") for line in plain]
-    assert_rows(read.rows(), [*intact, ("1", "b", '12"'), ("2", "two\nlines", "c")])
-    assert read.flaws == {"unclosed_quote": 1}
+def records_by_hand(text):
+    """A quote open at a line end runs on if the next undoubled quote ends a field."""
+    quoted = r'"(?:[^"]|"")*+"(?=[,\n]|\Z)|"(?:[^"\n]|"")*+"?[^,\n]*'
+    field = rf"(?:{quoted}|[^,\n]*)"
+    records = re.findall(rf"({field}(?:,{field})*)(?:\n|\Z)", text)
+    return [(record,) for record in records if record.strip()]
+
+
+@pytest.mark.parametrize("split_bytes", [37, 400, 2**27])
+def test_records_are_the_same_at_any_split_size(spark, tmp_path, configure, split_bytes):
+    configure({"spark.sql.files.maxPartitionBytes": split_bytes})
+    noise = "".join(random.Random(0).choices(['"', ',"', '",', ",", "\n", "\n", "x"], k=700))
+    far = '0,"closed far away\n' + "1,b,c\n" * 60 + '1,b,12"'
+    text = f'{far}\n{noise}\n2,"two\nlines","never closed\n3,b,c'
+    (tmp_path / "noise.csv").write_text(text)
+    records = csv_records.multi_line_records(csv_records.read_lines(spark, f"{tmp_path}/noise.csv"))
+    assert records.orderBy("place").select("record").collect() == records_by_hand(text)
+    assert records_by_hand(text)[0] == (far,)
+
+
+def test_a_quote_within_a_value_needs_no_joining_of_lines(extract, monkeypatch):
+    monkeypatch.delattr(csv_records, "multi_line_records")
+    assert_rows(extract('a,b,c\n12" bottle,2,3\n').rows(), [('12" bottle', "2", "3")])
+
+
+def test_checksums_follow_the_bytes_and_not_the_splits(spark, tmp_path, configure):
+    body = "a\nb\nb\na\n" * 9
+    texts = [body, body[:-1], f"{body}\n", f"\ufeff{body}", "b\na\na\nb\n" * 9, ""]
+    texts += [body.replace("\n", "\r"), body.replace("\n", "\r\n")]
+    for number, text in enumerate(texts):
+        (tmp_path / f"{number}.csv").write_bytes(text.encode())
+    listed = files.list_folder(spark, str(tmp_path))
+    whole = [csv_records.checksum(spark, entry) for entry in listed]
+    assert len(set(whole)) == len(texts)
+    configure({"spark.sql.files.maxPartitionBytes": 10})
+    assert csv_records.checksum(spark, listed[0]) == whole[0]
 
 
 def test_text_in_another_encoding_is_reported_not_mangled(spark, tmp_path):
@@ -150,16 +197,16 @@ def test_text_in_another_encoding_is_reported_not_mangled(spark, tmp_path):
 def test_one_file_is_read_by_many_tasks(spark, tmp_path, tiny_splits):
     path = tmp_path / "long.csv"
     path.write_text("a\n" + '"x\ny"\n' * 100)
-    lines = csv_records.read_lines(spark, str(path), csv_records.read_header(spark, str(path)))
+    lines = csv_records.read_lines(spark, str(path))
     assert lines.select("split").distinct().count() > 10
-    assert_rows(csv_records.multi_line_records(lines), [('"x\ny"',)] * 100)
+    assert_rows(csv_records.multi_line_records(lines).select("record"), [('"x\ny"',)] * 100)
 
 
 def test_types_are_inferred_from_all_values(spark, tmp_path):
     columns = {
         "whole": (["1", " -2 ", '"+3"'], "bigint", 3),
         "too_big": (["1", "NA", "9223372036854775808"], "double", 2),
-        "real": (["1", "2.", "3e-2"], "double", 3),
+        "real": (["1", "2.", "3e-10000"], "double", 3),
         "flag": (["TRUE", "", "false"], "boolean", 2),
         "mixed": (["true", "1", "0"], "string", 3),
         "late_text": (["1", "2", "12B"], "string", 3),
