@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,6 +51,21 @@ def table_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def column_profile(name: str, table: DataFrame, labels: Sequence[str]) -> DataFrame:
+    """Each column of a table under its label, with its position, type and number of nulls."""
+    figures = [
+        F.struct(
+            F.lit(position).cast("long").alias("position"),
+            F.lit(label).alias("column_name"),
+            F.lit(field.dataType.simpleString()).alias("column_type"),
+            F.count("*").alias("row_count"),
+            F.count_if(F.isnull(quoted(field.name))).alias("null_count"),
+        )
+        for position, (label, field) in enumerate(zip(labels, table.schema, strict=True), start=1)
+    ]
+    return _per_column(table, figures, F.lit(name).alias("table_name"))
+
+
 def table_previews(tables: Mapping[str, DataFrame], rows: int = 5) -> DataFrame:
     """Some ``rows`` of each table as JSON, so that tables of any shape fit one result."""
     as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
@@ -106,12 +121,17 @@ def approx_raw_profile(raw: RawTables) -> DataFrame:
 
 
 def approx_vendor_reach(store_sales: DataFrame) -> DataFrame:
-    """Estimates of each vendor's distinct brands, stores and placements of a brand in a store."""
+    """Estimates of each vendor's distinct brands, stores and placements of a brand in a store.
+
+    Lines are reduced to placements first: Spark sorts the input of sketches for many groups.
+    """
     return (
         store_sales.where(F.col("vendor_no").isNotNull())
+        .groupBy("vendor_no", "store", "brand")
+        .count()
         .groupBy("vendor_no")
         .agg(
-            F.count("*").alias("line_count"),
+            F.sum("count").alias("line_count"),
             _approx_distinct("brand").alias("brands"),
             _approx_distinct("store").alias("stores"),
             _approx_distinct("store", "brand").alias("placements"),

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import operator
+from collections.abc import Iterable, Mapping, Sequence
 from decimal import Decimal
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marginwise.functions.arithmetic import or_zero
-from marginwise.session import materialize, small_frame
+from marginwise.functions.arithmetic import constant_array, or_zero
+from marginwise.session import materialize
 
 Number = int | float | Decimal
 
@@ -39,7 +41,8 @@ def rank_all(
 
     A range sort cuts the rows into consecutive slices, which are stored so that a retried task
     sees the same cuts. Each slice is then counted on its own and shifted by what precedes it.
-    Only one row per slice is collected and broadcast.
+    Only one row per slice is collected. Finding the cuts runs the last stage of ``rows`` a second
+    time, so materialize them first if that stage is a large join.
     """
     running = running or {}
     sliced = materialize(
@@ -48,30 +51,30 @@ def rank_all(
         )
     )
     sizes = sliced.groupBy("_slice").agg(
-        F.min("_place").alias("_first_place"),
-        F.count("*").alias("_rank"),
-        *[or_zero(F.sum(source)).alias(f"_{name}") for name, source in running.items()],
+        F.min("_place"), F.count("*"), *[or_zero(F.sum(source)) for source in running.values()]
     )
+    measured = {slice_id: figures for slice_id, *figures in sizes.collect()}
+    nothing = [0] * (2 + len(running))
+    in_order = [measured.get(number, nothing) for number in range(max(measured, default=0) + 1)]
+    first_places, counts, *amounts = zip(*in_order, strict=True)
 
-    offsets, before = [], [0] * (1 + len(running))
-    for slice_id, first_place, *amounts in sorted(sizes.collect()):
-        offsets.append((slice_id, first_place, *before))
-        before = [total + amount for total, amount in zip(before, amounts, strict=True)]
-    row_count, *totals = before
+    def of_slice(values: Iterable[Number], kind: str) -> Column:
+        return constant_array(values, kind)[F.col("_slice")]
 
     so_far = (
         Window.partitionBy("_slice")
         .orderBy("_place")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    ranked = sliced.join(
-        F.broadcast(small_frame(rows.sparkSession, offsets, sizes.schema)), "_slice"
-    ).select(
-        (F.col("_rank") + F.col("_place") - F.col("_first_place") + 1).alias("rank"),
+    shifts = map(operator.sub, accumulate(counts, initial=1), first_places)
+    kinds = [kind for _, kind in sizes.dtypes[3:]]
+    totals = [
+        of_slice(accumulate(own, initial=0), kind) + or_zero(F.sum(source).over(so_far))
+        for source, own, kind in zip(running.values(), amounts, kinds, strict=True)
+    ]
+    ranked = sliced.select(
+        (F.col("_place") + of_slice(shifts, "bigint")).alias("rank"),
         *rows.columns,
-        *[
-            (F.col(f"_{name}") + or_zero(F.sum(source).over(so_far))).alias(name)
-            for name, source in running.items()
-        ],
+        *[total.alias(name) for name, total in zip(running, totals, strict=True)],
     )
-    return Ranking(ranked, row_count, dict(zip(running.values(), totals, strict=True)))
+    return Ranking(ranked, sum(counts), dict(zip(running.values(), map(sum, amounts), strict=True)))

@@ -11,12 +11,10 @@ interpolated double.
 from __future__ import annotations
 
 import math
-import operator
 from bisect import bisect_right
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import reduce
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -25,8 +23,8 @@ from pyspark.sql import functions as F
 
 from marginwise.operators.ordering import Number
 
-# The first histogram is logarithmic. All finite doubles together fill fewer than 70,000 buckets.
-_BUCKETS_PER_DOUBLING = 16
+# The first histogram is logarithmic. All finite doubles together fill fewer than 270,000 buckets.
+_BUCKETS_PER_DOUBLING = 64
 # How many even parts a bucket is cut into when it is counted again.
 _PARTS = 4096
 
@@ -69,70 +67,99 @@ def percentiles(
     ``weight`` names a column that says how many times each row counts. ``rows`` is read several
     times, so it should be a stored or materialized table. Only bucket counts are collected.
     """
-    if not all(0 <= fraction <= 1 for fraction in fractions):
-        raise ValueError(f"fractions must lie between 0 and 1, not {list(fractions)}")
-    value = F.col("value")
-    values = rows.select(name, weight or F.lit(1)).toDF("value", "times")
-    values = values.where(value.isNotNull() & ~F.isnan(value) & (F.col("times") > 0))
-    magnitude = F.floor(F.log2(F.abs(value.cast("double"))) * _BUCKETS_PER_DOUBLING)
-    buckets = _histogram(values, F.signum(value), magnitude)
-    total = _size(buckets)
-    if not total:
-        return [Percentile() for _ in fractions]
-
-    positions = [Fraction(str(fraction)) * (total - 1) for fraction in fractions]
-    wanted = {side(position) for position in positions for side in (math.floor, math.ceil)}
-    value_at = _values_at(values, buckets, wanted)
-
-    def interpolate(position: Fraction) -> Percentile:
-        below, above = value_at[math.floor(position)], value_at[math.ceil(position)]
-        exact = Fraction(below) + (Fraction(above) - Fraction(below)) * (position % 1)
-        return Percentile(below, exact, above)
+    return percentiles_of(rows, {name: fractions}, weight)[name]
 
-    return [interpolate(position) for position in positions]
 
+def percentiles_of(
+    rows: DataFrame, wanted: Mapping[str, Sequence[float | Fraction]], weight: str | None = None
+) -> dict[str, list[Percentile]]:
+    """``percentiles`` of several columns from the same scans.
 
-def _values_at(values: DataFrame, buckets: set[_Bucket], positions: set[int]) -> dict[int, Number]:
-    """Split buckets until each position lies at a bucket's end, or in one of equal values."""
+    For those of a few groups, give each group a column that is null in the other groups' rows.
+    """
+    if not all(0 <= fraction <= 1 for fractions in wanted.values() for fraction in fractions):
+        raise ValueError(f"fractions must lie between 0 and 1, not {dict(wanted)}")
+    times = F.col(weight) if weight else F.lit(1)
+    values = rows.where(times > 0).select(*wanted, times.alias("_times"))
+    buckets = _histograms(values, {name: _magnitude(name) for name in wanted})
+    positions = {
+        name: [Fraction(str(fraction)) * (_size(buckets[name]) - 1) for fraction in fractions]
+        for name, fractions in wanted.items()
+        if buckets[name]
+    }
     while True:
-        in_order = sorted(buckets)
-        ends = list(accumulate(bucket.size for bucket in in_order))
-        found, too_coarse = {}, set()
-        for position in positions:
-            number = bisect_right(ends, position)
-            bucket, end = in_order[number], ends[number]
-            if position == end - bucket.size or bucket.low == bucket.high:
-                found[position] = bucket.low
-            elif position == end - 1:
-                found[position] = bucket.high
-            else:
-                too_coarse.add(bucket)
-        if not too_coarse:
-            return found
-        buckets = (buckets - too_coarse) | _split(values, too_coarse)
-
-
-def _split(values: DataFrame, buckets: set[_Bucket]) -> set[_Bucket]:
-    """Count the even parts of some buckets in one scan. A bucket's two ends always part."""
-    value = F.col("value")
-    inside = {bucket: value.between(bucket.low, bucket.high) for bucket in sorted(buckets)}
+        searches = {name: _search(buckets[name], positions[name]) for name in positions}
+        coarse = {name: unsettled for name, (_, unsettled) in searches.items() if unsettled}
+        if not coarse:
+            break
+        parts = _histograms(values, {name: _part(name, coarse[name]) for name in coarse})
+        for name in coarse:
+            if _size(parts[name]) != _size(coarse[name]):
+                raise RuntimeError("The rows changed between two scans; materialize them first")
+            buckets[name] = (buckets[name] - coarse[name]) | parts[name]
+
+    def interpolate(value_at: Mapping[int, Number], position: Fraction) -> Percentile:
+        below, above = value_at[math.floor(position)], value_at[math.ceil(position)]
+        exact = Fraction(below) + (Fraction(above) - Fraction(below)) * (position % 1)
+        return Percentile(below, exact, above)
+
+    found = {name: [Percentile() for _ in fractions] for name, fractions in wanted.items()}
+    return found | {
+        name: [interpolate(value_at, position) for position in positions[name]]
+        for name, (value_at, _) in searches.items()
+    }
+
+
+def _search(
+    buckets: set[_Bucket], positions: Sequence[Fraction]
+) -> tuple[dict[int, Number], set[_Bucket]]:
+    """The values next to each position that the buckets tell, and the buckets that hide others."""
+    in_order = sorted(buckets)
+    ends = list(accumulate(bucket.size for bucket in in_order))
+    found, too_coarse = {}, set()
+    for position in {side(each) for each in positions for side in (math.floor, math.ceil)}:
+        number = bisect_right(ends, position)
+        bucket, end = in_order[number], ends[number]
+        if position == end - bucket.size or bucket.low == bucket.high:
+            found[position] = bucket.low
+        elif position == end - 1:
+            found[position] = bucket.high
+        else:
+            too_coarse.add(bucket)
+    return found, too_coarse
+
+
+def _magnitude(name: str) -> Column:
+    """A value's logarithmic bucket, with the sign folded in; null for null and NaN."""
+    value = F.nanvl(F.col(name).cast("double"), F.lit(None))
+    size = F.coalesce(F.floor(F.log2(F.abs(value)) * _BUCKETS_PER_DOUBLING), F.lit(0))
+    return size * 3 + F.signum(value).cast("long")
+
+
+def _part(name: str, buckets: set[_Bucket]) -> Column:
+    """A value's even part of one of these buckets, else null. A bucket's two ends always part."""
+    value = F.col(name)
 
     def part(number: int, bucket: _Bucket) -> Column:
         along = (value - bucket.low).cast("double") / float(bucket.high - bucket.low)
-        return F.when(inside[bucket], number * (_PARTS + 1) + F.floor(along * _PARTS))
+        inside = value.between(bucket.low, bucket.high)
+        return F.when(inside, number * (_PARTS + 1) + F.floor(along * _PARTS))
 
-    parts = _histogram(
-        values.where(reduce(operator.or_, inside.values())),
-        F.coalesce(*[part(*numbered) for numbered in enumerate(inside)]),
-    )
-    if _size(parts) != _size(buckets):
-        raise RuntimeError("The rows changed between two scans; materialize them first")
-    return parts
+    return F.coalesce(*[part(*numbered) for numbered in enumerate(sorted(buckets))])
 
 
-def _histogram(values: DataFrame, *keys: Column) -> set[_Bucket]:
-    figures = [F.min("value"), F.max("value"), F.sum("times")]
-    return {_Bucket(*row[len(keys) :]) for row in values.groupBy(*keys).agg(*figures).collect()}
+def _histograms(values: DataFrame, keys: Mapping[str, Column]) -> dict[str, set[_Bucket]]:
+    """Count each named column by its bucket key, in one scan."""
+    keyed = values.select("*", F.posexplode(F.array(*keys.values())).alias("_column", "_bucket"))
+    counted = (
+        keyed.where(F.col("_bucket").isNotNull())
+        .groupBy("_column", "_bucket")
+        .agg(F.sum("_times"), *[end(name) for name in keys for end in (F.min, F.max)])
+    )
+    histograms = [set() for _ in keys]
+    for column, _, size, *ends in counted.collect():
+        histograms[column].add(_Bucket(*ends[2 * column : 2 * column + 2], size))
+    return dict(zip(keys, histograms, strict=True))
 
 
 def _size(buckets: set[_Bucket]) -> int:

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginwise.functions.arithmetic import or_zero, sums
 from marginwise.operators.ordering import rank_all, top
-from marginwise.operators.percentiles import percentiles
-from marginwise.session import concurrently, materialize
+from marginwise.operators.percentiles import Percentile, percentiles_of
+from marginwise.session import materialize
 
 
 def is_profitable() -> Column:
@@ -73,6 +75,37 @@ def brand_performance(summary: DataFrame) -> DataFrame:
     )
 
 
+class PromotionScreen(NamedTuple):
+    """The rows of ``brand_performance`` and the two inclusive thresholds that screen them."""
+
+    pairs: DataFrame
+    sales: Percentile
+    margin: Percentile
+
+    @classmethod
+    def of(
+        cls, summary: DataFrame, low_sales: float = 0.25, high_margin: float = 0.75
+    ) -> PromotionScreen:
+        pairs = materialize(brand_performance(summary))
+        wanted = {"total_sales_dollars": [low_sales], "profit_margin": [high_margin]}
+        (sales,), (margin,) = percentiles_of(pairs, wanted).values()
+        return cls(pairs, sales, margin)
+
+    def passes(self) -> Column:
+        return self.sales.covers("total_sales_dollars") & self.margin.reached_by("profit_margin")
+
+    def thresholds(self) -> dict[str, Column]:
+        return {"sales_threshold": self.sales.column, "margin_threshold": self.margin.column}
+
+    def candidates(self) -> DataFrame:
+        ranking = rank_all(
+            self.pairs.where(self.passes()),
+            [F.round("profit_margin", 6).desc(), "total_sales_dollars", "brand", "vendor_name"],
+        )
+        count = F.lit(ranking.row_count).cast("long")
+        return ranking.rows.withColumns(self.thresholds() | {"candidate_count": count})
+
+
 def promotion_candidates(
     summary: DataFrame, low_sales: float = 0.25, high_margin: float = 0.75
 ) -> DataFrame:
@@ -80,25 +113,7 @@ def promotion_candidates(
 
     Both thresholds are exact percentiles and inclusive.
     """
-    pairs = materialize(brand_performance(summary))
-    (sales,), (margin,) = concurrently(
-        summary.sparkSession,
-        [
-            lambda: percentiles(pairs, "total_sales_dollars", [low_sales]),
-            lambda: percentiles(pairs, "profit_margin", [high_margin]),
-        ],
-    )
-    candidates = rank_all(
-        pairs.where(sales.covers("total_sales_dollars") & margin.reached_by("profit_margin")),
-        [F.round("profit_margin", 6).desc(), "total_sales_dollars", "brand", "vendor_name"],
-    )
-    return candidates.rows.withColumns(
-        {
-            "sales_threshold": sales.column,
-            "margin_threshold": margin.column,
-            "candidate_count": F.lit(candidates.row_count).cast("long"),
-        }
-    )
+    return PromotionScreen.of(summary, low_sales, high_margin).candidates()
 
 
 def approx_promotion_candidates(

@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from marginwise.functions.arithmetic import (
     all_present,
+    clamp,
     grid_points,
     grid_value,
     money_mean,
     money_sum,
+    or_zero,
     quotient,
 )
 from marginwise.functions.statistics import correlation, varies
@@ -36,18 +38,26 @@ def valid_lines(purchases: DataFrame) -> DataFrame:
 def sample_lines(purchases: DataFrame, size: int = 10_000, seed: int = 42) -> DataFrame:
     """A uniform sample of valid lines without replacement, whatever their order or partitioning.
 
-    Each line draws a waiting time from its content, and the ``size`` shortest win. Lines past a
-    deadline that enough others all but surely meet are dropped early, so that the last step sees
-    about ``size`` rows in all rather than that many per task. Should too few meet it, it is lifted.
+    Each line draws a waiting time from the hash of its content, and the ``size`` shortest win.
+    Only hashes are shuffled; the winners are then fetched by a join with at most ``size`` rows.
+    Lines past a deadline that enough others all but surely meet are dropped early, so that the last
+    step sees about ``size`` rows in all. Should too few meet it, it is lifted.
     """
-    lines = valid_lines(purchases)
+    # Hashing skips nulls, so where they stand is hashed too.
+    content = F.xxhash64(*SAMPLE_COLUMNS, *[F.isnull(name) for name in SAMPLE_COLUMNS])
+    lines = valid_lines(purchases).select(*SAMPLE_COLUMNS, content.alias("content"))
     total = lines.count()
     enough = size + 10 * math.sqrt(size) + 50
     deadline = -math.log1p(-enough / total) if enough < total else math.inf
-    sample = materialize(_shortest_waits(lines, size, seed, deadline))
-    if sample.count() < min(size, total):
-        return _shortest_waits(lines, size, seed, math.inf)
-    return sample
+    winners = materialize(_shortest_waits(lines, size, seed, deadline))
+    if winners.count() < min(size, total):
+        winners = materialize(_shortest_waits(lines, size, seed, math.inf))
+    return (
+        lines.join(F.broadcast(winners.groupBy("content").count()), "content")
+        .groupBy("content", "count")
+        .agg(F.min(F.struct(*SAMPLE_COLUMNS)).alias("line"))
+        .select(F.inline(F.array_repeat("line", F.col("count").cast("int"))))
+    )
 
 
 def price_fit(purchases: DataFrame) -> DataFrame:
@@ -96,17 +106,44 @@ def bulk_discount_by_brand(purchases: DataFrame) -> DataFrame:
 
 
 def quantity_histogram(purchases: DataFrame) -> DataFrame:
-    """Valid lines and their summed prices per quantity, materialized.
+    """Valid lines per quantity, with the sum and the scatter of their prices, materialized.
 
-    Bands and percentiles of quantity follow from this small table without another scan.
+    Bands, percentiles of quantity and the fit follow from this small table without another scan.
     """
+    scatter = F.var_pop(F.col("purchase_price").cast("double")) * F.count("*")
     return materialize(
         valid_lines(purchases)
         .groupBy("quantity")
-        .agg(F.count("*").alias("line_count"), money_sum("purchase_price").alias("price_sum"))
+        .agg(
+            F.count("*").alias("line_count"),
+            money_sum("purchase_price").alias("price_sum"),
+            scatter.alias("price_scatter"),
+        )
     )
 
 
+def histogram_fit(histogram: DataFrame) -> DataFrame:
+    """The ``price_fit`` of the lines that a ``quantity_histogram`` counts."""
+    lines = F.col("line_count")
+    values = [F.col("quantity").cast("double"), F.log1p("quantity"), quotient("price_sum", lines)]
+    means = [F.sum(lines * value) / F.sum(lines) for value in values[:2]]
+    means = histogram.agg(*means, quotient(F.sum("price_sum"), F.sum(lines))).first()
+    quantity, logged, price = (value - mean for value, mean in zip(values, means, strict=True))
+
+    def products(one: Column, other: Column) -> Column:
+        return F.sum(lines * one * other)
+
+    spread = products(quantity, quantity) * (products(price, price) + F.sum("price_scatter"))
+    closeness = clamp(F.try_divide(products(quantity, price), F.sqrt(spread)), -1.0, 1.0)
+    slope = F.when(varies("quantity"), F.try_divide(products(logged, price), products(logged, logged)))
+    return histogram.agg(
+        or_zero(F.sum(lines)).alias("line_count"),
+        F.when(varies("quantity"), closeness).alias("correlation"),
+        slope.alias("slope"),
+        (F.lit(means[2]) - slope * means[1]).alias("intercept"),
+    ).transform(with_change_per_doubling)
+
+
 def fit_curve(
     histogram: DataFrame, fit: DataFrame, points: int = 200, upper: float = 0.99
 ) -> DataFrame:
@@ -187,27 +224,25 @@ def optimal_band(
 
 
 def _shortest_waits(lines: DataFrame, size: int, seed: int, deadline: float) -> DataFrame:
-    """The lines with the shortest exponential waiting times within the deadline.
+    """The ``content`` of the lines with the shortest exponential waiting times within the deadline.
 
     Equal lines are counted first and their times drawn in ascending order, each gap shrunk by the
     copies still waiting. So no more than ``size`` copies of a line are ever spelled out.
     """
-    copies, copy = F.col("count"), F.col("copy")
-    # Hashing skips nulls, so where they stand is hashed too.
-    content = F.xxhash64(*SAMPLE_COLUMNS, *[F.isnull(name) for name in SAMPLE_COLUMNS])
+    content, copies, copy = F.col("content"), F.col("count"), F.col("copy")
 
     def gap(number: Column) -> Column:
         bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), content, number.cast("long")), 11)
         return -F.log((bits + 1) / 2**53) / (copies - number + 1)
 
     return (
-        lines.groupBy(SAMPLE_COLUMNS)
+        lines.groupBy(content)
         .count()
         .where(gap(F.lit(1)) <= deadline)
         .withColumn("copy", F.explode(F.sequence(F.lit(1), F.least(copies, F.lit(size)))))
-        .withColumn("wait", F.sum(gap(copy)).over(Window.partitionBy(SAMPLE_COLUMNS).orderBy(copy)))
+        .withColumn("wait", F.sum(gap(copy)).over(Window.partitionBy(content).orderBy(copy)))
         .where(F.col("wait") <= deadline)
-        .orderBy("wait", *SAMPLE_COLUMNS)
+        .orderBy("wait", content)
         .limit(size)
-        .select(SAMPLE_COLUMNS)
+        .select(content)
     )

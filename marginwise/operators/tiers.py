@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginwise.functions.arithmetic import grid_points, grid_value, or_zero
 from marginwise.functions.statistics import normal_density, t_critical_value, varies
 from marginwise.operators.joins import look_up, stack
-from marginwise.operators.percentiles import percentiles
+from marginwise.operators.percentiles import percentiles, percentiles_of
 from marginwise.schemas import INTEGER, REAL, TEXT, VENDOR_KEY, schema_of
 from marginwise.session import concurrently, materialize, small_frame
 
@@ -117,10 +115,8 @@ def margin_distribution(margins: DataFrame, points: int = 100) -> DataFrame:
     bandwidths past the data. A tier whose margins are all equal has one point and no curve.
     A margin meets only the points that its kernel reaches, which grow fewer as the data grows.
     """
-    spark = margins.sparkSession
     margins = materialize(margins.select("tier", "profit_margin"))
-    measured = concurrently(spark, [partial(_shape, margins, tier) for tier in TIERS])
-    shapes = small_frame(spark, filter(None, measured), _TIER_SHAPE)
+    shapes = _shapes(margins)
 
     value, bandwidth, point = F.col("profit_margin"), F.col("bandwidth"), F.col("point")
     first, last = F.col("lowest") - 2 * bandwidth, F.col("highest") + 2 * bandwidth
@@ -153,15 +149,21 @@ def margin_distribution(margins: DataFrame, points: int = 100) -> DataFrame:
     )
 
 
-def _shape(margins: DataFrame, tier: str) -> tuple | None:
-    """A tier's row of ``_TIER_SHAPE``, or None if it has no margins."""
-    own = margins.where(F.col("tier") == tier)
-    margin = F.col("profit_margin")
+def _shapes(margins: DataFrame) -> DataFrame:
+    """A row of ``_TIER_SHAPE`` for each tier that has margins. The tiers share their scans."""
+    margin, tier = F.col("profit_margin"), F.col("tier")
     bandwidth = F.stddev_samp(margin) * F.pow(F.count(margin), -1 / 5)
-    n, *spread = own.agg(
+    moments = margins.groupBy(tier).agg(
         F.count(margin), F.min(margin), F.max(margin), F.when(varies(F.round(margin, 9)), bandwidth)
-    ).first()
-    if not n:
-        return None
-    quartiles = percentiles(own, "profit_margin", [0.25, 0.5, 0.75])
-    return tier, n, *spread, *[float(quartile.exact) for quartile in quartiles]
+    )
+    apart = margins.select([F.when(tier == each, margin).alias(each) for each in TIERS])
+    spreads, quartiles = concurrently(
+        margins.sparkSession,
+        [moments.collect, lambda: percentiles_of(apart, dict.fromkeys(TIERS, (0.25, 0.5, 0.75)))],
+    )
+    shapes = [
+        (name, n, *spread, *[float(quartile.exact) for quartile in quartiles[name]])
+        for name, n, *spread in spreads
+        if n
+    ]
+    return small_frame(margins.sparkSession, shapes, _TIER_SHAPE)

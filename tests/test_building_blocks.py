@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from marginwise.operators import components
 from marginwise.operators.joins import look_up
 from marginwise.operators.ordering import rank_all
-from marginwise.operators.percentiles import Percentile, percentiles
+from marginwise.operators.percentiles import Percentile, percentiles, percentiles_of
 from marginwise.schemas import INTEGER, MONEY, MONEY_TOTAL, REAL, schema_of
 from marginwise.session import small_frame
 from tests.comparison import assert_rows
@@ -86,6 +86,15 @@ def test_percentiles_skip_nan_and_rows_without_weight(spark):
     assert [cut.exact for cut in percentiles(table, "x", [0, 0.5, 1], "times")] == [3, 4, 5]
 
 
+def test_percentiles_of_columns_of_different_types_share_their_scans(spark):
+    table = spark.range(10**6, 10**6 + 901).selectExpr(
+        "id", "if(id % 2 = 0, -id / 4, NULL) AS even", "cast(NULL AS decimal(9, 2)) AS none"
+    )
+    found = percentiles_of(table, {"id": [0.25, 0.5], "even": [0.5], "none": [0.5]})
+    exact = {name: [cut.exact for cut in cuts] for name, cuts in found.items()}
+    assert exact == {"id": [1_000_225, 1_000_450], "even": [-250_112.5], "none": [None]}
+
+
 def test_a_hot_key_is_split_even_between_aggregates_on_that_key(spark, configure):
     configure(
         {
