@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from marginwise.operators import quality
 from marginwise.schemas import INTEGER, TEXT, schema_of
 from marginwise.session import concurrently, small_frame
-from marginwise.sources.database import Database
+from marginwise.sources.database import Database, conversions
 
 log = logging.getLogger(__name__)
 
@@ -23,11 +23,19 @@ def quarantine_table(raw_table: str) -> str:
     return f"{raw_table}_quarantine"
 
 
+def unconverted_table(raw_table: str) -> str:
+    return f"{raw_table}_unconverted"
+
+
 def validate_raw_tables(database: Database) -> DataFrame:
     """Copy each raw table's failing rows to its quarantine table, and count rows by status.
 
     The raw tables stay as they are. Each is scanned once: failures are counted in the quarantine,
-    and the table's size comes from its Parquet footers.
+    and the table's size comes from its Parquet footers. A table's own ``status`` column is kept,
+    and the finding is then called ``check_status``.
+
+    Dates are no reason to fail, but one such as ``03/01/2025`` reads as null and drops out of dated
+    analyses. Such values are counted in ``unconverted_table``, with a warning.
     """
     tables = database.raw_tables(quality.CHECKED_COLUMNS).by_name()
     reports = concurrently(
@@ -37,9 +45,28 @@ def validate_raw_tables(database: Database) -> DataFrame:
 
 
 def _validate(database: Database, name: str, table: DataFrame) -> list[tuple[str, str, int]]:
-    failing = quality.with_status(name, table).where(F.col("status") != quality.OK)
+    _report_unconverted(database, name)
+    label = "status"
+    while label in map(str.lower, table.columns):
+        label = f"check_{label}"
+    failing = table.withColumn(label, quality.status_of(name)).where(F.col(label) != quality.OK)
     quarantined = database.replace(quarantine_table(name), failing)
-    counts = dict(quarantined.groupBy("status").count().collect())
+    counts = dict(quarantined.groupBy(label).count().collect())
     counts[quality.OK] = table.count() - sum(counts.values())
     log.info("Checked %s: %s", name, counts)
     return [(name, status, count) for status, count in sorted(counts.items()) if count]
+
+
+def _report_unconverted(database: Database, name: str) -> None:
+    stored = database.raw_as_stored(name)
+    lost = [
+        F.when(value.isNull(), F.col(column).cast(TEXT)).alias(column)
+        for column, value in conversions(name, stored).items()
+    ]
+    if not lost:
+        return
+    values = stored.select(lost).unpivot([], None, "column_name", "value").dropna()
+    counted = values.groupBy("column_name", "value").agg(F.count("*").alias("row_count"))
+    (total,) = database.replace(unconverted_table(name), counted).agg(F.sum("row_count")).first()
+    if total:
+        log.warning("%d values of %s read as null; see %s", total, name, unconverted_table(name))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginwise.functions.arithmetic import all_present, or_zero, percent
@@ -29,8 +29,8 @@ _VALUE_RULES = {
 }
 
 
-def with_status(name: str, table: DataFrame) -> DataFrame:
-    """Add to the rows of a raw table the first check that each fails, or 'ok', as ``status``.
+def status_of(name: str) -> Column:
+    """The first check that a row of the raw table fails, or 'ok'.
 
     Returns and repeated rows are part of normal trade and pass.
     """
@@ -39,7 +39,7 @@ def with_status(name: str, table: DataFrame) -> DataFrame:
     )
     for label, condition in _VALUE_RULES[name].items():
         status = status.when(F.expr(condition), label)
-    return table.withColumn("status", status.otherwise(OK))
+    return status.otherwise(OK)
 
 
 def key_violations(purchase_prices: DataFrame, vendor_invoice: DataFrame) -> DataFrame:
