@@ -8,6 +8,7 @@ import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,16 +16,20 @@ from pyspark.sql import functions as F
 
 from marginwise.errors import InputError
 from marginwise.jobs import publish
-from marginwise.jobs.dashboard import snapshot_dashboard
+from marginwise.jobs.dashboard import export_selection, snapshot_dashboard
 from marginwise.jobs.incremental import merge_delivery
 from marginwise.jobs.ingest import ingest_folder
-from marginwise.jobs.profile import profile_database
+from marginwise.jobs.price_changes import merge_price_changes
+from marginwise.jobs.profile import catalog_database, profile_database
+from marginwise.jobs.reload import reload_changed
 from marginwise.jobs.report import answer_business_questions
+from marginwise.jobs.retention import apply_retention
 from marginwise.jobs.validate import validate_raw_tables
 from marginwise.operators.dashboard import Selection
 from marginwise.plans.catalog import ready_made_queries
 from marginwise.schemas import RAW_SCHEMAS
 from marginwise.session import build_session
+from marginwise.sources import files
 from marginwise.sources.csv_extract import rejected_records
 from marginwise.sources.database import Database
 from marginwise.streaming import extracts, invoices, sales
@@ -94,6 +99,11 @@ def build_parser() -> ArgumentParser:
     )
     sub.add_argument("folder", help="the folder of CSV extracts")
 
+    sub = command(
+        "reload", "load only the extracts that changed", lambda db, a: reload_changed(db, a.folder)
+    )
+    sub.add_argument("folder", help="the folder of CSV extracts")
+
     sub = command(
         "rejects",
         "list the records that keep CSV extracts from loading",
@@ -102,8 +112,12 @@ def build_parser() -> ArgumentParser:
     sub.add_argument("folder", help="the folder of CSV extracts")
 
     command("profile", "list the tables and store previews", lambda db, _: profile_database(db))
+    command("catalog", "list every table's columns and gaps", lambda db, _: catalog_database(db))
     command("validate", "quarantine flawed raw rows", lambda db, _: validate_raw_tables(db))
 
+    sub = command("retain", "archive old raw rows", lambda db, a: apply_retention(db, a.cutoff))
+    sub.add_argument("cutoff", type=date.fromisoformat, help="the first day that stays live")
+
     sub = command("publish", "rebuild the summary", lambda db, a: _PUBLISHERS[a.form](db))
     sub.add_argument("--form", choices=_PUBLISHERS, default="standard")
 
@@ -122,6 +136,10 @@ def build_parser() -> ArgumentParser:
     sub.add_argument("delivery", help="a folder with new rows of any of the raw tables")
     sub.add_argument("--batch", required=True, help="a name under which it is merged only once")
 
+    sub = command("reprice", "merge changes to the price list into the summary", _reprice)
+    sub.add_argument("changes", help="a Parquet file or folder of changes")
+    sub.add_argument("--batch", required=True, help="a name under which it is merged only once")
+
     sub = command(
         "export", "write the summary as CSV", lambda db, a: publish.export_summary(db, a.path)
     )
@@ -129,12 +147,14 @@ def build_parser() -> ArgumentParser:
 
     command("report", "answer the business questions", lambda db, _: answer_business_questions(db))
 
-    sub = command("dashboard", "store the dashboard's tables for a selection", _dashboard)
-    sub.add_argument("--vendor", action="append", default=[], help="a vendor name; may repeat")
-    sub.add_argument("--brand", action="append", default=[], type=int, help="may repeat")
-    sub.add_argument("--min-margin", type=float, default=Selection.min_margin, help="in percent")
-    sub.add_argument("--drill-into", help="the vendor name to drill into")
-    sub.add_argument("--fallback-csv", help="an export to read if no summary is stored")
+    for name, purpose, job in (
+        ("dashboard", "store the dashboard's tables for a selection", snapshot_dashboard),
+        ("audit", "store a selection's cards, drill-down and audit table as text", export_selection),
+    ):
+        sub = command(name, purpose, partial(_for_selection, job))
+        _add_selection(sub)
+        sub.add_argument("--drill-into", help="the vendor name to drill into")
+        sub.add_argument("--fallback-csv", help="an export to read if no summary is stored")
 
     sub = command("sql", "run a statement over the tables", _sql)
     sub.add_argument("statement")
@@ -155,6 +175,7 @@ def build_parser() -> ArgumentParser:
     sub = command("query", "run a ready-made query; the database is only read", _query)
     sub.add_argument("name", choices=queries, metavar="name", help="one of the queries below")
     _add_settings(sub, "a parameter of the query, such as vendor=4466 or as_of=2025-06-30")
+    _add_selection(sub)
     sub.epilog = "\n".join(f"{name:28} {query.__doc__}" for name, query in queries.items())
     return parser
 
@@ -168,6 +189,12 @@ def _add_common_arguments(parser: ArgumentParser) -> None:
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
 
 
+def _add_selection(parser: ArgumentParser) -> None:
+    parser.add_argument("--vendor", action="append", default=[], help="a vendor name; may repeat")
+    parser.add_argument("--brand", action="append", default=[], type=int, help="may repeat")
+    parser.add_argument("--min-margin", type=float, default=Selection.min_margin, help="in percent")
+
+
 def _add_interval(parser: ArgumentParser) -> None:
     parser.add_argument("--interval", help="keep running, with a batch every '1 minute' or so")
 
@@ -184,9 +211,19 @@ def _add_settings(parser: ArgumentParser, purpose: str) -> None:
     )
 
 
-def _dashboard(database: Database, args: Namespace) -> DataFrame:
-    selection = Selection(args.vendor, args.brand, args.min_margin)
-    return snapshot_dashboard(database, selection, args.drill_into, args.fallback_csv)
+def _selection(args: Namespace) -> Selection:
+    return Selection(tuple(args.vendor), tuple(args.brand), args.min_margin)
+
+
+def _for_selection(job: Callable[..., DataFrame], database: Database, args: Namespace) -> DataFrame:
+    return job(database, _selection(args), args.drill_into, args.fallback_csv)
+
+
+def _reprice(database: Database, args: Namespace) -> DataFrame:
+    if not files.exists(database.spark, args.changes):
+        raise FileNotFoundError(f"No such table: {args.changes}")
+    changes = database.spark.read.parquet(files.literal(args.changes))
+    return merge_price_changes(database, changes, args.batch)
 
 
 def _sql(database: Database, args: Namespace) -> DataFrame:
@@ -213,14 +250,18 @@ def _stream_extract(database: Database, args: Namespace) -> DataFrame:
 
 
 def _query(database: Database, args: Namespace) -> DataFrame:
-    """Each parameter is converted to the type of its default."""
+    """Each parameter is converted to the type of its default, or stays text without one."""
     query = ready_made_queries()[args.name]
     kinds = {
-        name: type(parameter.default)
+        name: str if parameter.default is None else type(parameter.default)
         for name, parameter in inspect.signature(query).parameters.items()
         if parameter.default is not parameter.empty
     }
     parameters = {}
+    if kinds.pop("selection", None):
+        parameters["selection"] = _selection(args)
+    elif _selection(args) != Selection():
+        raise InputError(f"{args.name} takes no --vendor, --brand or --min-margin")
     for name, text in args.set:
         if name not in kinds:
             raise InputError(f"{args.name} has no parameter {name}; it has {list(kinds)}")
@@ -229,4 +270,4 @@ def _query(database: Database, args: Namespace) -> DataFrame:
             parameters[name] = convert(text)
         except ValueError as error:
             raise InputError(f"Cannot set {name}: {error}") from error
-    return query(database.spark, database.raw_location, **parameters)
+    return query(database.spark, database, **parameters)

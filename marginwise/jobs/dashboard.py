@@ -12,7 +12,7 @@ from marginwise.operators import dashboard
 from marginwise.operators.dashboard import Selection
 from marginwise.operators.joins import stack
 from marginwise.schemas import SUMMARY_TABLE
-from marginwise.session import concurrently
+from marginwise.session import concurrently, materialize
 from marginwise.sources.database import Database
 from marginwise.sources.summary_store import load_summary
 
@@ -20,6 +20,19 @@ log = logging.getLogger(__name__)
 
 DRILLDOWN_BRANDS = 15
 
+_SPEND = "total_purchase_dollars"
+_DISPLAYED = (
+    "rank",
+    "vendor_number",
+    "vendor_name",
+    "brand",
+    _SPEND,
+    "total_sales_dollars",
+    "gross_profit",
+    "profit_margin",
+    "stock_turnover",
+)
+
 
 def snapshot_dashboard(
     database: Database,
@@ -30,30 +43,28 @@ def snapshot_dashboard(
     """Replace the dashboard's tables, and return the ranked entries of its panels.
 
     Stored are the ``filter_options``, the selected ``rows``, the whole ``vendor_rollup`` and
-    ``brand_rollup``, and the ``panels``. The drill-down shows the vendor name ``drill_into``, or
-    the best seller. An empty selection empties the tables, so that nothing stale is shown.
+    ``brand_rollup``, the headline ``cards``, the ``vendor_cards`` and the ``panels``. The last two
+    drill into the vendor name ``drill_into``, or the best seller. An empty selection empties the
+    tables, so that nothing stale is shown.
     """
-    summary, source = load_summary(database, fallback_csv)
-    if source == "none":
-        raise MissingInputError("Neither a table nor a CSV export exists for", [SUMMARY_TABLE])
-    log.info("Reading the summary from its %s", source)
+    summary = _summary(database, fallback_csv)
 
     def store(name: str, rows: DataFrame) -> DataFrame:
         return database.replace(f"dashboard_{name}", rows)
 
     def store_selection() -> DataFrame:
         rows = store("rows", dashboard.select_rows(summary, selection))
-        vendors, brands, is_empty = concurrently(
+        vendors, brands, cards = concurrently(
             database.spark,
             [
                 lambda: store("vendor_rollup", dashboard.vendor_rollup(rows)),
                 lambda: store("brand_rollup", dashboard.brand_rollup(rows)),
-                rows.isEmpty,
+                lambda: store("cards", _cards(rows)),
             ],
         )
-        if is_empty:
-            log.warning("No summary rows match %s", selection or Selection())
-        return store("panels", _panels(rows, vendors, brands, drill_into))
+        leader = store("vendor_cards", dashboard.vendor_cards(vendors, drill_into))
+        _warn_if_empty(cards, leader, selection, drill_into)
+        return store("panels", _panels(rows, vendors, brands, cards, leader))
 
     panels, _ = concurrently(
         database.spark,
@@ -62,8 +73,66 @@ def snapshot_dashboard(
     return panels
 
 
+def export_selection(
+    database: Database,
+    selection: Selection | None = None,
+    drill_into: str | None = None,
+    fallback_csv: str | None = None,
+) -> DataFrame:
+    """Replace a selection's tables of display text, and return the entries of all its panels.
+
+    Stored are the whole ``audit`` table and the ``display`` panels: the headline 'cards', the
+    'vendor_cards' and full 'drilldown' of ``drill_into``, and the main columns of the 'audit'.
+    """
+    rows = dashboard.select_rows(_summary(database, fallback_csv), selection)
+    audit, cards, leader = concurrently(
+        database.spark,
+        [
+            lambda: database.replace("dashboard_audit", dashboard.audit_report(rows)),
+            lambda: materialize(_cards(rows).withColumnRenamed("avg_margin", "profit_margin")),
+            lambda: materialize(dashboard.vendor_cards(dashboard.vendor_rollup(rows), drill_into)),
+        ],
+    )
+    _warn_if_empty(cards, leader, selection, drill_into)
+    first = F.lit(1).cast("long")
+    figures = {
+        "cards": cards.withColumn("rank", first),
+        "vendor_cards": leader.withColumn("rank", first).drop("vendor_number", _SPEND),
+        "drilldown": dashboard.vendor_drilldown(rows, leader),
+    }
+    texts = {name: dashboard.as_display_text(each) for name, each in figures.items()}
+    panels = stack(
+        each.select(F.lit(name).alias("panel"), *filter(_DISPLAYED.__contains__, each.columns))
+        for name, each in (texts | {"audit": audit}).items()
+    )
+    return database.replace("dashboard_display", panels.select("panel", *_DISPLAYED))
+
+
+def _summary(database: Database, fallback_csv: str | None) -> DataFrame:
+    summary, source = load_summary(database, fallback_csv)
+    if source == "none":
+        raise MissingInputError("Neither a table nor a CSV export exists for", [SUMMARY_TABLE])
+    log.info("Reading the summary from its %s", source)
+    return summary
+
+
+def _cards(rows: DataFrame) -> DataFrame:
+    return dashboard.kpi_totals(rows).where(F.col("row_count") > 0)
+
+
+def _warn_if_empty(
+    cards: DataFrame, leader: DataFrame, selection: Selection | None, drill_into: str | None
+) -> None:
+    if not leader.isEmpty():
+        return
+    if cards.isEmpty():
+        log.warning("No summary rows match %s", selection or Selection())
+    else:
+        log.warning("No selected row has the vendor name %r", drill_into)
+
+
 def _panels(
-    rows: DataFrame, vendors: DataFrame, brands: DataFrame, drill_into: str | None
+    rows: DataFrame, vendors: DataFrame, brands: DataFrame, cards: DataFrame, leader: DataFrame
 ) -> DataFrame:
     def panel(name: str, entries: DataFrame, label: Column, margin: str) -> DataFrame:
         return entries.select(
@@ -76,8 +145,8 @@ def _panels(
         )
 
     brand, vendor = F.col("brand"), F.col("vendor_name")
-    totals = dashboard.kpi_totals(rows).where(F.col("row_count") > 0).withColumn("rank", F.lit(1))
-    drilldown = dashboard.vendor_drilldown(rows, vendors, drill_into, DRILLDOWN_BRANDS)
+    totals = cards.withColumn("rank", F.lit(1))
+    drilldown = dashboard.vendor_drilldown(rows, leader, k=DRILLDOWN_BRANDS)
     return stack(
         [
             panel("totals", totals, F.lit("All"), "avg_margin"),

@@ -2,19 +2,54 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from marginwise.errors import InputError
+from marginwise.functions.text import quoted
 from marginwise.operators import explore
+from marginwise.operators.joins import stack
 from marginwise.sources.database import Database
 
 PREVIEW_TABLE = "table_previews"
 
 
-def profile_database(database: Database, preview_rows: int = 5) -> DataFrame:
+def profile_database(
+    database: Database, preview_rows: int = 5, only: Collection[str] | None = None
+) -> DataFrame:
     """Return each table's size and columns, and store a few of its rows in ``PREVIEW_TABLE``."""
-    tables = {name: rows for name, rows in database.read_all().items() if name != PREVIEW_TABLE}
+    return explore.table_profile(_previewed_tables(database, preview_rows, only))
+
+
+def catalog_database(database: Database, preview_rows: int = 5) -> DataFrame:
+    """Like ``profile_database``, with a row per column that also counts its missing values.
+
+    A table that was loaded from a CSV file is described by the fields of that file's header.
+    """
+    return stack(
+        explore.column_profile(name, *_as_delivered(database, name, rows))
+        for name, rows in _previewed_tables(database, preview_rows).items()
+    )
+
+
+def _previewed_tables(
+    database: Database, preview_rows: int, only: Collection[str] | None = None
+) -> dict[str, DataFrame]:
+    names = [name for name in database.tables() if only is None or name in only]
+    tables = database.read_many(name for name in names if name != PREVIEW_TABLE)
     if not tables:
         raise InputError(f"There are no tables in {database.location}")
     database.replace(PREVIEW_TABLE, explore.table_previews(tables, preview_rows))
-    return explore.table_profile(tables)
+    return tables
+
+
+def _as_delivered(database: Database, name: str, rows: DataFrame) -> tuple[DataFrame, list[str]]:
+    """The columns to describe and their names. Once rows are added, the header no longer tells."""
+    version = database.table(name).version() if database.owns(name) else None
+    if version is None or version.additions or "header" not in version.note:
+        return rows, rows.columns
+    positions = version.note["positions"]
+    in_order = sorted(positions, key=positions.get)
+    return rows.select([F.col(quoted(each)) for each in in_order]), version.note["header"]

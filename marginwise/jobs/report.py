@@ -12,6 +12,9 @@
 11       How do top and low vendors' margins spread?           tier_distribution
 12       How sure are we of their mean margins?                tier_intervals
 =======  ====================================================  ================================
+
+The scatter charts of 5 and 6 are drawn from scatter_points, promotion_thresholds, price_curve and
+purchase_sample.
 """
 
 from __future__ import annotations
@@ -41,20 +44,25 @@ def answer_business_questions(database: Database) -> DataFrame:
 
     The summary's files are listed once, so every answer describes the same snapshot.
     """
-    summary = stored_summary(database)
-    purchases = database.raw("purchases")
+    summary, purchases = stored_summary(database), database.raw("purchases")
     answers: dict[str, DataFrame] = {}
+    store = partial(_store, database, answers)
+    topics = [partial(_prices_and_charts, purchases), _sales_leaders, _spend, _stock, _tiers]
+    concurrently(database.spark, [partial(topic, summary, store) for topic in topics])
+    return _headline(answers)
 
-    def store(name: str, rows: DataFrame) -> DataFrame:
-        answers[name] = database.replace(answer_table(name), rows)
-        return answers[name]
 
-    topics = [_sales_leaders, _spend, _promotion, _turnover, _locked_capital, _tiers]
-    concurrently(
-        database.spark,
-        [partial(_bulk_buying, purchases, store), *[partial(t, summary, store) for t in topics]],
-    )
-    return _headline(answers)
+def store_chart_data(database: Database) -> DataFrame:
+    """Replace only answers 5 to 7 and the data of their charts, and return all the points."""
+    summary, purchases = stored_summary(database), database.raw("purchases")
+    return _prices_and_charts(purchases, summary, partial(_store, database, {}))
+
+
+def _store(
+    database: Database, answers: dict[str, DataFrame], name: str, rows: DataFrame
+) -> DataFrame:
+    answers[name] = database.replace(answer_table(name), rows)
+    return answers[name]
 
 
 def _sales_leaders(summary: DataFrame, store: Store) -> None:
@@ -68,23 +76,50 @@ def _spend(summary: DataFrame, store: Store) -> None:
     store("spend_concentration", concentration.spend_concentration(pareto))
 
 
-def _promotion(summary: DataFrame, store: Store) -> None:
-    store("promotion_candidates", performance.promotion_candidates(summary))
+def _prices_and_charts(purchases: DataFrame, summary: DataFrame, store: Store) -> DataFrame:
+    brands, *_ = concurrently(
+        summary.sparkSession,
+        [
+            lambda: _promotion(summary, store),
+            lambda: _bulk_buying(purchases, store),
+            lambda: store("purchase_sample", pricing.sample_lines(purchases)),
+        ],
+    )
+    prices = pricing.valid_lines(purchases).groupBy("quantity", "purchase_price").count()
+    chart = F.lit("bulk_price").alias("chart")
+    prices = prices.select(chart, *_point("quantity", "purchase_price", F.col("count"), F.lit(False)))
+    return store("scatter_points", stack([brands, prices]))
+
+
+def _point(x: str, y: str, count: Column, highlighted: Column) -> list[Column]:
+    return [
+        F.col(x).cast("double").alias("x"),
+        F.col(y).cast("double").alias("y"),
+        count.cast("long").alias("point_count"),
+        highlighted.alias("highlighted"),
+    ]
+
+
+def _promotion(summary: DataFrame, store: Store) -> DataFrame:
+    """Store the candidates and their thresholds, and return the points that they stand out from."""
+    screen = performance.PromotionScreen.of(summary)
+    store("promotion_candidates", screen.candidates())
+    one_row = summary.sparkSession.range(1, numPartitions=1).select()
+    store("promotion_thresholds", one_row.withColumns(screen.thresholds()))
+    point = _point("total_sales_dollars", "profit_margin", F.lit(1), screen.passes())
+    return screen.pairs.select(F.lit("brand_margin").alias("chart"), "brand", "vendor_name", *point)
 
 
 def _bulk_buying(purchases: DataFrame, store: Store) -> None:
-    fit = store("price_fit", pricing.price_fit(purchases))
     histogram = pricing.quantity_histogram(purchases)
+    fit = store("price_fit", pricing.histogram_fit(histogram))
     store("price_curve", pricing.fit_curve(histogram, fit))
     bands = store("quantity_bands", pricing.quantity_bands(histogram))
     store("optimal_band", pricing.optimal_band(bands, fit))
 
 
-def _turnover(summary: DataFrame, store: Store) -> None:
+def _stock(summary: DataFrame, store: Store) -> None:
     store("low_turnover_vendors", inventory.low_turnover_vendors(summary))
-
-
-def _locked_capital(summary: DataFrame, store: Store) -> None:
     store("locked_capital", inventory.locked_capital_pareto(summary))
 
 

@@ -118,6 +118,13 @@ def top_brands_by_profit(brands: DataFrame, k: int = 10) -> DataFrame:
     return top(shown, [F.desc("gross_profit"), *_by_sales("brand")], k)
 
 
+def vendor_cards(vendors: DataFrame, vendor_name: str | None = None) -> DataFrame:
+    """The best-selling row of a ``vendor_rollup``, among all or among those with one name."""
+    if vendor_name is not None:
+        vendors = vendors.where(F.col("vendor_name") == vendor_name)
+    return vendors.orderBy(*_by_sales(*VENDOR_KEY)).limit(1)
+
+
 def vendor_drilldown(
     rows: DataFrame, vendors: DataFrame, vendor_name: str | None = None, k: int | None = None
 ) -> DataFrame:
@@ -126,9 +133,7 @@ def vendor_drilldown(
     ``vendors`` is the ``vendor_rollup`` of ``rows``, and the name defaults to its best seller.
     Where several vendor numbers share the name, the headline is that of the best-selling one.
     """
-    if vendor_name is not None:
-        vendors = vendors.where(F.col("vendor_name") == vendor_name)
-    leader = vendors.orderBy(*_by_sales(*VENDOR_KEY)).first()
+    leader = vendor_cards(vendors, vendor_name).first()
 
     def headline(name: str) -> Column:
         return F.lit(leader[name] if leader else None).cast(vendors.schema[name].dataType)
@@ -164,13 +169,19 @@ def audit_report(rows: DataFrame) -> DataFrame:
         "total_purchase_quantity",
         "purchase_price",
     )
+    return as_display_text(rank_all(rows, order).rows)
+
+
+def as_display_text(rows: DataFrame) -> DataFrame:
+    """The rows with whichever money, percentages and ratios of the summary they have as text."""
     totals = [field.name for field in SUMMARY_SCHEMA if field.dataType == MONEY_TOTAL]
-    return rank_all(rows, order).rows.withColumns(
+    texts = (
         {name: format_money(name) for name in totals}
         | {name: format_money(name, places=2) for name in ("purchase_price", "actual_price")}
         | {name: format_multiple(name) for name in ("stock_turnover", "sales_to_purchase_ratio")}
         | {"profit_margin": format_percent("profit_margin")}
     )
+    return rows.withColumns({name: texts[name] for name in rows.columns if name in texts})
 
 
 def _by_sales(*tie_breakers: str) -> list[Column | str]:

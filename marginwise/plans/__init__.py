@@ -1,4 +1,4 @@
-"""Ready-made queries: each takes a session and a folder of raw Parquet tables.
+"""Ready-made queries: each takes a session and a folder of raw Parquet tables, or a database.
 
 They wire sources, operators and jobs together with the usual parameters, and return money as
 doubles for charts and spreadsheets. Analyses of the summary read it from the folder if it has been

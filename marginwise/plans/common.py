@@ -15,46 +15,53 @@ from marginwise.session import concurrently, materialize, scratch_path
 from marginwise.sources.database import Database
 from marginwise.sources.summary_store import stored_summary
 
+# A folder of tables, or a database that may also draw on a second one.
+Source = str | Database
 
-def scratch_database(spark: SparkSession, data_dir: str | None = None) -> Database:
+
+def open_database(spark: SparkSession, data_dir: Source) -> Database:
+    return data_dir if isinstance(data_dir, Database) else Database(spark, data_dir)
+
+
+def scratch_database(spark: SparkSession, data_dir: Source | None = None) -> Database:
     """A new database in the shared folder, which reads its raw tables from ``data_dir``."""
     return Database(spark, scratch_path(spark, "database"), data_dir)
 
 
-def published_database(spark: SparkSession, data_dir: str) -> Database:
+def published_database(spark: SparkSession, data_dir: Source) -> Database:
     """A ``scratch_database`` in which the summary has been published."""
     database = scratch_database(spark, data_dir)
     publish_summary(database)
     return database
 
 
-def raw_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return Database(spark, data_dir).raw(name)
+def raw_table(spark: SparkSession, data_dir: Source, name: str) -> DataFrame:
+    return open_database(spark, data_dir).raw(name)
 
 
-def some_raw_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+def some_raw_tables(spark: SparkSession, data_dir: Source, *names: str) -> list[DataFrame]:
     return concurrently(spark, [partial(raw_table, spark, data_dir, name) for name in names])
 
 
-def raw_tables(spark: SparkSession, data_dir: str) -> RawTables:
-    return Database(spark, data_dir).raw_tables()
+def raw_tables(spark: SparkSession, data_dir: Source) -> RawTables:
+    return open_database(spark, data_dir).raw_tables()
 
 
-def lazy_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def lazy_summary(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The summary published in the folder or, failing that, a plan that builds it.
 
     Spark drops those of the plan's joins whose columns go unused.
     """
-    database = Database(spark, data_dir)
+    database = open_database(spark, data_dir)
     if database.exists(SUMMARY_TABLE):
         return stored_summary(database)
     return build_summary(database.raw_tables())
 
 
-def summary_snapshot(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+def summary_snapshot(spark: SparkSession, data_dir: Source, *columns: str) -> DataFrame:
     """Some columns of the summary for reading several times, built no more than once."""
     rows = lazy_summary(spark, data_dir).select(*columns)
-    return rows if Database(spark, data_dir).exists(SUMMARY_TABLE) else materialize(rows)
+    return rows if open_database(spark, data_dir).exists(SUMMARY_TABLE) else materialize(rows)
 
 
 def as_doubles(rows: DataFrame, *exempt: str) -> DataFrame:

@@ -1,84 +1,121 @@
-"""The panels and tables of the dashboard, for its default selection."""
+"""The panels and tables of the dashboard, for its default or any other selection."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from marginwise.jobs.dashboard import snapshot_dashboard
+from marginwise.jobs.dashboard import export_selection, snapshot_dashboard
 from marginwise.operators import dashboard, performance
 from marginwise.operators.dashboard import Selection
-from marginwise.plans.common import as_doubles, lazy_summary, published_database, summary_snapshot
+from marginwise.plans.common import (
+    Source,
+    as_doubles,
+    lazy_summary,
+    published_database,
+    summary_snapshot,
+)
 from marginwise.session import materialize
+from marginwise.sources.summary_store import stored_summary
 
+_DEFAULT = Selection()
+_LEADERS_MIN_MARGIN = 20
 
-def distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def distinct_values(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The vendor names and brands that the filters offer."""
     return dashboard.filter_options(lazy_summary(spark, data_dir))
 
 
-def summary_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+def summary_filter(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The default selection, and two narrowed to the ten best-selling vendors and brands."""
     summary = summary_snapshot(spark, data_dir, "*")
-    names, brands = (
-        [row[column] for row in performance.sales_leaders(summary, column).collect()]
-        for column in ("vendor_name", "brand")
-    )
+    names, brands = (_best_sellers(summary, column) for column in ("vendor_name", "brand"))
     selections = {
         "default": Selection(),
-        "vendors": Selection(names, min_margin=20),
+        "vendors": Selection(names, min_margin=_LEADERS_MIN_MARGIN),
         "vendors_and_brands": Selection(names, brands, min_margin=0),
     }
     return as_doubles(dashboard.select_many(summary, selections))
 
 
-def kpi_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_totals(spark: SparkSession, data_dir: Source, selection: Selection = _DEFAULT) -> DataFrame:
     """The headline cards: sales, profit, spend and mean margin."""
-    return as_doubles(dashboard.kpi_totals(_selected(spark, data_dir)))
+    return as_doubles(dashboard.kpi_totals(_selected(spark, data_dir, selection)))
 
 
-def vendor_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def vendor_rollup(
+    spark: SparkSession, data_dir: Source, selection: Selection = _DEFAULT
+) -> DataFrame:
     """Totals, margin and turnover per vendor."""
-    return as_doubles(dashboard.vendor_rollup(_selected(spark, data_dir)))
+    return as_doubles(dashboard.vendor_rollup(_selected(spark, data_dir, selection)))
 
 
-def brand_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def brand_rollup(
+    spark: SparkSession, data_dir: Source, selection: Selection = _DEFAULT
+) -> DataFrame:
     """Totals and mean margin per brand."""
-    return as_doubles(dashboard.brand_rollup(_selected(spark, data_dir)))
+    return as_doubles(dashboard.brand_rollup(_selected(spark, data_dir, selection)))
 
 
-def vendor_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def vendor_leaderboard(
+    spark: SparkSession, data_dir: Source, selection: Selection = _DEFAULT
+) -> DataFrame:
     """The twelve best-selling vendors."""
-    vendors = dashboard.vendor_rollup(_selected(spark, data_dir))
+    vendors = dashboard.vendor_rollup(_selected(spark, data_dir, selection))
     return as_doubles(dashboard.vendor_leaderboard(vendors))
 
 
-def brand_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+def brand_mix(spark: SparkSession, data_dir: Source, selection: Selection = _DEFAULT) -> DataFrame:
     """The fifteen best-selling brands under their common total."""
-    brands = dashboard.brand_rollup(_selected(spark, data_dir))
+    brands = dashboard.brand_rollup(_selected(spark, data_dir, selection))
     return as_doubles(dashboard.brand_mix(brands.drop("total_purchase_dollars", "avg_margin")))
 
 
-def top_brands_by_profit(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_brands_by_profit(
+    spark: SparkSession, data_dir: Source, selection: Selection = _DEFAULT
+) -> DataFrame:
     """The ten brands with the highest gross profit."""
-    brands = dashboard.brand_rollup(_selected(spark, data_dir))
+    brands = dashboard.brand_rollup(_selected(spark, data_dir, selection))
     return as_doubles(dashboard.top_brands_by_profit(brands))
 
 
-def vendor_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The brands of the best-selling vendor name, beside its headline figures."""
-    rows = materialize(_selected(spark, data_dir))
-    return as_doubles(dashboard.vendor_drilldown(rows, dashboard.vendor_rollup(rows)))
+def vendor_drilldown(
+    spark: SparkSession,
+    data_dir: Source,
+    selection: Selection = _DEFAULT,
+    vendor_name: str | None = None,
+) -> DataFrame:
+    """The brands of a vendor name, by default the best seller, beside its headline figures."""
+    rows = materialize(_selected(spark, data_dir, selection))
+    return as_doubles(dashboard.vendor_drilldown(rows, dashboard.vendor_rollup(rows), vendor_name))
 
 
-def audit_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_report(
+    spark: SparkSession, data_dir: Source, selection: Selection = _DEFAULT
+) -> DataFrame:
     """Every selected row by sales, formatted for reading."""
-    return dashboard.audit_report(_selected(spark, data_dir))
+    summary = summary_snapshot(spark, data_dir, "*")
+    return dashboard.audit_report(dashboard.select_rows(summary, selection))
 
 
-def dashboard_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_snapshot(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The entries of all panels, as stored for the dashboard."""
     return as_doubles(snapshot_dashboard(published_database(spark, data_dir)))
 
 
-def _selected(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dashboard.select_rows(lazy_summary(spark, data_dir))
+def dashboard_selection_export(spark: SparkSession, data_dir: Source) -> DataFrame:
+    """Cards, a drill-down and the audit table as text, for the ten best sellers' good margins."""
+    database = published_database(spark, data_dir)
+    summary = stored_summary(database)
+    selection = Selection(_best_sellers(summary, "vendor_name"), min_margin=_LEADERS_MIN_MARGIN)
+    (last_name,) = dashboard.select_rows(summary, selection).agg(F.max("vendor_name")).first()
+    return export_selection(database, selection, last_name)
+
+
+def _best_sellers(summary: DataFrame, column: str) -> list:
+    return [row[column] for row in performance.sales_leaders(summary, column).collect()]
+
+
+def _selected(spark: SparkSession, data_dir: Source, selection: Selection) -> DataFrame:
+    return dashboard.select_rows(lazy_summary(spark, data_dir), selection)

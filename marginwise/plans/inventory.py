@@ -8,37 +8,37 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marginwise.models.demand import forecast_brand_demand
 from marginwise.operators import inventory
-from marginwise.plans.common import as_doubles, lazy_summary, raw_table, some_raw_tables
+from marginwise.plans.common import Source, as_doubles, lazy_summary, raw_table, some_raw_tables
 
 
-def vendor_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+def vendor_turnover(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Units sold over units bought per vendor."""
     return inventory.vendor_turnover(lazy_summary(spark, data_dir))
 
 
-def low_turnover_vendors(spark: SparkSession, data_dir: str) -> DataFrame:
+def low_turnover_vendors(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Vendors of some volume whose stock turns slowest."""
     return inventory.low_turnover_vendors(lazy_summary(spark, data_dir))
 
 
-def locked_capital(spark: SparkSession, data_dir: str) -> DataFrame:
+def locked_capital(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The money tied up in each vendor's unsold stock."""
     return inventory.locked_capital(lazy_summary(spark, data_dir))
 
 
-def locked_capital_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
+def locked_capital_pareto(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Vendors ranked by locked capital, with own and running shares."""
     pareto = inventory.locked_capital_pareto(lazy_summary(spark, data_dir))
     return pareto.drop("unsold_qty", "avg_unit_cost")
 
 
-def slow_moving_brands(spark: SparkSession, data_dir: str) -> DataFrame:
+def slow_moving_brands(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Brands with weak turnover or with sales below their spend."""
     return as_doubles(inventory.slow_moving_brands(lazy_summary(spark, data_dir)))
 
 
 def unsold_stock_aging(
-    spark: SparkSession, data_dir: str, as_of: date = date(2025, 12, 31)
+    spark: SparkSession, data_dir: Source, as_of: date = date(2025, 12, 31)
 ) -> DataFrame:
     """Each vendor's unsold units and their cost by age."""
     tables = some_raw_tables(spark, data_dir, "purchases", "store_sales")
@@ -46,7 +46,7 @@ def unsold_stock_aging(
 
 
 def replenishment_review(
-    spark: SparkSession, data_dir: str, as_of: date = date(2025, 12, 31), recent_days: int = 90
+    spark: SparkSession, data_dir: Source, as_of: date = date(2025, 12, 31), recent_days: int = 90
 ) -> DataFrame:
     """Days of stock per vendor and brand: what to reorder and what to clear."""
     tables = some_raw_tables(spark, data_dir, "purchases", "store_sales")
@@ -54,7 +54,7 @@ def replenishment_review(
 
 
 def brand_demand_forecast(
-    spark: SparkSession, data_dir: str, start: date = date(2025, 10, 1)
+    spark: SparkSession, data_dir: Source, start: date = date(2025, 10, 1)
 ) -> DataFrame:
     """Forecast and actual units per brand for the three months from ``start``."""
     return forecast_brand_demand(raw_table(spark, data_dir, "store_sales"), start)

@@ -4,68 +4,73 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marginwise.jobs.report import answer_business_questions
+from marginwise.jobs.report import answer_business_questions, store_chart_data
 from marginwise.operators import concentration, performance
-from marginwise.plans.common import as_doubles, lazy_summary, published_database
+from marginwise.plans.common import Source, as_doubles, lazy_summary, published_database
 
 
-def profitable_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def profitable_rows(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The summary rows with positive profit, margin and units sold."""
     return as_doubles(performance.profitable_rows(lazy_summary(spark, data_dir)))
 
 
-def quality_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_snapshot(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Size and totals of the summary before and after keeping only profitable rows."""
     return as_doubles(performance.quality_snapshot(lazy_summary(spark, data_dir)))
 
 
-def vendor_profit_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def vendor_profit_report(spark: SparkSession, data_dir: Source) -> DataFrame:
     """All vendor names ranked by gross profit."""
     return as_doubles(performance.vendor_profit_report(lazy_summary(spark, data_dir)))
 
 
-def top_vendors_by_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_vendors_by_sales(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The ten vendor names with the most revenue among profitable rows."""
     return as_doubles(performance.sales_leaders(lazy_summary(spark, data_dir), "vendor_name"))
 
 
-def top_brands_by_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_brands_by_sales(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The ten brands with the most revenue among profitable rows."""
     return as_doubles(performance.sales_leaders(lazy_summary(spark, data_dir), "brand"))
 
 
-def brand_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def brand_performance(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Profitable rows per brand and vendor name."""
     return as_doubles(performance.brand_performance(lazy_summary(spark, data_dir)))
 
 
-def promotion_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+def promotion_candidates(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Brands in the lowest quartile of sales and the highest of margin."""
     return as_doubles(performance.promotion_candidates(lazy_summary(spark, data_dir)))
 
 
-def approx_promotion_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_promotion_candidates(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Promotion candidates by approximate quartiles, unranked."""
     return as_doubles(performance.approx_promotion_candidates(lazy_summary(spark, data_dir)))
 
 
-def vendor_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+def vendor_spend(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Purchase spend per vendor."""
     return as_doubles(concentration.vendor_spend(lazy_summary(spark, data_dir)))
 
 
-def spend_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
+def spend_pareto(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Vendors ranked by spend, with own and running shares."""
     pareto = concentration.spend_pareto(lazy_summary(spark, data_dir))
     return as_doubles(pareto.drop("running_spend"))
 
 
-def spend_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+def spend_concentration(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The top vendors' shares of spend, and how many vendors it takes to pass 80%."""
     pareto = concentration.spend_pareto(lazy_summary(spark, data_dir))
     return as_doubles(concentration.spend_concentration(pareto))
 
 
-def business_questions_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def business_questions_report(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The headline figures of the twelve business questions, whose answers are stored."""
     return as_doubles(answer_business_questions(published_database(spark, data_dir)))
+
+
+def report_scatter_data(spark: SparkSession, data_dir: Source) -> DataFrame:
+    """Every point of the report's charts of margin against sales, and price against quantity."""
+    return store_chart_data(published_database(spark, data_dir))

@@ -3,96 +3,105 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from marginwise.models import freight, robust_fit, unit_price
-from marginwise.operators import costs, pricing
+from marginwise.operators import costs, pricing, trends
 from marginwise.plans.common import (
+    Source,
     as_doubles,
     lazy_summary,
     raw_table,
     some_raw_tables,
     summary_snapshot,
 )
+from marginwise.session import concurrently
 
 
-def valid_purchase_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def valid_purchase_lines(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Quantity and unit price of the lines where both are positive."""
     lines = pricing.valid_lines(raw_table(spark, data_dir, "purchases"))
     return as_doubles(lines.select("quantity", "purchase_price"))
 
 
 def purchase_sample(
-    spark: SparkSession, data_dir: str, size: int = 10_000, seed: int = 42
+    spark: SparkSession, data_dir: Source, size: int = 10_000, seed: int = 42
 ) -> DataFrame:
     """A repeatable uniform sample of valid lines, for a scatter plot."""
     return as_doubles(pricing.sample_lines(raw_table(spark, data_dir, "purchases"), size, seed))
 
 
-def price_quantity_corr(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_quantity_corr(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The correlation of quantity and unit price."""
     fit = pricing.price_fit(raw_table(spark, data_dir, "purchases"))
     return fit.select("line_count", "correlation")
 
 
-def price_log_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_log_fit(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The least-squares line of unit price on log quantity."""
     return pricing.price_fit(raw_table(spark, data_dir, "purchases")).drop("correlation")
 
 
-def robust_price_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def robust_price_fit(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The line of unit price on log quantity under Huber loss."""
     return robust_fit.robust_price_fit(raw_table(spark, data_dir, "purchases"))
 
 
-def price_fit_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_fit_curve(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The fitted unit price over the usual range of quantities."""
-    purchases = raw_table(spark, data_dir, "purchases")
-    return pricing.fit_curve(pricing.quantity_histogram(purchases), pricing.price_fit(purchases))
+    histogram = pricing.quantity_histogram(raw_table(spark, data_dir, "purchases"))
+    return pricing.fit_curve(histogram, pricing.histogram_fit(histogram))
 
 
-def quantity_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+def quantity_bands(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Mean unit price per decile band of quantity."""
     histogram = pricing.quantity_histogram(raw_table(spark, data_dir, "purchases"))
     return pricing.quantity_bands(histogram)
 
 
-def optimal_quantity_band(spark: SparkSession, data_dir: str) -> DataFrame:
+def optimal_quantity_band(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The cheapest well-populated band of quantity."""
-    purchases = raw_table(spark, data_dir, "purchases")
-    bands = pricing.quantity_bands(pricing.quantity_histogram(purchases))
-    return pricing.optimal_band(bands, pricing.price_fit(purchases))
+    histogram = pricing.quantity_histogram(raw_table(spark, data_dir, "purchases"))
+    steps = [partial(step, histogram) for step in (pricing.quantity_bands, pricing.histogram_fit)]
+    return pricing.optimal_band(*concurrently(spark, steps))
 
 
-def bulk_discount_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
+def bulk_discount_by_brand(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The bulk discount within each vendor and brand."""
     return pricing.bulk_discount_by_brand(raw_table(spark, data_dir, "purchases"))
 
 
-def purchase_price_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+def purchase_price_variance(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Prices paid against the listed cost, per vendor and brand."""
     tables = some_raw_tables(spark, data_dir, "purchases", "purchase_prices")
     return as_doubles(costs.purchase_price_variance(*tables))
 
 
-def landed_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+def landed_margin(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Profit per summary row after freight and excise tax."""
     return as_doubles(costs.landed_margin(summary_snapshot(spark, data_dir, "*")))
 
 
-def realized_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+def realized_margin(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Each vendor's profit on the goods sold, apart from what went into stock."""
     return as_doubles(costs.realized_margin(lazy_summary(spark, data_dir)))
 
 
-def brand_sourcing(spark: SparkSession, data_dir: str) -> DataFrame:
+def brand_sourcing(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Each brand's main and cheapest vendor, and the savings of buying from the latter."""
     return as_doubles(costs.brand_sourcing(raw_table(spark, data_dir, "purchases")))
 
 
+def promotion_lift(spark: SparkSession, data_dir: Source, baseline_days: int = 28) -> DataFrame:
+    """The periods in which a product sold below its shelf price, and whether it sold more."""
+    tables = some_raw_tables(spark, data_dir, "store_sales", "purchase_prices")
+    return as_doubles(trends.promotion_lift(*tables, baseline_days))
+
+
 def unit_price_model(
-    spark: SparkSession, data_dir: str, test_from: date = date(2025, 10, 1)
+    spark: SparkSession, data_dir: Source, test_from: date = date(2025, 10, 1)
 ) -> DataFrame:
     """Unit prices learned from earlier purchases, beside those paid from ``test_from`` on."""
     tables = some_raw_tables(spark, data_dir, "purchases", "purchase_prices")
@@ -100,7 +109,7 @@ def unit_price_model(
 
 
 def freight_cost_model(
-    spark: SparkSession, data_dir: str, test_from: date = date(2025, 10, 1)
+    spark: SparkSession, data_dir: Source, test_from: date = date(2025, 10, 1)
 ) -> DataFrame:
     """Invoices from ``test_from`` on, with the freight to expect and a flag for overcharges."""
     invoices = raw_table(spark, data_dir, "vendor_invoice")

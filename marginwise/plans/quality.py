@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marginwise.jobs.profile import profile_database
+from marginwise.jobs.retention import apply_retention
 from marginwise.jobs.validate import validate_raw_tables
 from marginwise.operators import explore, quality, reconciliation, summary
 from marginwise.plans.common import (
+    Source,
     as_doubles,
     lazy_summary,
     raw_table,
@@ -16,17 +20,18 @@ from marginwise.plans.common import (
     some_raw_tables,
     summary_snapshot,
 )
+from marginwise.schemas import RAW_ALIASES, RAW_SCHEMAS
 from marginwise.session import materialize
 
 DEFAULT_VENDOR = 4466
 
 
-def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def table_profile(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The raw tables with their row counts and columns; a preview of each is stored."""
-    return profile_database(scratch_database(spark, data_dir))
+    return profile_database(scratch_database(spark, data_dir), only=[*RAW_SCHEMAS, *RAW_ALIASES])
 
 
-def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def null_profile(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Missing values per column of the raw tables, and of the summary before and after cleaning."""
     raw = raw_tables(spark, data_dir)
     joined = materialize(summary.join_raw_tables(raw))
@@ -37,25 +42,25 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return explore.null_profile(raw.by_name() | summaries)
 
 
-def approx_raw_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_raw_profile(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Range, distinct values and quantiles of each quantity and money column."""
     return explore.approx_raw_profile(raw_tables(spark, data_dir))
 
 
-def approx_vendor_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_vendor_reach(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Estimated distinct brands, stores and placements per vendor."""
     return explore.approx_vendor_reach(raw_table(spark, data_dir, "store_sales"))
 
 
 def vendor_rows(
-    spark: SparkSession, data_dir: str, vendor: int = DEFAULT_VENDOR, limit: int = 500
+    spark: SparkSession, data_dir: Source, vendor: int = DEFAULT_VENDOR, limit: int = 500
 ) -> DataFrame:
     """Some of one vendor's rows from each raw table."""
     return as_doubles(explore.vendor_trail(raw_tables(spark, data_dir), vendor, limit))
 
 
 def vendor_purchases_by_price(
-    spark: SparkSession, data_dir: str, vendor: int = DEFAULT_VENDOR
+    spark: SparkSession, data_dir: Source, vendor: int = DEFAULT_VENDOR
 ) -> DataFrame:
     """One vendor's units and spend per brand and unit price."""
     purchases = raw_table(spark, data_dir, "purchases")
@@ -63,42 +68,49 @@ def vendor_purchases_by_price(
 
 
 def vendor_sales_by_brand(
-    spark: SparkSession, data_dir: str, vendor: int = DEFAULT_VENDOR
+    spark: SparkSession, data_dir: Source, vendor: int = DEFAULT_VENDOR
 ) -> DataFrame:
     """One vendor's sales per brand."""
     sales = raw_table(spark, data_dir, "store_sales")
     return as_doubles(explore.vendor_sales_by_brand(sales, vendor))
 
 
-def purchase_summary_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
+def purchase_summary_by_brand(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Purchase totals matched to the price list by brand alone."""
     tables = some_raw_tables(spark, data_dir, "purchases", "purchase_prices")
     return as_doubles(explore.purchase_summary_by_brand(*tables))
 
 
-def raw_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_validation(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Raw rows counted by the first check they fail; failing rows are quarantined."""
     return validate_raw_tables(scratch_database(spark, data_dir))
 
 
-def raw_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_retention(
+    spark: SparkSession, data_dir: Source, cutoff: date = date(2025, 1, 1)
+) -> DataFrame:
+    """The live and archived rows by month, once those before ``cutoff`` have been archived."""
+    return as_doubles(apply_retention(scratch_database(spark, data_dir), cutoff))
+
+
+def raw_key_violations(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Repeated keys in the price list and the invoices."""
     tables = some_raw_tables(spark, data_dir, "purchase_prices", "vendor_invoice")
     return quality.key_violations(*tables)
 
 
-def summary_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+def summary_checks(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Summary rows that are damaged or can mislead, counted per check."""
     return as_doubles(quality.summary_checks(summary_snapshot(spark, data_dir, "*")))
 
 
-def summary_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def summary_reconciliation(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Why each vendor's spend and sales in the summary differ from the raw totals."""
     raw = raw_tables(spark, data_dir)
     return as_doubles(reconciliation.reconcile_summary(raw, lazy_summary(spark, data_dir)))
 
 
-def invoice_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def invoice_reconciliation(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Each order's purchase lines against its invoices."""
     tables = some_raw_tables(spark, data_dir, "purchases", "vendor_invoice")
     return as_doubles(reconciliation.reconcile_invoices(*tables))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marginwise.errors import ExtractError
-from marginwise.plans.common import as_doubles, scratch_database
+from marginwise.plans.common import Source, as_doubles, open_database, scratch_database
 from marginwise.schemas import INTEGER, MONEY, TEXT, schema_of
 from marginwise.session import small_frame
 from marginwise.streaming import extracts, invoices, sales
@@ -22,45 +22,49 @@ _SALES_OUTCOME_SCHEMA = schema_of(
 
 
 def stream_extract_ingest(
-    spark: SparkSession, data_dir: str, file_name: str = "Store-Sales.csv"
+    spark: SparkSession, data_dir: Source, file_name: str = "Store-Sales.csv"
 ) -> DataFrame:
     """What became of each record of a sales extract that arrives record by record."""
-    database = scratch_database(spark)
+    database, folder = scratch_database(spark), open_database(spark, data_dir).raw_location
     try:
-        extracts.ingest_delivery(database, "store_sales", data_dir, file_name).awaitTermination()
+        extracts.ingest_delivery(database, "store_sales", folder, file_name).awaitTermination()
     except ExtractError:
         return as_doubles(small_frame(spark, [], _SALES_OUTCOME_SCHEMA))
     outcomes = extracts.ingest_outcomes(database, "store_sales")
     return as_doubles(outcomes.select(_SALES_OUTCOME_SCHEMA.names))
 
 
-def stream_summary_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_summary_upsert(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The summary after all sales have streamed into it."""
     database = scratch_database(spark, data_dir)
-    arriving = stream_raw_table(spark, data_dir, "store_sales")
+    arriving = _arriving(spark, data_dir, "store_sales")
     sales.keep_summary_current(database, arriving).awaitTermination()
     return as_doubles(sales.live_summary(database).read())
 
 
-def stream_daily_vendor_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_vendor_sales(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Sales per vendor and day, with the part that arrived late."""
     database = scratch_database(spark)
-    arriving = stream_raw_table(spark, data_dir, "store_sales")
+    arriving = _arriving(spark, data_dir, "store_sales")
     sales.keep_daily_sales_current(database, arriving).awaitTermination()
     return as_doubles(sales.daily_vendor_sales(database).read())
 
 
-def stream_invoice_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_invoice_upsert(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The current invoice of each order after all corrections."""
     database = scratch_database(spark)
-    arriving = stream_raw_table(spark, data_dir, "vendor_invoice")
+    arriving = _arriving(spark, data_dir, "vendor_invoice")
     invoices.keep_invoices_current(database, arriving).awaitTermination()
     return as_doubles(invoices.current_invoices(database).read().drop("loaded_at"))
 
 
-def stream_invoice_match(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_invoice_match(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Per order, the lines and spend not invoiced within 30 days."""
     database = scratch_database(spark)
-    arriving = [stream_raw_table(spark, data_dir, name) for name in ("purchases", "vendor_invoice")]
+    arriving = [_arriving(spark, data_dir, name) for name in ("purchases", "vendor_invoice")]
     invoices.keep_matches_current(database, *arriving).awaitTermination()
     return as_doubles(invoices.invoice_matches(database).read())
+
+
+def _arriving(spark: SparkSession, data_dir: Source, name: str) -> DataFrame:
+    return stream_raw_table(spark, open_database(spark, data_dir).raw_location, name)

@@ -6,9 +6,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marginwise.jobs import incremental, publish
+from marginwise.jobs import incremental, price_changes, publish
 from marginwise.operators import summary
 from marginwise.plans.common import (
+    Source,
     as_doubles,
     published_database,
     raw_table,
@@ -38,60 +39,60 @@ GROUP BY store
 """
 
 
-def freight_by_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
+def freight_by_vendor(spark: SparkSession, data_dir: Source) -> DataFrame:
     """All freight billed by each vendor."""
     return as_doubles(summary.freight_by_vendor(raw_table(spark, data_dir, "vendor_invoice")))
 
 
-def sales_by_vendor_brand(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_by_vendor_brand(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Units, revenue, prices and excise tax per vendor and brand."""
     return as_doubles(summary.sales_by_vendor_brand(raw_table(spark, data_dir, "store_sales")))
 
 
-def purchase_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def purchase_summary(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Step 1 of the summary: listed purchases per vendor, name and brand."""
     tables = some_raw_tables(spark, data_dir, "purchases", "purchase_prices")
     return as_doubles(summary.purchase_summary(*tables))
 
 
-def vendor_brand_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def vendor_brand_join(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Step 2 of the summary: purchases beside their sales and freight, gaps still showing."""
     return as_doubles(summary.join_raw_tables(raw_tables(spark, data_dir)))
 
 
-def summary_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+def summary_clean(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Step 3 of the summary: gaps filled and names stripped."""
     return as_doubles(summary.clean(summary.join_raw_tables(raw_tables(spark, data_dir))))
 
 
-def summary_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def summary_kpis(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Step 4 of the summary: profit and ratios added, with nothing stored."""
     return as_doubles(summary.build_summary(raw_tables(spark, data_dir)))
 
 
-def vendor_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def vendor_sales_summary(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The summary, published and read back."""
     return as_doubles(publish.publish_summary(scratch_database(spark, data_dir)))
 
 
-def summary_kpis_unguarded(spark: SparkSession, data_dir: str) -> DataFrame:
+def summary_kpis_unguarded(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The stored exploratory summary, in which zero denominators show as infinite or null."""
     return as_doubles(publish.publish_unguarded_summary(scratch_database(spark, data_dir)))
 
 
-def summary_typed_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def summary_typed_table(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The rows that fit the summary's declared types and key, as stored."""
     return publish.publish_typed_summary(scratch_database(spark, data_dir))
 
 
-def summary_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def summary_csv_export(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The summary as a reader of its CSV export sees it."""
     database = published_database(spark, data_dir)
     return as_doubles(publish.export_summary(database, f"{database.location}/export"))
 
 
 def summary_incremental_merge(
-    spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2025, 12, 1)
+    spark: SparkSession, data_dir: Source, cutoff: datetime = datetime(2025, 12, 1)
 ) -> DataFrame:
     """The summary as of ``cutoff``, brought up to date by merging in the rows loaded since."""
     database = scratch_database(spark, data_dir)
@@ -101,8 +102,19 @@ def summary_incremental_merge(
     return as_doubles(stored.merge(f"since-{cutoff.isoformat()}", new_rows))
 
 
+def summary_price_list_merge(
+    spark: SparkSession, data_dir: Source, cutoff: datetime = datetime(2026, 1, 16)
+) -> DataFrame:
+    """The summary after merging the price-list changes loaded before ``cutoff``, then the rest."""
+    database = scratch_database(spark, data_dir)
+    earlier, later = incremental.split_by_load(database.read("price_list_changes"), cutoff)
+    price_changes.merge_price_changes(database, earlier, f"before-{cutoff.isoformat()}")
+    merged = price_changes.merge_price_changes(database, later, f"since-{cutoff.isoformat()}")
+    return as_doubles(merged)
+
+
 def sql_query(
-    spark: SparkSession, data_dir: str, max_margin: float = 0.0, unknown_name: str = "0"
+    spark: SparkSession, data_dir: Source, max_margin: float = 0.0, unknown_name: str = "0"
 ) -> DataFrame:
     """An analyst's statement with bound parameters: in which stores do loss-makers sell?"""
     parameters = {"max_margin": max_margin, "unknown_name": unknown_name}

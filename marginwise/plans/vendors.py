@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marginwise.models import segments
-from marginwise.operators import bootstrap, tiers, vendors
+from marginwise.operators import bootstrap, tiers, trends, vendors
 from marginwise.operators.summary import PURCHASE_TOTALS, ROW_KEY
 from marginwise.plans.common import (
+    Source,
     as_doubles,
     lazy_summary,
     raw_table,
@@ -16,72 +17,78 @@ from marginwise.plans.common import (
 )
 
 
-def vendor_sales_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def vendor_sales_totals(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Sales per vendor, the basis of the tiers."""
     return as_doubles(tiers.vendor_sales_totals(lazy_summary(spark, data_dir)))
 
 
-def vendor_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
+def vendor_tiers(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The vendors in the top and the lowest quartile of sales."""
     return as_doubles(tiers.vendor_tiers(lazy_summary(spark, data_dir)))
 
 
-def tier_margins(spark: SparkSession, data_dir: str, tier: str = tiers.TOP_TIER) -> DataFrame:
+def tier_margins(spark: SparkSession, data_dir: Source, tier: str = tiers.TOP_TIER) -> DataFrame:
     """The brand margins of the vendors in one tier."""
     return tiers.tier_margins(*_summary_and_tiers(spark, data_dir), tier).drop("tier")
 
 
-def tier_margin_union(spark: SparkSession, data_dir: str) -> DataFrame:
+def tier_margin_union(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The brand margins of both tiers, labelled."""
     return tiers.tier_margins(*_summary_and_tiers(spark, data_dir))
 
 
-def tier_margin_ci(spark: SparkSession, data_dir: str, confidence: float = 0.95) -> DataFrame:
+def tier_margin_ci(spark: SparkSession, data_dir: Source, confidence: float = 0.95) -> DataFrame:
     """Each tier's mean margin with a Student-t interval."""
     summary, members = _summary_and_tiers(spark, data_dir)
     return tiers.margin_intervals(members, tiers.tier_margins(summary, members), confidence)
 
 
 def tier_margin_bootstrap_ci(
-    spark: SparkSession, data_dir: str, confidence: float = 0.95
+    spark: SparkSession, data_dir: Source, confidence: float = 0.95
 ) -> DataFrame:
     """Each tier's mean margin with a bootstrap interval."""
     return bootstrap.bootstrap_intervals(tier_margin_union(spark, data_dir), confidence)
 
 
-def tier_margin_gap(spark: SparkSession, data_dir: str, confidence: float = 0.95) -> DataFrame:
+def tier_margin_gap(spark: SparkSession, data_dir: Source, confidence: float = 0.95) -> DataFrame:
     """Whether the tiers' mean margins differ by more than chance."""
     return tiers.margin_gap(tier_margin_union(spark, data_dir), confidence)
 
 
-def tier_margin_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def tier_margin_distribution(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Quartiles and a density curve of each tier's margins."""
     return tiers.margin_distribution(tier_margin_union(spark, data_dir))
 
 
-def vendor_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def vendor_scorecard(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Revenue, profit, spend share, stock risk and tier per vendor."""
     measures = [*PURCHASE_TOTALS, "total_sales_quantity", "total_sales_dollars", "gross_profit"]
     summary = summary_snapshot(spark, data_dir, *ROW_KEY, *measures)
     return as_doubles(vendors.vendor_scorecard(summary))
 
 
-def monthly_vendor_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_vendor_trend(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Each vendor's spend, sales, freight, profit and turnover month by month."""
     tables = some_raw_tables(spark, data_dir, "purchases", "store_sales", "vendor_invoice")
     return as_doubles(vendors.monthly_trend(*tables))
 
 
-def vendor_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def vendor_profit_bridge(spark: SparkSession, data_dir: Source, year: int = 2025) -> DataFrame:
+    """Each vendor's change in profit from the year before, by volume, price, cost, stock, range."""
+    tables = some_raw_tables(spark, data_dir, "purchases", "store_sales")
+    return trends.profit_bridge(*tables, year)
+
+
+def vendor_identity_groups(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Vendor numbers grouped into businesses by the names they share."""
     return as_doubles(vendors.identity_groups(raw_table(spark, data_dir, "purchases")))
 
 
-def vendor_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def vendor_segments(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Vendors in four groups of like scale, margin and turnover."""
     return segments.vendor_segments(lazy_summary(spark, data_dir))
 
 
-def _summary_and_tiers(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _summary_and_tiers(spark: SparkSession, data_dir: Source) -> tuple[DataFrame, DataFrame]:
     summary = summary_snapshot(spark, data_dir, *ROW_KEY, "total_sales_dollars", "profit_margin")
     return summary, tiers.vendor_tiers(summary)

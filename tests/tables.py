@@ -18,13 +18,22 @@ from marginwise.schemas import (
     DATE,
     EXTRACT_FILES_SCHEMA,
     EXTRACT_RECORDS_SCHEMA,
+    INTEGER,
     RAW_SCHEMAS,
     SUMMARY_SCHEMA,
+    TEXT,
     TIMESTAMP,
+    schema_of,
 )
 
 Rows = list[dict]
 
+_CHANGE_COLUMNS = schema_of(change_id=INTEGER, action=TEXT, loaded_at=TIMESTAMP)
+SCHEMAS = RAW_SCHEMAS | {
+    "summary": SUMMARY_SCHEMA,
+    "price_list_changes": StructType([*RAW_SCHEMAS["purchase_prices"], *_CHANGE_COLUMNS]),
+}
+
 
 def rows(columns: str, *values: Sequence) -> Rows:
     """Rows with the named columns; when they become a table, its other columns are null."""
@@ -47,15 +56,14 @@ def to_arrow(schema: StructType, records: Iterable[Mapping]) -> pa.Table:
 
 
 def frame(spark: SparkSession, table: str, records: Iterable[Mapping]) -> DataFrame:
-    """A DataFrame in the schema of a raw table, or of the 'summary'."""
-    schema = SUMMARY_SCHEMA if table == "summary" else RAW_SCHEMAS[table]
-    return spark.createDataFrame(to_arrow(schema, records), schema)
+    """A DataFrame in one of the ``SCHEMAS``."""
+    return spark.createDataFrame(to_arrow(SCHEMAS[table], records), SCHEMAS[table])
 
 
 def write_raw_tables(folder: Path, contents: Mapping[str, Rows]) -> str:
     folder.mkdir(parents=True, exist_ok=True)
     for name, records in contents.items():
-        pq.write_table(to_arrow(RAW_SCHEMAS[name], records), folder / f"{name}.parquet")
+        pq.write_table(to_arrow(SCHEMAS[name], records), folder / f"{name}.parquet")
     return str(folder)
 
 

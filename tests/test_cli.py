@@ -5,6 +5,7 @@ from uuid import uuid4
 import pytest
 
 from marginwise import cli
+from marginwise.schemas import SUMMARY_TABLE
 from tests.comparison import assert_rows
 from tests.tables import EXTRACTS, EXTRACTS_SUMMARY, MESSY_DELIVERY, write_delivery, write_files
 
@@ -34,6 +35,22 @@ def test_from_extracts_to_answers(run, database, tmp_path):
     assert_rows(run("publish", str(tmp_path / "other"), "--raw", location), EXTRACTS_SUMMARY)
 
 
+def test_queries_see_the_published_summary_and_the_raw_folder(run, database, shop_dir, shop_summary):
+    database.replace(SUMMARY_TABLE, shop_summary.where("vendor_number IN (1, 4)"))
+
+    def query(name, *options):
+        return run("query", database.location, name, "--raw", shop_dir, *options)
+
+    assert query("kpi_totals").first().row_count == 3
+    assert query("freight_by_vendor").count() == 3
+    audit = query("audit_report", "--vendor", "Alder", "--min-margin", "1")
+    assert_rows(audit.select("rank", "total_sales_dollars"), [(1, "$800")])
+    drilldown = query("vendor_drilldown", "--set", "vendor_name=Cedar")
+    assert_rows(drilldown.select("brand", "vendor_sales"), [(40, 150)])
+    panels = run("audit", database.location, "--brand", "40", "--drill-into", "Cedar")
+    assert_rows(panels.select("panel"), zip(["cards", "vendor_cards", "drilldown", "audit"]))
+
+
 def test_rejects_show_what_to_mend(run, database, tmp_path):
     # Made-up extracts with deliberate flaws.
     extracts = {"good.csv": "a,b\n1\n", "bad.csv": 'a,b\n1,2,3\n4,5\n"6,7\n', "zero.csv": ""}

@@ -1,13 +1,20 @@
 """Tables in a folder: loading, listing, SQL, and what a stopped write leaves behind."""
 
+from datetime import date
 from pathlib import Path
 
 import pytest
 
 from marginwise.errors import InputError, MissingInputError
-from marginwise.jobs.profile import PREVIEW_TABLE, profile_database
+from marginwise.jobs.ingest import ingest_folder
+from marginwise.jobs.profile import PREVIEW_TABLE, catalog_database, profile_database
 from marginwise.jobs.publish import publish_summary
+from marginwise.schemas import SUMMARY_TABLE
+from marginwise.sources.database import Database
+from marginwise.sources.summary_store import load_summary, write_summary_csv
 from tests.comparison import assert_rows
+from tests.stops import WRITE_STEPS, stopped
+from tests.tables import write_files
 
 
 def test_loads_replace_and_append_and_ignore_empty_deliveries(spark, database):
@@ -38,10 +45,8 @@ def test_raw_tables_kept_elsewhere_are_never_appended_to(shop):
 
 
 def test_a_write_that_did_not_finish_is_no_table(spark, database):
-    unfinished = spark.range(3).write.option(
-        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false"
-    )
-    unfinished.parquet(database.path("numbers"))
+    with stopped():
+        database.replace("numbers", spark.range(3))
     assert database.tables() == []
     with pytest.raises(MissingInputError, match="numbers"):
         database.read("numbers")
@@ -58,6 +63,44 @@ def test_a_failed_replacement_leaves_the_old_table(spark, database):
     assert_rows(database.read("numbers"), [(0,), (1,)])
 
 
+@pytest.mark.parametrize("after", [False, True])
+@pytest.mark.parametrize("step", WRITE_STEPS)
+def test_a_stop_at_any_step_leaves_the_table_wholly_old_or_new(spark, database, step, after):
+    def ids():
+        return sorted(row.id for row in database.read("numbers").collect())
+
+    took_effect = step == "rename" and after
+    for new in ([7, 8], []):
+        database.replace("numbers", spark.range(3))
+        with stopped(step=step, after=after):
+            database.replace("numbers", spark.range(7, 7 + len(new)))
+        expected = new if took_effect else [0, 1, 2]
+        assert ids() == expected
+    with stopped(step=step, after=after):
+        database.load("numbers", spark.range(20, 21), "append")
+    database.load("numbers", spark.range(30, 31), "append")
+    assert ids() == [*expected, *[20] * took_effect, 30]
+
+
+def test_a_stopped_publish_never_sends_readers_to_an_older_export(shop, shop_summary, tmp_path):
+    export = str(tmp_path / "export")
+    write_summary_csv(shop_summary.limit(1), export)
+    shop.replace(SUMMARY_TABLE, shop_summary)
+    for step in WRITE_STEPS:
+        with stopped(step=step, after=True):
+            shop.replace(SUMMARY_TABLE, shop_summary)
+        rows, source = load_summary(shop, export)
+        assert (rows.count(), source) == (7, "table")
+
+
+def test_a_reader_keeps_its_rows_while_the_table_is_replaced(spark, database):
+    for size in range(1, 7):
+        before = database.replace("numbers", spark.range(size))
+    database.replace("numbers", spark.range(9))
+    assert before.count() == 6
+    assert spark.read.parquet(database.table("numbers").path()).count() == 9
+
+
 @pytest.mark.parametrize("name", ["numbers", "a/ñ%=@ [x].parquet", ""])
 def test_a_table_can_be_replaced_from_itself_or_emptied_without_touching_others(
     spark, database, name
@@ -81,6 +124,39 @@ def test_sql_reaches_raw_and_curated_tables(shop):
     assert_rows(shop.sql(statement, [37.5]), [(4,)])
 
 
+def test_sql_sees_raw_tables_as_the_jobs_do(database, tmp_path):
+    folder = write_files(tmp_path / "extracts", {"sales.csv": "Brand,SalesDate\n7,2025-03-01\n"})
+    ingest_folder(database, folder)
+    for name in ("sales", "STORE_SALES"):
+        assert_rows(database.sql(f"SELECT brand, sales_date FROM {name}"), [(7, date(2025, 3, 1))])
+
+
+def test_a_second_database_lends_raw_and_delivered_tables_but_not_its_own(spark, database, tmp_path):
+    for name in ("purchases", SUMMARY_TABLE):
+        database.replace(name, spark.range(1))
+    spark.range(2).write.parquet(f"{database.location}/stock.parquet")
+    borrower = Database(spark, str(tmp_path / "other"), database.location)
+    assert borrower.tables() == ["purchases", "stock"]
+    assert_rows(borrower.sql("SELECT count(*) FROM stock"), [(2,)])
+
+
+def test_the_catalog_describes_loaded_tables_by_their_header(spark, database, tmp_path):
+    extracts = {"Purchases.csv": "note,Quantity,note\nx,12 cs,NA\n,3\n"}
+    ingest_folder(database, write_files(tmp_path / "extracts", extracts))
+    spark.range(0).write.parquet(f"{database.location}/stock.parquet")
+    for _ in range(2):
+        catalog = catalog_database(database)
+    assert_rows(
+        catalog,
+        [
+            ("purchases", 1, "note", "string", 2, 1),
+            ("purchases", 2, "Quantity", "bigint", 2, 1),
+            ("purchases", 3, "note", "double", 2, 2),
+            ("stock", 1, "id", "bigint", 0, 0),
+        ],
+    )
+
+
 def test_sql_parameters_are_values_only(shop):
     statement = "SELECT brand FROM purchases WHERE vendor_name = :name"
     assert_rows(shop.sql(statement, {"name": "Cedar"}), [(40,)])

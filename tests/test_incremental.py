@@ -1,21 +1,27 @@
 """Merging batches into stored tables: once each, whatever step a run stops at."""
 
+import random
+from collections import Counter
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from marginwise.errors import MissingInputError
 from marginwise.jobs.incremental import IncrementalSummary, merge_delivery, split_at
+from marginwise.jobs.price_changes import REJECTED_TABLE, merge_price_changes
 from marginwise.jobs.publish import publish_summary
 from marginwise.operators.joins import add_up
 from marginwise.operators.summary import build_summary
-from marginwise.schemas import INTEGER, RawTables, schema_of
+from marginwise.schemas import INTEGER, SUMMARY_TABLE, RawTables, schema_of
 from marginwise.session import small_frame
-from marginwise.sources.merge_table import MergeTable, shard_by_range
+from marginwise.sources.database import Database
+from marginwise.sources.merge_table import MergeTable
+from marginwise.sources.stored_table import Batch
 from marginwise.sources.summary_store import load_summary
 from tests.comparison import assert_rows
-from tests.stops import stopped_before_marker
+from tests.stops import stopped
 from tests.tables import frame, messy_tables, rows, write_raw_tables
 
 COUNTS = schema_of(key=INTEGER, times=INTEGER)
@@ -23,52 +29,73 @@ COUNTS = schema_of(key=INTEGER, times=INTEGER)
 
 @pytest.fixture
 def counts(spark, database):
-    table = MergeTable(database, "counts", COUNTS, shard_by_range("key", 10))
-    table.create(small_frame(spark, [(1, 1), (2, 1), (25, 1)], COUNTS))
+    table = MergeTable(database, "counts", COUNTS, ["key"], compact_after=3)
+    table.create(small_frame(spark, [(1, 1), (2, 1), (None, 1)], COUNTS))
     return table
 
 
 def add(table, batch, *keys):
     changes = small_frame(table.database.spark, [(key, 1) for key in keys], COUNTS)
-    table.merge(batch, table.shards_of(changes), lambda stored: add_up([stored, changes], ["key"]))
+    table.merge(Batch(batch), changes, lambda stored: add_up([stored, changes], ["key"]))
 
 
-def test_a_batch_counts_once_and_rewrites_only_its_shards(counts):
-    other_shard = Path(counts.database.path("counts"), "shard=2")
-    untouched = sorted(other_shard.iterdir())
-    for batch, keys in (("a/b", [1, -1]), ("empty", []), ("c", [1]), ("a/b", [1, -1])):
+def rows_in_files(database, table):
+    paths = Path(database.table(table).folder).rglob("*.parquet")
+    return Counter({path: pq.read_metadata(path).num_rows for path in paths})
+
+
+def test_a_batch_counts_once_before_and_after_compaction(counts):
+    batches = [("a/b", [1, -1]), ("empty", []), ("c", [1, None]), ("d", [2]), ("e", [2])]
+    for batch, keys in [batches[0], *batches, *batches]:
         add(counts, batch, *keys)
-    assert_rows(counts.read(), [(-1, 1), (1, 3), (2, 1), (25, 1)])
-    assert sorted(other_shard.iterdir()) == untouched
+    assert counts.database.table("counts").version().additions == 2
+    assert_rows(counts.database.sql("FROM counts"), [(-1, 1), (1, 3), (2, 3), (None, 2)])
+
+
+def test_rows_written_follow_the_keys_changed(spark, counts):
+    counts.create(spark.range(50_000).selectExpr("id AS key", "1 AS times"))
+    before = rows_in_files(counts.database, "counts")
+    add(counts, "batch", 7, 7, 49_000, 60_000)
+    after = rows_in_files(counts.database, "counts")
+    assert before <= after and (after - before).total() == 3
+
+
+def test_a_removed_key_can_come_back(spark, counts):
+    gone = small_frame(spark, [(1, 0), (None, 0)], COUNTS)
+    counts.merge(Batch("remove"), gone, lambda stored: stored.limit(0), may_delete=True)
+    assert_rows(counts.read(), [(2, 1)])
+    add(counts, "again", 1)
+    assert_rows(counts.read(), [(1, 1), (2, 1)])
 
 
-@pytest.mark.parametrize("step", ["/staged/", "/merged/"])
-def test_a_stopped_merge_is_finished_by_repeating_it_even_after_another(counts, step):
-    with stopped_before_marker(step):
+@pytest.mark.parametrize("after", [False, True])
+def test_a_stopped_merge_is_finished_by_repeating_it_even_after_another(counts, after):
+    with stopped(after=after):
         add(counts, "first", 1, 30)
     add(counts, "second", 1)
+    with stopped(after=after):
+        counts.compact()
     add(counts, "first", 1, 30)
-    assert_rows(counts.read(), [(1, 3), (2, 1), (25, 1), (30, 1)])
-
-
-def test_a_shard_damaged_while_publishing_is_restored(spark, counts):
-    with stopped_before_marker("/merged/"):
-        add(counts, "first", 1)
-    shard = f"{counts.database.path('counts')}/shard=0"
-    small_frame(spark, [], COUNTS).write.parquet(shard, mode="overwrite")
-    add(counts, "first", 1)
-    assert_rows(counts.read(), [(1, 2), (2, 1), (25, 1)])
+    assert_rows(counts.read(), [(1, 3), (2, 1), (None, 1), (30, 1)])
 
 
 def test_a_table_with_other_columns_is_not_taken_over(counts):
     wider = schema_of(key=INTEGER, times=INTEGER, extra=INTEGER)
     assert counts.exists()
-    assert not MergeTable(counts.database, "counts", wider, shard_by_range("key", 10)).exists()
+    assert not MergeTable(counts.database, "counts", wider, ["key"]).exists()
 
 
 def test_an_empty_table_still_tells_its_columns(database):
-    MergeTable(database, "counts", COUNTS, shard_by_range("key", 10)).create()
-    assert database.read("counts").columns == ["key", "times", "shard"]
+    MergeTable(database, "counts", COUNTS, ["key"]).create()
+    assert database.read("counts").columns == ["key", "times"]
+
+
+def test_one_sale_rewrites_one_summary_row(shop, shop_raw, tmp_path):
+    IncrementalSummary(shop).store_base(shop_raw)
+    before = rows_in_files(shop, SUMMARY_TABLE)
+    sale = {"store_sales": rows("vendor_no brand sales_dollars", (1, 11, 5), (1, None, 5))}
+    merge_delivery(shop, write_raw_tables(tmp_path / "delivery", sale), "monday")
+    assert (rows_in_files(shop, SUMMARY_TABLE) - before).total() == 1
 
 
 def test_a_delivery_brings_old_sales_to_light_and_spreads_new_freight(shop, tmp_path):
@@ -108,7 +135,7 @@ def test_merges_with_a_stop_between_the_tables_equal_a_full_build(spark, databas
     base, middle = split_at(early, datetime(2025, 6, 1))
     stored = IncrementalSummary(database)
     stored.store_base(base)
-    with stopped_before_marker("/staged/", skip=1):
+    with stopped(f"={SUMMARY_TABLE}/"):
         stored.merge("middle", middle)
     stored.merge("middle", middle)
     stored.merge("last", last)
@@ -118,10 +145,64 @@ def test_merges_with_a_stop_between_the_tables_equal_a_full_build(spark, databas
 def test_a_half_replaced_or_republished_base_takes_no_batches(shop, shop_raw):
     stored = IncrementalSummary(shop)
     stored.store_base(shop_raw)
-    with stopped_before_marker("/created", skip=1):
+    with stopped(f"={SUMMARY_TABLE}/"):
         stored.store_base(shop_raw)
     assert not stored.exists()
     stored.store_base(shop_raw)
     publish_summary(shop)
     with pytest.raises(MissingInputError):
         stored.merge("late", shop_raw)
+
+
+def test_price_changes_take_effect_in_the_order_issued(spark, shop):
+    def changes(*values):
+        records = rows("change_id vendor_number brand action price", *values)
+        return frame(spark, "price_list_changes", records)
+
+    first = changes(
+        (2, 1, 10, "replace", 20),
+        (3, 1, 11, "withdraw", None),
+        (4, 2, 20, "withdraw", None),
+        (5, 2, 21, "add", None),
+        (6, 4, 40, "WITHDRAW", None),
+        (7, None, 40, "add", 1),
+    )
+    second = changes((1, 1, 10, "withdraw", None), (8, 2, 20, "add", 6), (9, 5, 50, "add", 20))
+    with stopped(f"={SUMMARY_TABLE}/_versions/2"):
+        merge_price_changes(shop, first, "first")
+    for batch, name in ((first, "first"), (second, "second"), (first, "first")):
+        merged = merge_price_changes(shop, batch, name)
+    assert_rows(
+        merged.select("brand", "actual_price", "total_purchase_quantity", "merge_action"),
+        [
+            (10, 20, 60, "updated"),
+            (20, 6, 20, "kept"),
+            (21, 0, 10, "inserted"),
+            (30, 0, 0, "kept"),
+            (40, 10, 20, "kept"),
+            *[(50, 20, 20, "updated")] * 2,
+        ],
+    )
+    assert_rows(load_summary(shop).rows, build_summary(shop.raw_tables()))
+    rejected = shop.read(REJECTED_TABLE).select("change_id", "reason")
+    assert_rows(rejected, [(6, "unknown_action"), (7, "missing_key")])
+
+
+def test_shuffled_price_changes_equal_applying_them_one_by_one(spark, tmp_path):
+    draw, contents = random.Random(0), messy_tables(4)
+    database = Database(spark, write_raw_tables(tmp_path, contents))
+    listed, changes = contents["purchase_prices"], []
+    for number in range(120):
+        pair = {"vendor_number": draw.choice([1, 2, 4466]), "brand": draw.randrange(7, 20)}
+        listing, action = {**pair, "price": number}, draw.choice(["add", "replace", "withdraw"])
+        changes.append({**listing, "change_id": number, "action": action})
+        if action != "add":
+            listed = [row for row in listed if not pair.items() <= row.items()]
+        listed = listed + [listing] * (action != "withdraw")
+    draw.shuffle(changes)
+    for part in range(2):
+        batch = frame(spark, "price_list_changes", changes[part::2])
+        merged = merge_price_changes(database, batch, str(part))
+    raw = database.raw_tables()._replace(purchase_prices=frame(spark, "purchase_prices", listed))
+    assert_rows(merged.drop("merge_action"), build_summary(raw))
+    assert_rows(database.raw("purchase_prices"), raw.purchase_prices)

@@ -8,7 +8,9 @@ import pytest
 from marginwise.errors import MissingInputError
 from marginwise.jobs.ingest import ingest_folder
 from marginwise.jobs.publish import refresh_summary
+from marginwise.jobs.reload import reload_changed
 from tests.comparison import assert_rows
+from tests.stops import stopped
 from tests.tables import EXTRACTS, EXTRACTS_SUMMARY, write_files
 
 
@@ -54,6 +56,42 @@ def test_only_a_loaded_file_touches_its_table(spark, database, folder, content,
     assert_rows(database.read("counts"), [(0,), (1,), (2,)])
 
 
+def test_a_failed_write_surfaces_and_never_lets_an_outdated_file_win(spark, database, folder):
+    database.replace("a_b", spark.range(5, 6))
+    path = folder({"a b.csv": "n\n1\n", "a-b.csv": "n\n2\n", "other 10:30.csv": "n\n3\n"})
+    with stopped("=a_b/", step="parquet"):
+        ingest_folder(database, path)
+    assert_rows(database.read("a_b"), [(5,)])
+    assert_rows(database.read("other_10:30"), [(3,)])
+
+
+def test_a_reload_writes_only_what_changed_and_survives_a_stop(database, folder):
+    def reload(changes):
+        report = reload_changed(database, folder(changes))
+        return report.select("run", "status", "change", "version", "written", "table_rows").collect()
+
+    assert reload({"a b.csv": "n\n1\n", "a-b.csv": "n\n2\n3\n"}) == [
+        (1, "loaded", "new", 1, False, 2),
+        (1, "loaded", "new", 1, True, 2),
+    ]
+    held = database.table("a_b").version()
+    assert reload({"a b.csv": "n\n9\n", "a-b.csv": "n\n2\n3\n"}) == [
+        (2, "loaded", "changed", 2, False, 2),
+        (2, "loaded", "same", 1, False, 2),
+    ]
+    assert database.table("a_b").version() == held
+    assert reload({"a-b.csv": "n\n2,3\n"}) == [
+        (3, "loaded", "same", 2, True, 1),
+        (3, "failed", "changed", 2, False, 1),
+    ]
+    with stopped("extract_history"):
+        reload({"a-b.csv": "n\n4\n"})
+    assert reload({})[1] == (4, "loaded", "changed", 3, False, 1)
+    assert_rows(database.read("a_b"), [(4,)])
+    note = database.table("a_b").version().note
+    assert (note["file_name"], note["version"]) == ("a-b.csv", 3)
+
+
 def test_a_missing_folder_is_an_error_and_an_empty_one_a_warning(database, folder, caplog):
     path = folder({"readme.txt": "nothing here"})
     assert ingest_folder(database, path).isEmpty()
@@ -62,9 +100,10 @@ def test_a_missing_folder_is_an_error_and_an_empty_one_a_warning(database, folde
         ingest_folder(database, f"{path}/absent")
 
 
-def test_known_tables_keep_dates_as_written_and_infer_extra_columns(database, folder):
+def test_known_tables_keep_dates_as_written_and_infer_extra_columns(database, folder, caplog):
     content = "pallets,purchase_date,dollars\n2,2025-03-01,5\n3,1 March,tbd\n"
     ingest_folder(database, folder({"Purchases.csv": content}))
+    assert "1 values of purchase_date" in caplog.text and "'1 March'" in caplog.text
     columns = ["pallets", "purchase_date", "dollars"]
     stored = database.read("purchases").select(columns)
     assert [kind for _, kind in stored.dtypes] == ["bigint", "string", "decimal(18,2)"]

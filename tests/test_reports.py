@@ -3,7 +3,7 @@
 import pytest
 
 from marginwise.errors import MissingInputError
-from marginwise.jobs.dashboard import snapshot_dashboard
+from marginwise.jobs.dashboard import export_selection, snapshot_dashboard
 from marginwise.jobs.report import answer_business_questions, answer_table
 from marginwise.operators.dashboard import Selection
 from marginwise.schemas import SUMMARY_TABLE
@@ -33,6 +33,9 @@ def test_a_new_report_replaces_every_answer(shop, shop_summary):
         "spend_pareto": 4,
         "spend_concentration": 1,
         "promotion_candidates": 1,
+        "promotion_thresholds": 1,
+        "purchase_sample": 8,
+        "scatter_points": 10,
         "price_fit": 1,
         "price_curve": 200,
         "quantity_bands": 3,
@@ -62,7 +65,26 @@ def test_dashboard_follows_the_selection_and_leaves_nothing_stale(
         [("totals", 1, "All", 960, 280, 87.5 / 3), ("drilldown", 1, "20", 160, 80, 50)],
     )
     assert sizes() == [11, 3, 2, 3, 10]
+    assert database.read("dashboard_cards").first().total_purchase_dollars == 680
+    assert database.read("dashboard_vendor_cards").first().stock_turnover == 1.25
 
     snapshot_dashboard(database, Selection(brands=[999]), fallback_csv=export)
     assert sizes() == [11, 0, 0, 0, 0]
     assert "No summary rows match" in caplog.text
+
+
+def test_a_selection_is_exported_as_display_text(database, shop_summary, caplog):
+    database.replace(SUMMARY_TABLE, shop_summary)
+    selection = Selection(["Alder", "Birch"], min_margin=37.5)
+    birch = (2, "Birch", 20, "$80", "$160", "$80", "50.0%", "1.25x")
+    whatever_the_name = [
+        ("cards", 1, None, None, None, "$580", "$960", "$380", "43.8%", None),
+        ("audit", 1, 1, "Alder", 10, "$500", "$800", "$300", "37.5%", "0.83x"),
+        ("audit", 2, *birch),
+    ]
+    named = [("vendor_cards", 1, None, "Birch", None, None, *birch[4:]), ("drilldown", 1, *birch)]
+    assert_rows(export_selection(database, selection, "Birch"), whatever_the_name + named)
+    assert database.read("dashboard_audit").columns == ["rank", *shop_summary.columns]
+    assert_rows(export_selection(database, selection, "Cedar"), whatever_the_name)
+    assert "'Cedar'" in caplog.text
+    assert export_selection(database, Selection(brands=[999])).isEmpty()
