@@ -1,10 +1,16 @@
-"""Looking at the physical plan that Spark chose."""
+"""Looking at the physical plans that Spark chooses."""
 
 from __future__ import annotations
 
 import re
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame
+
+_ACTIONS = ("checkpoint", "collect", "count", "isEmpty", "toArrow")
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -18,3 +24,21 @@ def assert_scalable_plan(rows: DataFrame) -> None:
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan), plan
     if re.search(r"Window .*\n(.*Sort .*\n)?(.*QueryStage.*\n)?.*Exchange SinglePartition", plan):
         assert "TakeOrderedAndProject" in plan, plan
+
+
+@contextmanager
+def every_plan_checked() -> Iterator[None]:
+    """Apply ``assert_scalable_plan`` to whatever is collected, checkpointed or written."""
+
+    def checked(action: Callable) -> Callable:
+        def run(self, *args, **kwargs):
+            assert_scalable_plan(self._df if isinstance(self, DataFrameWriter) else self)
+            return action(self, *args, **kwargs)
+
+        return run
+
+    with pytest.MonkeyPatch.context() as patch:
+        for kind, names in ((DataFrame, _ACTIONS), (DataFrameWriter, ("parquet", "csv", "text"))):
+            for name in names:
+                patch.setattr(kind, name, checked(getattr(kind, name)))
+        yield

@@ -7,7 +7,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from marginwise.plans import inventory, performance, pricing, quality, summary
-from tests.physical_plans import assert_scalable_plan, plan_of
+from marginwise.session import materialize, materialize_table
+from tests.physical_plans import assert_scalable_plan, every_plan_checked, plan_of
 
 
 @pytest.fixture(autouse=True)
@@ -61,5 +62,6 @@ def test_the_plan_check_notices_global_windows_and_all_pairs(spark):
     numbers = spark.range(0, 10, 1, 2)
     ranked = numbers.withColumn("rank", F.row_number().over(Window.orderBy("id")))
     for rows in (ranked, numbers.join(spark.range(3))):
-        with pytest.raises(AssertionError):
-            assert_scalable_plan(rows)
+        for step in (assert_scalable_plan, materialize, materialize_table):
+            with every_plan_checked(), pytest.raises(AssertionError):
+                step(rows)

@@ -1,6 +1,7 @@
 """Every ready-made query that has equivalent SQL returns what DuckDB makes of that SQL."""
 
 from functools import partial
+from pathlib import Path
 
 import pytest
 
@@ -11,18 +12,25 @@ from marginwise.session import concurrently
 from marginwise.sources.database import Database
 from tests import tables
 from tests.comparison import assert_matches_sql
-from tests.physical_plans import assert_scalable_plan
+from tests.physical_plans import every_plan_checked
 
 QUERIES = ready_made_queries()
 STATEMENTS = sql.statements()
 
 
+@pytest.fixture(autouse=True)
+def scalable_plans():
+    with every_plan_checked():
+        yield
+
+
 @pytest.fixture(scope="module")
 def data_dirs(spark, data_root, tmp_path_factory):
     """The hand-built folders hold a published summary; on the generated one, queries build it."""
     folders = {"generated": str(data_root / "sf0.001")}
     for label, contents in {"messy": tables.messy_tables(), "empty": tables.EMPTY}.items():
         folders[label] = tables.write_raw_tables(tmp_path_factory.mktemp(label), contents)
+        tables.write_raw_tables(Path(folders[label]), {"price_list_changes": []})
         tables.write_delivery(folders[label], tables.MESSY_DELIVERY if label == "messy" else {})
         publish_summary(Database(spark, folders[label]))
     return folders
@@ -40,7 +48,6 @@ def test_query_matches_its_sql(spark, sessions, data_dirs, name):
         result = QUERIES[name](sessions[label], data_dirs[label])
         try:
             assert_matches_sql(result, STATEMENTS[name], data_dirs[label])
-            assert_scalable_plan(result)
         except AssertionError as error:
             error.add_note(f"on the {label} tables")
             raise
@@ -53,4 +60,3 @@ def test_query_without_sql_keeps_its_columns_on_empty_tables(spark, data_dirs, n
     filled, empty = (QUERIES[name](spark, data_dirs[data]) for data in ("messy", "empty"))
     assert filled.dtypes == empty.dtypes
     assert len(filled.collect()) >= max(1, len(empty.collect()))
-    assert_scalable_plan(filled)
