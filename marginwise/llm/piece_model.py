@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 from tokenizers import Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
 
@@ -28,12 +30,7 @@ def rebuild_tokenizer(model: ModelProto) -> Tokenizer:
     tokenizer = Tokenizer(builders[trainer.model_type](model))
     tokenizer.normalizer = _normalizer(model)
     tokenizer.pre_tokenizer = _pre_tokenizer(model)
-    steps = [decoders.ByteFallback(), decoders.Fuse(), decoders.Replace(MARKER, " ")]
-    if spec.add_dummy_prefix:
-        steps.append(decoders.Strip(" ", 1, 0))
-    if not trainer.byte_fallback:
-        steps.append(decoders.Replace(model.pieces[_unknown_id(model)].piece, trainer.unk_surface))
-    tokenizer.decoder = decoders.Sequence(steps)
+    tokenizer.decoder = _decoder(model)
     return tokenizer
 
 
@@ -56,24 +53,49 @@ def _normalizer(model: ModelProto) -> normalizers.Normalizer:
 
 def _pre_tokenizer(model: ModelProto) -> pre_tokenizers.PreTokenizer:
     steps = [pre_tokenizers.Metaspace(MARKER, prepend_scheme="never", split=False)]
-    whole = [piece.piece for piece in model.pieces if piece.type == _Piece.USER_DEFINED]
-    if whole:
-        longest_first = sorted(whole, key=len, reverse=True)
-        escaped = ["".join(rf"\x{{{ord(char):x}}}" for char in piece) for piece in longest_first]
-        steps.append(pre_tokenizers.Split(Regex("|".join(escaped)), "isolated"))
+    if whole := _names(model, _Piece.USER_DEFINED):
+        steps.append(pre_tokenizers.Split(_any_of(whole), "isolated"))
+    if model.trainer_spec.byte_fallback and not any("<0" in each for each in text_pieces(model)):
+        # Text that spells the name of a byte piece must not be taken for that piece.
+        steps.append(pre_tokenizers.Split(Regex("<(?=0x[0-9A-F]{2}>)"), "merged_with_previous"))
     return pre_tokenizers.Sequence(steps)
 
 
+def _decoder(model: ModelProto) -> decoders.Decoder:
+    steps = [decoders.ByteFallback(), decoders.Fuse()]
+    if controls := _names(model, _Piece.CONTROL):
+        steps.append(decoders.Replace(_any_of(controls), ""))
+    if model.normalizer_spec.add_dummy_prefix:
+        steps.append(decoders.Strip(MARKER, 1, 0))
+    [unknown] = _names(model, _Piece.UNKNOWN)
+    steps.append(decoders.Replace(unknown, model.trainer_spec.unk_surface))
+    return decoders.Sequence([*steps, decoders.Replace(MARKER, " ")])
+
+
+def _name(piece: _Piece) -> str:
+    """A piece's key in the vocabulary. Marked text has no spaces, so one keeps it from matching."""
+    return f" {piece.piece}" if piece.type in (_Piece.CONTROL, _Piece.UNKNOWN) else piece.piece
+
+
+def _names(model: ModelProto, kind: int) -> list[str]:
+    return [_name(piece) for piece in model.pieces if piece.type == kind]
+
+
+def _any_of(texts: Iterable[str]) -> Regex:
+    longest_first = sorted(texts, key=len, reverse=True)
+    return Regex("|".join("".join(rf"\x{{{ord(c):x}}}" for c in text) for text in longest_first))
+
+
 def _unknown_id(model: ModelProto) -> int:
     return next(number for number, piece in enumerate(model.pieces) if piece.type == _Piece.UNKNOWN)
 
 
 def _unigram(model: ModelProto) -> models.Model:
-    """Control and byte pieces score below any spelling of their names, so text cannot match them."""
+    """Pieces that do not stand for their own text score below any other spelling of it."""
     scores = text_pieces(model)
     unknown_score = min(scores.values()) - 10
     vocabulary = [
-        (piece.piece, scores.get(piece.piece, unknown_score * (len(piece.piece) + 1)))
+        (_name(piece), scores.get(piece.piece, unknown_score * (len(piece.piece) + 1)))
         for piece in model.pieces
     ]
     return models.Unigram(vocabulary, _unknown_id(model), model.trainer_spec.byte_fallback)
@@ -89,9 +111,9 @@ def _bpe(model: ModelProto) -> models.Model:
         if piece[:cut] in scores and piece[cut:] in scores
     )
     return models.BPE(
-        {piece.piece: number for number, piece in enumerate(model.pieces)},
+        {_name(piece): number for number, piece in enumerate(model.pieces)},
         [(left, right) for _, _, left, right in merges],
-        unk_token=model.pieces[_unknown_id(model)].piece,
+        unk_token=_name(model.pieces[_unknown_id(model)]),
         fuse_unk=True,
         byte_fallback=model.trainer_spec.byte_fallback,
         ignore_merges=len(text_pieces(model)) > len(scores),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
-from marginwise.llm.batches import map_texts, ship_library
+from marginwise.llm.batches import map_texts
 from marginwise.llm.piece_model import MARKER, rebuild_tokenizer, text_pieces
 from marginwise.llm.word_encoding import (
     SEPARATOR,
@@ -24,6 +24,7 @@ from marginwise.llm.word_encoding import (
     encode_joined,
     use_threads,
 )
+from marginwise.workers import ship_library
 
 _ENCODED = pa.struct({"ids": pa.list_(pa.int32()), "parity": pa.bool_(), "round_trip": pa.bool_()})
 _TEXTS_PER_DECODING = 64
@@ -92,7 +93,7 @@ def encode_pieces(docs: DataFrame, model_file: str | Path, threads: int = 2) ->
 
 
 def decode_pieces(ids: Column | str, model_file: str | Path, threads: int = 2) -> Column:
-    """The text of an array of ids. A null array gives empty text, and null ids are skipped."""
+    """The text of an array of ids. A null array is empty; null and control ids are skipped."""
     serialized = _read_model(model_file)
     ship_library(SparkSession.active())
 
@@ -100,9 +101,7 @@ def decode_pieces(ids: Column | str, model_file: str | Path, threads: int = 2) -
         use_threads(threads)
         return map(_codec(serialized).decode, arrays)
 
-    original = SentencePieceProcessor(model_proto=serialized)
-    controls = list(filter(original.is_control, range(original.vocab_size())))
-    return F.arrow_udf(decode, "string")(F.filter(ids, lambda each: ~each.isin(controls)))
+    return F.arrow_udf(decode, "string")(ids)
 
 
 @lru_cache(maxsize=1)
