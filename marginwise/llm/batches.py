@@ -1,60 +1,22 @@
-"""Running Python on executors, in Arrow batches of bounded size."""
+"""Applying Python functions to texts, in Arrow batches of bounded size."""
 
 from __future__ import annotations
 
-import io
-import weakref
-import zipfile
 from collections.abc import Callable, Iterator
 from itertools import pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
+from pyspark.sql.pandas.types import from_arrow_type
 
-import marginwise
 from marginwise.llm.text import readable
-from marginwise.session import scratch_path
-from marginwise.sources import files
+from marginwise.workers import ship_library
 
 TEXT_BYTES_PER_CALL = 6 << 20
 
-Batches = Iterator[pa.RecordBatch]
-
-_supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Make this library importable on executors where it is not installed."""
-    package = Path(marginwise.__file__).parent
-    if spark.sparkContext in _supplied or not package.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
-        for source in package.rglob("*.py"):
-            archive.write(source, source.relative_to(package.parent))
-    system, location = files.locate(spark, scratch_path(spark, "library") + ".zip")
-    stream = system.create(location)
-    try:
-        stream.write(content.getvalue())
-    finally:
-        stream.close()
-    spark.sparkContext.addPyFile(system.makeQualified(location).toString())
-    _supplied.add(spark.sparkContext)
-
-
-def map_batches(
-    rows: DataFrame, function: Callable[[Batches], Batches], schema: pa.Schema
-) -> DataFrame:
-    """Pass each partition's batches through ``function``."""
-    ship_library(rows.sparkSession)
-    return rows.mapInArrow(function, from_arrow_schema(schema))
-
 
 def map_texts(
     text: Column | str, function: Callable[[pa.StringArray], pa.Array], result: pa.DataType

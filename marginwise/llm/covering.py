@@ -16,10 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marginwise.llm.batches import Batches, map_batches
-from marginwise.llm.key_ranges import constant_array
+from marginwise.functions.arithmetic import constant_array
 from marginwise.operators.joins import stack
 from marginwise.session import materialize_table
+from marginwise.workers import Batches, map_batches
 
 _BUCKET = ["mask", "bits"]
 _LINKS = pa.schema({"one": pa.int64(), "other": pa.int64()})

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from marginwise.llm.batches import Batches, map_batches
+from marginwise.workers import Batches, map_batches
 
 # Big-endian, so that byte order puts equal texts together and their preferred row first.
 _ENTRY = np.dtype(

@@ -19,13 +19,15 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marginwise.functions.arithmetic import constant_array
 from marginwise.llm.alignment import shared_lines
-from marginwise.llm.batches import Batches, map_batches, map_texts
+from marginwise.llm.batches import map_texts
 from marginwise.llm.html_lines import Page, parse_page
-from marginwise.llm.key_ranges import KeyRange, balanced_ranges, constant_array, range_number
+from marginwise.llm.key_ranges import KeyRange, balanced_ranges, range_number
 from marginwise.llm.text import readable
 from marginwise.llm.urls import host_of, path_of
 from marginwise.session import shuffle_partitions
+from marginwise.workers import Batches, map_batches
 
 _COPY_SHARE = 0.7
 _PAGES_PER_BATCH = 256

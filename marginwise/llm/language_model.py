@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginwise.errors import InputError
-from marginwise.llm.batches import Batches, map_batches, portions
+from marginwise.llm.batches import portions
 from marginwise.llm.text import or_empty
+from marginwise.workers import Batches, map_batches
 
 MAX_LANGUAGES = 256
 

@@ -15,7 +15,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marginwise.llm.key_ranges import KeyRange, balanced_ranges, constant_array, range_number
+from marginwise.functions.arithmetic import constant_array
+from marginwise.llm.key_ranges import KeyRange, balanced_ranges, range_number
 from marginwise.llm.text import or_empty
 from marginwise.session import shuffle_partitions
 

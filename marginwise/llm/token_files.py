@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer, pre_tokenizers
 
-from marginwise.llm.batches import Batches, map_batches, portions
+from marginwise.llm.batches import portions
 from marginwise.llm.range_coder import CorruptBlockError, decode_block, encode_block
 from marginwise.llm.text import readable
 from marginwise.llm.word_encoding import (
@@ -32,6 +32,7 @@ from marginwise.llm.word_encoding import (
     encode_joined,
     use_threads,
 )
+from marginwise.workers import Batches, map_batches
 
 _BLOCKS = pa.schema(
     {
