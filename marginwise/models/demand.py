@@ -7,7 +7,7 @@ a lot about one that sells daily, and telling the two apart matters more than an
 
 from __future__ import annotations
 
-import math
+from collections import Counter
 from datetime import date
 from statistics import fmean
 
@@ -21,6 +21,8 @@ from marginwise.session import materialize
 _PRIOR_DROP_RATE = 0.02
 # How much evidence, as a share of a typical month's lines, speaks for there being no season.
 _SEASON_PRIOR_WEIGHT = 0.05
+# Beyond this multiple of the usual quantity, a line's units weigh less and less.
+_ORDINARY_MULTIPLE = 50
 
 
 def forecast_brand_demand(
@@ -72,24 +74,37 @@ def forecast_brand_demand(
 def _seasonal_index(history: DataFrame) -> list[float]:
     """How each of the twelve months from the start compares with an average month.
 
-    A month's volume is its lines times their typical units, averaged on a log-like scale so that
-    one mistyped quantity barely moves it. Every month counts, in proportion to its lines; one that
-    holds only a few misdated rows therefore has next to no say.
+    Every month counts in proportion to its lines, so one that holds only a few misdated rows has
+    next to no say.
     """
-    monthly = history.groupBy("month").agg(F.count("*"), F.avg(F.asinh("sales_quantity"))).collect()
-    if not any(size > 0 for _, _, size in monthly):
+    lines, volumes = _monthly_volumes(history)
+    if not volumes:
         return [1.0] * 12
-    months, lines, sizes = zip(*monthly, strict=True)
-    volumes = [count * math.sinh(max(size, 0)) for count, size in zip(lines, sizes, strict=True)]
-    usual, prior = fmean(volumes, lines), _SEASON_PRIOR_WEIGHT * fmean(lines, lines)
-    relative = [1.0, *[volume / usual for volume in volumes]]
+    evidence = list(lines.values())
+    usual = fmean([volumes[month] for month in lines], evidence)
+    relative = [1.0, *[volumes[month] / usual for month in lines]]
+    prior = _SEASON_PRIOR_WEIGHT * fmean(evidence, evidence)
     index = [
-        fmean(relative, [prior, *[n * (m % 12 == season) for m, n in zip(months, lines, strict=True)]])
+        fmean(relative, [prior, *[n * (month % 12 == season) for month, n in lines.items()]])
         for season in range(12)
     ]
     return [factor / fmean(index) for factor in index]
 
 
+def _monthly_volumes(history: DataFrame) -> tuple[Counter[int], Counter[int]]:
+    """Each month's lines and, if positive, its units, in which a mistyped quantity barely shows."""
+    octave = F.floor(F.log2(F.abs(F.col("sales_quantity").cast("double")) + 1))
+    cells = history.groupBy("month", octave).agg(F.count("*"), F.sum("sales_quantity")).collect()
+    lines, volumes = Counter(), Counter()
+    if cells:
+        _, octaves, counts, _ = zip(*cells, strict=True)
+        ordinary = _ORDINARY_MULTIPLE * 2 ** fmean(octaves, counts)
+        for month, size, count, units in cells:
+            lines[month] += count
+            volumes[month] += units / (1 + (2**size / ordinary) ** 2)
+    return lines, +volumes
+
+
 def _still_on_range(drop_rate: float) -> Column:
     """The chance that a brand's silence since its last sale is luck rather than its end."""
     selling, known = F.col("months_selling"), F.col("months_known")
