@@ -2,8 +2,8 @@
 
 The masks are those of Pagh, "Locality-sensitive Hashing without False Negatives" (2016). Every bit
 is given a non-zero vector of ``radius + 1`` binary digits, and every such vector makes a mask of
-the bits whose own vector has an odd product with it. The vectors of ``radius`` differing bits cannot
-span the space, so some mask leaves all those bits out, and under it the pair shares a bucket.
+the bits whose own vector has an odd product with it. The vectors of ``radius`` differing bits
+cannot span the space, so some mask leaves them all out, and under it the pair shares a bucket.
 """
 
 from __future__ import annotations

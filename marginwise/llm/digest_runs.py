@@ -116,7 +116,7 @@ def _entries(batch: pa.RecordBatch, flips: np.uint64) -> bytes:
 
 
 def _merge(runs: Iterable[bytes]) -> np.ndarray:
-    """One sorted run with one entry per text. A stable sort finds the given runs and merges them."""
+    """One sorted run with one entry per text. A stable sort finds the runs and merges them."""
     packed = np.frombuffer(b"".join(runs), f"S{_ENTRY.itemsize}")
     entries = np.sort(packed, kind="stable").view(_ENTRY)
     digests, lengths = entries["digest"], entries["length"]

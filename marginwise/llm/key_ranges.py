@@ -54,7 +54,7 @@ def balanced_ranges(records: DataFrame, count: int) -> list[KeyRange]:
         draw += 1
         splitters = [each.first for each in ranges[1:]]
         placed = records.withColumn("range", range_number(F.col("key"), splitters))
-        is_overfull = constant_array([number in overfull for number in range(len(ranges))], "boolean")
+        is_overfull = constant_array([each in overfull for each in range(len(ranges))], "boolean")
         drawn = _draw(placed.where(is_overfull[F.col("range")]), load, draw)
         for number, sample in groupby(sorted(drawn.collect()), itemgetter(0)):
             _, keys, loads = zip(*sample, strict=True)
@@ -66,7 +66,8 @@ def balanced_ranges(records: DataFrame, count: int) -> list[KeyRange]:
 def range_number(key: Column, splitters: Sequence[str]) -> Column:
     """How many of the sorted ``splitters`` are at most ``key``, by binary search."""
     table = constant_array(splitters, "string")
-    steps = constant_array([1 << bit for bit in reversed(range(len(splitters).bit_length()))], "int")
+    bits = reversed(range(len(splitters).bit_length()))
+    steps = constant_array([1 << bit for bit in bits], "int")
 
     def search(bound_key: Column) -> Column:
         def advance(passed: Column, step: Column) -> Column:

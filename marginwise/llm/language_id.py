@@ -124,7 +124,8 @@ def _host_counts(
         smoothing * (share + F.col("suffix").isin(*_COUNTRY_SUFFIXES.get(lang, ())).cast("int"))
         for lang, share in zip(languages, corpus.tolist(), strict=True)
     ]
-    above = _add_votes(hosts, _SITE[:1], size).withColumn("counts", _plus(votes, F.array(inherited)))
+    suffixes = _add_votes(hosts, _SITE[:1], size)
+    above = suffixes.withColumn("counts", _plus(votes, F.array(inherited)))
     for depth, level in enumerate((_add_votes(hosts, _SITE[:2], size), hosts), start=1):
         others = _shares(_minus(F.col("counts"), votes))
         counts = _plus(votes, F.transform(others, lambda share: smoothing * share))

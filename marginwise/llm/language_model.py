@@ -37,7 +37,7 @@ class LanguageModel:
 
 
 def train_language_model(docs: DataFrame) -> LanguageModel:
-    """Count the trigrams of every ``text`` that has a ``lang``. Each task sends one table of counts.
+    """Count the trigrams of every ``text`` that has a ``lang``. Each task sends one table.
 
     Every language is smoothed by the same share of the average language, so that a large one has
     no advantage. More than ``MAX_LANGUAGES`` labels raise ``InputError``.
@@ -58,7 +58,8 @@ def train_language_model(docs: DataFrame) -> LanguageModel:
         cells = np.flatnonzero(counts)
         yield pa.record_batch([cells, counts.ravel()[cells]], schema=_COUNTS)
 
-    texts = labelled.select(F.make_valid_utf8("lang"), or_empty("text").cast("binary").alias("text"))
+    encoded = or_empty("text").cast("binary").alias("text")
+    texts = labelled.select(F.make_valid_utf8("lang"), encoded)
     totals = map_batches(texts, count, _COUNTS).groupBy("cell").sum("count").toArrow()
     counts = np.zeros((len(numbers), _BUCKETS))
     counts.flat[totals[0].to_numpy()] = totals[1].to_numpy()

@@ -15,7 +15,7 @@ class LineCrf:
     transitions: np.ndarray
 
     def decode(self, features: np.ndarray) -> list[bool]:
-        """The best-scoring labels for one row of features per line, by Viterbi. Ties go to content."""
+        """The best labels for one row of features per line, by Viterbi. Ties go to content."""
         scores = (features @ self.weights).tolist()
         if not scores:
             return []
@@ -32,7 +32,7 @@ class LineCrf:
         return labels[::-1]
 
     def marginals(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For equally long sequences, each line's chance of content and the expected transitions."""
+        """For equally long sequences, each line's chance of content and the expected steps."""
         scores = (features @ self.weights).T
         emissions = np.exp(np.stack([-scores, scores], axis=-1).clip(-60, 0))
         moves = np.exp(self.transitions)

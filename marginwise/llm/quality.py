@@ -1,4 +1,4 @@
-"""Quality rules: fixed limits on length and repetition, then the share of lines that are content."""
+"""Quality rules: limits on length and repetition, then the share of lines that are content."""
 
 from __future__ import annotations
 

@@ -26,7 +26,7 @@ def unlabelled(template, article):
         ("<p><b>a<br><p>b<br>c<br> <br>d<li>e<li>f", ["a", "b c", "d", "e", "f"]),
         ("<p class=ad>buy<p>a<span class='adSlot'>buy</span>b<p class=add>c", ["ab", "c"]),
         ("<header>h</header><nav><p>n</nav>a<aside>s</aside><form>f</form><footer>z", ["a"]),
-        ("x<article><header><h1>t</h1></header>a<div id=comments><p>c</div></article>y", ["t", "a"]),
+        ("x<article><header><h1>t</h1></header>a<div id=comments>c</div></article>y", ["t", "a"]),
         ("<form><main>a</main>f</form><div class=related><article>r</article></div>", ["a"]),
         ("<body class=menu><div class=has-sidebar>a<p hidden>h</p></div>", ["a"]),
         ("<div><a href=/>Home</a> | <a href=/x>Contact</a></div>a <a href=/>b</a> c", ["a b c"]),

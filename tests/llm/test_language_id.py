@@ -28,7 +28,10 @@ def model(spark):
 def test_held_out_texts_are_identified_although_their_markup_lies(spark, data_root):
     docs, held_out = read_table(spark, f"{data_root}/sf0.01", "documents"), F.col("doc_id") % 3 == 0
     truth = {row.doc_id: row for row in docs.where(held_out & (F.col("n_chars") > 400)).collect()}
-    crawl = [(n, f"http://h{n % 7}.com/", f"<html lang=fr>{escape(d.text)}") for n, d in truth.items()]
+    crawl = [
+        (n, f"http://h{n % 7}.com/", f"<html lang=fr>{escape(doc.text)}")
+        for n, doc in truth.items()
+    ]
     found = identify_languages(pages(spark, crawl), train_language_model(docs.where(~held_out)))
     right = [row.lang == truth[row.page_id].lang for row in found.collect()]
     assert len(right) == len(truth) and sum(right) > 0.95 * len(right)

@@ -42,7 +42,8 @@ def menu(seed, entries):
 
 def test_counts_and_base_limits(spark):
     draw = random.Random(0)
-    texts = ["".join(draw.choices(["a ", "b ", "a\n", "é|\r\n"], [9, 3, 2, 1], k=n)) for n in range(90)]
+    fragments = ["a ", "b ", "a\n", "é|\r\n"]
+    texts = ["".join(draw.choices(fragments, [9, 3, 2, 1], k=n)) for n in range(90)]
     texts += [numbered(0, 19), numbered(0, 20), "x " * 8, "x " * 9]
     texts += [f"{numbered(0, 15)} {numbered(100, n)} {numbered(0, 15)}" for n in (69, 70)]
     rows = [*ODD_DOCUMENTS, *enumerate(texts)]
@@ -98,7 +99,8 @@ def test_held_out_documents_are_judged_as_labelled(spark, data_root):
     held_out = F.col("doc_id") % 2 == 0
     model = train_line_model(docs, labels.where(~held_out))
     assert model is not UNTRAINED
-    judged = judge_quality(docs, model).where("NOT base_failed").join(labels.where(held_out), "doc_id")
+    undecided = judge_quality(docs, model).where("NOT base_failed")
+    judged = undecided.join(labels.where(held_out), "doc_id")
     kept = dict(judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept[1] > 0.99 and kept[0] < 0.1
 

@@ -37,7 +37,8 @@ def groups_of(nodes, links):
 
 def groups_by_all_pairs(fingerprints, radius):
     pairs = combinations(set(fingerprints), 2)
-    return groups_of(fingerprints, [p for p in pairs if ((p[0] ^ p[1]) % 2**64).bit_count() <= radius])
+    near = [(one, other) for one, other in pairs if ((one ^ other) % 2**64).bit_count() <= radius]
+    return groups_of(fingerprints, near)
 
 
 @pytest.mark.parametrize("radius", [0, 1, 2, 3])
@@ -83,7 +84,8 @@ def test_groups_of_edited_and_odd_documents(spark):
     found = near_duplicates(docs).collect()
     assert_rows([row[:4] for row in found], map(expected, [r[0] for r in rows], fingerprints))
     kept = [row for row in found if row.kept]
-    assert Counter(groups[int(row.fingerprint, 16)] for row in kept) == Counter(set(groups.values()))
+    kept_per_group = Counter(groups[int(row.fingerprint, 16)] for row in kept)
+    assert kept_per_group == Counter(set(groups.values()))
     assert all(row.doc_id == row.component_id for row in kept)
 
     survivors = drop_near_duplicates(docs)

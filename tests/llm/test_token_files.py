@@ -70,7 +70,7 @@ def test_ids_equal_those_of_the_library_on_whole_texts(name):
     assert TextEncoder(definition).encode(pa.array(texts)).to_pylist() == [e.ids for e in whole]
 
 
-@pytest.mark.parametrize("rows", [[*ODD_DOCUMENTS, *[(n, prose(n)) for n in range(60)]], []], ids=len)
+@pytest.mark.parametrize("rows", [[*ODD_DOCUMENTS, *enumerate(map(prose, range(60)))], []], ids=len)
 def test_files_hold_every_document_in_order(spark, many_partitions, tmp_path, rows):
     path, file = str(tmp_path / "tokens"), vocabulary_file("byte_bpe_50k.json")
     write_token_files(documents(spark, rows), path, file, end_id=0, block_tokens=500)
@@ -81,7 +81,8 @@ def test_files_hold_every_document_in_order(spark, many_partitions, tmp_path, ro
     assert sorted([(row.doc_id, row.ids) for row in stored], key=str) == sorted(expected, key=str)
     order = [(row.doc_id is not None, row.doc_id or 0) for row in stored]
     assert order == sorted(order)
-    assert [row.start for row in stored] == np.cumsum([0, *[len(r.ids) for r in stored]])[:-1].tolist()
+    starts = np.cumsum([0, *[len(row.ids) for row in stored]])[:-1]
+    assert [row.start for row in stored] == starts.tolist()
 
     packed = read_token_files(spark, path, packed=True).select("start", "n_tokens", F.crc32("ids"))
     assert sorted(packed.collect()) == [
