@@ -149,7 +149,7 @@ def build_parser() -> ArgumentParser:
 
     for name, purpose, job in (
         ("dashboard", "store the dashboard's tables for a selection", snapshot_dashboard),
-        ("audit", "store a selection's cards, drill-down and audit table as text", export_selection),
+        ("audit", "store a selection's cards, drill-down and rows as text", export_selection),
     ):
         sub = command(name, purpose, partial(_for_selection, job))
         _add_selection(sub)

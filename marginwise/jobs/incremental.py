@@ -100,7 +100,7 @@ class IncrementalSummary:
         return self._summary.read().select(*SUMMARY_SCHEMA.names, action.alias("merge_action"))
 
     def relist(self, batch: Batch, pairs: DataFrame, listings: DataFrame) -> None:
-        """Make ``listings`` the only price-list rows of ``pairs``, unless ``batch`` is already in."""
+        """Make ``listings`` the only price-list rows of ``pairs``, once per ``batch``."""
 
         def swap(stored: DataFrame) -> DataFrame:
             unlisted = stored.drop(*_LISTING_MEASURES)

@@ -86,8 +86,8 @@ def _prices_and_charts(purchases: DataFrame, summary: DataFrame, store: Store) -
         ],
     )
     prices = pricing.valid_lines(purchases).groupBy("quantity", "purchase_price").count()
-    chart = F.lit("bulk_price").alias("chart")
-    prices = prices.select(chart, *_point("quantity", "purchase_price", F.col("count"), F.lit(False)))
+    point = _point("quantity", "purchase_price", F.col("count"), F.lit(False))
+    prices = prices.select(F.lit("bulk_price").alias("chart"), *point)
     return store("scatter_points", stack([brands, prices]))
 
 

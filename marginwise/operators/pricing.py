@@ -135,7 +135,8 @@ def histogram_fit(histogram: DataFrame) -> DataFrame:
 
     spread = products(quantity, quantity) * (products(price, price) + F.sum("price_scatter"))
     closeness = clamp(F.try_divide(products(quantity, price), F.sqrt(spread)), -1.0, 1.0)
-    slope = F.when(varies("quantity"), F.try_divide(products(logged, price), products(logged, logged)))
+    steepness = F.try_divide(products(logged, price), products(logged, logged))
+    slope = F.when(varies("quantity"), steepness)
     return histogram.agg(
         or_zero(F.sum(lines)).alias("line_count"),
         F.when(varies("quantity"), closeness).alias("correlation"),

@@ -22,7 +22,8 @@ WITH chosen AS (
     FROM chosen HAVING count(*) > 0
     UNION ALL BY NAME (
         SELECT 'vendor_cards' AS panel, 1 AS rank, vendor_name,
-               sum(n.total_sales_dollars) AS total_sales_dollars, sum(n.gross_profit) AS gross_profit,
+               sum(n.total_sales_dollars) AS total_sales_dollars,
+               sum(n.gross_profit) AS gross_profit,
                coalesce(sum(n.gross_profit) * 100 / nullif(sum(n.total_sales_dollars), 0), 0)
                    AS profit_margin,
                coalesce(sum(total_sales_quantity) / nullif(sum(total_purchase_quantity), 0), 0) + 0

@@ -55,7 +55,10 @@ class Layout:
     """
 
     def __init__(
-        self, header: Sequence[str], declared: StructType | None = None, reserved: Sequence[str] = ()
+        self,
+        header: Sequence[str],
+        declared: StructType | None = None,
+        reserved: Sequence[str] = (),
     ) -> None:
         self.header = list(header)
         self.declared = declared or StructType()
@@ -81,7 +84,7 @@ class Layout:
         return records.withColumns(parsed).withColumns(texts).drop("_fields")
 
     def text(self, name: str) -> Column:
-        """The text of one of the ``columns`` in split records; null if missing or not in the header."""
+        """The text of a column in split records; null if missing or not in the header."""
         if name not in self.positions:
             return F.lit(None).cast(TEXT)
         return F.col(_slot(self.positions[name]))

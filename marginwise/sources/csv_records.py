@@ -57,11 +57,11 @@ def line_end_of(spark: SparkSession, path: str) -> str:
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Each ``line`` of a file, with a ``place`` that orders the lines and is the same every pass."""
+    """Each ``line`` of a file, with a ``place`` that orders them and is the same in every pass."""
     scan = files.read_lines(spark, path, line_end_of(spark, path)).selectExpr(
         "monotonically_increasing_id() AS place", "binary(value) AS line"
     )
-    # Spark cuts a file anew for every query, by the cores it then has. The scan's RDD fixes the cuts.
+    # Spark cuts a file anew for every query, by the cores it then has. An RDD fixes the cuts.
     fixed = spark._jsparkSession.createDataFrame(scan._jdf.rdd(), scan._jdf.schema())
     return DataFrame(fixed, spark).selectExpr("place", "string(line) AS line")
 
@@ -124,7 +124,7 @@ def _contexts(marked: DataFrame) -> np.ndarray:
 
 
 def _describe_split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A split's first quote, and in which contexts it ends inside a value or is ever outside one."""
+    """A split's first quote, and in which contexts it ends inside a value or ever leaves one."""
     opens, stays, first_quotes = _marks(list(batches))
     states = [_is_inside(opens, stays, first_quotes, context) for context in range(_CONTEXTS)]
     effect = (

@@ -93,8 +93,9 @@ def read_lines(spark: SparkSession, path: str, line_end: str) -> DataFrame:
         return reader.text(path)
     system, location = locate(spark, path)
     mount, target = f"m{uuid4().hex}", system.makeQualified(location).toUri().toString()
-    link = {f"fs.viewfs.mounttable.{mount}.link./text": target, "fs.viewfs.impl.disable.cache": True}
-    return reader.options(**link, **_WITHOUT_LOCAL_CHECKSUMS).text(f"viewfs://{mount}/text")
+    reader = reader.option(f"fs.viewfs.mounttable.{mount}.link./text", target)
+    reader = reader.option("fs.viewfs.impl.disable.cache", True)
+    return reader.options(**_WITHOUT_LOCAL_CHECKSUMS).text(f"viewfs://{mount}/text")
 
 
 def literal(path: str) -> str:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 from bisect import bisect_left
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any, NamedTuple
 from uuid import uuid4
@@ -95,7 +95,7 @@ class StoredTable:
         return current.where(F.col(REMOVED).isNull()).drop(_ADDITION, REMOVED)
 
     def stage(self, rows: DataFrame) -> Version:
-        """Write ``rows`` as the spare copy, and return the version that would make them the table."""
+        """Write ``rows`` as the spare copy, and return the version that makes them the table."""
         current = self.version() if self.exists() else None
         number = current.number + 1 if current else 1
         copy = "b" if current and current.copy == "a" else "a"

@@ -35,7 +35,7 @@ def test_from_extracts_to_answers(run, database, tmp_path):
     assert_rows(run("publish", str(tmp_path / "other"), "--raw", location), EXTRACTS_SUMMARY)
 
 
-def test_queries_see_the_published_summary_and_the_raw_folder(run, database, shop_dir, shop_summary):
+def test_queries_see_the_stored_summary_and_the_raw_folder(run, database, shop_dir, shop_summary):
     database.replace(SUMMARY_TABLE, shop_summary.where("vendor_number IN (1, 4)"))
 
     def query(name, *options):

@@ -131,7 +131,7 @@ def test_sql_sees_raw_tables_as_the_jobs_do(database, tmp_path):
         assert_rows(database.sql(f"SELECT brand, sales_date FROM {name}"), [(7, date(2025, 3, 1))])
 
 
-def test_a_second_database_lends_raw_and_delivered_tables_but_not_its_own(spark, database, tmp_path):
+def test_a_second_database_lends_only_raw_and_delivered_tables(spark, database, tmp_path):
     for name in ("purchases", SUMMARY_TABLE):
         database.replace(name, spark.range(1))
     spark.range(2).write.parquet(f"{database.location}/stock.parquet")

@@ -68,7 +68,7 @@ def test_a_failed_write_surfaces_and_never_lets_an_outdated_file_win(spark, data
 def test_a_reload_writes_only_what_changed_and_survives_a_stop(database, folder):
     def reload(changes):
         report = reload_changed(database, folder(changes))
-        return report.select("run", "status", "change", "version", "written", "table_rows").collect()
+        return report.drop("file_name", "table_name", "byte_count", "checksum").collect()
 
     assert reload({"a b.csv": "n\n1\n", "a-b.csv": "n\n2\n3\n"}) == [
         (1, "loaded", "new", 1, False, 2),

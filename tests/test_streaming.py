@@ -146,8 +146,9 @@ def test_a_stream_continues_a_loaded_table_and_keeps_undeclared_columns(spark, d
     for _ in range(2):
         header = "status,brand,pallets,till.no,record_id"
         extracts.ingest_records(database, "store_sales", header, inbox.stream).awaitTermination()
+    stored = database.raw("store_sales")
     assert_rows(
-        database.raw("store_sales").select("brand", "pallets", "status", "`till.no`", "record_id_2"),
+        stored.select("brand", "pallets", "status", "`till.no`", "record_id_2"),
         [(1, 5, "approved", None, None), (2, 6, "open", "007", "x")],
     )
     outcomes = extracts.ingest_outcomes(database, "store_sales").select("record_id", "status")

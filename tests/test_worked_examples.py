@@ -122,8 +122,9 @@ def test_slow_brands_include_the_quartile_but_not_breaking_even(table):
 def test_the_audit_ranks_unrounded_sales_and_keeps_the_minus_of_a_tiny_loss(table):
     columns = "brand total_sales_dollars gross_profit purchase_price profit_margin stock_turnover"
     figures = [(1, 2.5, -0.3, 1234.5, -0.04, 1234.567), (2, 2.51, -1233.5, 0.0, 37.46, 5 / 6)]
+    audit = dashboard.audit_report(table("summary", columns, *figures))
     assert_rows(
-        dashboard.audit_report(table("summary", columns, *figures)).select("rank", *columns.split()),
+        audit.select("rank", *columns.split()),
         [
             (1, 2, "$3", "$-1,234", "$0.00", "37.5%", "0.83x"),
             (2, 1, "$2", "$-0", "$1,234.50", "-0.0%", "1234.57x"),
@@ -139,7 +140,8 @@ def test_purchases_by_price_and_by_brand(table):
         *[(1, None, 2, 9, 9), (1, 8, 4, None, None), (None, 7, 5, None, 5)],
     )
     assert_rows(
-        explore.vendor_purchases_by_price(purchases, 1), [(7, 2, 6, 12), (7, 0, -1, 0), (8, 4, 0, 0)]
+        explore.vendor_purchases_by_price(purchases, 1),
+        [(7, 2, 6, 12), (7, 0, -1, 0), (8, 4, 0, 0)],
     )
     listings = [(2, 7, 9, "750"), (2, 7, 9, "750"), (3, 7, 8, "999"), (1, None, 1, "1")]
     prices = table("purchase_prices", "vendor_number brand price volume", *listings)
@@ -228,13 +230,14 @@ def test_orders_against_invoices_and_keys_that_repeat(table):
 
 
 def test_a_sale_is_late_from_the_eighth_day(spark, tmp_path):
-    arrivals = [("2025-03-08 23:59:59", 1), ("2025-03-09 00:00", 2), (None, 4), ("2026-01-01", None)]
+    arrivals = [("2025-03-08 23:59:59", 1), ("2025-03-09", 2), (None, 4), ("2026-01-01", None)]
     sales = rows(
         "vendor_no sales_date loaded_at sales_dollars",
         *[(1, "2025-03-01", *arrival) for arrival in arrivals],
         (1, None, "2025-03-02", 8),
     )
-    daily = streams.stream_daily_vendor_sales(spark, write_raw_tables(tmp_path, {"store_sales": sales}))
+    folder = write_raw_tables(tmp_path, {"store_sales": sales})
+    daily = streams.stream_daily_vendor_sales(spark, folder)
     assert_rows(daily, [(1, date(2025, 3, 1), 4, 0, 7, 2, 2)])
 
 
@@ -282,7 +285,8 @@ def test_a_promotion_spans_silent_days_and_its_baseline_28_days(table):
         "vendor_no brand sales_date sales_price sales_quantity",
         *[(1, brand, f"2025-{day}", *sale) for day, *sale in lines for brand in (7, 8)],
     )
-    prices = table("purchase_prices", "vendor_number brand price", (1, 7, 10), (1, 7, 12), (1, 8, 0))
+    listings = [(1, 7, 10), (1, 7, 12), (1, 8, 0)]
+    prices = table("purchase_prices", "vendor_number brand price", *listings)
     assert_rows(
         trends.promotion_lift(sales, prices),
         [
