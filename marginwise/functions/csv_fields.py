@@ -4,6 +4,8 @@ Commas separate fields. A field that starts with a double quote runs to its clos
 hold commas, line breaks and doubled quotes; any other quote, and any backslash, is plain text.
 Spark's CSV reader cannot tell a short record, which is fine, from one with extra fields or an
 unclosed quote, which is not, and it knows a single missing-value marker. Hence these expressions.
+
+They take and give SQL text. As ``Column`` objects, those of a wide file take seconds to build.
 """
 
 from __future__ import annotations
@@ -11,8 +13,6 @@ from __future__ import annotations
 import re
 from enum import IntFlag
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, DecimalType, FractionalType, IntegralType
 
 from marginwise.functions.text import WHITE_SPACE
@@ -74,24 +74,27 @@ class ValueKind(IntFlag):
         return BooleanType() if self == ValueKind.BOOLEAN else TEXT
 
 
-def is_blank(record: Column) -> Column:
-    return ~record.contains(",") & record.rlike(rf"\A[{WHITE_SPACE}]*+\z")
+def is_blank(record: str) -> str:
+    only_spaces = _matches(record, rf"\A[{WHITE_SPACE}]*+\z")
+    return f"(NOT contains({record}, ',') AND {only_spaces})"
 
 
-def opens_quote(line: Column) -> Column:
+def opens_quote(line: str) -> str:
     """Whether a line that starts a record ends inside a quoted field."""
-    return line.contains('"') & line.rlike(rf"\A{_FIELDS_LEFT_OPEN}\z")
+    return _has_quote(line, rf"\A{_FIELDS_LEFT_OPEN}\z")
 
 
-def stays_in_quote(line: Column) -> Column:
+def stays_in_quote(line: str) -> str:
     """Whether a line that starts inside a quoted field also ends inside one."""
-    return ~line.contains('"') | line.rlike(rf'\A{_QUOTED_TEXT}(?:",{_FIELDS_LEFT_OPEN})?\z')
+    reopens = _matches(line, rf'\A{_QUOTED_TEXT}(?:",{_FIELDS_LEFT_OPEN})?\z')
+    return f"(NOT {_has_quote(line)} OR {reopens})"
 
 
-def ends_field(line: Column) -> Column:
+def ends_field(line: str) -> str:
     """Whether a line's first undoubled quote stands at the end of a field; null without one."""
-    has_quote = line.contains('"') & line.rlike(rf'\A{_QUOTED_TEXT}"')
-    return F.when(has_quote, line.rlike(rf'\A{_QUOTED_TEXT}"(?:,|\r?\z)'))
+    up_to_quote = rf'\A{_QUOTED_TEXT}"'
+    at_end = _matches(line, rf"{up_to_quote}(?:,|\r?\z)")
+    return f"if({_has_quote(line, up_to_quote)}, {at_end}, NULL)"
 
 
 def fields_of(record: str) -> list[str] | None:
@@ -102,62 +105,73 @@ def fields_of(record: str) -> list[str] | None:
     return [inside.replace('""', '"') + after for inside, after in written]
 
 
-def record_flaw(record: Column, width: int) -> Column:
+def record_flaw(record: str, width: int) -> str:
     """Why a record cannot be read against a header of ``width`` fields; null if it can."""
-    few_commas = F.substring_index(record, ",", width) == record
-    fits = (few_commas & ~record.contains('"')) | record.rlike(
-        rf"\A(?:{_FIELD},){{0,{width - 1}}}+{_FIELD}\z"
-    )
-    misfit = F.when(opens_quote(record), UNCLOSED_QUOTE).otherwise(EXTRA_FIELDS)
-    return F.when(~fits, misfit).when(~F.is_valid_utf8(record), NOT_UTF8)
+    few_commas = f"substring_index({record}, ',', {width}) = {record}"
+    few_fields = _matches(record, rf"\A(?:{_FIELD},){{0,{width - 1}}}+{_FIELD}\z")
+    return f"""CASE
+        WHEN NOT ({few_commas} AND NOT {_has_quote(record)} OR {few_fields})
+            THEN if({opens_quote(record)}, '{UNCLOSED_QUOTE}', '{EXTRA_FIELDS}')
+        WHEN NOT is_valid_utf8({record}) THEN '{NOT_UTF8}'
+    END"""
 
 
-def split_fields(record: Column) -> Column:
+def split_fields(record: str) -> str:
     """The fields of a well-formed record as an array, without their quotes."""
-    written = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"))
-    plain = F.split(record, ",")
-    return F.when(record.contains('"'), F.transform(written, _unquote)).otherwise(plain)
+    parts = rf'(?s)\A"({_QUOTED_TEXT})"(.*)'
+    inside, after = (f"regexp_extract(field, r'{parts}', {group})" for group in (1, 2))
+    unquoted = f"""if(startswith(field, '"'), replace({inside}, '""', '"') || {after}, field)"""
+    written = f"regexp_extract_all({record} || ',', r'({_FIELD}),')"
+    fields = f"transform({written}, field -> {unquoted})"
+    return f"if({_has_quote(record)}, {fields}, split({record}, ','))"
 
 
-def unless_missing(text: str) -> Column:
-    """The value of a column or SQL expression, or null if it is a missing-value marker."""
+def unless_missing(text: str) -> str:
+    """The text, or null if it is a missing-value marker."""
     markers = ", ".join(f"'{marker}'" for marker in MISSING_MARKERS)
-    return F.expr(f"if({text} IN ({markers}), NULL, {text})")
+    return f"if({text} IN ({markers}), NULL, {text})"
 
 
-def typed(text: Column, kind: DataType) -> Column:
+def typed(text: str, kind: DataType) -> str:
     """The text as a value of the given type, or null if it is not one, such as ``12 cs``."""
-    if isinstance(kind, IntegralType):
-        return F.when(text.rlike(_INTEGER), text.try_cast(kind))
+    cast = f"try_cast({text} AS {kind.simpleString()})"
     if isinstance(kind, DecimalType):
         # A decimal cast would spell out every digit of 1e-999999999, so the size is found first.
-        size, exact = F.abs(text.try_cast(REAL)), text.try_cast(kind)
-        vanishes, fits = size < 10.0 ** -(kind.scale + 1), size < 10.0**kind.precision
-        scientific = F.when(vanishes, F.lit(0).cast(kind)).when(fits, exact)
-        return F.when(text.rlike(_PLAIN_NUMBER), exact).when(text.rlike(_NUMBER), scientific)
-    if isinstance(kind, FractionalType):
-        return F.when(text.rlike(_NUMBER), text.try_cast(kind))
-    return text.try_cast(kind)
-
-
-def value_kind(text: Column) -> Column:
+        size = f"abs(try_cast({text} AS double))"
+        return f"""CASE
+            WHEN {_matches(text, _PLAIN_NUMBER)} THEN {cast}
+            WHEN NOT {_matches(text, _NUMBER)} THEN NULL
+            WHEN {size} < 1e-{kind.scale + 1} THEN cast(0 AS {kind.simpleString()})
+            WHEN {size} <= 1e{kind.precision} THEN {cast}
+        END"""
+    if isinstance(kind, IntegralType | FractionalType):
+        pattern = _INTEGER if isinstance(kind, IntegralType) else _NUMBER
+        return f"if({_matches(text, pattern)}, {cast}, NULL)"
+    return cast
+
+
+def value_kind(text: str) -> str:
     """The ``ValueKind`` of a field as a number, 0 if the field is missing.
 
     Patterns are the costly part, so most values meet only one.
     """
-    is_whole = ~(text.contains(".") | text.contains("e") | text.contains("E"))
-    is_integer = is_whole & text.try_cast(INTEGER).isNotNull()
-    number = F.when(is_integer, ValueKind.INTEGER.value).otherwise(ValueKind.NUMBER.value)
-    is_boolean = (F.octet_length(text) <= len("false")) & text.rlike(_BOOLEAN)
-    return (
-        F.when(text.isNull(), 0)
-        .when(text.rlike(_NUMBER), number)
-        .when(is_boolean, ValueKind.BOOLEAN.value)
-        .otherwise(ValueKind.TEXT.value)
-    )
-
-
-def _unquote(field: Column) -> Column:
-    inside, after = (F.regexp_extract(field, rf'(?s)\A"({_QUOTED_TEXT})"(.*)', n) for n in (1, 2))
-    unescaped = F.replace(inside, F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), F.concat(unescaped, after)).otherwise(field)
+    is_whole = " AND ".join(f"NOT contains({text}, '{char}')" for char in ".eE")
+    is_integer = f"{is_whole} AND try_cast({text} AS bigint) IS NOT NULL"
+    is_boolean = f"octet_length({text}) <= length('false') AND {_matches(text, _BOOLEAN)}"
+    return f"""CASE
+        WHEN {text} IS NULL THEN 0
+        WHEN {_matches(text, _NUMBER)}
+            THEN if({is_integer}, {ValueKind.INTEGER.value}, {ValueKind.NUMBER.value})
+        WHEN {is_boolean} THEN {ValueKind.BOOLEAN.value}
+        ELSE {ValueKind.TEXT.value}
+    END"""
+
+
+def _matches(text: str, pattern: str) -> str:
+    return f"regexp_like({text}, r'{pattern}')"
+
+
+def _has_quote(text: str, pattern: str | None = None) -> str:
+    """Whether the text has a quote, which is cheap to tell, and then matches ``pattern``."""
+    found = f"""contains({text}, '"')"""
+    return f"({found} AND {_matches(text, pattern)})" if pattern else found

@@ -75,27 +75,24 @@ class Layout:
 
     def split(self, records: DataFrame) -> DataFrame:
         """Add to each ``record`` its ``flaw``, if any, and the text of its fields."""
-        record, width = F.col("record"), len(self.header)
-        texts = {_slot(n): csv_fields.unless_missing(f"get(_fields, {n})") for n in range(width)}
-        parsed = {
-            "flaw": csv_fields.record_flaw(record, width),
-            "_fields": csv_fields.split_fields(record),
-        }
-        return records.withColumns(parsed).withColumns(texts).drop("_fields")
+        width = len(self.header)
+        flaw, fields = csv_fields.record_flaw("record", width), csv_fields.split_fields("record")
+        texts = [csv_fields.unless_missing(f"get(fields, {at})") for at in range(width)]
+        return records.selectExpr("*", f"{fields} AS fields").selectExpr(
+            "* EXCEPT (fields)",
+            f"{flaw} AS flaw",
+            *[f"{text} AS {_slot(at)}" for at, text in enumerate(texts)],
+        )
 
-    def text(self, name: str) -> Column:
-        """The text of a column in split records; null if missing or not in the header."""
-        if name not in self.positions:
-            return F.lit(None).cast(TEXT)
-        return F.col(_slot(self.positions[name]))
+    def text(self, name: str) -> str:
+        """SQL for a column's text in split records; null if missing or not in the header."""
+        return _slot(self.positions[name]) if name in self.positions else "string(NULL)"
 
-    def values(self, inferred: Sequence[InferredColumn] = ()) -> list[Column]:
-        """The typed ``columns`` of split records: all declared ones, then the header's others."""
+    def typed(self, split: DataFrame, inferred: Sequence[InferredColumn] = ()) -> DataFrame:
+        """The ``columns`` of split records: all declared ones, then the header's others."""
         kinds = [field.dataType for field in self.declared] + [each.kind for each in inferred]
-        return [
-            csv_fields.typed(self.text(name), kind).alias(name)
-            for name, kind in zip(self.columns, kinds, strict=True)
-        ]
+        values = map(csv_fields.typed, map(self.text, self.columns), kinds)
+        return split.selectExpr(*values).toDF(*self.columns)
 
 
 @dataclass(frozen=True)
@@ -115,7 +112,7 @@ class Extract:
     def rows(self) -> DataFrame:
         """The readable records: all declared columns, then the other fields of the header."""
         readable = self.records.where(F.col("flaw").isNull()) if self.flaws else self.records
-        return readable.select(self.layout.values(self.inferred))
+        return self.layout.typed(readable, self.inferred)
 
     def flawed(self) -> DataFrame:
         """The records that ``rows`` leaves out, each with its flaw."""
@@ -234,9 +231,9 @@ def _split_off_header(lines: DataFrame) -> tuple[list[str], Column, DataFrame |
 def _check_while_staging(
     records: DataFrame, layout: Layout, stage: Callable[[DataFrame], object]
 ) -> Extract:
-    split, seen, flaw = layout.split(records), Observation(), F.col("flaw")
-    tallies = [F.count_if(flaw == name).alias(name) for name in _FLAWS]
-    stage(split.observe(seen, F.count("*").alias("all"), *tallies).select(layout.values()))
+    split, seen = layout.split(records), Observation()
+    tallies = [F.expr(f"count_if(flaw = '{name}') AS {name}") for name in _FLAWS]
+    stage(layout.typed(split.observe(seen, F.count("*").alias("all"), *tallies)))
     counts = seen.get
     flaws = {name: counts[name] for name in _FLAWS if counts[name]}
     return Extract(layout, split, counts["all"] - sum(flaws.values()), flaws, [])
@@ -245,15 +242,15 @@ def _check_while_staging(
 def _check(records: DataFrame, layout: Layout) -> Extract:
     """Tally the records in one pass; this collects a row per flaw and per undeclared column."""
     split = layout.split(records)
-    undeclared = F.array([_slot(at) for at in layout.undeclared]).cast("array<string>")
-    fields = F.posexplode_outer(F.when(F.col("flaw").isNull(), undeclared))
+    undeclared = f"cast(array({', '.join(map(_slot, layout.undeclared))}) AS array<string>)"
+    fields = f"posexplode_outer(if(flaw IS NULL, {undeclared}, NULL)) AS (number, text)"
     tallies = (
-        split.select("flaw", fields.alias("number", "text"))
+        split.selectExpr("flaw", fields)
         .groupBy("flaw", "number")
         .agg(
             F.count("*").alias("records"),
             F.count("text").alias("filled"),
-            F.bit_or(csv_fields.value_kind(F.col("text"))).alias("kinds"),
+            F.bit_or(F.expr(csv_fields.value_kind("text"))).alias("kinds"),
         )
         .collect()
     )

@@ -12,7 +12,6 @@ ends a field. Otherwise its record ends there, flawed, and the lines after it ar
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 from functools import partial
 from itertools import accumulate
 
@@ -27,7 +26,7 @@ from marginwise.functions.arithmetic import constant_array
 from marginwise.functions.csv_fields import ends_field, is_blank, opens_quote, stays_in_quote
 from marginwise.session import materialize
 from marginwise.sources import files
-from marginwise.workers import map_batches
+from marginwise.workers import Batches, map_batches
 
 # What the first undoubled quote of a line or split does to a value that is open before it.
 _NO_QUOTE, _STRAY, _CLOSES = range(3)
@@ -58,34 +57,31 @@ def line_end_of(spark: SparkSession, path: str) -> str:
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Each ``line`` of a file, with a ``place`` that orders them and is the same in every pass."""
-    scan = files.read_lines(spark, path, line_end_of(spark, path)).selectExpr(
-        "monotonically_increasing_id() AS place", "binary(value) AS line"
-    )
+    scan = files.read_lines(spark, path, line_end_of(spark, path))
+    numbered = scan.selectExpr("monotonically_increasing_id() AS place", "value AS line")._jdf
     # Spark cuts a file anew for every query, by the cores it then has. An RDD fixes the cuts.
-    fixed = spark._jsparkSession.createDataFrame(scan._jdf.rdd(), scan._jdf.schema())
-    return DataFrame(fixed, spark).selectExpr("place", "string(line) AS line")
+    rows, schema = numbered.queryExecution().toRdd(), numbered.schema()
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(rows, schema, False), spark)
 
 
 def single_line_records(lines: DataFrame) -> DataFrame:
     """One ``record`` per line that is not blank; right if no line leaves a quote open."""
-    line = F.col("line")
-    record = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    return lines.where(~is_blank(line)).select("place", record.alias("record"))
+    record = "if(endswith(line, char(13)), left(line, length(line) - 1), line) AS record"
+    return lines.where(f"NOT {is_blank('line')}").selectExpr("place", record)
 
 
 def multi_line_records(lines: DataFrame) -> DataFrame:
     """One ``record`` per line or run of lines. A record too large to hold fails the read."""
-    line = F.col("line")
-    marked = lines.select(
+    marked = lines.selectExpr(
         "place",
-        line.cast("binary"),
-        opens_quote(line).alias("opens"),
-        stays_in_quote(line).alias("stays"),
-        F.coalesce(ends_field(line).cast("int") + _STRAY, F.lit(_NO_QUOTE)).alias("first_quote"),
+        "binary(line) AS line",
+        f"{opens_quote('line')} AS opens",
+        f"{stays_in_quote('line')} AS stays",
+        f"coalesce(int({ends_field('line')}) + {_STRAY}, {_NO_QUOTE}) AS first_quote",
     )
     contexts = _contexts(marked)
     pieces = map_batches(marked, partial(_join_lines, contexts=contexts), _PIECES)
-    pieces = pieces.withColumn("line", line.cast("string"))
+    pieces = pieces.withColumn("line", F.col("line").cast("string"))
     if not (contexts & _STARTS_INSIDE).any():
         return single_line_records(pieces)
 
@@ -123,7 +119,7 @@ def _contexts(marked: DataFrame) -> np.ndarray:
     return contexts
 
 
-def _describe_split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _describe_split(batches: Batches) -> Batches:
     """A split's first quote, and in which contexts it ends inside a value or ever leaves one."""
     opens, stays, first_quotes = _marks(list(batches))
     states = [_is_inside(opens, stays, first_quotes, context) for context in range(_CONTEXTS)]
@@ -136,9 +132,7 @@ def _describe_split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     yield pa.record_batch([[value] for value in effect], schema=_EFFECTS)
 
 
-def _join_lines(
-    batches: Iterator[pa.RecordBatch], contexts: np.ndarray
-) -> Iterator[pa.RecordBatch]:
+def _join_lines(batches: Batches, contexts: np.ndarray) -> Batches:
     """A split's records. One that crosses an end of the split names the split it is begun in."""
     held = list(batches)
     if not held:

@@ -6,6 +6,7 @@ from fnmatch import fnmatch
 from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marginwise.errors import InputError, MissingInputError
 from marginwise.functions.csv_fields import unless_missing
@@ -52,7 +53,7 @@ def read_summary_csv(spark: SparkSession, path: str) -> DataFrame:
     parts = spark.read.options(**_DIALECT).csv(
         files.literal(path), SUMMARY_SCHEMA, multiLine=True, enforceSchema=False, mode="FAILFAST"
     )
-    return parts.withColumn("vendor_name", unless_missing("vendor_name"))
+    return parts.withColumn("vendor_name", F.expr(unless_missing("vendor_name")))
 
 
 def stored_summary(database: Database) -> DataFrame:

@@ -49,19 +49,19 @@ def classify(records: DataFrame, layout: Layout, kinds: Mapping[str, DataType])
     text that does not fit its column's type, such as ``12 cs``, or 'loaded'.
     """
     split = layout.split(records.select("record_id", F.col("record_text").alias("record")))
-    values = F.struct([typed(layout.text(name), kind).alias(name) for name, kind in kinds.items()])
+    values = [F.expr(typed(layout.text(name), kind)).alias(name) for name, kind in kinds.items()]
     unreadable = [
-        layout.text(name).isNotNull() & F.col("values")[name].isNull()
+        F.expr(layout.text(name)).isNotNull() & F.col("values")[name].isNull()
         for name, kind in kinds.items()
         if kind != TEXT
     ]
     status = (
-        F.when(is_blank(F.col("record")), "blank")
+        F.when(F.expr(is_blank("record")), "blank")
         .when(F.col("flaw").isNotNull(), "malformed")
         .when(reduce(operator.or_, unreadable, F.lit(False)), "bad_number")
         .otherwise("loaded")
     )
-    return split.withColumn("values", values).select(
+    return split.withColumn("values", F.struct(values)).select(
         "record_id", F.col("record").alias("record_text"), status.alias("status"), "values"
     )
 

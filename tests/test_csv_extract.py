@@ -198,7 +198,7 @@ def test_one_file_is_read_by_many_tasks(spark, tmp_path, tiny_splits):
     path = tmp_path / "long.csv"
     path.write_text("a\n" + '"x\ny"\n' * 100)
     lines = csv_records.read_lines(spark, str(path))
-    assert lines.select("split").distinct().count() > 10
+    assert lines.selectExpr("spark_partition_id()").distinct().count() > 10
     assert_rows(csv_records.multi_line_records(lines).select("record"), [('"x\ny"',)] * 100)
 
 
