@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 
 from marginwise.operators.ordering import Number
 
-# The first histogram is logarithmic. All finite doubles together fill fewer than 270,000 buckets.
-_BUCKETS_PER_DOUBLING = 64
+# The first histogram is logarithmic. All finite doubles together fill about a million buckets,
+# and amounts from a cent to a trillion fewer than 12,000.
+_BUCKETS_PER_DOUBLING = 256
 # How many even parts a bucket is cut into when it is counted again.
 _PARTS = 4096
 

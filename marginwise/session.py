@@ -27,6 +27,10 @@ def build_session(
     """Start or join a session; without ``master`` it runs wherever spark-submit sends it."""
     options = {
         "spark.ui.enabled": "false",
+        # Spark describes a plan again after each of its stages, which takes long in full detail.
+        "spark.sql.ui.explainMode": "simple",
+        # A job with many small steps generates more classes than the usual cache holds.
+        "spark.sql.codegen.cache.maxEntries": "1000",
         "spark.sql.session.timeZone": "UTC",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         # The JVM only interprets longer methods, which parsing a wide extract would generate.

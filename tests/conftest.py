@@ -20,7 +20,6 @@ def spark() -> SparkSession:
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.ui.retainedExecutions": "10",
-        "spark.sql.ui.explainMode": "simple",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
     }
