@@ -46,9 +46,9 @@ def _previewed_tables(
 
 
 def _as_delivered(database: Database, name: str, rows: DataFrame) -> tuple[DataFrame, list[str]]:
-    """The columns to describe and their names. Once rows are added, the header no longer tells."""
+    """The columns to describe and their names. After a later write, the header no longer tells."""
     version = database.table(name).version() if database.owns(name) else None
-    if version is None or version.additions or "header" not in version.note:
+    if version is None or version.number != version.epoch or "header" not in version.note:
         return rows, rows.columns
     positions = version.note["positions"]
     in_order = sorted(positions, key=positions.get)

@@ -44,7 +44,9 @@ def reload_changed(database: Database, folder: str) -> DataFrame:
     by_table = extracts_by_table(spark, folder)
     if not history.exists():
         database.replace(HISTORY_TABLE, small_frame(spark, [], HISTORY_SCHEMA))
-    latest = history.read().groupBy("file_name").agg(F.max_by(F.struct("*"), "run"))
+    names = [entry.name for entry in chain(*by_table.values())]
+    listed = history.read().where(F.col("file_name").isin(names))
+    latest = listed.groupBy("file_name").agg(F.max_by(F.struct("*"), "run"))
     known, run = dict(latest.collect()), history.version().additions + 1
 
     reports = concurrently(

@@ -14,10 +14,12 @@ from marginwise.operators.joins import stack
 from marginwise.schemas import DATE, RAW_DATES
 from marginwise.session import concurrently
 from marginwise.sources.database import Database, conversions
+from marginwise.sources.stored_table import Batch, StoredTable
 
 log = logging.getLogger(__name__)
 
 ARCHIVE_MONTH = "archive_month"
+_TRIMS = "retention"
 _AMOUNTS = {
     "purchases": ("quantity", "dollars"),
     "store_sales": ("sales_quantity", "sales_dollars"),
@@ -44,12 +46,12 @@ def apply_retention(database: Database, cutoff: date) -> DataFrame:
 def _retain(database: Database, name: str, cutoff: date) -> DataFrame:
     """Archive first and trim second.
 
-    The archive notes which live table its last rows came from. If that table still stands, the
-    run stopped before trimming it, and those rows are taken back before going on.
+    The archive notes the state of the live table that its last rows came from. If the table has
+    not been trimmed since, that run stopped halfway, and its rows are taken back before going on.
     """
     rows, archive = database.raw_as_stored(name), database.table(archive_table(name))
-    own_name = database.stored_name(name) or name
-    source = {"source_epoch": database.owns(own_name) and database.table(own_name).version().epoch}
+    live = database.table(database.stored_name(name) or name)
+    source = _state(live)
     is_expired = F.coalesce(_day(name, rows) < cutoff, F.lit(False))
     expired = rows.where(is_expired).select("*", _month(name, rows).alias(ARCHIVE_MONTH))
     if not archive.exists():
@@ -60,11 +62,22 @@ def _retain(database: Database, name: str, cutoff: date) -> DataFrame:
     if not expired.isEmpty():
         by_month = expired.hint("rebalance", ARCHIVE_MONTH).sortWithinPartitions(ARCHIVE_MONTH)
         archive.add(by_month, note=source)
-        rows = database.replace(own_name, rows.where(~is_expired))
+        if live.exists():
+            live.rewrite(rows.where(~is_expired), Batch(_TRIMS, source["trims"] + 1))
+        else:
+            live.commit(live.stage(rows.where(~is_expired)))
+        rows = live.read()
         log.info("Moved the rows of %s before %s to its archive", name, cutoff)
     return stack([_totals(name, "live", rows), _totals(name, "archive", archive.read())])
 
 
+def _state(live: StoredTable) -> dict[str, int]:
+    if not live.exists():
+        return {"epoch": 0, "trims": 0}
+    version = live.version()
+    return {"epoch": version.epoch, "trims": version.batches.get(_TRIMS, 0)}
+
+
 def _day(name: str, rows: DataFrame) -> Column:
     present = [each for each in (RAW_DATES[name], "loaded_at") if each in rows.columns]
     return F.coalesce(*[F.col(each).try_cast(DATE) for each in present], F.lit(None).cast(DATE))

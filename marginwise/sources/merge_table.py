@@ -109,9 +109,7 @@ class MergeTable:
 
     def compact(self) -> None:
         """Fold the batches into one copy of plain Parquet files; they stay recorded."""
-        old = self._stored.version()
-        new = self._stored.stage(self._filed(self.read()))
-        self._stored.commit(new, epoch=old.epoch, key=old.key, batches=old.batches, note=old.note)
+        self._stored.rewrite(self._filed(self.read()))
 
     def _note(self) -> dict[str, int]:
         return {"source_epoch": self._source.epoch} if self._source else {}

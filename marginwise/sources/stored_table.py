@@ -130,6 +130,12 @@ class StoredTable:
             note=version.note | dict(note or {}),
         )
 
+    def rewrite(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        """Make ``rows`` the table without starting it afresh, so its batches stay recorded."""
+        old = self.version()
+        batches = old.batches | dict([batch] if batch else [])
+        self.commit(self.stage(rows), epoch=old.epoch, key=old.key, batches=batches, note=old.note)
+
     def take_back_addition(self) -> None:
         """Undo the last write, which must have been an ``add``."""
         number = self.version().number

@@ -3,12 +3,14 @@
 import os
 import random
 import time
+from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
 
 from marginwise.errors import InputError
 from marginwise.jobs.ingest import ingest_folder
+from marginwise.jobs.retention import apply_retention
 from marginwise.plans import sql
 from marginwise.plans.common import as_doubles
 from marginwise.schemas import EXTRACT_RECORDS_SCHEMA, RAW_SCHEMAS
@@ -19,6 +21,7 @@ from marginwise.streaming.runner import stream_table
 from tests.comparison import assert_matches_sql, assert_rows
 from tests.stops import stopped
 from tests.tables import (
+    EXTRACTS,
     MESSY_DELIVERY,
     SHOP,
     messy_tables,
@@ -155,6 +158,21 @@ def test_a_stream_continues_a_loaded_table_and_keeps_undeclared_columns(spark, d
     assert_rows(outcomes, [(10, "loaded"), (11, "bad_number")])
 
 
+def test_a_stream_does_not_bring_back_archived_records(spark, database, tmp_path):
+    ingest_folder(database, write_files(tmp_path / "extracts", EXTRACTS))
+    inbox = Inbox(spark, tmp_path / "records", EXTRACT_RECORDS_SCHEMA)
+
+    def stream(*records):
+        inbox.deliver(rows("record_id record_text", *records))
+        job = extracts.ingest_records(database, "store_sales", "sales_date", inbox.stream)
+        job.awaitTermination()
+
+    stream((1, "2024-12-31"), (2, "2025-01-01"))
+    apply_retention(database, date(2025, 1, 1))
+    stream((3, "2025-01-02"))
+    assert_rows(database.raw("store_sales").select("record_id"), zip([None, 2, 3]))
+
+
 def test_a_stream_does_not_hide_a_delivered_table(spark, shop, tmp_path):
     inbox = Inbox(spark, tmp_path / "records", EXTRACT_RECORDS_SCHEMA)
     with pytest.raises(InputError, match="outside the database"):
