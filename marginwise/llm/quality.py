@@ -69,8 +69,8 @@ def train_line_model(
     notice. Short runs of lines from different documents are spliced into sequences, so that the
     model also sees labels change.
 
-    Null, unmatched and contradictory labels are left out. Without both good and bad documents
-    there is nothing to learn, and the result is ``UNTRAINED``.
+    Null, unmatched and contradictory labels are left out, and repeated rows count once. Without
+    both good and bad documents there is nothing to learn, and the result is ``UNTRAINED``.
     """
     chosen = (
         labels.where(F.col("doc_id").isNotNull())
@@ -80,7 +80,7 @@ def train_line_model(
         .orderBy(F.xxhash64("doc_id"))
         .limit(max_documents)
     )
-    examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").distinct()
     lines = examples.select(
         F.xxhash64("doc_id", "text").alias("document"),
         "quality",
