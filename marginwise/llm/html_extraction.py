@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
-from itertools import chain, islice
+from itertools import chain, groupby, islice
 from os.path import commonprefix
 from typing import NamedTuple
 
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from marginwise.functions.arithmetic import constant_array
 from marginwise.llm.alignment import shared_lines
 from marginwise.llm.batches import map_texts
-from marginwise.llm.html_lines import Page, parse_page
+from marginwise.llm.html_lines import Line, parse_page
 from marginwise.llm.key_ranges import KeyRange, balanced_ranges, range_number
 from marginwise.llm.text import readable
 from marginwise.llm.urls import host_of, path_of
@@ -30,6 +30,8 @@ from marginwise.session import shuffle_partitions
 from marginwise.workers import Batches, map_batches
 
 _COPY_SHARE = 0.7
+# Comments may outweigh the article before them, but seldom by more than this.
+_MOST_COMMENTS = 4
 _PAGES_PER_BATCH = 256
 _RESULT = pa.schema(
     {
@@ -50,7 +52,7 @@ class _Visit(NamedTuple):
     url: str | None
     key: str
     own: bool
-    page: Page
+    lines: list[Line]
 
     @property
     def host(self) -> str:
@@ -61,12 +63,13 @@ def extract_main_text(pages: DataFrame, trust_markup: bool = True) -> DataFrame:
     """Per page: ``page_id``, ``url``, its ``text`` and what the comparison found.
 
     A page's partner is the neighbour on its host whose path starts most like its own. Their lines
-    are aligned by longest common subsequence and the shared ones deleted; the rest are joined by
-    blank lines. A neighbour that carries the same article is passed over for the other one.
+    are aligned by longest common subsequence and the shared ones deleted, along with what they
+    fence off from the article, such as comments. The rest are joined by blank lines. A neighbour
+    that carries the same article is passed over for the other one.
 
-    Comparison cannot catch menus, adverts and comments that change from page to page, and would
-    delete a paragraph that two articles happen to share. With ``trust_markup``, parts that the
-    page labels as such are left out beforehand, and prose in a declared article is never deleted.
+    Comparison cannot catch menus and adverts that change from page to page, and would delete a
+    paragraph that two articles happen to share. With ``trust_markup``, parts that the page labels
+    as such are left out beforehand, and prose in a declared article is never deleted.
 
     Null or empty markup gives empty text, and long pages are read whole. A page without a host,
     or alone on it, has no partner. Null ids and repeated rows each get a row; equal addresses are
@@ -75,7 +78,7 @@ def extract_main_text(pages: DataFrame, trust_markup: bool = True) -> DataFrame:
 
     def pack(markup: pa.StringArray) -> pa.Array:
         compress = zstandard.ZstdCompressor().compress
-        parsed = (parse_page(html, trust_markup) for html in markup.to_pylist())
+        parsed = (parse_page(html, trust_markup).lines for html in markup.to_pylist())
         packed = [compress(json.dumps(page, ensure_ascii=False).encode()) for page in parsed]
         return pa.array(packed, pa.binary())
 
@@ -89,11 +92,11 @@ def extract_main_text(pages: DataFrame, trust_markup: bool = True) -> DataFrame:
             F.col("page_id").cast("long"),
             F.make_valid_utf8("url").alias("url"),
             key,
-            map_texts("html", pack, pa.binary()).alias("page"),
+            map_texts("html", pack, pa.binary()).alias("lines"),
         )
         .select("*", F.inline_outer(_destinations(F.col("key"), ranges)))
         .repartitionById(max(len(ranges), 1), "range")
-        .sortWithinPartitions("key", "page")
+        .sortWithinPartitions("key", "lines")
     )
     return map_batches(ordered.select(*_Visit._fields), _compare_neighbours, _RESULT)
 
@@ -130,21 +133,57 @@ def _visits(batches: Batches) -> Iterator[_Visit]:
     decompress = zstandard.ZstdDecompressor().decompress
     for batch in batches:
         for *fields, packed in zip(*[each.to_pylist() for each in batch.columns], strict=True):
-            yield _Visit(*fields, Page(*json.loads(decompress(packed))))
+            yield _Visit(*fields, list(map(Line._make, json.loads(decompress(packed)))))
 
 
 def _extract(visit: _Visit, neighbours: list[_Visit]) -> tuple:
-    lines, is_prose, _ = visit.page
-    partner_url, shared = None, []
+    ours, partner_url, shared = [line.text for line in visit.lines], None, []
     on_host = [each for each in neighbours if visit.host and each.host == visit.host]
     for other in sorted(on_host, key=lambda each: -len(commonprefix([each.key, visit.key]))):
-        aligned = shared_lines(lines, other.page.lines)
-        if other.page.lines and not _is_copy([lines[n] for n in aligned], lines, other.page.lines):
+        theirs = [line.text for line in other.lines]
+        aligned = shared_lines(ours, theirs)
+        if theirs and not _is_copy([ours[place] for place in aligned], ours, theirs):
             partner_url, shared = other.url, aligned
             break
-    deleted = {place for place in shared if not is_prose[place]}
-    text = "\n\n".join(line for place, line in enumerate(lines) if place not in deleted)
-    return visit.page_id, visit.url, text, partner_url, len(shared), len(deleted)
+    kept = _article(visit.lines, {place for place in shared if not visit.lines[place].is_prose})
+    text = "\n\n".join(line.text for line in kept)
+    return visit.page_id, visit.url, text, partner_url, len(shared), len(ours) - len(kept)
+
+
+def _article(lines: list[Line], template: set[int]) -> list[Line]:
+    """A page's own lines, less those that the template fences off from its article.
+
+    The template cuts the page into runs, and the article starts with the first sizeable one from
+    the title on. The smallest element around that run holds the article, as do others of its kind.
+    """
+    places = groupby(range(len(lines)), template.__contains__)
+    runs = [list(run) for is_template, run in places if not is_template]
+    if not runs:
+        return []
+    own = [(place, lines[place]) for place in chain(*runs)]
+    title = next((place for place, line in own if line.is_title), 0)
+    sized = [(run, sum(len(lines[at].text) for at in run)) for run in runs if run[-1] >= title]
+    largest = max(size for _, size in sized)
+    main = next(run for run, size in sized if size * _MOST_COMMENTS >= largest)
+
+    inside = _element_around(lines, main[0], main[-1] + 1)
+    path = max((lines[place] for place in main), key=lambda line: len(line.text)).path
+    return [
+        line
+        for place, line in own
+        if place in inside or line.path == path or line.is_title or line.is_prose
+    ]
+
+
+def _element_around(lines: list[Line], start: int, end: int) -> range:
+    """The lines of the smallest element with several that holds ``lines[start:end]``."""
+    depths = [-1, *[line.depth for line in lines[1:]], -1]
+    depth = min(depths[start + 1 : end], default=max(depths[start], depths[end], 0))
+    while depths[start] >= depth:
+        start -= 1
+    while depths[end] >= depth:
+        end += 1
+    return range(start, end)
 
 
 def _is_copy(shared: list[str], ours: list[str], theirs: list[str]) -> bool:

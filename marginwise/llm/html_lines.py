@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import zlib
 from collections import Counter
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -45,13 +46,26 @@ _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.
 
 _PAGE, _MAIN, _ARTICLE = range(3)
 _MENU_LINK_SHARE = 0.8
+_LEAST_MAIN_SHARE = 0.2
 
 
-class Page(NamedTuple):
-    """A page's lines, which of them its markup declares to be article prose, and its language."""
+class Line(NamedTuple):
+    """The text of a block, and where it stands.
+
+    ``depth`` counts the elements that enclose both it and the line before. ``path`` is equal for
+    lines within the same kinds of containers. ``is_prose`` marks a paragraph, heading, item or
+    cell of a declared article.
+    """
 
-    lines: list[str]
-    is_prose: list[bool]
+    text: str
+    depth: int
+    path: int
+    is_title: bool
+    is_prose: bool
+
+
+class Page(NamedTuple):
+    lines: list[Line]
     declared_language: str | None
 
 
@@ -60,6 +74,7 @@ class _Scope(NamedTuple):
 
     tag: str = ""
     block: int = 0
+    path: int = 0
     region: int = _PAGE
     unseen: bool = False
     aside: bool = False
@@ -72,27 +87,32 @@ def parse_page(html: str, trust_markup: bool = True) -> Page:
 
     With ``trust_markup``, whatever the page itself labels as navigation, advert, form, comment or
     the like is left out, and so is everything outside its ``article`` or ``main`` element if that
-    has text. Missing end tags are tolerated. One line break is a space, and two end a block.
+    has the title or a fair share of the text. Missing end tags are tolerated. One line break is a
+    space, and two end a block.
     """
     reader = _Reader(trust_markup)
     reader.feed(html.removeprefix("\ufeff"))
     reader.close()
     reader.end_line()
-    innermost = max((scope.region for _, scope in reader.lines), default=_PAGE)
-    lines = [(text, scope) for text, scope in reader.lines if scope.region == innermost]
-    is_prose = [scope.prose and innermost != _PAGE for _, scope in lines]
-    return Page([text for text, _ in lines], is_prose, reader.language)
+    size = sum(len(line.text) for line, _ in reader.lines)
+    for declared in (_ARTICLE, _MAIN, _PAGE):
+        lines = [line for line, region in reader.lines if region >= declared]
+        has_title = any(line.is_title for line in lines)
+        if has_title or sum(len(line.text) for line in lines) >= _LEAST_MAIN_SHARE * size:
+            break
+    return Page(lines, reader.language)
 
 
 class _Reader(HTMLParser):
     def __init__(self, trust_markup: bool) -> None:
         super().__init__()
-        self.lines: list[tuple[str, _Scope]] = []
+        self.lines: list[tuple[Line, int]] = []
         self.language: str | None = None
         self._trust_markup = trust_markup
         self._scopes, self._open = [_Scope()], Counter[str]()
         self._parts: list[str] = []
         self._linked, self._after_break = 0, False
+        self._open_since_line = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         values = {name: value or "" for name, value in attrs}
@@ -137,8 +157,11 @@ class _Reader(HTMLParser):
         scope = self._scopes[self._scopes[-1].block]
         text = " ".join("".join(self._parts).split())
         is_menu = self._linked >= _MENU_LINK_SHARE * len(text)
-        if text and (not is_menu or (scope.prose and scope.region != _PAGE)):
-            self.lines.append((text, scope))
+        is_title, is_prose = scope.tag == "h1", scope.prose and scope.region == _ARTICLE
+        if text and (is_prose or not is_menu):
+            line = Line(text, self._open_since_line, scope.path, is_title, is_prose)
+            self.lines.append((line, scope.region))
+            self._open_since_line = self._scopes[-1].block
         self._parts, self._linked, self._after_break = [], 0, False
 
     def _within_unseen_inline(self) -> bool:
@@ -148,21 +171,25 @@ class _Reader(HTMLParser):
     def _close_from(self, depth: int) -> None:
         while len(self._scopes) > depth:
             self._open[self._scopes.pop().tag] -= 1
+        self._open_since_line = min(self._open_since_line, depth - 1)
 
     def _scope_of(self, tag: str, values: dict[str, str]) -> _Scope:
         outer = self._scopes[-1]
         block = len(self._scopes) if tag in _BLOCKS else outer.block
+        path = outer.path
+        if tag in _BLOCKS and tag not in _PROSE:
+            path = zlib.crc32(f"{tag}.{values.get('class', '')}".encode(), path)
         unseen = outer.unseen or tag in _UNSEEN or "hidden" in values
         unseen = unseen or ("style" in values and bool(_INVISIBLE_STYLE.search(values["style"])))
         if not self._trust_markup:
-            return _Scope(tag, block, unseen=unseen)
+            return _Scope(tag, block, path, unseen=unseen)
         region, aside = outer.region, outer.aside or _is_aside(tag, values, outer.region)
         if tag == "article" or values.get("itemprop") == "articleBody":
             region = _ARTICLE
         elif "main" in (tag, values.get("role")):
             region, aside = max(region, _MAIN), False
         link = outer.link or (tag == "a" and "href" in values)
-        return _Scope(tag, block, region, unseen, aside, outer.prose or tag in _PROSE, link)
+        return _Scope(tag, block, path, region, unseen, aside, outer.prose or tag in _PROSE, link)
 
 
 def _is_aside(tag: str, values: dict[str, str], region: int) -> bool:

@@ -88,9 +88,9 @@ def identify_languages(pages: DataFrame, model: LanguageModel, smoothing: float
 def _evidence(pages: DataFrame, model: LanguageModel, names: Column) -> DataFrame:
     def read(markup: pa.StringArray) -> pa.Array:
         found = []
-        for lines, _, declared in map(parse_page, markup.to_pylist()):
-            has_text = lines and model.languages
-            found.append((declared, model.log_likelihoods(" ".join(lines)) if has_text else None))
+        for lines, declared in map(parse_page, markup.to_pylist()):
+            text = " ".join(line.text for line in lines) if model.languages else ""
+            found.append((declared, model.log_likelihoods(text) if text else None))
         return pa.array(found, _EVIDENCE)
 
     host = F.regexp_replace(host_of("url"), r"^.*@|\.?(?::\d*)?$", "")

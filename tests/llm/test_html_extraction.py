@@ -30,13 +30,14 @@ def unlabelled(template, article):
         ("<form><main>a</main>f</form><div class=related><article>r</article></div>", ["a"]),
         ("<body class=menu><div class=has-sidebar>a<p hidden>h</p></div>", ["a"]),
         ("<div><a href=/>Home</a> | <a href=/x>Contact</a></div>a <a href=/>b</a> c", ["a b c"]),
+        ("<div>the whole long story</div><article>ad</article>", ["the whole long story", "ad"]),
         ("</p></div><![odd]]>a<div/>b", ["a", "b"]),
         ("<div>" * 20_000 + "a" + "</b>" * 20_000, ["a"]),
     ],
     ids=len,
 )
 def test_lines_of_a_page(html, lines):
-    assert parse_page(html).lines == lines
+    assert [line.text for line in parse_page(html).lines] == lines
 
 
 def test_alignment_is_a_longest_common_subsequence():
@@ -71,6 +72,19 @@ def test_each_section_loses_its_own_template_wherever_ranges_are_cut(spark, conf
     )
 
 
+def test_what_the_template_fences_off_goes_and_a_split_article_stays_whole(spark):
+    page = """<div class=a><p>Our site<p>Deal {0} of the day<p>You are here</div>
+        <div class=b><h1>Title {0}</h1><div class=c>Tell a friend</div>
+          <div class=d><p>{1}<p>{2}<div class=e>Advertisement</div><ul><li>Item {0}</ul></div>
+          <div class=e>Advertisement</div><div class=d><p>{3}</div></div>
+        <div class=f><h3>Readers say</h3><div class=g><p>{4}</div><div class=g><p>{5}</div></div>"""
+    parts = [[n, *[prose(10 * n + k, 30 + 30 * (k > 2), 99) for k in range(5)]] for n in range(2)]
+    rows = [(n, f"http://a.test/{n}", page.format(*own)) for n, own in enumerate(parts)]
+    article = "\n\n".join(["Title {0}", "{1}", "{2}", "Item {0}", "{3}"])
+    extracted = extract_main_text(pages(spark, rows)).select("text")
+    assert_rows(extracted, [(article.format(*own),) for own in parts])
+
+
 def test_copies_other_hosts_and_odd_rows_delete_nothing(spark):
     one, two = prose(1, 30), prose(2, 30)
     whole = f"Welcome to t\n\nOffers\n\n{one}\n\nThanks from t"
