@@ -137,7 +137,8 @@ def _join_lines(batches: Batches, contexts: np.ndarray) -> Batches:
     held = list(batches)
     if not held:
         return
-    split, lines = TaskContext.get().partitionId(), pa.concat_batches(held)
+    lines = pa.concat_batches(held)
+    split = lines["place"][0].as_py() >> _LINE_BITS
     inside = _is_inside(*_marks(held), contexts[split])
     starts = np.append(0, np.flatnonzero(~inside[1:-1]) + 1)
     runs = pa.ListArray.from_arrays(np.append(starts, len(lines)).astype(np.int32), lines["line"])

@@ -199,7 +199,8 @@ def test_one_file_is_read_by_many_tasks(spark, tmp_path, tiny_splits):
     path.write_text("a\n" + '"x\ny"\n' * 100)
     lines = csv_records.read_lines(spark, str(path))
     assert lines.selectExpr("spark_partition_id()").distinct().count() > 10
-    assert_rows(csv_records.multi_line_records(lines).select("record"), [('"x\ny"',)] * 100)
+    records = csv_records.multi_line_records(lines).select("record")
+    assert_rows(records.union(records).coalesce(3), [('"x\ny"',)] * 200)
 
 
 def test_types_are_inferred_from_all_values(spark, tmp_path):
