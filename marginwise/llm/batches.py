@@ -16,18 +16,29 @@ from marginwise.llm.text import readable
 from marginwise.workers import ship_library
 
 TEXT_BYTES_PER_CALL = 6 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 << 20
 
 
 def map_texts(
     text: Column | str, function: Callable[[pa.StringArray], pa.Array], result: pa.DataType
 ) -> Column:
-    """One value per text. ``function`` sees a few megabytes of whole, non-null texts at a time."""
-    ship_library(SparkSession.active())
+    """One value per text. ``function`` sees a few megabytes of whole, non-null texts at a time.
+
+    A batch on its way to Python is held several times over, outside the JVM's heap. So unless the
+    session has chosen a size for Arrow batches, this sets a small one.
+    """
+    spark = SparkSession.active()
+    ship_library(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
 
     def in_portions(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in arrays:
             for portion in portions(texts):
                 yield function(texts[portion].cast(pa.string()))
+        # The worker lives on after this task, and would keep the memory.
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(in_portions, from_arrow_type(result))(readable(text))
 
