@@ -196,7 +196,7 @@ def test_text_in_another_encoding_is_reported_not_mangled(spark, tmp_path):
 
 def test_one_file_is_read_by_many_tasks(spark, tmp_path, tiny_splits):
     path = tmp_path / "long.csv"
-    path.write_text("a\n" + '"x\ny"\n' * 100)
+    path.write_text('"x\ny"\n' * 100)
     lines = csv_records.read_lines(spark, str(path))
     assert lines.selectExpr("spark_partition_id()").distinct().count() > 10
     records = csv_records.multi_line_records(lines).select("record")
