@@ -7,8 +7,9 @@ on any file system, and can split them between tasks when reading.
 
 from __future__ import annotations
 
+import codecs
 import json
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from pathlib import Path
 
@@ -19,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer
 
 from marginwise.llm.batches import portions
 from marginwise.llm.range_coder import CorruptBlockError, decode_block, encode_block
@@ -52,38 +53,57 @@ _FILE_OPTIONS = {
 }
 # Latin letters after at most one space, which the byte-level split pattern leaves in one piece.
 _PLAIN_WORD = r"^ ?[A-Za-zÀ-ÖØ-öø-ž]+$"
+_ACCENTED_LEAD = "é".encode()[0]
+# Byte-level vocabularies spell a visible byte as itself, and the others from U+0100 onwards.
+_INVISIBLE = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+_SPELLINGS = "".join(
+    chr(256 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256)
+)
 
 
 class TextEncoder:
-    """Gives exactly the ids of a tokenizers-library definition, without padding or truncation."""
+    """Gives exactly the ids of a tokenizers-library definition, without padding or truncation.
+
+    The ids of the first ``words_kept`` distinct words are remembered; common words are among them.
+    """
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: str, words_kept: int = 500_000) -> None:
+        self._words_kept = words_kept
+        self._known, self._known_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
         tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._encode = batch_encoder(tokenizer)
-        self._by_word = _splits_like_byte_level(json.loads(definition))
-        if self._by_word:
-            unsplit = Tokenizer(tokenizer.model)
-            unsplit.pre_tokenizer = pre_tokenizers.ByteLevel(False, use_regex=False)
-            self._encode_plain = batch_encoder(unsplit)
-            [(mark, _)] = unsplit.pre_tokenizer.pre_tokenize_str(SEPARATOR)
-            self._separator_id = unsplit.token_to_id(mark)
-            self._by_word = [token for token in unsplit.get_vocab() if mark in token] == [mark]
+        self._encode_spelled = batch_encoder(Tokenizer(tokenizer.model))
+        mark = _spell(SEPARATOR)
+        self._separator_id = tokenizer.token_to_id(mark)
+        never_merges = [token for token in tokenizer.get_vocab() if mark in token] == [mark]
+        self._by_word = never_merges and _splits_like_byte_level(json.loads(definition))
 
     def encode(self, texts: pa.StringArray) -> pa.ListArray:
         if not self._by_word:
             return encode_each(texts, self._encode)
         words = Words.of(texts, _is_byte_level_gap)
-        plain = pc.match_substring_regex(words.distinct, _PLAIN_WORD).to_numpy(zero_copy_only=False)
-        ids = pa.concat_arrays(
-            [
-                encode_joined(words.distinct.filter(plain), self._encode_plain, self._separator_id),
-                encode_each(words.distinct.filter(~plain), self._encode),
-            ]
-        )
-        places = np.where(plain, np.cumsum(plain), plain.sum() + np.cumsum(~plain)) - 1
-        return words.spell_out(ids.take(places))
+        return words.spell_out(self._ids_of(words.distinct))
+
+    def _ids_of(self, distinct: pa.StringArray) -> pa.ListArray:
+        places, found = np.full(len(distinct), -1), pc.index_in(self._known, distinct)
+        places[found.drop_null().to_numpy()] = np.flatnonzero(found.is_valid())
+        new = np.flatnonzero(places < 0)
+        is_plain = np.asarray(pc.match_substring_regex(distinct.take(new), _PLAIN_WORD))
+        plain, others = distinct.take(new[is_plain]), distinct.take(new[~is_plain])
+        places[np.append(new[is_plain], new[~is_plain])] = len(self._known) + np.arange(len(new))
+
+        plain_ids = encode_joined(plain, self._encode_plain, self._separator_id)
+        ids = pa.concat_arrays([self._known_ids, plain_ids, encode_each(others, self._encode)])
+        if len(self._known) < self._words_kept:
+            self._known = pa.concat_arrays([self._known, plain, others])[: self._words_kept]
+            self._known_ids = ids[: self._words_kept]
+        return ids.take(places)
+
+    def _encode_plain(self, texts: list[str]) -> Sequence[Sequence[int]]:
+        """Plain words need no splitting, so they go straight to the library's merges."""
+        return self._encode_spelled(list(map(_spell, texts)))
 
 
 def write_token_files(
@@ -181,6 +201,10 @@ def _split(ids: np.ndarray, ends: np.ndarray, packed: bool) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(ends) - 1, buffers)
 
 
+def _spell(text: str) -> str:
+    return codecs.charmap_decode(text.encode(), "strict", _SPELLINGS)[0]
+
+
 def _splits_like_byte_level(definition: dict) -> bool:
     """Whether no token can span a gap that ``_is_byte_level_gap`` finds."""
 
@@ -205,10 +229,19 @@ def _splits_like_byte_level(definition: dict) -> bool:
 
 
 def _is_byte_level_gap(before: np.ndarray, after: np.ndarray) -> np.ndarray:
-    """A space after a visible character, or a digit, stop or control after an ASCII letter.
+    """Some of the places at which the byte-level pattern splits, whatever else the text holds.
 
-    Of other characters, only those whose last byte no Unicode space ends in count as visible.
+    They lie before a space that follows a visible character, before a digit, stop or control that
+    follows a letter, and after a lone line feed between two visible characters. Only characters up
+    to U+00FF are recognised.
     """
-    visible = (before > ord(" ")) & ((before < 0x80) | (before > 0xAF))
-    letter = (before | 0x20) - ord("a") < 26
-    return (visible & (after == ord(" "))) | (letter & (after <= ord(";")))
+    accented = np.append(False, before[:-1] == _ACCENTED_LEAD)
+    visible = accented | ((before > ord(" ")) & (before < 0x80))
+    is_sign = (before == "×".encode()[1]) | (before == "÷".encode()[1])
+    letter = ((before | 0x20) - ord("a") < 26) | (accented & ~is_sign)
+    lone_line_feed = (before == ord("\n")) & np.append(False, visible[:-1])
+    return (
+        (visible & (after == ord(" ")))
+        | (letter & (after <= ord(";")))
+        | (lone_line_feed & (((after > ord(" ")) & (after < 0x80)) | (after == _ACCENTED_LEAD)))
+    )

@@ -24,7 +24,7 @@ STREAMS = {
     "skewed": DRAW.zipf(1.3, 50_000) % 50_000,
     "surprise_at_the_end": [0] * 5_000 + list(range(600)),
 }
-FRAGMENTS = [*" \n\t\r\0.,'1éZ\xa0\u3000\x85", "  ", "the", "'s", "ll", "日本", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\0.,'1éàÅ×Z\xa0\u3000\x85", "  ", "the", "'s", "ll", "日本", "<|endoftext|>"]
 
 
 @pytest.mark.parametrize("name", STREAMS)
@@ -67,7 +67,10 @@ def test_ids_equal_those_of_the_library_on_whole_texts(name):
     choices = [draw.integers(0, len(FRAGMENTS), draw.integers(12)) for _ in range(5_000)]
     texts = ["".join(FRAGMENTS[n] for n in chosen) for chosen in choices]
     whole = Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)
-    assert TextEncoder(definition).encode(pa.array(texts)).to_pylist() == [e.ids for e in whole]
+    encoder = TextEncoder(definition, words_kept=1_000)
+    for start, end in [(0, 100), (0, 100), (50, 3_000), (2_000, 5_000)]:
+        found = encoder.encode(pa.array(texts)[start:end]).to_pylist()
+        assert found == [each.ids for each in whole[start:end]]
 
 
 @pytest.mark.parametrize("rows", [[*ODD_DOCUMENTS, *enumerate(map(prose, range(60)))], []], ids=len)
