@@ -35,8 +35,17 @@ def sums(*names: str) -> list[Column]:
 
 
 def money_sum(name: str) -> Column:
-    """The exact sum of a column of raw line amounts; null if all are null."""
-    return F.sum(name).cast(MONEY_TOTAL)
+    """The exact sum of a column of raw line amounts; null if all are null.
+
+    A plain sum keeps its running total as a big number, which dominates a scan. Here the digits are
+    added in three groups that each stay in 64 bits: those below a million, the next five and the
+    rest. Like a plain sum, that has room for ten billion of the largest amounts.
+    """
+    amount, narrow = f"cast({name} AS decimal(18, 2))", f"try_cast({name} AS decimal(8, 2))"
+    low = f"sum(coalesce({narrow}, cast({amount} % 1000000 AS decimal(8, 2))))"
+    millions = f"if({narrow} IS NULL, {amount} div 1000000, 0)"
+    middle, high = f"sum({millions} % 100000)", f"sum({millions} div 100000)"
+    return F.expr(f"{low} + ({middle} + {high} * 100000BD) * 1000000BD").cast(MONEY_TOTAL)
 
 
 def money_mean(name: str) -> Column:

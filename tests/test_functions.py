@@ -49,8 +49,11 @@ def test_zero_over_a_negative_number_is_a_plain_zero(spark):
 @pytest.mark.parametrize("ansi", [True, False])
 def test_money_sums_are_exact_to_the_cent_at_the_limit_of_the_type(spark, configure, ansi):
     configure({"spark.sql.ansi.enabled": ansi})
-    amounts = [*[Decimal("9999999999999999.99")] * 1000, Decimal("-0.01"), Decimal("0.07")]
-    assert evaluate(spark, MONEY, [*amounts, None], arithmetic.money_sum("x")) == [sum(amounts)]
+    nines = [Decimal(10**digits - 1) / 100 for digits in range(19)]
+    steps = [Decimal(-(10**digits)) / 100 for digits in range(18)]
+    for amounts in (nines[-1:] * 1000, [-nines[-1]] * 1000, nines, steps, nines + steps):
+        assert evaluate(spark, MONEY, [*amounts, None], arithmetic.money_sum("x")) == [sum(amounts)]
+    assert evaluate(spark, MONEY, [None], arithmetic.money_sum("x")) == [None]
 
 
 @pytest.mark.parametrize(
