@@ -120,10 +120,11 @@ def rows_in(database: Database, table: str) -> int | None:
 
 
 def _ingest_table(database: Database, table: str, entries: list[Entry]) -> list[tuple]:
-    outcomes, table_rows = [], 0
-    for entry in entries:
-        outcome = ingest_file(database, entry, write=not table_rows)
-        outcomes.append((entry.name, table, *outcome))
-        table_rows = table_rows or outcome.row_count
-    table_rows = table_rows or rows_in(database, table)
-    return [(*outcome, table_rows) for outcome in outcomes]
+    """The last file nearly always wins, so it is written while the others are checked."""
+    tasks = [partial(ingest_file, database, entry, entry is entries[0]) for entry in entries]
+    outcomes = dict(zip(entries, concurrently(database.spark, tasks), strict=True))
+    winner = next((entry for entry in entries if outcomes[entry].status == "loaded"), None)
+    if winner not in (None, entries[0]):
+        outcomes[winner] = ingest_file(database, winner)
+    table_rows = outcomes[winner].row_count if winner else rows_in(database, table)
+    return [(entry.name, table, *outcome, table_rows) for entry, outcome in outcomes.items()]
