@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 from tokenizers import Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
 
 from marginwise.errors import InputError
+from marginwise.llm.character_map import CharacterMap
 
 MARKER = "\N{LOWER ONE EIGHTH BLOCK}"
 
@@ -19,6 +20,7 @@ def rebuild_tokenizer(model: ModelProto) -> Tokenizer:
 
     A unigram model keeps its scores. In a BPE model the scores rank the merges instead, and are
     used as such. Word and character models, and those that mark word ends, raise ``InputError``.
+    Texts must pass through ``rebuild_character_map`` before they reach the tokenizer.
     """
     spec, trainer = model.normalizer_spec, model.trainer_spec
     builders = {TrainerSpec.UNIGRAM: _unigram, TrainerSpec.BPE: _bpe}
@@ -34,6 +36,16 @@ def rebuild_tokenizer(model: ModelProto) -> Tokenizer:
     return tokenizer
 
 
+def rebuild_character_map(model: ModelProto) -> Callable[[str], str]:
+    """The first step of normalising. A text that it empties keeps its space marker."""
+    spec = model.normalizer_spec
+    if not spec.precompiled_charsmap:
+        return str
+    characters = CharacterMap(spec.precompiled_charsmap, _names(model, _Piece.USER_DEFINED))
+    prefix = " " if spec.add_dummy_prefix else ""
+    return lambda text: text and prefix + characters.apply(text)
+
+
 def text_pieces(model: ModelProto) -> dict[str, float]:
     """The pieces that can match text, with their scores."""
     kinds = (_Piece.NORMAL, _Piece.USER_DEFINED)
@@ -42,11 +54,10 @@ def text_pieces(model: ModelProto) -> dict[str, float]:
 
 def _normalizer(model: ModelProto) -> normalizers.Normalizer:
     spec, steps = model.normalizer_spec, []
-    if spec.precompiled_charsmap:
-        steps.append(normalizers.Precompiled(spec.precompiled_charsmap))
+    has_prefix = spec.precompiled_charsmap and not spec.remove_extra_whitespaces
     if spec.remove_extra_whitespaces:
         steps.append(normalizers.Replace(Regex(rf"\A +|[ {MARKER}]+\z|(?<= ) +"), ""))
-    if spec.add_dummy_prefix:
+    if spec.add_dummy_prefix and not has_prefix:
         steps.append(normalizers.Prepend(" "))
     return normalizers.Sequence(steps)
 

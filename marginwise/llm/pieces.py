@@ -15,7 +15,7 @@ from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
 from marginwise.llm.batches import map_texts
-from marginwise.llm.piece_model import MARKER, rebuild_tokenizer, text_pieces
+from marginwise.llm.piece_model import MARKER, rebuild_character_map, rebuild_tokenizer, text_pieces
 from marginwise.llm.word_encoding import (
     SEPARATOR,
     Words,
@@ -37,7 +37,11 @@ class PieceCodec:
         model = ModelProto.FromString(serialized)
         original = SentencePieceProcessor(model_proto=serialized)
         self._tokenizer = rebuild_tokenizer(model)
-        self._encoders = (batch_encoder(self._tokenizer), partial(original.encode, num_threads=1))
+        encode, mapped = batch_encoder(self._tokenizer), rebuild_character_map(model)
+        self._encoders = (
+            lambda texts: encode(list(map(mapped, texts))),
+            partial(original.encode, num_threads=1),
+        )
         self._separator_id = original.encode(SEPARATOR)[-1] if _is_wordwise(model) else None
 
     def encode(self, texts: pa.StringArray) -> tuple[pa.ListArray, pa.BooleanArray]:

@@ -5,7 +5,7 @@ import random
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from marginwise.errors import InputError
@@ -69,6 +69,25 @@ def test_other_kinds_of_model_agree(kind, byte_fallback, tidy_spaces):
     assert codec.decode(pa.array(plain)).to_pylist() == original.decode(plain)
 
 
+@pytest.mark.parametrize("rules", ["nmt_nfkc", "nfkc_cf"])
+@pytest.mark.parametrize("tidy_spaces", [True, False])
+@pytest.mark.parametrize("marks_start", [True, False])
+def test_models_with_a_character_map_agree(rules, tidy_spaces, marks_start):
+    built_in = SentencePieceNormalizer(rule_name=rules).serialized_model_proto()
+    model = handmade(TrainerSpec.UNIGRAM, True, tidy_spaces)
+    model.pieces.add(piece="[Ｙ]", type=Piece.USER_DEFINED)
+    spec = model.normalizer_spec
+    spec.precompiled_charsmap = ModelProto.FromString(built_in).normalizer_spec.precompiled_charsmap
+    spec.add_dummy_prefix = marks_start
+    serialized = model.SerializeToString()
+
+    changed = [*"AＡｃﬁ½™ﾊﾟ\xa0\u3000\u0301\u0323\u1100\u1161\u11a8\r\x01\u200b", "[Ｙ]"]
+    texts = random_texts(FRAGMENTS + changed)
+    ids, parity = PieceCodec(serialized).encode(pa.array(texts))
+    assert ids.to_pylist() == SentencePieceProcessor(model_proto=serialized).encode(texts)
+    assert parity.false_count == 0
+
+
 def test_a_wrongly_rebuilt_model_fails_parity(monkeypatch):
     right, wrong = (handmade(TrainerSpec.UNIGRAM, True, False) for _ in range(2))
     next(piece for piece in wrong.pieces if piece.piece == "▁the").score = -99
