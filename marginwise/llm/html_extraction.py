@@ -23,7 +23,7 @@ from marginwise.functions.arithmetic import constant_array
 from marginwise.llm.alignment import shared_lines
 from marginwise.llm.batches import map_texts
 from marginwise.llm.html_lines import Line, parse_page
-from marginwise.llm.key_ranges import KeyRange, balanced_ranges, range_number
+from marginwise.llm.key_ranges import KeyRange, divide_rows, range_number
 from marginwise.llm.text import readable
 from marginwise.llm.urls import host_of, path_of
 from marginwise.session import shuffle_partitions
@@ -73,7 +73,8 @@ def extract_main_text(pages: DataFrame, trust_markup: bool = True) -> DataFrame:
 
     Null or empty markup gives empty text, and long pages are read whole. A page without a host,
     or alone on it, has no partner. Null ids and repeated rows each get a row; equal addresses are
-    ordered by a hash of the id. Other columns are ignored, and no pages give no rows.
+    ordered by hashes of the id and the markup, and spread over tasks even if those are equal too.
+    Other columns are ignored, and no pages give no rows.
     """
 
     def pack(markup: pa.StringArray) -> pa.Array:
@@ -85,18 +86,22 @@ def extract_main_text(pages: DataFrame, trust_markup: bool = True) -> DataFrame:
     url = readable("url")
     tie_break = F.hex(F.xxhash64("page_id", url))
     key = F.concat(host_of(url), F.lit("/"), path_of(url), F.lit("\1"), tie_break).alias("key")
-    addresses = pages.select(key, F.lit(1).alias("size"))
-    ranges = balanced_ranges(addresses, max(shuffle_partitions(pages.sparkSession) // 2, 1))
+    keyed = pages.select(
+        F.col("page_id").cast("long"),
+        F.make_valid_utf8("url").alias("url"),
+        "html",
+        key,
+        F.hex(F.xxhash64("html")).alias("version"),
+        F.lit(1).alias("size"),
+    )
+    tasks = max(shuffle_partitions(pages.sparkSession) // 2, 1)
+    keyed, ranges = divide_rows(keyed, tasks, "version")
     ordered = (
-        pages.select(
-            F.col("page_id").cast("long"),
-            F.make_valid_utf8("url").alias("url"),
-            key,
-            map_texts("html", pack, pa.binary()).alias("lines"),
-        )
+        keyed.withColumn("lines", map_texts("html", pack, pa.binary()))
+        .drop("html", "size")
         .select("*", F.inline_outer(_destinations(F.col("key"), ranges)))
         .repartitionById(max(len(ranges), 1), "range")
-        .sortWithinPartitions("key", "lines")
+        .sortWithinPartitions("key", "version")
     )
     return map_batches(ordered.select(*_Visit._fields), _compare_neighbours, _RESULT)
 

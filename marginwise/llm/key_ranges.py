@@ -63,6 +63,27 @@ def balanced_ranges(records: DataFrame, count: int) -> list[KeyRange]:
     return ranges
 
 
+def divide_rows(rows: DataFrame, count: int, *tie_breaks: str) -> tuple[DataFrame, list[KeyRange]]:
+    """The rows and their ``balanced_ranges``, of which only one with a single row is overfull.
+
+    Rows that overfill a range with one ``key`` get their ``tie_breaks`` and a running number added
+    to it. Those rows alone are stored, so that a retried task finds the same numbers.
+    """
+    ranges = balanced_ranges(rows, count)
+    most_rows = sum(each.rows for each in ranges) / count
+    most_size = sum(each.size for each in ranges) / count
+    repeated = [each for each in ranges if each.first == each.last and each.rows > 1]
+    crowded = [each.first for each in repeated if each.rows > most_rows or each.size > most_size]
+    if not crowded:
+        return rows, ranges
+    key = F.col("key")
+    nearest = F.get(constant_array(crowded, "string"), range_number(key, crowded) - 1)
+    longer = F.concat_ws("\1", key, *tie_breaks, F.hex(F.monotonically_increasing_id()))
+    numbered = materialize_table(rows.where(key.eqNullSafe(nearest)).withColumn("key", longer))
+    rows = rows.where(~key.eqNullSafe(nearest)).union(numbered)
+    return rows, balanced_ranges(rows, count)
+
+
 def range_number(key: Column, splitters: Sequence[str]) -> Column:
     """How many of the sorted ``splitters`` are at most ``key``, by binary search."""
     table = constant_array(splitters, "string")

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginwise.functions.arithmetic import constant_array
-from marginwise.llm.key_ranges import KeyRange, balanced_ranges, range_number
+from marginwise.llm.key_ranges import KeyRange, divide_rows, range_number
 from marginwise.llm.text import or_empty
 from marginwise.session import shuffle_partitions
 
@@ -46,24 +46,24 @@ def assign_shards(
     equal texts together. Texts are shuffled once, and many tasks share a shard.
 
     A null or empty text has size 1, and a long one is never cut. Null ids are placed like others.
-    Rows equal in id and text get consecutive slots in one shard. Columns called ``shard`` or
-    ``slot`` are replaced and the rest kept. With too few documents, some shards stay empty.
+    Rows equal in id and text lie side by side, and are divided like other copies. Columns called
+    ``shard`` or ``slot`` are replaced and the rest kept. Too few documents leave some shards empty.
     """
     if shards < 1 or tolerance <= 0:
         raise ValueError("shards and tolerance must be positive")
     tasks = shuffle_partitions(docs.sparkSession)
     key = F.concat(_hex_hash(or_empty("text")), _hex_hash(F.col("doc_id"))).alias("key")
-    records = docs.select(key, stored_size("text").alias("size"))
-    ranges = balanced_ranges(records, max(math.ceil(shards / tolerance), tasks))
+    records = docs.drop("shard", "slot").select(
+        F.struct("*").alias("document"), key, stored_size("text").alias("size")
+    )
+    records, ranges = divide_rows(records, max(math.ceil(shards / tolerance), tasks))
     parts = _parts(ranges, _boundaries(ranges, shards, group_slack), tasks) or [_Part("", 0, 0)]
     first_keys, part_shards, first_slots = zip(*parts, strict=True)
 
     part = F.col("part")
     place = F.row_number().over(Window.partitionBy("shard", "part").orderBy("key"))
     return (
-        docs.drop("shard", "slot")
-        .select(F.struct("*").alias("document"), key)
-        .withColumn("part", range_number(F.col("key"), first_keys[1:]))
+        records.withColumn("part", range_number(F.col("key"), first_keys[1:]))
         .withColumn("shard", constant_array(part_shards, "int")[part])
         .repartitionById(len(parts), part)
         .withColumn("slot", constant_array(first_slots, "bigint")[part] + place - 1)

@@ -65,6 +65,15 @@ def test_shards_are_even_although_one_text_has_a_third_of_the_rows(spark):
     assert not any(word in plan_of(sharded) for word in ("Python", "Arrow", "hashpartitioning"))
 
 
+def test_shards_are_even_although_half_the_rows_are_one_row(spark):
+    rows = [(None, "same")] * 1_500 + [(n, f"{n:04}") for n in range(1_500)]
+    sharded = assign_shards(documents(spark, rows), 8)
+    placed = sharded.select("doc_id", "text", "shard", "slot").collect()
+    assert Counter((row.doc_id, row.text) for row in placed) == Counter(rows)
+    assert_gapless(placed)
+    assert list(Counter(row.shard for row in placed).values()) == pytest.approx([375] * 8, rel=0.04)
+
+
 @pytest.mark.parametrize("rows", [ODD_DOCUMENTS, ODD_DOCUMENTS[:1], []], ids=len)
 def test_files_hold_every_odd_row_with_its_columns(spark, tmp_path, rows):
     docs = documents(spark, rows).withColumns({"shard": F.lit("old"), "slot": F.lit("old")})
