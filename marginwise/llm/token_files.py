@@ -117,8 +117,8 @@ def write_token_files(
 
     A block ends with the document that brings it to ``block_tokens`` ids, so a long text is never
     cut. A null or empty text is just ``end_id``. Null ids come first, and rows with one id follow
-    the hash of their text; repeated rows are all written. Other columns are ignored, and no
-    documents give a folder without blocks.
+    the hash of their text. Repeated rows are all written, by as many tasks as their number calls
+    for. Other columns are ignored, and no documents give a folder without blocks.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
 
@@ -130,8 +130,10 @@ def write_token_files(
             yield pa.record_batch([[value] for value in row], schema=_BLOCKS)
             offset += len(stream)
 
-    texts = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("tie"))
-    ordered = texts.repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie")
+    # Repeated rows differ only in the partition they come from, which is the same in a retry.
+    ties = {"text_hash": F.xxhash64("text"), "origin": F.spark_partition_id()}
+    texts = docs.select(F.col("doc_id").cast("long"), "text").withColumns(ties)
+    ordered = texts.repartitionByRange("doc_id", *ties).sortWithinPartitions("doc_id", *ties)
     ordered = ordered.select("doc_id", readable("text").alias("text"))
     map_batches(ordered, to_blocks, _BLOCKS).write.options(**_FILE_OPTIONS).parquet(path)
 

@@ -91,3 +91,11 @@ def test_files_hold_every_document_in_order(spark, many_partitions, tmp_path, ro
     assert sorted(packed.collect()) == [
         (row.start, len(row.ids), zlib.crc32(np.array(row.ids, "<u4"))) for row in stored
     ]
+
+
+def test_one_repeated_row_is_written_by_several_tasks(spark, many_partitions, tmp_path):
+    path, file = tmp_path / "tokens", vocabulary_file("byte_bpe_50k.json")
+    write_token_files(documents(spark, [(None, "the")] * 900), str(path), file, end_id=0)
+    assert len(list(path.glob("part-*"))) >= 3
+    stored = read_token_files(spark, str(path)).select("start", "n_tokens")
+    assert sorted(stored.collect()) == [(2 * number, 2) for number in range(900)]
