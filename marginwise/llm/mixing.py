@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from fractions import Fraction
 from itertools import cycle
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,7 +28,7 @@ Source = str | None
 _BUDGETS = (
     "name string, number int, source_size long, target double, epochs long, cut_position long"
 )
-_CUTS = "number int, cut_key long, left_at_cut long"
+_CUTS = "number int, cut_key long, cut_among_ties long"
 
 
 @dataclass(frozen=True)
@@ -91,7 +91,7 @@ def mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     plan = _plan(_narrow(docs, word_count("text"), recipe.seed), recipe)
     rows = _keyed(docs, word_count("text"), recipe.seed)
     epochs = F.when(taken > 0, F.sequence(F.lit(0), F.ceil(taken / size) - 1))
-    allotted = _take(rows, plan, F.to_json("document"))
+    allotted = _take(rows, plan, F.xxhash64(F.to_json("document")))
     copies = allotted.select("document", size, taken, F.explode_outer(epochs).alias("epoch"))
     text, words = F.col("document.text"), taken - epoch * size
     text = F.when(words < size, first_words(text, words)).otherwise(text)
@@ -114,7 +114,10 @@ def _narrow(docs: DataFrame, size: Column, seed: int) -> DataFrame:
 
 
 def _plan(rows: DataFrame, recipe: Recipe) -> DataFrame:
-    """Per source: its whole epochs, the key at which the last one ends and what is left there."""
+    """Per source: its whole epochs, and the key at which the last one ends.
+
+    ``cut_among_ties`` is that end, counted through the rows with the cut keys of all sources.
+    """
     budgets = _budgets(rows, recipe)
     per_key = (
         _with_source(rows, budgets)
@@ -123,9 +126,13 @@ def _plan(rows: DataFrame, recipe: Recipe) -> DataFrame:
     )
     summed = rank_all(per_key, ["number", "key"], {"end": "size"}).rows
     left = F.col("cut_position") - (F.col("end") - F.col("size"))
-    cuts = summed.where((left > 0) & (left <= F.col("size"))).select("number", "key", left)
-    cuts = small_frame(rows.sparkSession, cuts.collect(), StructType.fromDDL(_CUTS))
-    return budgets.join(F.broadcast(cuts), "number", "left")
+    last = summed.where((left > 0) & (left <= F.col("size"))).select("number", "key", "size", left)
+    cuts, before = [], 0
+    for number, key, size, taken in sorted(last.collect()):
+        cuts.append((number, key, before + taken))
+        before += size
+    per_source = small_frame(rows.sparkSession, cuts, StructType.fromDDL(_CUTS))
+    return budgets.join(F.broadcast(per_source), "number", "left")
 
 
 def _budgets(rows: DataFrame, recipe: Recipe) -> DataFrame:
@@ -146,15 +153,13 @@ def _with_source(rows: DataFrame, per_source: DataFrame) -> DataFrame:
 
 
 def _take(rows: DataFrame, plan: DataFrame, tie_break: Column) -> DataFrame:
-    """Add ``taken``. Only the rows with the very key of a cut need to be put in order."""
+    """Add ``taken``. The rows with the very key of a cut, however many, get prefix sums too."""
     size, key, cut_key = F.col("size"), F.col("key"), F.col("cut_key")
     planned, at_cut = _with_source(rows, plan), key.eqNullSafe(cut_key)
-    so_far = (
-        Window.partitionBy("number")
-        .orderBy(tie_break, size)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    left = F.col("left_at_cut") - F.sum(size).over(so_far) + size
+    ties = planned.where(at_cut).withColumn("row", F.monotonically_increasing_id())
+    order = ["number", tie_break, "size", "row"]
+    summed = rank_all(materialize_table(ties), order, {"end": "size"}).rows
+    left = F.col("cut_among_ties") - F.col("end") + size
     whole = planned.where(~at_cut).withColumn("extra", F.when(key < cut_key, size).otherwise(0))
-    partial = planned.where(at_cut).withColumn("extra", F.least(size, F.greatest(left, F.lit(0))))
+    partial = summed.select(*planned.columns, F.least(size, F.greatest(left, F.lit(0))))
     return whole.union(partial).withColumn("taken", F.col("epochs") * size + F.col("extra"))

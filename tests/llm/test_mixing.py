@@ -57,6 +57,15 @@ def test_a_cut_within_repeated_rows_and_given_token_counts(spark):
     assert_rows(allotted.select("taken"), zip([10, 10, 5, 0, 0]))
 
 
+def test_cuts_within_repeated_rows_of_several_sources_that_span_tasks(spark, many_partitions):
+    docs = documents(spark, [(1, "one two three", source) for source in ("a", None)] * 500)
+    allotted = allot(docs, Recipe({"a": 2, None: 1}, scale=1 / 3))
+    assert_rows(
+        allotted.groupBy("source", "taken").count(),
+        [("a", 3, 222), ("a", 1, 1), ("a", 0, 277), (None, 3, 111), (None, 0, 389)],
+    )
+
+
 def test_the_mix_repeats_whole_rows_and_trims_the_last(spark):
     docs = documents(spark, [(1, " one\ttwo  three\nfour ", "a"), (2, None, "a")])
     mixed = mix(docs, Recipe([1], scale=2.75))
