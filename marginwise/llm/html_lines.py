@@ -5,9 +5,10 @@ from __future__ import annotations
 import re
 import zlib
 from collections import Counter
-from html.parser import HTMLParser
 from typing import NamedTuple
 
+from marginwise.llm.html_tokens import tokens
+
 # HTML elements, by how they affect the text.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = frozenset(
@@ -91,8 +92,13 @@ def parse_page(html: str, trust_markup: bool = True) -> Page:
     space, and two end a block.
     """
     reader = _Reader(trust_markup)
-    reader.feed(html.removeprefix("\ufeff"))
-    reader.close()
+    for token in tokens(html.removeprefix("\ufeff")):
+        if isinstance(token, str):
+            reader.add_text(token)
+        elif token.attributes is None:
+            reader.end_element(token.name)
+        else:
+            reader.start_element(*token)
     reader.end_line()
     size = sum(len(line.text) for line, _ in reader.lines)
     for declared in (_ARTICLE, _MAIN, _PAGE):
@@ -103,9 +109,8 @@ def parse_page(html: str, trust_markup: bool = True) -> Page:
     return Page(lines, reader.language)
 
 
-class _Reader(HTMLParser):
+class _Reader:
     def __init__(self, trust_markup: bool) -> None:
-        super().__init__()
         self.lines: list[tuple[Line, int]] = []
         self.language: str | None = None
         self._trust_markup = trust_markup
@@ -114,8 +119,7 @@ class _Reader(HTMLParser):
         self._linked, self._after_break = 0, False
         self._open_since_line = 0
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        values = {name: value or "" for name, value in attrs}
+    def start_element(self, tag: str, values: dict[str, str]) -> None:
         if tag == "html":
             self.language = values.get("lang") or values.get("xml:lang") or self.language
         elif tag == "meta" and values.get("http-equiv", "").lower() == "content-language":
@@ -133,7 +137,7 @@ class _Reader(HTMLParser):
             self._scopes.append(self._scope_of(tag, values))
             self._open[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def end_element(self, tag: str) -> None:
         if self._open[tag]:
             depth = len(self._scopes) - 1
             while self._scopes[depth].tag != tag:
@@ -142,17 +146,13 @@ class _Reader(HTMLParser):
                 self.end_line()
             self._close_from(depth)
 
-    def handle_data(self, data: str) -> None:
+    def add_text(self, data: str) -> None:
         scope = self._scopes[-1]
         if not scope.unseen and not scope.aside:
             self._parts.append(data)
             self._linked += scope.link and len(data.strip()) + 1
             self._after_break = self._after_break and data.isspace()
 
-    def parse_marked_section(self, i: int, report: int = 1) -> int:
-        """Skip ``<![...>`` as browsers do; the inherited method raises on unknown keywords."""
-        return self.parse_bogus_comment(i)
-
     def end_line(self) -> None:
         scope = self._scopes[self._scopes[-1].block]
         text = " ".join("".join(self._parts).split())

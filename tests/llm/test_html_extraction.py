@@ -1,9 +1,11 @@
 """Main text from made-up sites, with and without telling markup."""
 
 import random
+import time
 from functools import cache
 
 import pytest
+from pyspark.sql import functions as F
 
 from marginwise.llm.alignment import shared_lines
 from marginwise.llm.html_extraction import extract_main_text
@@ -33,6 +35,10 @@ def unlabelled(template, article):
         ("<div>the whole long story</div><article>ad</article>", ["the whole long story", "ad"]),
         ("</p></div><![odd]]>a<div/>b", ["a", "b"]),
         ("<div>" * 20_000 + "a" + "</b>" * 20_000, ["a"]),
+        ("<P TITLE='a>b' id=x=\"y>1 < 2 <3</P><p CLASS = ad>buy", ["1 < 2 <3"]),
+        ("<script src=s />a<SCRIPT>'</scripts>'</Script >b<textarea></body>t</textarea>", ["ab"]),
+        ("a<!-->b<!-- > --!>c<p>d<a href='cut off", ["abc", "d"]),
+        (f"&#{'0' * 5_000}65; &#{'9' * 5_000}; &#xD800;", ["A \ufffd \ufffd"]),
     ],
     ids=len,
 )
@@ -40,6 +46,14 @@ def test_lines_of_a_page(html, lines):
     assert [line.text for line in parse_page(html).lines] == lines
 
 
+@pytest.mark.parametrize("opening", ["<a ", "<a b='", "<a b= ", "<!--", "</", "<?", "<script>"])
+def test_markup_that_never_closes_is_read_in_one_pass(opening):
+    # A page broken on purpose, which takes minutes if every opening searches the rest.
+    started = time.process_time()
+    assert [line.text for line in parse_page("<p>a" + opening * 100_000).lines] == ["a"]
+    assert time.process_time() - started < 5
+
+
 def test_alignment_is_a_longest_common_subsequence():
     @cache
     def longest(one, other):
@@ -106,6 +120,16 @@ def test_copies_other_hosts_and_odd_rows_delete_nothing(spark):
     assert extract_main_text(pages(spark, [])).isEmpty()
 
 
+def test_one_repeated_row_is_spread_over_tasks(spark, configure):
+    configure({"spark.sql.shuffle.partitions": 12})
+    rows = [(None, None, "<p>Gone")] * 600
+    extracted = extract_main_text(pages(spark, rows))
+    per_task = extracted.groupBy(F.spark_partition_id(), "text").count().collect()
+    assert {row.text for row in per_task} == {"Gone"}
+    assert sum(row["count"] for row in per_task) == 600
+    assert max(row["count"] for row in per_task) <= 100
+
+
 @pytest.mark.parametrize("trust_markup, kept", [(True, ["A quote."]), (False, [])])
 def test_prose_in_a_declared_article_stays_if_markup_is_trusted(spark, trust_markup, kept):
     page = "<nav>Menu</nav><article><p>A quote.<p>{}<div>Tell a friend</div></article>"
